@@ -1,0 +1,30 @@
+"""Joining on a key of which one value may hold a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 1_000_000
+SALTS = 32
+
+
+def join_by_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str = "transaction_id",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """An inner or left (also semi or anti) join of `rows` with a few numbers for each key.
+
+    `per_key` is counted, so it should be a stored table. If it is small it is broadcast, and
+    `rows` are not shuffled. Otherwise each key's rows are salted by `spread_by` over several
+    tasks, which adaptive execution can split further.
+    """
+    if per_key.count() <= broadcast_rows:
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
