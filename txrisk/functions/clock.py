@@ -27,6 +27,11 @@ def whole_second(ts: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_seconds(ts))
 
 
+def shifted(ts: Column | str, seconds: int) -> Column:
+    """`ts` moved by elapsed time. Adding an interval would count days by the session's clocks."""
+    return F.timestamp_micros(F.unix_micros(ts) + seconds * 10**6)
+
+
 def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY).cast("int"))
 

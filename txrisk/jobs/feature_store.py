@@ -12,7 +12,7 @@ from txrisk.operators.features import customer_snapshot, feature_table, with_ts
 from txrisk.schemas import TRANSACTION_COLUMNS
 from txrisk.settings import TEST, TRAINING, VALIDATION, WINDOWS, Period, Windows, utc
 from txrisk.sources import tables
-from txrisk.sources.workspace import materialize
+from txrisk.sources.workspace import materialize, scratch_scope
 
 
 def build_features(
@@ -24,8 +24,9 @@ def build_features(
 ) -> DataFrame:
     """Build the feature table from all transactions and store it by date, replacing it."""
     clean = read_clean(spark, transactions, is_clean)
-    stored = clean if is_clean else materialize(clean)
-    return tables.write_by_date(feature_table(stored, windows), target)
+    with scratch_scope(spark):
+        stored = clean if is_clean else materialize(clean)
+        return tables.write_by_date(feature_table(stored, windows), target)
 
 
 def backfill_features(
@@ -41,8 +42,9 @@ def backfill_features(
     if last < first:
         raise ValueError(f"the last date ({last}) lies before the first ({first})")
     source = tables.read_table(spark, transactions)
-    rebuilt = features_for_dates(source, first, last, windows, is_clean)
-    return tables.replace_dates(rebuilt, table, first, last)
+    with scratch_scope(spark):
+        rebuilt = features_for_dates(source, first, last, windows, is_clean)
+        return tables.replace_dates(rebuilt, table, first, last)
 
 
 def refresh_features(
@@ -95,6 +97,6 @@ def features_for_dates(
     time = F.col("tx_datetime")
     # Cleaning keeps an id's earliest row. Later rows can thus be left unread, earlier ones not.
     rows = transactions.select(*TRANSACTION_COLUMNS).where(time < utc(last) + timedelta(days=1))
-    in_reach = time >= utc(first) - timedelta(days=windows.reach_days)
-    history = rows.where(in_reach) if is_clean else materialize(cleaning.clean(rows).where(in_reach))
+    visible = time >= utc(first) - timedelta(days=windows.reach_days)
+    history = rows.where(visible) if is_clean else materialize(cleaning.clean(rows).where(visible))
     return feature_table(history, windows).where(F.col("ts") >= utc(first))

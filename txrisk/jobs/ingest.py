@@ -6,6 +6,7 @@ from txrisk.operators import arrivals as arrival_ops
 from txrisk.operators import cleaning, features
 from txrisk.operators.running import sort_and_number
 from txrisk.schemas import TRANSACTION_COLUMNS
+from txrisk.skew import broadcast_if_small
 from txrisk.sources import raw_files
 from txrisk.sources.tables import read_table, upsert, write_table
 from txrisk.sources.workspace import materialize
@@ -35,12 +36,9 @@ def merge_arrivals(spark: SparkSession, arrivals: str, table: str) -> DataFrame:
     incoming = arrival_ops.last_arrivals(read_table(spark, arrivals))
     changed = materialize(arrival_ops.changes(read_table(spark, table), incoming).drop("before"))
     upsert(changed.drop("change_kind"), table)
-    return (
-        read_table(spark, table)
-        .select(*TRANSACTION_COLUMNS)
-        .join(changed.select("transaction_id", "change_kind"), "transaction_id", "left")
-        .fillna({"change_kind": "unchanged"})
-    )
+    kinds = broadcast_if_small(changed.select("transaction_id", "change_kind"))
+    merged = read_table(spark, table).select(*TRANSACTION_COLUMNS)
+    return merged.join(kinds, "transaction_id", "left").fillna({"change_kind": "unchanged"})
 
 
 def export_in_time_order(
@@ -54,6 +52,6 @@ def export_in_time_order(
 
 
 def read_clean(spark: SparkSession, transactions: str, is_clean: bool) -> DataFrame:
-    """The clean rows of a transaction table; `is_clean` saves the shuffle where it has no others."""
+    """The clean rows of a transaction table. `is_clean` says that it has no others."""
     rows = read_table(spark, transactions).select(*TRANSACTION_COLUMNS)
     return rows if is_clean else cleaning.clean(rows)

@@ -82,7 +82,8 @@ def validate(
         "latest": models.latest_version() if latest is None else latest,
         "staging": models.serving_version() if staging is None else staging,
     }
-    report = _compare(read_periods(spark, features, period), models, roles, metric_log, new_run_id())
+    rows = read_periods(spark, features, period)
+    report = _compare(rows, models, roles, metric_log, new_run_id())
     return report.drop("true_positives", "false_positives")
 
 
@@ -129,9 +130,10 @@ def fit_weights(
     else:
         log.warning(_ONE_CLASS)
         saved = literal_rows(spark, [], WEIGHTS)
-    terms = F.posexplode(F.array_prepend("weights", F.col("intercept")))
+    terms = F.array_prepend("weights", F.col("intercept"))
     term_name = F.get(F.lit(["intercept", *FEATURES]), "term_index").alias("term_name")
-    return saved.select(terms.alias("term_index", "weight")).select("term_index", term_name, "weight")
+    listed = saved.select(F.posexplode(terms).alias("term_index", "weight"))
+    return listed.select("term_index", term_name, "weight")
 
 
 def fit_and_score(
@@ -202,7 +204,9 @@ def _by_period(rows: DataFrame, training: Period, test: Period) -> DataFrame:
     return rows.withColumn("period_name", F.explode(names))
 
 
-def _period_report(rows: DataFrame, model: LinearModel, training: Period, test: Period) -> DataFrame:
+def _period_report(
+    rows: DataFrame, model: LinearModel, training: Period, test: Period
+) -> DataFrame:
     measured = evaluation.decisions_by(_by_period(rows, training, test), model, "period_name")
     periods = literal_rows(rows.sparkSession, [("train",), ("test",)], "period_name string")
     return periods.join(measured, "period_name", "left").fillna(0, list(DECISION_COUNTS))
@@ -215,7 +219,8 @@ def _compare(
     spark = rows.sparkSession
     measured = evaluation.decisions(rows, models.load_versions(*roles.values()))
     named = literal_rows(spark, roles.items(), "model_role string, model_version bigint")
-    report = materialize(named.join(measured, "model_version").select("model_role", *measured.columns))
+    by_role = named.join(measured, "model_version").select("model_role", *measured.columns)
+    report = materialize(by_role)
     figures = {}
     for row in report.collect():
         figures[f"ROC-{row.model_role}"] = row.roc

@@ -15,16 +15,17 @@ from txrisk.jobs.feature_store import build_features
 from txrisk.jobs.ingest import clean_files
 from txrisk.operators import events, scoring
 from txrisk.operators.requests import answer
-from txrisk.schemas import EVENT_FIELDS
+from txrisk.schemas import EVENT_FIELDS, REQUEST
 from txrisk.sources import filesystem
 from txrisk.sources.registry import Registry
 from txrisk.sources.tables import read_table, write_table
 from txrisk.sources.topics import Sink
-from txrisk.sources.workspace import materialize
+from txrisk.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 _PREDICTION = ("transaction_id", "ts", "tx_fraud", "fraud_probability", "prediction")
+_ANSWER = ("request_id", "accepted", "transaction_id", "prediction")
 
 
 class Answers(NamedTuple):
@@ -48,7 +49,8 @@ def score_table(
     """Score a whole feature table, setting aside the rows with a missing or infinite feature."""
     model, rows = Registry(spark, registry).load(version), read_table(spark, features)
     write_table(scoring.unscorable(rows), quarantine)
-    return write_table(scoring.with_score(scoring.scorable(rows), model).select(*_PREDICTION), target)
+    scored = scoring.with_score(scoring.scorable(rows), model)
+    return write_table(scored.select(*_PREDICTION), target)
 
 
 def files_to_scores(
@@ -89,15 +91,13 @@ def score_requests(
 ) -> Answers:
     """Answer a table of prediction requests, setting the rejected ones aside with a reason."""
     model, rejected = Registry(spark, registry).load(version), ~F.col("accepted")
-    # Stored first, so that the two tables do not each parse every body.
-    answered = materialize(
-        answer(read_table(spark, requests), model).withColumn(
-            "request_body", F.when(rejected, F.col("request_body"))
-        )
-    )
-    refusals = answered.where(rejected).select("request_id", "received_at", "request_body", "reason")
-    write_table(refusals, quarantine)
-    rows = write_table(answered.select("request_id", "accepted", "transaction_id", "prediction"), target)
+    answered = answer(read_table(spark, requests), model)
+    bad_body = F.when(rejected, F.col("request_body"))
+    with scratch_scope(spark):
+        # Stored first, so that the two tables do not each parse every body.
+        answered = materialize(answered.withColumn("request_body", bad_body))
+        write_table(answered.where(rejected).select(*REQUEST.names, "reason"), quarantine)
+        rows = write_table(answered.select(*_ANSWER), target)
     n_predicted_fraud = rows.where("prediction = 1").count()
     log.info("requests predicted fraud: %d", n_predicted_fraud)
     return Answers(rows, n_predicted_fraud)

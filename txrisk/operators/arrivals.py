@@ -6,12 +6,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import DAY, HOUR
+from txrisk.functions.clock import DAY
 from txrisk.functions.numbers import differs_beyond, percent
 from txrisk.operators import cleaning, features
-from txrisk.operators.skew import join_by_key
 from txrisk.schemas import TRANSACTION_COLUMNS
 from txrisk.settings import WINDOWS, Windows
+from txrisk.skew import broadcast_if_small, join_by_key
 from txrisk.sources.workspace import materialize
 
 ARRIVAL_ORDER = ("arrived_at", "arrival_id")
@@ -32,7 +32,11 @@ def changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     `before` is that stored row, and `change_kind` is 'inserted' or 'updated'.
     """
-    before = stored.select("transaction_id", F.struct(*stored.columns).alias("before"))
+    incoming = materialize(incoming)
+    # An outer join cannot broadcast its outer side, and would shuffle the whole stored table.
+    ids = broadcast_if_small(incoming.select("transaction_id"))
+    named = stored.join(ids, "transaction_id", "left_semi")
+    before = named.select("transaction_id", F.struct(*stored.columns).alias("before"))
     kind = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     joined = incoming.join(before, "transaction_id", "left")
     return joined.where(_any_differs(incoming.columns)).withColumn("change_kind", kind)
@@ -50,47 +54,46 @@ def refreshed_features(
     `change_kind` is 'inserted', 'updated' if the time, the label or a feature changed, or
     'restated' if only a column that the model does not see changed.
     """
-    incoming = features.with_calendar(last_arrivals(arrivals))
+    incoming = features.with_ts(last_arrivals(arrivals)).drop("tx_datetime")
     history = {"customer_id": windows.customer_columns, "terminal_id": windows.terminal_columns}
     derived = [*windows.customer_columns, *windows.terminal_columns]
     stored = stored.select(*incoming.columns, *derived)
 
     changed = materialize(changes(stored, incoming).drop("change_kind"))
-    untouched = stored.join(changed, "transaction_id", "left_anti")
+    ids = broadcast_if_small(changed.select("transaction_id"))
+    untouched = stored.join(ids, "transaction_id", "left_anti")
     merged = changed.unionByName(
         untouched.select(*incoming.columns, F.struct(*stored.columns).alias("before"))
     )
-
     places = [*history, "ts"]
     touched = changed.select(*places).union(changed.select(*[f"before.{c}" for c in places]))
-    reach = {"customer_id": max(windows.days) * DAY, "terminal_id": windows.reach_days * DAY + HOUR}
-    second, needed, stale = F.unix_seconds("ts"), [], {}
-    for key in history:
-        first, last = f"first_of_{key}", f"last_of_{key}"
-        span = touched.groupBy(key).agg(F.min(second).alias(first), F.max(second).alias(last))
-        merged = join_by_key(merged, materialize(span), [key], "left")
-        needed.append(second.between(F.col(first) - reach[key], F.col(last) + reach[key]))
-        stale[key] = second.between(F.col(first), F.col(last) + reach[key])
+
+    own_change = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(_any_differs(["ts", "tx_amount", "tx_fraud"]), "updated")
+        .when(_any_differs(incoming.columns), "restated")
+    )
+    old_features = F.struct(*[f"before.{name}" for name in derived])
+    merged = merged.withColumns({"change_kind": own_change, "before": old_features})
 
     # A row may be here for its customer only, or for its terminal only. Its other features
-    # were then computed from a part of their history, and the stored ones still hold.
-    rebuilt = features.with_history_features(materialize(merged.where(reduce(or_, needed))), windows)
+    # are then computed from a part of their history, and the stored ones still hold.
+    rebuilt = features.with_history_features(materialize(_near(merged, touched, windows)), windows)
     current = rebuilt.withColumns(
         {
-            name: F.when(stale[key], F.col(name)).otherwise(F.col(f"before.{name}"))
+            name: F.expr(f"IF(stale_by_{key}, {name}, before.{name})")
             for key, names in history.items()
             for name in names
         }
     )
 
     counts, means = derived[0::2], derived[1::2]
-    moved = [differs_beyond(F.col(c), F.col(f"before.{c}"), _MEAN_TOLERANCE) for c in means]
-    kind = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(reduce(or_, moved, _any_differs(["ts", "tx_amount", "tx_fraud", *counts])), "updated")
-        .when(_any_differs(incoming.columns), "restated")
-    )
-    return current.select(*stored.columns, kind.alias("change_kind")).dropna(subset="change_kind")
+    drifted = [differs_beyond(F.col(c), F.col(f"before.{c}"), _MEAN_TOLERANCE) for c in means]
+    moved = reduce(or_, drifted, _any_differs(counts))
+    is_new = F.col("change_kind").eqNullSafe("inserted")
+    kind = F.when(moved & ~is_new, "updated").otherwise(F.col("change_kind"))
+    result = current.select(*stored.columns, kind.alias("change_kind"))
+    return features.with_calendar(result.dropna(subset="change_kind"))
 
 
 def label_delays(history: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -114,5 +117,17 @@ def label_delays(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     return by_delay.withColumn("cumulative_pct", percent(so_far, in_all))
 
 
+def _near(rows: DataFrame, touched: DataFrame, windows: Windows) -> DataFrame:
+    """The rows that can see a `touched` place, flagged `stale_by_<key>`, and all that they see."""
+    second, columns, needed, stale = F.unix_seconds("ts"), rows.columns, [], []
+    for key, reach in windows.reach_seconds.items():
+        first, last = f"first_of_{key}", f"last_of_{key}"
+        span = touched.groupBy(key).agg(F.min(second).alias(first), F.max(second).alias(last))
+        rows = join_by_key(rows, materialize(span), [key], "left")
+        needed.append(second.between(F.col(first) - reach, F.col(last) + reach))
+        stale.append(second.between(F.col(first), F.col(last) + reach).alias(f"stale_by_{key}"))
+    return rows.where(reduce(or_, needed)).select(*columns, *stale)
+
+
 def _any_differs(columns: list[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS DISTINCT FROM before.{name}" for name in columns))

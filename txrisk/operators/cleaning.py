@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import utc_date
 from txrisk.functions.numbers import all_that_hold, first_that_holds
 from txrisk.schemas import TRANSACTION_COLUMNS
+from txrisk.skew import fits_broadcast
 from txrisk.sources import raw_files
+from txrisk.sources.workspace import materialize
 
 DETAILS = TRANSACTION_COLUMNS[1:]
 
@@ -78,13 +80,18 @@ def cleaning_report(rows: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(rows: DataFrame) -> DataFrame:
     """Each repeated transaction id, with the columns in which its copies disagree."""
-    variants = rows.where("transaction_id IS NOT NULL").groupBy(*TRANSACTION_COLUMNS).count()
+    key = "transaction_id"
+    named = rows.dropna(subset=key)
+    repeated = materialize(named.groupBy(key).count().where("count > 1").select(key))
+    if fits_broadcast(repeated):
+        named = named.join(F.broadcast(repeated), key, "left_semi")
+    variants = named.groupBy(*TRANSACTION_COLUMNS).count()
     disagree = {
-        name: F.expr(f"count({name}) > 0 AND (count({name}) < count(*) OR min({name}) < max({name}))")
-        for name in DETAILS
+        c: F.expr(f"count({c}) > 0 AND (count({c}) < count(*) OR min({c}) < max({c}))")
+        for c in DETAILS
     }
     return (
-        variants.groupBy("transaction_id")
+        variants.groupBy(key)
         .agg(
             F.sum("count").alias("n_rows"),
             F.count("*").alias("n_variants"),

@@ -28,11 +28,12 @@ def decisions(rows: DataFrame, versions: Versions) -> DataFrame:
 def decisions_by(rows: DataFrame, model: LinearModel, group: str) -> DataFrame:
     """For each `group` of usable rows, one model's decision counts, ratios and mean `log_loss`."""
     margin = F.col("margin")
+    mean_loss = F.avg(metrics.log_loss(margin)).alias("log_loss")
     return (
         usable(rows)
         .withColumn("margin", model.margin())
         .groupBy(group)
-        .agg(*metrics.decision_counts(margin > 0), F.avg(metrics.log_loss(margin)).alias("log_loss"))
+        .agg(*metrics.decision_counts(margin > 0), mean_loss)
         .select(group, *metrics.DECISION_COUNTS, metrics.recall_pct(), metrics.roc(), "log_loss")
     )
 

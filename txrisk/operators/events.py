@@ -127,14 +127,10 @@ def _decode(rows: DataFrame, column: str, convert: bool) -> DataFrame:
 
     is_object = "(_typed IS NOT NULL AND _text._fault IS NULL)"
     fields = [f"IF({is_object}, {value}, NULL) AS {name}" for name, value in values.items()]
-    field_faults = [
-        f"""IF({has_value_sql(name)}, NULL, struct('{name}' AS field_name,
-            IF(_typed.{name} IS NULL AND _text.{name} IS NULL, 'missing', 'ill_typed') AS error_kind))"""
-        for name in EVENT_FIELDS
-    ]
+    malformed = "struct(string(NULL) AS field_name, 'malformed' AS error_kind)"
     faults = f"""CASE
-        WHEN NOT {is_object} THEN array(struct(string(NULL) AS field_name, 'malformed' AS error_kind))
-        WHEN NOT valid THEN array_compact(array({", ".join(field_faults)}))
+        WHEN NOT {is_object} THEN array({malformed})
+        WHEN NOT valid THEN array_compact(array({", ".join(map(_fault_sql, EVENT_FIELDS))}))
         END AS faults"""
     return (
         parsed.selectExpr("*", *fields)
@@ -143,6 +139,13 @@ def _decode(rows: DataFrame, column: str, convert: bool) -> DataFrame:
     )
 
 
+def _fault_sql(field: str) -> str:
+    """SQL for what is wrong with one field of a parsed object; null if nothing is."""
+    kind = f"IF(_typed.{field} IS NULL AND _text.{field} IS NULL, 'missing', 'ill_typed')"
+    fault = f"struct('{field}' AS field_name, {kind} AS error_kind)"
+    return f"IF({has_value_sql(field)}, NULL, {fault})"
+
+
 def _once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a generator, which the optimiser does not copy into filters."""
     named = [column.alias(name) for name, column in columns.items()]

@@ -92,9 +92,8 @@ def backtest(
     for start, (size, fit) in zip(test_starts, _side_by_side(spark, train_for, test_starts)):
         folds.append((start, size, fit and fit.objective))
         flagged = fit.model.margin() > 0 if fit else F.lit(False)
-        inside = _days(start, 0, test_days)
-        test_start = F.lit(start).alias("test_start")
-        tests.append(usable(rows).where(inside).select(test_start, "tx_fraud", flagged.alias("flagged")))
+        week = usable(rows).where(_days(start, 0, test_days)).withColumn("test_start", F.lit(start))
+        tests.append(week.select("test_start", "tx_fraud", flagged.alias("flagged")))
 
     tested = reduce(DataFrame.union, tests).groupBy("test_start")
     fitted = F.col("train_loss").isNotNull()
@@ -122,7 +121,8 @@ def _days(origin: date, first: int, end: int) -> Column:
 
 def _mean_losses(rows: DataFrame, fits: Sequence[Fit]) -> list[float | None]:
     scored = margins(usable(rows), {i: fit.model for i, fit in enumerate(fits)}, "tx_fraud")
-    losses = dict(scored.groupBy("model_version").agg(F.avg(metrics.log_loss(F.col("margin")))).collect())
+    mean_loss = F.avg(metrics.log_loss(F.col("margin")))
+    losses = dict(scored.groupBy("model_version").agg(mean_loss).collect())
     return [losses.get(i) for i in range(len(fits))]
 
 

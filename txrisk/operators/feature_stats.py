@@ -1,6 +1,7 @@
 """Statistics of the feature table: summaries, correlations, rule checks, drift and skew."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ def rule_violations(rows: DataFrame) -> DataFrame:
 
     def out_of_order(entity: str, least: int) -> Column:
         steps = [least, *[f"{entity}_nb_tx_{w}" for w in WINDOWS.days]]
-        return F.expr(" OR ".join(f"{wider} < {narrower}" for narrower, wider in zip(steps, steps[1:])))
+        return F.expr(" OR ".join(f"{wider} < {narrower}" for narrower, wider in pairwise(steps)))
 
     broken = {
         "weekend": F.col("is_weekend") != clock.is_weekend("ts"),
@@ -170,10 +171,10 @@ def _decile_edges(rows: DataFrame) -> DataFrame:
     counts = _values(rows).dropna(subset="value").groupBy("feature", "value").count()
     ranked = running_sums(counts, ["feature"], ["value"], ["count"])
 
-    def deciles_reached(position: str) -> str:
-        return f"least(({position}) * {DRIFT_BINS} DIV total_count, {DRIFT_BINS - 1})"
+    def deciles_reached(position: str) -> Column:
+        return F.expr(f"least(({position}) * {DRIFT_BINS} DIV total_count, {DRIFT_BINS - 1})")
 
-    holds_decile = f"{deciles_reached('running_count')} > {deciles_reached('running_count - count')}"
+    holds_decile = deciles_reached("running_count") > deciles_reached("running_count - count")
     edges = F.sort_array(F.collect_list("value")).alias("edges")
     return ranked.where(holds_decile).groupBy("feature").agg(edges)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions import clock
-from txrisk.operators.trailing import HOUR_BUCKET, hourly_totals, with_trailing_totals
+from txrisk.operators.trailing import with_hourly_totals, with_trailing_totals
 from txrisk.settings import WINDOWS, Windows
 
 
@@ -23,11 +23,12 @@ def with_ts(rows: DataFrame) -> DataFrame:
 
 def with_flags(rows: DataFrame) -> DataFrame:
     """Add the weekend and night flags of `ts`."""
-    return rows.withColumns({"is_weekend": clock.is_weekend("ts"), "is_night": clock.is_night("ts")})
+    flags = {"is_weekend": clock.is_weekend("ts"), "is_night": clock.is_night("ts")}
+    return rows.withColumns(flags)
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
-    """Add `ts`, its calendar fields and flags, and turn `tx_datetime` into its text."""
+    """Add the calendar fields and flags of `ts`, and turn `tx_datetime` into its text."""
     date = clock.utc_date("ts")
     fields = {
         "tx_datetime": clock.utc_text("ts"),
@@ -35,7 +36,7 @@ def with_calendar(rows: DataFrame) -> DataFrame:
         "month": F.month(date),
         "day": F.dayofmonth(date),
     }
-    return with_flags(with_ts(rows).withColumns(fields))
+    return with_flags(rows.withColumns(fields))
 
 
 def customer_features(windows: Windows) -> list[Column]:
@@ -58,22 +59,22 @@ def with_customer_features(rows: DataFrame, windows: Windows = WINDOWS) -> DataF
     return totals.select(*rows.columns, *customer_features(windows))
 
 
-def with_terminal_features(
-    rows: DataFrame, history: DataFrame, windows: Windows = WINDOWS
-) -> DataFrame:
-    """Add to `rows` the terminal features over `history`, which must include `rows`."""
-    totals = hourly_totals(history, ["terminal_id"], "tx_fraud", windows.terminal_hours)
-    return _by_terminal_hour(rows, totals).select(*rows.columns, *terminal_features(windows))
+def with_terminal_features(rows: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
+    """Add the terminal features to a stored table of rows that have `ts`."""
+    return _with_terminal_features(rows, rows, windows)
 
 
 def with_history_features(rows: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
     """Add customer and terminal features to a stored table of rows that have `ts`."""
-    return with_terminal_features(with_customer_features(rows, windows), rows, windows)
+    return _with_terminal_features(with_customer_features(rows, windows), rows, windows)
 
 
 def feature_table(clean: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
     """Every row of a stored clean table with all its features."""
-    return with_history_features(with_calendar(clean), windows)
+    # The calendar comes last, so that its columns are not carried through the windows' shuffles.
+    table = with_calendar(with_history_features(with_ts(clean), windows))
+    history = [*windows.customer_columns, *windows.terminal_columns]
+    return table.select(*[name for name in table.columns if name not in history], *history)
 
 
 def terminal_delay_counts(rows: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
@@ -88,8 +89,9 @@ def terminal_delay_counts(rows: DataFrame, windows: Windows = WINDOWS) -> DataFr
         for span in spans
         for total, name in (("n", "nb_tx"), ("sum", "nb_fraud"))
     ]
-    joined = _by_terminal_hour(rows, hourly_totals(rows, ["terminal_id"], "tx_fraud", spans))
-    return joined.select("transaction_id", "terminal_id", HOUR_BUCKET, *counts)
+    totals = with_hourly_totals(rows, rows, ["terminal_id"], "tx_fraud", spans)
+    hour = clock.epoch_hour("ts").alias("hour_bucket")
+    return totals.select("transaction_id", "terminal_id", hour, *counts)
 
 
 def customer_snapshot(rows: DataFrame, moment: datetime, windows: Windows = WINDOWS) -> DataFrame:
@@ -106,6 +108,6 @@ def customer_snapshot(rows: DataFrame, moment: datetime, windows: Windows = WIND
     )
 
 
-def _by_terminal_hour(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    hourly = rows.withColumn(HOUR_BUCKET, clock.epoch_hour("ts"))
-    return hourly.join(totals, ["terminal_id", HOUR_BUCKET], "left")
+def _with_terminal_features(rows: DataFrame, stored: DataFrame, windows: Windows) -> DataFrame:
+    totals = with_hourly_totals(rows, stored, ["terminal_id"], "tx_fraud", windows.terminal_hours)
+    return totals.select(*rows.columns, *terminal_features(windows))

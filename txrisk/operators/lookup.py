@@ -7,9 +7,9 @@ from txrisk.functions import clock
 from txrisk.operators import cleaning, features
 from txrisk.operators.arrivals import ARRIVAL_ORDER
 from txrisk.operators.running import running_sums
-from txrisk.operators.skew import join_by_key
-from txrisk.operators.trailing import HOUR_BUCKET, hourly_totals, with_trailing_totals
+from txrisk.operators.trailing import look_up_hourly_totals, with_trailing_totals
 from txrisk.settings import WINDOWS, Windows
+from txrisk.skew import broadcast_if_small, join_by_key
 from txrisk.sources.workspace import materialize
 
 
@@ -18,17 +18,21 @@ def features_from_history(
 ) -> DataFrame:
     """For each arrival with a time, customer and terminal, its features over a stored `history`.
 
-    The arrivals are placed among the history without an amount or a label, so they pass through
-    the same windows as a feature build and count for nothing themselves.
+    Arrivals count for nothing themselves, so copies and corrections among them do no harm.
     """
     place = ["ts", "customer_id", "terminal_id"]
     questions = features.with_ts(arrivals).select("arrival_id", *place).dropna(subset=place)
-    facts = features.with_ts(history).select(*place, "tx_amount", "tx_fraud")
-    timeline = facts.unionByName(questions, allowMissingColumns=True)
-    answered = features.with_customer_features(timeline, windows).where("arrival_id IS NOT NULL")
-    return features.with_terminal_features(answered, timeline, windows).select(
-        "arrival_id", "ts", *windows.customer_columns, *windows.terminal_columns
-    )
+
+    def facts(key: str, value: str) -> DataFrame:
+        return _in_sight(features.with_ts(history), questions, key, value, windows)
+
+    of_customer = _customer_totals(
+        questions, facts("customer_id", "tx_amount"), ["customer_id"], windows
+    ).select("arrival_id", "ts", *features.customer_features(windows))
+    of_terminal = _terminal_totals(
+        questions, facts("terminal_id", "tx_fraud"), ["terminal_id"], windows
+    ).select("arrival_id", *features.terminal_features(windows))
+    return of_customer.join(of_terminal, "arrival_id")
 
 
 def unknown_arrivals(arrivals: DataFrame, known: DataFrame) -> DataFrame:
@@ -36,46 +40,36 @@ def unknown_arrivals(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     first = materialize(
         cleaning.smallest_per_id(cleaning.sound(arrivals), [*ARRIVAL_ORDER, *cleaning.DETAILS])
     )
-    key = ["transaction_id"]
-    seen = join_by_key(known.select(key), first.select(key), key, "left_semi")
+    key = "transaction_id"
+    seen = known.select(key).join(broadcast_if_small(first.select(key)), key, "left_semi")
     return first.join(seen, key, "left_anti")
 
 
 def features_on_arrival(
     arrivals: DataFrame, known: DataFrame, windows: Windows = WINDOWS
 ) -> DataFrame:
-    """Add to stored `arrivals` their features over `known`, the arrivals before them and themselves.
+    """Add to stored `arrivals` their features over `known`, earlier arrivals and themselves.
 
     A later arrival never affects an earlier one, even if its transaction time is earlier.
     """
     arrivals, known = features.with_flags(features.with_ts(arrivals)), features.with_ts(known)
-    totals = [f"{measure}_{w}" for measure in ("n", "sum") for w in windows.days]
-    summed = [F.sum(name).alias(name) for name in totals]
-
-    group = ["customer_id", "_split"]
-    meetings = materialize(_meetings(arrivals, known, "customer_id", "tx_amount"))
-    others = with_trailing_totals(meetings, group, "tx_amount", windows.days)
-    itself = arrivals.select(
-        "arrival_id",
-        *[F.lit(1).alias(f"n_{w}") for w in windows.days],
-        *[F.col("tx_amount").alias(f"sum_{w}") for w in windows.days],
-    )
+    summed = [F.expr(f"sum({m}_{w}) AS {m}_{w}") for m in ("n", "sum") for w in windows.days]
+
+    questions, facts = _meetings(arrivals, known, "customer_id", "tx_amount", windows)
+    own_amount = [sql for w in windows.days for sql in (f"1 AS n_{w}", f"tx_amount AS sum_{w}")]
+    itself = arrivals.selectExpr("arrival_id", *own_amount)
     of_customer = (
-        others.where("arrival_id IS NOT NULL")
-        .select("arrival_id", *totals)
-        .unionByName(itself)
+        _customer_totals(questions, facts, ["customer_id", "_split"], windows)
+        .select(itself.columns)
+        .union(itself)
         .groupBy("arrival_id")
         .agg(*summed)
         .select("arrival_id", *features.customer_features(windows))
     )
 
-    group = ["terminal_id", "_split"]
-    meetings = materialize(_meetings(arrivals, known, "terminal_id", "tx_fraud"))
-    hourly = hourly_totals(meetings, group, "tx_fraud", windows.terminal_hours)
+    questions, facts = _meetings(arrivals, known, "terminal_id", "tx_fraud", windows)
     of_terminal = (
-        meetings.where("arrival_id IS NOT NULL")
-        .withColumn(HOUR_BUCKET, clock.epoch_hour("ts"))
-        .join(hourly, [*group, HOUR_BUCKET])
+        _terminal_totals(questions, facts, ["terminal_id", "_split"], windows)
         .groupBy("arrival_id")
         .agg(*summed)
         .select("arrival_id", *features.terminal_features(windows))
@@ -83,33 +77,59 @@ def features_on_arrival(
     return arrivals.join(of_customer, "arrival_id").join(of_terminal, "arrival_id")
 
 
-def _meetings(arrivals: DataFrame, known: DataFrame, key: str, value: str) -> DataFrame:
-    """Groups (`key`, `_split`) in which each arrival meets every row before it exactly once.
+def _customer_totals(
+    questions: DataFrame, facts: DataFrame, keys: list[str], windows: Windows
+) -> DataFrame:
+    """Questions are placed among the facts without an amount, and pass the same windows."""
+    asking = questions.select(*keys, "ts", F.col("arrival_id").alias("_id"))
+    telling = facts.select(*keys, "ts", F.col("transaction_id").alias("_id"), "tx_amount")
+    timeline = telling.unionByName(asking, allowMissingColumns=True)
+    totals = with_trailing_totals(timeline, keys, "tx_amount", windows.days, row_id="_id")
+    return totals.where("tx_amount IS NULL").withColumnRenamed("_id", "arrival_id")
+
+
+def _terminal_totals(
+    questions: DataFrame, facts: DataFrame, keys: list[str], windows: Windows
+) -> DataFrame:
+    spans = windows.terminal_hours
+    return look_up_hourly_totals(questions, facts, keys, "tx_fraud", spans, row_id="arrival_id")
+
+
+def _in_sight(
+    history: DataFrame, questions: DataFrame, key: str, value: str, windows: Windows
+) -> DataFrame:
+    """The part of `history` that lies within reach of the `questions` about its `key`.
+
+    It keeps what is shuffled in proportion to the questions and not to the history.
+    """
+    earliest = clock.shifted(F.min("ts"), -windows.reach_seconds[key]).alias("earliest")
+    spans = materialize(questions.groupBy(key).agg(earliest, F.max("ts").alias("latest")))
+    columns = [key, "ts", "transaction_id", value]
+    of_asked_keys = join_by_key(history.select(columns), spans, [key])
+    return of_asked_keys.where("ts BETWEEN earliest AND latest").select(columns)
+
+
+def _meetings(
+    arrivals: DataFrame, known: DataFrame, key: str, value: str, windows: Windows
+) -> tuple[DataFrame, DataFrame]:
+    """Questions and facts by (`key`, `_split`), such that an arrival meets each earlier row once.
 
     A window can follow only one order, and transaction time takes that place. Arrival order is
     dealt with by halving: a key's arrivals are numbered from 0, and each aligned run of 2, 4,
-    8, ... places is split in the middle. In the group of a split the earlier half brings its
-    `value`, and the later half only asks, carrying its `arrival_id`. Any two arrivals are parted
-    by exactly one split, and split 0 parts the known rows from them all. A key's n arrivals thus
-    need n log n rows, where pairing them would need n squared.
+    8, ... places is split in the middle. In the group of a split the earlier half are facts and
+    the later half questions. Any two arrivals are parted by exactly one split, and split 0 parts
+    the known rows from them all. A key's n arrivals thus need n log n rows, where pairing them
+    would need n squared.
     """
-    rows = arrivals.select(key, *ARRIVAL_ORDER, "ts", value, F.lit(1).alias("one"))
-    numbered = running_sums(rows, [key], ARRIVAL_ORDER, ["one"])
+    ones = arrivals.select(key, *ARRIVAL_ORDER, "ts", "transaction_id", value, F.lit(1).alias("n"))
     middles = """transform(
-        sequence(0, length(bin(total_one)) - 1),
-        level -> shiftleft(shiftright(running_one - 1, level) | 1, level))"""
-    asks = F.col("running_one") > F.col("_split")
-    among_arrivals = (
-        numbered.withColumn("_split", F.explode(F.array_prepend(F.expr(middles), 0)))
-        .where("_split < total_one")
-        .select(
-            key,
-            "_split",
-            "ts",
-            F.when(~asks, F.col(value)).alias(value),
-            F.when(asks, F.col("arrival_id")).alias("arrival_id"),
-        )
+        sequence(0, length(bin(total_n)) - 1),
+        level -> shiftleft(shiftright(running_n - 1, level) | 1, level))"""
+    placed = (
+        materialize(running_sums(ones, [key], ARRIVAL_ORDER, ["n"]))
+        .withColumn("_split", F.explode(F.array_prepend(F.expr(middles), 0)))
+        .where("_split < total_n")
     )
-    relevant = join_by_key(known, materialize(arrivals.select(key).distinct()), [key], "left_semi")
-    before_all = relevant.select(key, F.lit(0).alias("_split"), "ts", value)
-    return among_arrivals.unionByName(before_all, allowMissingColumns=True)
+    before_all = _in_sight(known, arrivals, key, value, windows).withColumn("_split", F.lit(0))
+    facts = placed.where("running_n <= _split").select(before_all.columns).union(before_all)
+    return placed.where("running_n > _split").select(key, "_split", "ts", "arrival_id"), facts

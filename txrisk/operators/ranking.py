@@ -10,7 +10,7 @@ from txrisk.functions.numbers import percent
 from txrisk.operators.evaluation import for_every_version
 from txrisk.operators.running import running_sums
 from txrisk.operators.scoring import Versions, margins, usable
-from txrisk.operators.skew import join_by_key
+from txrisk.skew import join_by_key
 from txrisk.sources.workspace import materialize
 
 # Bins for each unit of asinh(margin). No double's asinh exceeds 711, which bounds their number.
@@ -30,10 +30,9 @@ def ranking_quality(rows: DataFrame, versions: Versions) -> DataFrame:
     """Each version's exact ROC area and average precision."""
     curve = roc_curve(margins(usable(rows), versions, "tx_fraud"), ["model_version"])
     precision = F.expr("running_frauds / (running_frauds + running_genuine)")
+    mean_precision = F.try_divide(F.sum(precision * F.col("frauds")), F.sum("frauds"))
     quality = curve.groupBy("model_version").agg(
-        *_sizes(),
-        _roc_area().alias("roc_auc"),
-        F.try_divide(F.sum(precision * F.col("frauds")), F.sum("frauds")).alias("average_precision"),
+        *_sizes(), _roc_area().alias("roc_auc"), mean_precision.alias("average_precision")
     )
     return for_every_version(quality, versions).fillna(0, ["n_rows", "n_frauds"])
 
@@ -90,7 +89,7 @@ def weekly_auc(rows: DataFrame, versions: Versions, tolerance: float = 0.002) ->
     close, loose = estimates.where("NOT loose").drop("loose"), estimates.where("loose")
     if loose.isEmpty():
         return close
-    again = join_by_key(scored, loose.select(*keys), keys, "left_semi", spread_by="margin")
+    again = join_by_key(scored, loose.select(*keys), keys, "left_semi", spread_by=["margin"])
     exact = roc_curve(again, keys).groupBy(*keys).agg(*_sizes(), _roc_area().alias("approx_auc"))
     return close.unionByName(exact)
 

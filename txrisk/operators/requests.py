@@ -32,7 +32,7 @@ def field_errors(requests: DataFrame) -> DataFrame:
 
 def counter_scrapes(answers: DataFrame, seconds: int = SCRAPE_SECONDS) -> DataFrame:
     """The predicted-fraud counter at the end of each interval in which a request came."""
-    scrape_at = clock.cut_to("received_at", seconds) + F.expr(f"INTERVAL {seconds} SECONDS")
+    scrape_at = clock.shifted(clock.cut_to("received_at", seconds), seconds)
     intervals = answers.groupBy(scrape_at.alias("scrape_at")).agg(
         F.count("*").alias("n_requests"),
         F.count_if(~F.col("accepted")).alias("n_rejected"),

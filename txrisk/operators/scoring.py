@@ -52,7 +52,7 @@ def with_score(rows: DataFrame, model: LinearModel) -> DataFrame:
 def margins(rows: DataFrame, versions: Versions, *keep: Column | str) -> DataFrame:
     """`keep`, `model_version` and `margin` for each row and version, from one scan of `rows`."""
     scores = [
-        F.struct(F.lit(number).cast("bigint").alias("model_version"), model.margin().alias("margin"))
-        for number, model in versions.items()
+        F.struct(F.lit(n).cast("bigint").alias("model_version"), model.margin().alias("margin"))
+        for n, model in versions.items()
     ]
     return rows.select(*keep, F.inline(F.array(*scores)))

@@ -10,6 +10,7 @@ from txrisk.functions.numbers import all_that_hold, percent, sum_if
 from txrisk.schemas import TRANSACTION_COLUMNS
 from txrisk.settings import WINDOWS
 from txrisk.sources.literals import literal_rows
+from txrisk.sources.workspace import materialize
 
 # A quantile's rank is off by at most one row in this many.
 _QUANTILE_ACCURACY = 2000
@@ -31,11 +32,12 @@ def time_range(rows: DataFrame) -> DataFrame:
 def column_quality(rows: DataFrame) -> DataFrame:
     """For each of the nine columns, its null, NaN, non-positive and exactly distinct values."""
     # A cell is held as an integer or as a double, so that long ids stay distinct.
-    integer = {"tx_datetime": "unix_micros(tx_datetime)", "tx_amount": "bigint(NULL)"}
-    double = {"tx_amount": "tx_amount"}
+    held = {name: (name, "double(NULL)") for name in TRANSACTION_COLUMNS}
+    held["tx_datetime"] = ("unix_micros(tx_datetime)", "double(NULL)")
+    held["tx_amount"] = ("bigint(NULL)", "tx_amount")
     cells = ", ".join(
-        f"struct({i} AS place, {integer.get(name, name)} AS i, {double.get(name, 'double(NULL)')} AS d)"
-        for i, name in enumerate(TRANSACTION_COLUMNS)
+        f"struct({place} AS place, {integer} AS i, {double} AS d)"
+        for place, (integer, double) in enumerate(held.values())
     )
     values = rows.selectExpr(f"inline(array({cells}))").groupBy("place", "i", "d").count()
 
@@ -72,14 +74,12 @@ def riskiest_terminals(
 
     The rate covers the `days` whole days that end before the label delay begins.
     """
-    daily = (
-        clean.groupBy("terminal_id", _tx_date())
-        .agg(F.count("*").alias("n_tx"), F.sum("tx_fraud").alias("n_frauds"))
-        .repartition("terminal_id")
-    )
+    counts = [F.count("*").alias("n_tx"), F.sum("tx_fraud").alias("n_frauds")]
+    daily = materialize(clean.groupBy("terminal_id", _tx_date()).agg(*counts))
     ahead = F.explode(F.sequence(F.lit(delay_days + 1), F.lit(delay_days + days)))
     risks = (
-        daily.withColumn("ahead", ahead)
+        daily.repartition("terminal_id")
+        .withColumn("ahead", ahead)
         .groupBy("terminal_id", F.date_add("tx_date", "ahead").alias("tx_date"))
         .agg(F.sum("n_tx").alias("n_tx"), F.sum("n_frauds").alias("n_frauds"))
         .where("n_frauds > 0")

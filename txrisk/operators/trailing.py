@@ -1,9 +1,8 @@
 """Counts and sums over trailing spans of time, for keys of any size.
 
 A sliding RANGE frame adds up its rows anew for every row and holds a whole key in one task. The
-operators here give the same answers in linear time, and no task holds more than a bounded
-part of a key. Keys and `ts` must not be null. A row with a null value gets its totals like any
-other without adding to them, which is how a point in time is looked up.
+operators here give the same answers in linear time, as differences of running totals, and no
+task holds more than a bounded part of a key. Keys and `ts` must not be null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,17 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, epoch_hour
-from txrisk.operators.skew import join_by_key
+from txrisk.skew import SALT, BusyKeys, join_by_key
 from txrisk.sources.workspace import materialize
 
-HOUR_BUCKET = "hour_bucket"
-
-# A key with more rows than this is split by day.
-BUSY_ROWS = 50_000
+# For each span's name, the nearest and the farthest step back that it includes.
+Spans = Mapping[int | str, tuple[int, int]]
 
 # A double in this range is exactly coarse / 2**15 + fine / 2**59 for two integers below 2**44,
 # and up to 2**19 such integers add up without overflow.
 _EXACT_RANGE = (2.0**-7, 2.0**28)
+_EXACT_ROWS = 2**19
 _COARSE, _FINE = 2.0**15, 2.0**44
 
 
@@ -31,59 +29,94 @@ def with_trailing_totals(
     keys: Sequence[str],
     value: str,
     days: Sequence[int],
-    busy_rows: int = BUSY_ROWS,
+    row_id: str = "transaction_id",
 ) -> DataFrame:
     """For each W in `days`, add `n_W` and `sum_W`: the count and sum of the key's `value`.
 
-    They cover `ts` minus W days through `ts`, in whole seconds and with both ends included.
-    `rows` is read more than once, so it should be a stored table.
+    They cover `ts` minus W days through `ts`, in whole seconds and with both ends included. A row
+    with a null value gets its totals without adding to them, which is how a point in time is
+    looked up. `rows` is read more than once, so it should be a stored table.
     """
+    inexact = (F.count("*") > _EXACT_ROWS) | F.bool_or(~F.col(value).between(*_EXACT_RANGE))
+    busy = BusyKeys.of(rows, keys, also=inexact)
     timed = rows.withColumn("_second", F.unix_seconds("ts"))
-    extreme = F.bool_or(~F.col(value).between(*_EXACT_RANGE))
-    unwieldy = materialize(
-        rows.groupBy(*keys)
-        .agg(((F.count("*") > busy_rows) | extreme).alias("unwieldy"))
-        .where("unwieldy")
-        .select(*keys)
-    )
-    if unwieldy.isEmpty():
-        return _from_running_sums(timed, keys, value, days).drop("_second")
-
-    ordinary = join_by_key(timed, unwieldy, keys, "left_anti", spread_by="_second")
-    others = join_by_key(timed, unwieldy, keys, "left_semi", spread_by="_second")
-    return (
-        _from_running_sums(ordinary, keys, value, days)
-        .unionByName(others.join(_from_day_parts(others, keys, value, days), [*keys, "_second"]))
-        .drop("_second")
-    )
+    columns = [*rows.columns, *_total_names(days)]
+    if not busy.is_complete:
+        return _from_day_parts(timed, keys, value, days, row_id).select(columns)
+    totals = _from_running_sums(busy.without(timed), keys, value, days).select(columns)
+    if busy.size:
+        of_busy = _from_day_parts(busy.only(timed), keys, value, days, row_id)
+        totals = totals.union(of_busy.select(columns))
+    return totals
+
+
+def with_hourly_totals(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], value: str, spans: Spans
+) -> DataFrame:
+    """For each span S of clock hours, add `n_S` and `sum_S` of the key's integer `value`.
+
+    `stored` is a stored table of the same transactions as `rows`, which may have gained columns.
+    The rows of an ordinary key are counted as they pass through its window. Those of a busy key
+    are spread over many tasks, and each of these is given the key's totals by hour instead.
+    """
+    busy = BusyKeys.of(stored, keys)
+    ordinary = F.col(SALT) == 0
+    own = {"_n": ordinary.cast("bigint"), "_sum": F.when(ordinary, F.col(value))}
+    salted = busy.salted(rows, ["transaction_id"]).withColumns(own)
+    hours = busy.for_each_salt(_by_hour(busy.only(stored), keys, value))
+    return _among_hours(salted, hours, keys, spans).select(*rows.columns, *_total_names(spans))
+
+
+def look_up_hourly_totals(
+    questions: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    spans: Spans,
+    row_id: str,
+) -> DataFrame:
+    """`with_hourly_totals` for stored `questions` that are no part of the `history` they see."""
+    busy = BusyKeys.of(questions, keys)
+    hours = busy.for_each_salt(_by_hour(history, keys, value))
+    answered = _among_hours(busy.salted(questions, [row_id]), hours, keys, spans)
+    return answered.select(*questions.columns, *_total_names(spans))
+
+
+def _total_names(spans: Sequence[int] | Spans) -> list[str]:
+    return [f"{measure}_{span}" for span in spans for measure in ("n", "sum")]
+
+
+def _by_hour(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """However busy a key is, it has no more of these rows than the calendar has hours."""
+    hours = rows.groupBy(*keys, epoch_hour("ts").alias("_hour"))
+    return hours.agg(F.count(value).alias("_n"), F.sum(value).alias("_sum"))
+
+
+def _among_hours(rows: DataFrame, hours: DataFrame, keys: Sequence[str], spans: Spans) -> DataFrame:
+    """Place salted `rows` among `hours` and give each the totals of both over its spans."""
+    placed = rows.withColumn("_hour", epoch_hour("ts"))
+    timeline = placed.unionByName(hours, allowMissingColumns=True)
+    totals = {"n": F.sum("_n"), "sum": F.sum("_sum")}
+    return _with_span_totals(timeline, [*keys, SALT], "_hour", totals, spans).dropna(subset="ts")
 
 
 def _from_running_sums(
     rows: DataFrame, keys: Sequence[str], value: str, days: Sequence[int]
 ) -> DataFrame:
-    """One shuffle and one sort: a window is the difference of two running sums.
-
-    The sums are kept in integers, so no rounding from a key's past leaks into a window.
-    """
-    scaled = F.coalesce(value, F.lit(0.0)) * _COARSE
-    parts = {
-        "_n": F.col(value).isNotNull().cast("bigint"),
-        "_coarse": F.floor(scaled),
-        "_fine": ((scaled - F.floor(scaled)) * _FINE).cast("bigint"),
-    }
+    """One shuffle and one sort. The sums are integers, so no rounding leaks between windows."""
+    scaled = F.col(value) * _COARSE
+    parts = {"_coarse": F.floor(scaled), "_fine": F.floor((scaled - F.floor(scaled)) * _FINE)}
+    totals = {"n": F.count(value), "coarse": F.sum("_coarse"), "fine": F.sum("_fine")}
     spans = {w: (0, w * DAY) for w in days}
-    summed = _with_span_sums(rows.withColumns(parts), keys, "_second", list(parts), spans)
-    return summed.select(
-        *rows.columns,
-        *[F.col(f"_n_{w}").alias(f"n_{w}") for w in days],
-        *[F.expr(f"(_coarse_{w} + _fine_{w} / {_FINE}D) / {_COARSE}D AS sum_{w}") for w in days],
-    )
+    summed = _with_span_totals(rows.withColumns(parts), keys, "_second", totals, spans)
+    sums = [f"(coarse_{w} + fine_{w} / {_FINE}D) / {_COARSE}D AS sum_{w}" for w in days]
+    return summed.selectExpr("*", *sums)
 
 
 def _from_day_parts(
-    rows: DataFrame, keys: Sequence[str], value: str, days: Sequence[int]
+    rows: DataFrame, keys: Sequence[str], value: str, days: Sequence[int], row_id: str
 ) -> DataFrame:
-    """The totals for each key and second, put together from three parts without subtracting.
+    """The totals put together from three parts, with no task holding more than a day of a key.
 
     A window of whole days starts and ends at the same time of day. It consists of its first day
     from that time on, its last day up to that time, and the whole days between. Rows are first
@@ -93,7 +126,7 @@ def _from_day_parts(
     measures = ("n", "sum")
     seconds = materialize(
         rows.groupBy(*keys, "_second").agg(
-            F.count(value).alias("n"), _or_zero(F.sum(value)).alias("sum")
+            F.count(value).alias("n"), F.coalesce(F.sum(value), F.lit(0)).alias("sum")
         )
     ).withColumn("_day", F.floor(F.col("_second") / DAY))
 
@@ -125,48 +158,25 @@ def _from_day_parts(
         for m in measures
         for w in days
     ]
-    return ends.join(between, [*keys, "_day"]).selectExpr(*keys, "_second", *totals)
-
-
-def hourly_totals(
-    rows: DataFrame, keys: Sequence[str], value: str, spans: Mapping[object, tuple[int, int]]
-) -> DataFrame:
-    """One row for each key and `hour_bucket` in `rows`, with `n_S` and `sum_S` for each span S.
-
-    They are the count and sum of the integer `value` over the key's clock hours from the span's
-    nearest through its farthest hour back. Rows are reduced to hours before the shuffle, so the
-    busiest key has no more rows than the calendar has hours.
-    """
-    hours = rows.groupBy(*keys, epoch_hour("ts").alias(HOUR_BUCKET)).agg(
-        F.count(value).alias("n"), F.sum(value).alias("sum")
-    )
-    return _with_span_sums(hours, keys, HOUR_BUCKET, ["n", "sum"], spans).drop("n", "sum")
+    by_second = ends.join(between, [*keys, "_day"]).selectExpr(*keys, "_second", *totals)
+    return join_by_key(rows, materialize(by_second), [*keys, "_second"], spread_by=[row_id])
 
 
-def _with_span_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    integers: Sequence[str],
-    spans: Mapping[object, tuple[int, int]],
+def _with_span_totals(
+    rows: DataFrame, keys: Sequence[str], step: str, totals: Mapping[str, Column], spans: Spans
 ) -> DataFrame:
-    """Add `<integer>_<span>`: the sum from the span's nearest through its farthest step back."""
-    timeline = Window.partitionBy(*keys).orderBy(time)
-    cuts = {back for nearest, farthest in spans.values() for back in (nearest, farthest + 1)}
-    frames = {back: timeline.rangeBetween(Window.unboundedPreceding, -back) for back in sorted(cuts)}
+    """Add `<total>_<span>` for integer aggregates, from one pass along each key's steps."""
+    timeline = Window.partitionBy(*keys).orderBy(step)
+    cuts = sorted({back for near, far in spans.values() for back in (near, far + 1)})
+    frames = {back: timeline.rangeBetween(Window.unboundedPreceding, -back) for back in cuts}
     running = {
-        f"{name}_until_{back}": F.sum(name).over(frame)
-        for name in integers
+        f"{name}_until_{back}": total.over(frame)
+        for name, total in totals.items()
         for back, frame in frames.items()
     }
     differences = [
-        f"coalesce({name}_until_{nearest}, 0) - coalesce({name}_until_{farthest + 1}, 0)"
-        f" AS {name}_{span}"
-        for name in integers
-        for span, (nearest, farthest) in spans.items()
+        f"coalesce({name}_until_{near}, 0) - coalesce({name}_until_{far + 1}, 0) AS {name}_{span}"
+        for name in totals
+        for span, (near, far) in spans.items()
     ]
-    return rows.withColumns(running).select(*rows.columns, *map(F.expr, differences))
-
-
-def _or_zero(total: Column) -> Column:
-    return F.coalesce(total, F.lit(0))
+    return rows.withColumns(running).selectExpr(*rows.columns, *differences)

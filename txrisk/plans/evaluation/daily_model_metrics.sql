@@ -3,7 +3,8 @@ WITH scored AS (
            100 * avg(flagged) FILTER (tx_fraud = 1) OVER last_week AS pooled
     FROM {{scored_features}}
     WHERE usable
-    WINDOW last_week AS (PARTITION BY model_version ORDER BY ts::DATE RANGE INTERVAL 6 DAYS PRECEDING)
+    WINDOW last_week AS (
+        PARTITION BY model_version ORDER BY ts::DATE RANGE INTERVAL 6 DAYS PRECEDING)
 )
 SELECT model_version, tx_date,
        count(*) AS n_rows,

@@ -9,7 +9,8 @@ WITH ranked AS (
 SELECT model_version,
        count(tx_fraud) AS n_rows,
        count(*) FILTER (tx_fraud = 1) AS n_frauds,
-       avg((genuine_up_to - genuine_tied / 2) / nullif(genuine, 0)) FILTER (tx_fraud = 1) AS roc_auc,
+       avg((genuine_up_to - genuine_tied / 2) / nullif(genuine, 0))
+           FILTER (tx_fraud = 1) AS roc_auc,
        avg(fraud_share) FILTER (tx_fraud = 1) AS average_precision
 FROM ranked
 GROUP BY model_version

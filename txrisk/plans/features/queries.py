@@ -8,7 +8,7 @@ from txrisk.jobs import feature_store
 from txrisk.operators import features, lookup
 from txrisk.plans.ingest.queries import clean_transactions
 from txrisk.schemas import EVENT_FIELDS
-from txrisk.settings import TEST, WINDOWS
+from txrisk.settings import TEST
 from txrisk.sources.dataset import Dataset
 from txrisk.sources.workspace import materialize, new_folder
 
@@ -17,7 +17,8 @@ BACKFILL_DATES = (date(2022, 11, 26), date(2022, 12, 3))
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's time in whole seconds, with its calendar fields, flags and hour."""
-    return features.with_calendar(Dataset(spark, data_dir).read("card_transactions")).select(
+    timed = features.with_ts(Dataset(spark, data_dir).read("card_transactions"))
+    return features.with_calendar(timed).select(
         "transaction_id",
         "ts",
         F.col("tx_datetime").alias("ts_text"),
@@ -32,21 +33,19 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each clean transaction, its customer's payments and mean amount over each window."""
-    columns = ["transaction_id", "customer_id", "ts", "tx_amount"]
-    payments = materialize(_timed(spark, data_dir).select(columns))
+    payments = _stored_clean(spark, data_dir, "customer_id", "tx_amount")
     return features.with_customer_features(payments).drop("tx_amount")
 
 
 def terminal_delay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each clean transaction, the terminal counts whose differences are its risk features."""
-    return features.terminal_delay_counts(_timed(spark, data_dir))
+    return features.terminal_delay_counts(_stored_clean(spark, data_dir, "terminal_id", "tx_fraud"))
 
 
 def terminal_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each clean transaction, its terminal's volume and fraud rate before the label delay."""
-    payments = _timed(spark, data_dir)
-    risks = features.with_terminal_features(payments, history=payments)
-    return risks.select("transaction_id", "terminal_id", *WINDOWS.terminal_columns)
+    payments = _stored_clean(spark, data_dir, "terminal_id", "tx_fraud")
+    return features.with_terminal_features(payments).drop("ts", "tx_fraud")
 
 
 def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,8 @@ def feature_refresh_after_arrivals(spark: SparkSession, data_dir: str) -> DataFr
     data, table = Dataset(spark, data_dir), new_folder(spark, "features")
     feature_store.build_features(spark, data.path("card_transactions"), table)
     changed = feature_store.refresh_features(spark, data.path("tx_arrivals"), table)
-    return _as_events(changed.where("change_kind != 'restated'").select(*EVENT_FIELDS, "change_kind"))
+    seen_by_model = changed.where("change_kind != 'restated'")
+    return _as_events(seen_by_model.select(*EVENT_FIELDS, "change_kind"))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,9 @@ def period_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_store.split_periods(spark, table, new_folder(spark, "periods"))
 
 
-def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.with_ts(clean_transactions(spark, data_dir))
+def _stored_clean(spark: SparkSession, data_dir: str, key: str, value: str) -> DataFrame:
+    clean = features.with_ts(clean_transactions(spark, data_dir))
+    return materialize(clean.select("transaction_id", key, "ts", value))
 
 
 def _as_events(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,14 @@ from txrisk.sources.workspace import new_folder
 
 def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test figures of a model trained from the transactions and registered."""
-    transactions, out = Dataset(spark, data_dir).path("card_transactions"), new_folder(spark, "train")
-    return modelling.train(spark, transactions, f"{out}/latest", f"{out}/registry", f"{out}/metrics")
+    out = new_folder(spark, "train")
+    return modelling.train(
+        spark,
+        Dataset(spark, data_dir).path("card_transactions"),
+        model_path=f"{out}/latest",
+        registry=f"{out}/registry",
+        metric_log=f"{out}/metrics",
+    )
 
 
 def fit_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH texts AS (
     SELECT COLUMNS(*)::VARCHAR
-    FROM (SELECT * REPLACE (if(tx_amount = 0, 0, tx_amount) AS tx_amount) FROM {{typed_transactions}})
+    FROM (SELECT * REPLACE (if(tx_amount = 0, 0, tx_amount) AS tx_amount)
+          FROM {{typed_transactions}})
 )
 SELECT column_name,
        count(*) AS n_rows,

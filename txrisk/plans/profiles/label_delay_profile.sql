@@ -1,5 +1,6 @@
 WITH corrections AS (
-    SELECT floor((epoch_us(a.arrived_at) - epoch_us(h.tx_datetime)) / 86400e6)::BIGINT AS delay_days,
+    SELECT floor((epoch_us(a.arrived_at) - epoch_us(h.tx_datetime)) / 86400e6)::BIGINT
+               AS delay_days,
            a.tx_fraud
     FROM {{clean_transactions}} AS h JOIN {{sound_arrivals}} AS a USING (transaction_id)
     WHERE a.tx_fraud <> h.tx_fraud

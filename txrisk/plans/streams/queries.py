@@ -74,7 +74,7 @@ def stream_shadow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_restart_new_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores of a stream that is stopped at `ROLLOUT_AT` and resumed with the latest version."""
+    """The scores of a stream stopped at `ROLLOUT_AT` and resumed with the latest version."""
     data, out = Dataset(spark, data_dir), new_folder(spark, "rollout")
     inbox, table, run = Archive(f"{out}/inbox"), f"{out}/scores", Run(f"{out}/checkpoint")
     steps = replay.deliveries(data.read("scoring_messages"), inbox, [ROLLOUT_AT])

@@ -83,6 +83,13 @@ DELIVERED_MESSAGE = struct(
 
 FILE_LINE = struct(line_id=BIGINT, file_name=STRING, line_no=BIGINT, line_text=STRING)
 ARRIVAL = struct(arrival_id=BIGINT, arrived_at=TIMESTAMP, **_TRANSACTION_TYPES)
+SCORED_ARRIVAL = struct(
+    arrival_id=BIGINT,
+    arrived_at=TIMESTAMP,
+    **(_TRANSACTION_TYPES | _FEATURE_TYPES),
+    fraud_probability=DOUBLE,
+    prediction=DOUBLE,
+)
 REQUEST = struct(request_id=BIGINT, received_at=TIMESTAMP, request_body=STRING)
 
 FEATURE_ROW = struct(

@@ -1,20 +1,24 @@
-"""The Spark session that the command line runs its jobs in."""
+"""Working with a Spark session that belongs to the caller."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-# No result depends on these, and a value given to spark-submit wins.
-TUNING = {
-    # The default, INT96, has no statistics, so a filter on time could skip no part of a file.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A busy terminal makes splitting a skewed join worth another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+from pyspark.sql import SparkSession
 
 
 def get_session(name: str) -> SparkSession:
     """The running session or a new one. Master and resources are left to spark-submit."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    for setting, value in TUNING.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block only, those of `defaults` for which the session has no value."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -6,6 +6,8 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txrisk.functions.clock import DAY, HOUR
+
 
 def utc(moment: str | date | datetime) -> datetime:
     """The instant that `moment` names. A date means its midnight, and no zone means UTC."""
@@ -65,6 +67,11 @@ class Windows:
         delay = 24 * self.label_delay_days
         return {w: (delay + 1, delay + 24 * w) for w in self.days}
 
+    @property
+    def reach_seconds(self) -> dict[str, int]:
+        """How far a transaction's features look back along its customer and along its terminal."""
+        return {"customer_id": max(self.days) * DAY, "terminal_id": self.reach_days * DAY + HOUR}
+
     @property
     def reach_days(self) -> int:
         """No feature depends on a transaction dated more than this many days earlier."""

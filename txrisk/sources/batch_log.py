@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txrisk.sources import filesystem
+from txrisk.sources import filesystem, parquet
 from txrisk.sources.literals import literal_rows
 
 _LAYOUT = "_layout.json"
@@ -65,20 +65,23 @@ class BatchLog:
         """
         if self.has(batch_id + 1):
             raise ValueError(f"{self.path} is past batch {batch_id}: is this its checkpoint?")
-        writer = rows.to(self.schema).write.mode("overwrite")
         if self.has(batch_id):
-            writer.format("noop").save()
+            rows.write.mode("overwrite").format("noop").save()
         else:
-            writer.parquet(self._folder(batch_id))
+            parquet.write(rows.to(self.schema), self._folder(batch_id), "overwrite")
         return self._scan([batch_id]).drop("batch")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as the next batch and return the stored batch."""
         return self.write(rows, max(self.batch_ids(), default=-1) + 1)
 
+    def entries(self, before: int | None = None) -> DataFrame:
+        """Every stored row with its `batch`, including rows that later ones replace."""
+        return self._scan([n for n in self.batch_ids() if before is None or n < before])
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch `before`."""
-        rows = self._scan([n for n in self.batch_ids() if before is None or n < before])
+        rows = self.entries(before)
         if self.key:
             values = [name for name in self.schema.names if name not in self.key]
             rows = rows.groupBy(*self.key).agg(*[F.max_by(v, "batch").alias(v) for v in values])

@@ -20,6 +20,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    system, glob = resolve(spark, pattern)
+    return bool(system.globStatus(glob))
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When a Spark write to `folder` was committed, in epoch milliseconds; None if none was."""
     system, marker = resolve(spark, f"{folder}/_SUCCESS")

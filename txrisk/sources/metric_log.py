@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.schemas import METRIC_ENTRY
-from txrisk.sources import filesystem
+from txrisk.sources import filesystem, parquet
 from txrisk.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
@@ -41,5 +41,5 @@ def log_run(
         for entry_id, (name, value) in enumerate(metrics.items(), last_entry + 1)
     ]
     # One file, so that a run's metrics appear together or not at all.
-    literal_rows(spark, entries, METRIC_ENTRY).coalesce(1).write.mode("append").parquet(path)
+    parquet.write(literal_rows(spark, entries, METRIC_ENTRY).coalesce(1), path, "append")
     log.info("%s run %s: %s", experiment, run_id, dict(metrics))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txrisk.model import LinearModel
 from txrisk.schemas import BIGINT, MODEL_VERSION, STRING, TIMESTAMP, struct
 from txrisk.settings import STAGING_VERSION
-from txrisk.sources import filesystem
+from txrisk.sources import filesystem, parquet
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.literals import literal_rows
 
@@ -33,11 +33,11 @@ class Registry:
 
     def load_versions(self, *versions: int) -> dict[int, LinearModel]:
         """The named versions, or all of them if none is named, in ascending order."""
-        table = self.table()
+        table = self.table().select("model_version", "intercept", "weights")
         if versions:
             table = table.where(F.col("model_version").isin(*versions))
         models: dict[int, LinearModel] = {}
-        for number, intercept, weights in table.select("model_version", "intercept", "weights").collect():
+        for number, intercept, weights in table.collect():
             if number in models:
                 raise ValueError(f"model version {number} is registered twice in {self.path}")
             models[number] = LinearModel(intercept, tuple(weights))
@@ -63,7 +63,7 @@ class Registry:
         """Register `model` under the next version number, which is returned."""
         version = self.latest_version() + 1
         row = (version, datetime.now(timezone.utc), model.intercept, model.weights, source)
-        literal_rows(self.spark, [row], MODEL_VERSION).write.mode("append").parquet(self.path)
+        parquet.write(literal_rows(self.spark, [row], MODEL_VERSION), self.path, "append")
         return version
 
     def serving_version(self) -> int:
@@ -81,5 +81,5 @@ class Registry:
 
     def copy_to(self, path: str) -> "Registry":
         """Start a new registry at `path` with the versions of this one."""
-        self.table().write.parquet(path)
+        parquet.write(self.table(), path)
         return Registry(self.spark, path)

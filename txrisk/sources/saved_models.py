@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from txrisk.model import LinearModel
 from txrisk.schemas import MODEL_VERSION
+from txrisk.sources import parquet
 from txrisk.sources.literals import literal_rows
 
 WEIGHTS = StructType([MODEL_VERSION["intercept"], MODEL_VERSION["weights"]])
@@ -22,7 +23,7 @@ def save_model(
     stages.write().overwrite().save(path)
     if model is not None:
         weights = literal_rows(spark, [(model.intercept, model.weights)], WEIGHTS)
-        weights.write.parquet(f"{path}/weights")
+        parquet.write(weights, f"{path}/weights")
 
 
 def read_weights(spark: SparkSession, path: str) -> DataFrame:

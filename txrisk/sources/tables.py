@@ -7,12 +7,13 @@ it is rebuilt or compacted.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions import clock
 from txrisk.settings import Period
-from txrisk.sources import filesystem
+from txrisk.skew import broadcast_if_small
+from txrisk.sources import filesystem, parquet
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.workspace import materialize
 
@@ -28,9 +29,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         return log.read()
     stored = spark.read.parquet(path)
     if upserts := BatchLog.open(spark, f"{path}/{_UPSERTS}"):
-        changed = upserts.read()
-        present = changed.where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)
-        return stored.join(changed, KEY, "left_anti").unionByName(present).select(*stored.columns)
+        ids = broadcast_if_small(upserts.entries().select(KEY))
+        present = upserts.read().where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)
+        return stored.join(ids, KEY, "left_anti").unionByName(present).select(*stored.columns)
     return stored
 
 
@@ -48,7 +49,7 @@ def read_periods(spark: SparkSession, path: str, *periods: Period) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` by `rows` and return the written table."""
-    rows.write.mode("overwrite").parquet(path)
+    parquet.write(rows, path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -59,12 +60,11 @@ def with_date(rows: DataFrame) -> DataFrame:
 def write_by_date(rows: DataFrame, path: str) -> DataFrame:
     """Like `write_table`, with one folder for each UTC date of `ts`."""
     spark, rows = rows.sparkSession, with_date(rows)
-    _date_writer(rows, "static").parquet(path)
-    written = spark.read.schema(rows.schema).parquet(path)
-    if written.isEmpty():
+    _overwrite_dates(rows, path, "static")
+    if not filesystem.any_match(spark, f"{path}/{DATE}=*"):
         # No rows make no folders, and a table without a file has no schema to be read by.
-        written.drop(DATE).write.parquet(f"{path}/{DATE}=1970-01-01")
-    return written
+        parquet.write(rows.limit(0).drop(DATE), f"{path}/{DATE}=1970-01-01")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def replace_dates(rows: DataFrame, path: str, first: date, last: date) -> DataFrame:
@@ -76,7 +76,7 @@ def replace_dates(rows: DataFrame, path: str, first: date, last: date) -> DataFr
     rows = materialize(with_date(rows))
     if _columns(rows) != _columns(read_table(spark, path)):
         raise ValueError(f"{path} is not stored by date, or has other columns than the new rows")
-    _date_writer(rows, "dynamic").parquet(path)
+    _overwrite_dates(rows, path, "dynamic")
 
     # Overwriting folders reaches neither dates that are now empty nor earlier upserts.
     left_over = read_table(spark, path).where(in_range).join(rows, KEY, "left_anti")
@@ -107,7 +107,7 @@ def _columns(rows: DataFrame) -> set[tuple[str, str]]:
     return set(rows.dtypes)
 
 
-def _date_writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+def _overwrite_dates(rows: DataFrame, path: str, extent: str) -> None:
     # Rebalancing gives each date few, full files, and splits a busy date over many tasks.
-    writer = rows.hint("rebalance", DATE).write.partitionBy(DATE)
-    return writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    balanced = rows.hint("rebalance", DATE)
+    parquet.write(balanced, path, "overwrite", [DATE], partitionOverwriteMode=extent)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.schemas import DELIVERED_MESSAGE, KEYED_MESSAGE
-from txrisk.sources import filesystem
+from txrisk.sources import filesystem, parquet
 from txrisk.sources.batch_log import BatchLog
 
 BatchWriter = Callable[[DataFrame, int], object]
@@ -87,7 +87,7 @@ class Folder(Source, Sink):
     def append(self, messages: DataFrame) -> None:
         if BatchLog.open(messages.sparkSession, self.path):
             raise ValueError(f"{self.path} belongs to a stream, which must be its only writer")
-        messages.select(*KEYED_MESSAGE.names).write.mode("append").parquet(self.path)
+        parquet.write(messages.select(*KEYED_MESSAGE.names), self.path, "append")
 
     def batch_writer(self, spark: SparkSession) -> BatchWriter:
         return BatchLog.create(spark, self.path, KEYED_MESSAGE).write

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.sources import filesystem
+from txrisk.sources import filesystem, parquet
 
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     made = _scratch_tables.get()
     if made is not None:
         made.append(path)
-    rows.write.parquet(path)
+    parquet.write(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,13 +1,12 @@
 """A scoring stream that refits its own model."""
 
 import logging
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions import metrics
+from txrisk.functions import clock, metrics
 from txrisk.operators.training import TrainingSet, fit_logistic
 from txrisk.schemas import EVENT_FIELDS
 from txrisk.sources.batch_log import BatchLog
@@ -49,7 +48,7 @@ def score_and_refit(
     seen = BatchLog.create(spark, f"{target}/_events", stream.schema)
 
     def refit(new: DataFrame, origin: str) -> None:
-        horizon = F.unix_micros(F.max("arrived_at") - timedelta(days=memory_days))
+        horizon = F.unix_micros(clock.shifted(F.max("arrived_at"), -memory_days * clock.DAY))
         (since,) = new.where(metrics.is_labelled()).agg(horizon).first()
         if since is None or models.version_from(origin) is not None:
             return

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.settings import utc
+from txrisk.sources import parquet
 from txrisk.sources.topics import Archive
 
 
@@ -16,7 +17,7 @@ def deliveries(messages: DataFrame, inbox: Archive, cuts: Sequence[datetime]) ->
     for start, end in pairwise([None, *cuts, None]):
         part = messages if start is None else messages.where(F.col("arrived_at") >= start)
         part = part if end is None else part.where(F.col("arrived_at") < end)
-        part.write.mode("append").parquet(inbox.path)
+        parquet.write(part, inbox.path, "append")
         yield
 
 

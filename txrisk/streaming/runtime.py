@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txrisk.session import session_defaults
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.workspace import scratch_scope
 
@@ -18,6 +19,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -45,7 +47,7 @@ class Run:
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy).trigger(**pace)
-        with _session_defaults(stream.sparkSession, _STATE_ON_DISK):
+        with session_defaults(stream.sparkSession, _STATE_ON_DISK):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def into_table(self, stream: DataFrame, path: str, key: Sequence[str] = ()) -> StreamingQuery:
@@ -62,11 +64,11 @@ def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     carry one batch's timestamp, which Spark keeps the same when it replays the batch.
     """
     others = [name for name in stream.columns if name not in key]
-    smallest = [F.min(F.struct(*others)).alias("row")] if others else []
+    smallest = F.min(F.struct(*others)).alias("row")
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*key)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("is_new"), *smallest)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("is_new"), smallest)
         .where("is_new")
         .select(*[f"row.{name}" if name in others else name for name in stream.columns])
     )
@@ -80,16 +82,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are only needed until then."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -61,8 +61,8 @@ def append_scores(
     """
     models = Registry(spark, registry)
     version = models.serving_version() if version is None else version
-    scored = versioned_scores(decoded(spark, source, run).where("valid"), version, models.load(version))
-    return run.into_table(scored, target)
+    valid = decoded(spark, source, run).where("valid")
+    return run.into_table(versioned_scores(valid, version, models.load(version)), target)
 
 
 def upsert_scores(

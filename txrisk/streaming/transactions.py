@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.functions import clock
 from txrisk.operators import cleaning, features, lookup
 from txrisk.operators.scoring import with_score
-from txrisk.operators.skew import join_by_key
-from txrisk.schemas import ARRIVAL, DOUBLE, EVENT, FEATURES, TRANSACTION, TRANSACTION_COLUMNS, struct
+from txrisk.schemas import ARRIVAL, SCORED_ARRIVAL, TRANSACTION, TRANSACTION_COLUMNS
 from txrisk.settings import WINDOWS, Windows
+from txrisk.skew import join_by_key
 from txrisk.sources import raw_files
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.registry import Registry
@@ -21,12 +21,6 @@ from txrisk.sources.topics import watch_table
 from txrisk.sources.workspace import materialize
 from txrisk.streaming.runtime import Run, first_seen
 
-SCORED_ARRIVAL = struct(
-    **{field.name: field.dataType for field in (*ARRIVAL, *(EVENT[name] for name in FEATURES))},
-    fraud_probability=DOUBLE,
-    prediction=DOUBLE,
-)
-
 
 def clean_landing_files(spark: SparkSession, files: str, target: str, run: Run) -> StreamingQuery:
     """Watch a folder of raw files and append each sound transaction to the clean table once."""
@@ -95,9 +89,10 @@ def score_arrivals(
 class _Tracker:
     """Keeps trailing totals of `value` current for each `key`, as of the key's latest tick.
 
-    A busy key's recent rows are too many for one value of state. They are summed by tick into a
-    ledger table instead, and each batch totals the ledger anew for just the keys that it touched.
-    `spans` gives each window's nearest and farthest tick back. Exact repeats count once.
+    A busy key's recent rows are too many for one value of state. They go to a ledger table
+    instead, and each batch totals anew the keys that it touched. It reads only as far back as
+    those keys' windows reach, so its cost does not grow with the age of the stream. `spans`
+    gives each window's nearest and farthest tick back. Exact repeats count once.
     """
 
     key: str
@@ -108,42 +103,53 @@ class _Tracker:
     features: list[Column]
 
     def start(self, spark: SparkSession, source: str, target: str, run: Run) -> StreamingQuery:
-        rows = cleaning.sound(watch_table(spark, source, TRANSACTION, **run.limits))
-        ledger = BatchLog.create(spark, f"{target}/_ledger", self._entries(rows).schema)
-        empty = ledger.read(before=0)
-        schema = self._totals(empty.withColumn("latest_tick", F.col("tick"))).schema
-        table = BatchLog.create(spark, target, schema, [self.key])
+        ledger = BatchLog.create(spark, f"{target}/_ledger", TRANSACTION)
+        no_rows = ledger.read(before=0).withColumn("latest_tick", self._tick())
+        table = BatchLog.create(spark, target, self._totals(no_rows).schema, [self.key])
+        reach = max(farthest for _, farthest in self.spans.values())
 
         def update(batch: DataFrame, batch_id: int) -> None:
-            added = ledger.write(self._entries(batch), batch_id)
-            table.write(self._totals(self._in_reach(ledger.read(), added, table.read())), batch_id)
-
-        return run.start(first_seen(rows, TRANSACTION_COLUMNS), update, mode="update")
-
-    def _tick(self, time: str) -> Column:
-        return F.floor(F.unix_seconds(time) / self.tick_seconds).alias("tick")
+            earliest = batch.agg(F.min(self._tick())).first()[0] or 0
+            since = F.timestamp_seconds(F.lit((earliest - reach) * self.tick_seconds))
+            recent = ledger.read(before=batch_id).where(F.col("tx_datetime") >= since)
+            live = materialize(self._in_reach(batch, recent, reach))
+            ledger.write(live.where("is_new"), batch_id)
+            table.write(self._totals(live), batch_id)
 
-    def _entries(self, rows: DataFrame) -> DataFrame:
-        by_tick = rows.groupBy(self.key, self._tick("tx_datetime"))
-        return by_tick.agg(F.count("*").alias("n"), F.sum(self.value).alias("sum"))
-
-    def _in_reach(self, ledger: DataFrame, added: DataFrame, current: DataFrame) -> DataFrame:
-        """The ledger's recent entries for the keys in `added`, with each key's `latest_tick`."""
-        newest = added.groupBy(self.key).agg(F.max("tick").alias("newest"))
-        so_far = current.select(self.key, self._tick(self.latest))
-        latest_tick = F.greatest("newest", "tick").alias("latest_tick")
-        latest = materialize(newest.join(so_far, self.key, "left").select(self.key, latest_tick))
-        reach = max(farthest for _, farthest in self.spans.values())
-        earliest = latest.agg(F.min("latest_tick") - reach).first()[0]
-        recent = ledger.where(F.col("tick") >= earliest)
-        return join_by_key(recent, latest, [self.key], spread_by="tick")
-
-    def _totals(self, entries: DataFrame) -> DataFrame:
+        rows = cleaning.sound(watch_table(spark, source, TRANSACTION, **run.limits))
+        return run.start(rows, update)
+
+    def _tick(self) -> Column:
+        return F.floor(F.unix_seconds("tx_datetime") / self.tick_seconds)
+
+    def _in_reach(self, batch: DataFrame, recent: DataFrame, reach: int) -> DataFrame:
+        """The distinct rows that the batch's keys can still see, with `latest_tick`, `is_new`."""
+        rows = batch.withColumn("is_new", F.lit(True)).unionByName(
+            recent.withColumn("is_new", F.lit(False))
+        )
+        latest = materialize(
+            rows.groupBy(self.key)
+            .agg(F.max(self._tick()).alias("latest_tick"), F.bool_or("is_new").alias("touched"))
+            .where("touched")
+            .drop("touched")
+        )
+        return (
+            join_by_key(rows, latest, [self.key])
+            .where(F.col("latest_tick") - self._tick() <= reach)
+            .groupBy(*TRANSACTION_COLUMNS, "latest_tick")
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
         totals = [
-            F.expr(f"sum(IF(latest_tick - tick BETWEEN {near} AND {far}, {m}, 0)) AS {m}_{w}")
+            F.expr(f"sum(IF(age BETWEEN {near} AND {far}, {term}, 0)) AS {measure}_{w}")
             for w, (near, far) in self.spans.items()
-            for m in ("n", "sum")
+            for measure, term in (("n", 1), ("sum", self.value))
         ]
         latest = F.timestamp_seconds(F.col("latest_tick") * self.tick_seconds).alias(self.latest)
-        by_key = entries.groupBy(self.key, "latest_tick").agg(*totals)
-        return by_key.select(self.key, latest, *self.features)
+        return (
+            rows.withColumn("age", F.col("latest_tick") - self._tick())
+            .groupBy(self.key, "latest_tick")
+            .agg(*totals)
+            .select(self.key, latest, *self.features)
+        )
