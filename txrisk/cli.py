@@ -44,6 +44,7 @@ JOBS = {
     "fit-and-score": modelling.fit_and_score,
     "fit-challenger": modelling.fit_challenger,
     "score-table": serving.score_table,
+    "score-with-saved-model": serving.score_with_saved_model,
     "files-to-scores": serving.files_to_scores,
     "score-requests": serving.score_requests,
     "check-known-frauds": serving.check_known_frauds,
@@ -63,6 +64,8 @@ JOBS = {
     "stream-terminals": transactions.track_terminals,
     "stream-score-arrivals": transactions.score_arrivals,
     "copy-table": upkeep.copy_table,
+    "compact-table": upkeep.compact_table,
+    "register-model": upkeep.register_model,
     "serve-version": upkeep.serve_version,
 }
 

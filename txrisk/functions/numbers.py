@@ -28,9 +28,9 @@ def sum_if(condition: Column, value: Column | str) -> Column:
 
 
 def differs_beyond(left: Column, right: Column, tolerance: float) -> Column:
-    """Whether two doubles differ by more than `tolerance`, relative to the larger one."""
-    close = F.abs(left - right) <= tolerance * F.greatest(F.abs(left), F.abs(right))
-    return ~(left.eqNullSafe(right) | (is_finite(left) & is_finite(right) & close))
+    """Whether two doubles differ by more than `tolerance`, relative to the smaller one."""
+    close = F.abs(left - right) <= tolerance * F.least(F.abs(left), F.abs(right))
+    return ~((left == right) | close)
 
 
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:

@@ -6,6 +6,7 @@ Where a job takes a model `version`, leaving it out means the version that serve
 import logging
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from txrisk.jobs.feature_store import build_features
 from txrisk.jobs.ingest import clean_files
 from txrisk.operators import events, scoring
 from txrisk.operators.requests import answer
+from txrisk.operators.training import with_mllib_score
 from txrisk.schemas import EVENT_FIELDS, REQUEST
 from txrisk.sources import filesystem
 from txrisk.sources.registry import Registry
@@ -53,6 +55,16 @@ def score_table(
     return write_table(scored.select(*_PREDICTION), target)
 
 
+def score_with_saved_model(
+    spark: SparkSession, features: str, model_path: str, target: str, quarantine: str
+) -> DataFrame:
+    """Score a whole feature table with any saved MLlib classifier, such as a forest."""
+    stages, rows = PipelineModel.load(model_path), read_table(spark, features)
+    write_table(scoring.unscorable(rows), quarantine)
+    scored = with_mllib_score(scoring.scorable(rows), stages)
+    return write_table(scored.select(*_PREDICTION), target)
+
+
 def files_to_scores(
     spark: SparkSession, files: str, registry: str, run_folder: str, version: int | None = None
 ) -> DataFrame:

@@ -1,10 +1,17 @@
 """Small jobs for whoever operates the tables and the registry."""
 
+import logging
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.operators.training import linear_form
 from txrisk.sources import tables
+from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.registry import Registry
 
+log = logging.getLogger(__name__)
+
 
 def copy_table(spark: SparkSession, table: str, target: str) -> DataFrame:
     """Write a table's current rows, upserts included, to another path as plain Parquet."""
@@ -13,6 +20,22 @@ def copy_table(spark: SparkSession, table: str, target: str) -> DataFrame:
     return tables.write_by_date(rows, target) if by_date else tables.write_table(rows, target)
 
 
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Sum up the batches of a stream's table, so that reading it stays fast as they pile up."""
+    batches = BatchLog.open(spark, table)
+    if batches is None:
+        raise ValueError(f"{table} is not written by a stream; copy it to fold its upserts in")
+    batches.compact()
+
+
+def register_model(spark: SparkSession, model_path: str, registry: str) -> int:
+    """Register a saved MLlib logistic regression, wherever it was fitted, as the next version."""
+    model = linear_form(spark, PipelineModel.load(model_path))
+    version = Registry(spark, registry).publish(model, source=model_path)
+    log.info("registered version %d", version)
+    return version
+
+
 def serve_version(spark: SparkSession, registry: str, version: int) -> None:
     """Put a registered model version into service, to promote it or to roll back to it."""
     Registry(spark, registry).serve(version)

@@ -90,10 +90,11 @@ def refreshed_features(
     counts, means = derived[0::2], derived[1::2]
     drifted = [differs_beyond(F.col(c), F.col(f"before.{c}"), _MEAN_TOLERANCE) for c in means]
     moved = reduce(or_, drifted, _any_differs(counts))
-    is_new = F.col("change_kind").eqNullSafe("inserted")
-    kind = F.when(moved & ~is_new, "updated").otherwise(F.col("change_kind"))
-    result = current.select(*stored.columns, kind.alias("change_kind"))
-    return features.with_calendar(result.dropna(subset="change_kind"))
+    own = F.col("change_kind")
+    kind = F.when(moved & ~own.eqNullSafe("inserted"), F.lit(["updated"]))
+    # A filter would be pushed into the features' arithmetic, and grow too large to be compiled.
+    if_any = F.explode(kind.when(own.isNotNull(), F.array(own))).alias("change_kind")
+    return features.with_calendar(current.select(*stored.columns, if_any))
 
 
 def label_delays(history: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -114,6 +114,27 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_report(lines: DataFrame) -> DataFrame:
+    """For each raw file, its data lines by the first rule that they break, and its span of time.
+
+    Copies are not looked for, so one scan is enough to tell which sender's files have gone bad.
+    """
+    typed = raw_files.with_cells(lines.where(raw_files.is_data_line()))
+    is_sound = F.col("fault").isNull()
+    sound_time = F.when(is_sound, F.col("tx_datetime"))
+    return (
+        typed.withColumn("fault", broken_rule())
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_lines"),
+            *[F.count_if(F.col("fault") == fault).alias(f"n_{fault}") for fault in _RULES],
+            F.count_if(is_sound).alias("n_sound"),
+            F.min(sound_time).alias("first_tx"),
+            F.max(sound_time).alias("last_tx"),
+        )
+    )
+
+
 def repair_hour_24(lines: DataFrame) -> DataFrame:
     """The lines that write hour 00 as 24 and are sound once it is put right, on the same date."""
     affected = lines.where(raw_files.is_data_line() & F.col("line_text").rlike(_HOUR_24))

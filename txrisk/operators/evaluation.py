@@ -1,6 +1,7 @@
 """Measuring the decisions of model versions. All versions are measured in one scan."""
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +9,14 @@ from txrisk.functions import clock, metrics
 from txrisk.functions.numbers import is_finite, percent, sum_if
 from txrisk.model import LinearModel
 from txrisk.operators.scoring import Versions, margins, scorable, usable
+from txrisk.operators.training import with_mllib_score
 from txrisk.sources.literals import literal_rows
 
+PARITY = (
+    "tx_date date, n_rows bigint, n_flagged bigint, n_other_decisions bigint,"
+    " max_probability_gap double"
+)
+
 
 def for_every_version(counts: DataFrame, versions: Versions) -> DataFrame:
     """`counts`, with a row of nulls for each version that has no row in it."""
@@ -162,6 +169,23 @@ def disagreements(rows: DataFrame, staging: LinearModel, latest: LinearModel) ->
     )
 
 
+def parity(rows: DataFrame, stages: PipelineModel, model: LinearModel) -> DataFrame:
+    """For each date, how far the scores of MLlib `stages` and of their registered form differ."""
+    gap = F.abs(F.col("fraud_probability") - metrics.probability(F.col("margin")))
+    by_stages, by_weights = F.col("prediction") == 1, F.col("margin") > 0
+    return (
+        with_mllib_score(scorable(rows), stages)
+        .withColumn("margin", model.margin())
+        .groupBy(clock.utc_date("ts").alias("tx_date"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(by_stages).alias("n_flagged"),
+            F.count_if(by_stages != by_weights).alias("n_other_decisions"),
+            F.max(gap).alias("max_probability_gap"),
+        )
+    )
+
+
 def bootstrap_gap(
     rows: DataFrame,
     staging: LinearModel,

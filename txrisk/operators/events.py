@@ -8,11 +8,9 @@ from txrisk.functions import clock
 from txrisk.operators.scoring import has_value_sql
 from txrisk.schemas import DOUBLE, EVENT, EVENT_FIELDS, RESULT, STRING, struct
 
-_WRITE_OPTIONS = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-    "ignoreNullFields": "true",
-}
+_WRITE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
+_MILLISECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_fault",
@@ -36,14 +34,14 @@ _WHOLE_NUMBER = r"^([+-]?\d++)(\.0*+)?\z"
 
 def to_messages(rows: DataFrame) -> DataFrame:
     """Each row's event as a JSON `value`, under its transaction id as `key`."""
-    return _keyed(rows, F.struct(*EVENT_FIELDS))
+    return _keyed(rows, EVENT, _MILLISECONDS)
 
 
 def to_result_messages(scored: DataFrame) -> DataFrame:
-    """Scored events as keyed messages in the shape of `RESULT`."""
+    """Scored events as keyed messages in the shape of `RESULT`, with each event's exact time."""
     fraud = F.col("fraud_probability")
     both = scored.withColumn("probability", F.array(1 - fraud, fraud))
-    return _keyed(both, F.struct(*RESULT.names))
+    return _keyed(both, RESULT, _MICROSECONDS)
 
 
 def from_result_messages(messages: DataFrame) -> DataFrame:
@@ -95,9 +93,9 @@ def invalid_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(rows: DataFrame, content: Column) -> DataFrame:
-    key = F.col("transaction_id").cast("string")
-    return rows.select(key.alias("key"), F.to_json(content, _WRITE_OPTIONS).alias("value"))
+def _keyed(rows: DataFrame, shape: StructType, time_format: str) -> DataFrame:
+    value = F.to_json(F.struct(*shape.names), {**_WRITE_OPTIONS, "timestampFormat": time_format})
+    return rows.select(F.col("transaction_id").cast("string").alias("key"), value.alias("value"))
 
 
 def _decode(rows: DataFrame, column: str, convert: bool) -> DataFrame:

@@ -1,14 +1,19 @@
 """Fitting fraud models with MLlib."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions import metrics
@@ -16,6 +21,7 @@ from txrisk.model import LinearModel
 from txrisk.operators.scoring import usable
 from txrisk.schemas import FEATURES
 from txrisk.settings import WINDOWS
+from txrisk.sources.literals import literal_rows
 
 MAX_ITERATIONS = 300
 
@@ -139,6 +145,30 @@ def with_mllib_score(rows: DataFrame, stages: PipelineModel) -> DataFrame:
     return scored.withColumn("prediction", (F.col("fraud_probability") > 0.5).cast("double"))
 
 
+def linear_form(spark: SparkSession, stages: PipelineModel) -> LinearModel:
+    """The weights on the unscaled features of MLlib stages that end in a logistic regression.
+
+    They are read off the margins of a few probe rows, so the stages may pick, reorder, scale and
+    combine the features. One more row checks that they do nothing else.
+    """
+    if not isinstance(stages.stages[-1], LogisticRegressionModel):
+        raise ValueError("only a logistic regression has weights that can be registered")
+    step, places = 2.0**20, range(len(FEATURES))
+    origin, mixed = [0.0 for _ in places], [place + 1.5 for place in places]
+    probes = [origin, mixed, *[[step * (i == place) for i in places] for place in places]]
+    schema = ", ".join(["probe int", *[f"{name} double" for name in FEATURES]])
+    rows = literal_rows(spark, [(i, *probe) for i, probe in enumerate(probes)], schema)
+    margin = vector_to_array(F.col(stages.stages[-1].getRawPredictionCol()))[1]
+    scored = sorted(stages.transform(rows).select("probe", margin).collect())
+
+    intercept, at_mixed, *at_steps = [value for _, value in scored]
+    weights = tuple((value - intercept) / step for value in at_steps)
+    expected = intercept + math.fsum(weight * value for weight, value in zip(weights, mixed))
+    if not math.isclose(at_mixed, expected, rel_tol=1e-9, abs_tol=1e-9):
+        raise ValueError("the model's log-odds are not linear in the features")
+    return LinearModel(intercept, weights)
+
+
 def _inputs(training: TrainingSet, features: Sequence[str], decorrelate: bool) -> list[Input]:
     """What the optimiser sees of the features that vary.
 

@@ -24,6 +24,11 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.reject_lines(spark, lines, new_folder(spark, "rejected-lines"))
 
 
+def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw file's sound and faulty lines and the span of time that it covers."""
+    return cleaning.file_report(Dataset(spark, data_dir).read("tx_file_lines"))
+
+
 def repair_hour_24(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that cleaning loses only because they write hour 00 as 24."""
     return cleaning.repair_hour_24(Dataset(spark, data_dir).read("tx_file_lines"))

@@ -1,11 +1,14 @@
 from datetime import timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.jobs import modelling
-from txrisk.operators import experiments
+from txrisk.jobs import modelling, upkeep
+from txrisk.operators import evaluation, experiments
 from txrisk.settings import TEST, TRAINING
 from txrisk.sources.dataset import Dataset
+from txrisk.sources.literals import literal_rows
+from txrisk.sources.registry import Registry
 from txrisk.sources.workspace import new_folder
 
 
@@ -27,6 +30,16 @@ def fit_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.fit_weights(spark, features, new_folder(spark, "model"))
 
 
+def saved_model_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a saved MLlib model and the version registered from it score every row alike."""
+    data, out = Dataset(spark, data_dir), new_folder(spark, "parity")
+    saved, registry = f"{out}/model", Registry(spark, f"{out}/registry")
+    if modelling.fit_weights(spark, data.path("feature_rows"), saved).isEmpty():
+        return literal_rows(spark, [], evaluation.PARITY)
+    model = registry.load(upkeep.register_model(spark, saved, registry.path))
+    return evaluation.parity(data.features(), PipelineModel.load(saved), model)
+
+
 def fit_and_score_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training and test prediction of the model fitted on the feature table."""
     features, out = Dataset(spark, data_dir).path("feature_rows"), new_folder(spark, "fit")

@@ -76,8 +76,14 @@ class BatchLog:
         return self.write(rows, max(self.batch_ids(), default=-1) + 1)
 
     def entries(self, before: int | None = None) -> DataFrame:
-        """Every stored row with its `batch`, including rows that later ones replace."""
-        return self._scan([n for n in self.batch_ids() if before is None or n < before])
+        """The stored rows with their `batch`. Rows that later ones replace may be among them."""
+
+        def ids(log: BatchLog) -> list[int]:
+            return [n for n in log.batch_ids() if before is None or n < before]
+
+        base = max(ids(self._snapshots), default=-1)
+        later = self._scan([n for n in ids(self) if n > base])
+        return later if base < 0 else self._snapshots._scan([base]).union(later)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch `before`."""
@@ -87,6 +93,19 @@ class BatchLog:
             rows = rows.groupBy(*self.key).agg(*[F.max_by(v, "batch").alias(v) for v in values])
         return rows.select(*self.schema.names)
 
+    def compact(self) -> None:
+        """Sum up the batches so far in a snapshot, from which readers start from then on.
+
+        Nothing is removed, so it is safe beside a running stream and its readers.
+        """
+        last = max(self.batch_ids(), default=None)
+        if last is not None and not self._snapshots.has(last):
+            self._snapshots.write(self.read(before=last + 1).hint("rebalance"), last)
+
+    @property
+    def _snapshots(self) -> "BatchLog":
+        return BatchLog(self.spark, f"{self.path}/_snapshots", self.schema)
+
     def _folder(self, batch_id: int | str) -> str:
         return f"{self.path}/batch={batch_id}"
 
