@@ -1,6 +1,8 @@
 """Comparing results from Spark, DuckDB and plain Python as sets of rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -38,6 +40,17 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert not wrong, f"{wrong} differ:\n   got {got}\nwanted {wanted}"
 
 
+def files_in(folder: str) -> dict[Path, int]:
+    """Every file under `folder`, with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _zoneless(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -4,6 +4,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward
+from tests.rows import store, version_rows
+from txrisk.schemas import MODEL_VERSION
+from txrisk.session import session_defaults
+
+# Small data then takes the paths of large data: busy keys are split, nothing that grows is
+# broadcast, and rows stay spread over all shuffle partitions.
+AS_IF_LARGE = {
+    "spark.txrisk.busyRows": "20",
+    "spark.txrisk.broadcastRows": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +28,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # Half an hour off and with daylight saving: nothing may rely on the session being in UTC.
@@ -26,14 +42,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> Path:
+    return awkward.write_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with session_defaults(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep small data spread over all shuffle partitions, as large data would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+def registry(tmp_path) -> str:
+    """The path of a registry that holds `VERSIONS`."""
+    return store(tmp_path / "registry", version_rows(), MODEL_VERSION)

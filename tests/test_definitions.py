@@ -9,11 +9,19 @@ from txrisk.plans.catalog import QUERIES
 DEFINED = [name for name in QUERIES if definitions.exists(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
+def assert_matches_definition(spark, data_dir, name):
     with database(data_dir) as connection:
         expected = connection.sql(definitions.sql(name))
         actual = QUERIES[name](spark, str(data_dir))
         assert actual.columns == expected.columns
         assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample_data(spark, sample_data, name):
+    assert_matches_definition(spark, sample_data, name)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_awkward_data_with_the_plans_of_large_data(spark, awkward_data, as_if_large, name):
+    assert_matches_definition(spark, awkward_data, name)
