@@ -65,7 +65,9 @@ def test_ordinary_keys(spark):
 @pytest.mark.parametrize("windows", [WINDOWS, Windows((14, 2), label_delay_days=0)])
 def test_busy_keys(spark, as_if_large, windows):
     one_second = [payment(number, NOON - 9 * DAY, fraud=number % 2) for number in range(900, 1000)]
-    assert_features_as_defined(spark, random_payments(300, seed=2) + one_second, windows)
+    dice = random.Random(0)
+    any_time = [payment(n, NOON - dice.randrange(40 * 96) * HOUR / 4) for n in range(1000, 1200)]
+    assert_features_as_defined(spark, random_payments(300, seed=2) + one_second + any_time, windows)
 
 
 def test_more_busy_keys_than_are_listed(spark, as_if_large, monkeypatch):
@@ -76,7 +78,7 @@ def test_more_busy_keys_than_are_listed(spark, as_if_large, monkeypatch):
 def test_an_extreme_amount_affects_only_the_windows_that_hold_it(spark):
     extremes = [
         payment(1000 + customer, NOON - 45 * DAY, customer, amount=amount)
-        for customer, amount in enumerate([1e300, inf, 1e-12, 2.0**28, 2.0**-7], 1)
+        for customer, amount in enumerate([1.7e308, inf, 1e-12, 5e-324, 2.0**60 - 128], 1)
     ]
     assert_features_as_defined(spark, random_payments(200, seed=4) + extremes)
 

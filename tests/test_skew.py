@@ -33,9 +33,7 @@ def test_a_busy_key_is_salted_in_proportion_to_its_size(rows, as_if_large):
 
 def test_the_list_of_busy_keys_is_bounded_and_keeps_the_busiest(rows, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BUSY_KEYS", 1)
-    busy = BusyKeys.of(rows, ["key"])
-    assert busy.salts.collect() == [(0, 20)]
-    assert not busy.is_complete
+    assert BusyKeys.of(rows, ["key"]).salts.collect() == [(0, 20)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

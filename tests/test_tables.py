@@ -4,12 +4,14 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, files_in, plan_of, records
-from tests.rows import DAY, NOON, feature_row, frame, payment, store
+from tests.rows import DAY, NOON, SECOND, feature_row, frame, payment, store
 from txrisk.jobs import upkeep
 from txrisk.schemas import ARRIVAL, FEATURE_ROW, TRANSACTION
 from txrisk.settings import VALIDATION
@@ -91,6 +93,12 @@ def test_a_period_is_read_from_its_own_date_folders(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(tx_date" in plan_of(period)
 
 
+def test_times_stored_without_a_zone_are_utc(spark, tmp_path):
+    start, file = VALIDATION.start.replace(tzinfo=None), str(tmp_path / "part.parquet")
+    pq.write_table(pa.table({"ts": [start - SECOND, start]}), file)
+    assert records(tables.read_periods(spark, file, VALIDATION)) == [{"ts": start}]
+
+
 def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     outer = workspace.materialize(spark.range(3))
     shared = workspace.shared_folder(spark)

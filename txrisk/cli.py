@@ -51,6 +51,7 @@ JOBS = {
     "publish-features": serving.publish_features,
     "replay-sample": serving.replay_sample,
     "stream-score": scoring.score_topic,
+    "stream-score-with-saved-model": scoring.score_topic_with_saved_model,
     "stream-sort-out": scoring.sort_out_messages,
     "stream-append-scores": scoring.append_scores,
     "stream-upsert-scores": scoring.upsert_scores,
@@ -134,6 +135,7 @@ def _run_query(spark: SparkSession, given: argparse.Namespace) -> None:
         if given.target:
             write_table(result, given.target)
         else:
+            result.printSchema()
             result.show(given.rows, truncate=False)
 
 

@@ -4,6 +4,7 @@ Where a job takes a model `version`, leaving it out means the version that serve
 """
 
 import logging
+import random
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -144,13 +145,15 @@ def publish_features(spark: SparkSession, features: str, sink: Sink) -> None:
 
 
 def replay_sample(
-    spark: SparkSession, features: str, sink: Sink, size: int = 10, seed: int = 0
+    spark: SparkSession, features: str, sink: Sink, size: int = 10, seed: int | None = None
 ) -> None:
     """Publish a small random sample of a feature table as keyed messages.
 
     The rows with the lowest seeded hashes are drawn. That takes one scan and no count, never
-    comes up short, and draws the same rows if a task has to run again.
+    comes up short, and draws the same rows if a task has to run again. Without a seed, each
+    call draws anew.
     """
+    seed = random.getrandbits(31) if seed is None else seed
     rows = read_table(spark, features).select(*EVENT_FIELDS)
     drawn = rows.orderBy(F.xxhash64(F.lit(seed), "transaction_id")).limit(size)
     sink.append(events.to_messages(drawn))

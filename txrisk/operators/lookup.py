@@ -83,7 +83,7 @@ def _customer_totals(
     """Questions are placed among the facts without an amount, and pass the same windows."""
     asking = questions.select(*keys, "ts", F.col("arrival_id").alias("_id"))
     telling = facts.select(*keys, "ts", F.col("transaction_id").alias("_id"), "tx_amount")
-    timeline = telling.unionByName(asking, allowMissingColumns=True)
+    timeline = materialize(telling.unionByName(asking, allowMissingColumns=True))
     totals = with_trailing_totals(timeline, keys, "tx_amount", windows.days, row_id="_id")
     return totals.where("tx_amount IS NULL").withColumnRenamed("_id", "arrival_id")
 

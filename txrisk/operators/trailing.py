@@ -1,27 +1,26 @@
 """Counts and sums over trailing spans of time, for keys of any size.
 
-A sliding RANGE frame adds up its rows anew for every row and holds a whole key in one task. The
-operators here give the same answers in linear time, as differences of running totals, and no
-task holds more than a bounded part of a key. Keys and `ts` must not be null.
+A sliding RANGE frame adds up its rows anew for every row and holds a whole key in one task. Here
+a span is the difference of two running sums, so all spans take one shuffle, one sort and one
+pass. A busy key is split into groups, and each group is told in a few summary rows what it needs
+to know of the others. Keys and `ts` must not be null.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, epoch_hour
-from txrisk.skew import SALT, BusyKeys, join_by_key
-from txrisk.sources.workspace import materialize
+from txrisk.functions.digits import Digits
+from txrisk.skew import SALT, BusyKeys
 
 # For each span's name, the nearest and the farthest step back that it includes.
 Spans = Mapping[int | str, tuple[int, int]]
 
-# A double in this range is exactly coarse / 2**15 + fine / 2**59 for two integers below 2**44,
-# and up to 2**19 such integers add up without overflow.
-_EXACT_RANGE = (2.0**-7, 2.0**28)
-_EXACT_ROWS = 2**19
-_COARSE, _FINE = 2.0**15, 2.0**44
+_STEP, _SLICE = "_step", "_slice"
+_SLICE_SECONDS = 15 * 60
+_COUNT_AND_SUM = ("_n", "_sum")
 
 
 def with_trailing_totals(
@@ -31,23 +30,31 @@ def with_trailing_totals(
     days: Sequence[int],
     row_id: str = "transaction_id",
 ) -> DataFrame:
-    """For each W in `days`, add `n_W` and `sum_W`: the count and sum of the key's `value`.
+    """For each W in `days`, add `n_W` and `sum_W`: the count and sum of the key's positive `value`.
 
     They cover `ts` minus W days through `ts`, in whole seconds and with both ends included. A row
     with a null value gets its totals without adding to them, which is how a point in time is
     looked up. `rows` is read more than once, so it should be a stored table.
+
+    A span of whole days starts and ends at the same time of day. A busy key is therefore split
+    into slices of the day: a slice needs its own rows, and of the rest of each day only totals.
     """
-    inexact = (F.count("*") > _EXACT_ROWS) | F.bool_or(~F.col(value).between(*_EXACT_RANGE))
-    busy = BusyKeys.of(rows, keys, also=inexact)
-    timed = rows.withColumn("_second", F.unix_seconds("ts"))
-    columns = [*rows.columns, *_total_names(days)]
-    if not busy.is_complete:
-        return _from_day_parts(timed, keys, value, days, row_id).select(columns)
-    totals = _from_running_sums(busy.without(timed), keys, value, days).select(columns)
-    if busy.size:
-        of_busy = _from_day_parts(busy.only(timed), keys, value, days, row_id)
-        totals = totals.union(of_busy.select(columns))
-    return totals
+    digits = Digits.of(rows, value)
+    parts = {f"digit{i}": sql for i, sql in enumerate(digits.split_sql())}
+    terms = {"_n": _one_if_present(value)} | {f"_{p}": F.expr(sql) for p, sql in parts.items()}
+    timeline, groups = rows.withColumns({_STEP: F.unix_seconds("ts"), **terms}), list(keys)
+
+    if busy := BusyKeys.of(rows, keys):
+        slice_of_day = F.floor(F.pmod(_STEP, F.lit(DAY)) / _SLICE_SECONDS)
+        sliced = busy.split(timeline, _SLICE, slice_of_day)
+        of_busy, slices = sliced.where(F.col(_SLICE) >= 0), [*keys, _SLICE]
+        rest_of_days = _outside_slices(of_busy, keys, list(terms))
+        timeline = _spread(sliced, of_busy, slices, list(terms), row_id, rest_of_days)
+        groups = [*slices, SALT]
+
+    summed = _with_span_sums(timeline, groups, list(terms), {w: (0, w * DAY) for w in days})
+    sums = [f"{digits.join_sql([f'{part}_{w}' for part in parts])} AS sum_{w}" for w in days]
+    return summed.selectExpr(*rows.columns, *[f"n_{w}" for w in days], *sums)
 
 
 def with_hourly_totals(
@@ -56,15 +63,11 @@ def with_hourly_totals(
     """For each span S of clock hours, add `n_S` and `sum_S` of the key's integer `value`.
 
     `stored` is a stored table of the same transactions as `rows`, which may have gained columns.
-    The rows of an ordinary key are counted as they pass through its window. Those of a busy key
-    are spread over many tasks, and each of these is given the key's totals by hour instead.
     """
-    busy = BusyKeys.of(stored, keys)
-    ordinary = F.col(SALT) == 0
-    own = {"_n": ordinary.cast("bigint"), "_sum": F.when(ordinary, F.col(value))}
-    salted = busy.salted(rows, ["transaction_id"]).withColumns(own)
-    hours = busy.for_each_salt(_by_hour(busy.only(stored), keys, value))
-    return _among_hours(salted, hours, keys, spans).select(*rows.columns, *_total_names(spans))
+    hourly = _hourly_terms(value)
+    own, same = rows.withColumns(hourly), stored.withColumns(hourly)
+    timeline = _spread(own, same, keys, _COUNT_AND_SUM, "transaction_id")
+    return _with_span_sums(timeline, [*keys, SALT], _COUNT_AND_SUM, spans)
 
 
 def look_up_hourly_totals(
@@ -77,106 +80,75 @@ def look_up_hourly_totals(
 ) -> DataFrame:
     """`with_hourly_totals` for stored `questions` that are no part of the `history` they see."""
     busy = BusyKeys.of(questions, keys)
-    hours = busy.for_each_salt(_by_hour(history, keys, value))
-    answered = _among_hours(busy.salted(questions, [row_id]), hours, keys, spans)
-    return answered.select(*questions.columns, *_total_names(spans))
+    hours = _summed(history.withColumns(_hourly_terms(value)), [*keys, _STEP], _COUNT_AND_SUM)
+    asking = busy.salted(questions, [row_id]).withColumn(_STEP, epoch_hour("ts"))
+    timeline = asking.unionByName(busy.for_each_salt(hours), allowMissingColumns=True)
+    return _with_span_sums(timeline, [*keys, SALT], _COUNT_AND_SUM, spans)
 
 
-def _total_names(spans: Sequence[int] | Spans) -> list[str]:
-    return [f"{measure}_{span}" for span in spans for measure in ("n", "sum")]
+def _one_if_present(value: str) -> Column:
+    return F.col(value).isNotNull().cast("bigint")
 
 
-def _by_hour(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """However busy a key is, it has no more of these rows than the calendar has hours."""
-    hours = rows.groupBy(*keys, epoch_hour("ts").alias("_hour"))
-    return hours.agg(F.count(value).alias("_n"), F.sum(value).alias("_sum"))
+def _hourly_terms(value: str) -> dict[str, Column]:
+    return {_STEP: epoch_hour("ts"), "_n": _one_if_present(value), "_sum": F.col(value)}
 
 
-def _among_hours(rows: DataFrame, hours: DataFrame, keys: Sequence[str], spans: Spans) -> DataFrame:
-    """Place salted `rows` among `hours` and give each the totals of both over its spans."""
-    placed = rows.withColumn("_hour", epoch_hour("ts"))
-    timeline = placed.unionByName(hours, allowMissingColumns=True)
-    totals = {"n": F.sum("_n"), "sum": F.sum("_sum")}
-    return _with_span_totals(timeline, [*keys, SALT], "_hour", totals, spans).dropna(subset="ts")
+def _summed(rows: DataFrame, groups: Sequence[Column | str], terms: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*groups).agg(*[F.sum(term).alias(term) for term in terms])
 
 
-def _from_running_sums(
-    rows: DataFrame, keys: Sequence[str], value: str, days: Sequence[int]
-) -> DataFrame:
-    """One shuffle and one sort. The sums are integers, so no rounding leaks between windows."""
-    scaled = F.col(value) * _COARSE
-    parts = {"_coarse": F.floor(scaled), "_fine": F.floor((scaled - F.floor(scaled)) * _FINE)}
-    totals = {"n": F.count(value), "coarse": F.sum("_coarse"), "fine": F.sum("_fine")}
-    spans = {w: (0, w * DAY) for w in days}
-    summed = _with_span_totals(rows.withColumns(parts), keys, "_second", totals, spans)
-    sums = [f"(coarse_{w} + fine_{w} / {_FINE}D) / {_COARSE}D AS sum_{w}" for w in days]
-    return summed.selectExpr("*", *sums)
-
-
-def _from_day_parts(
-    rows: DataFrame, keys: Sequence[str], value: str, days: Sequence[int], row_id: str
-) -> DataFrame:
-    """The totals put together from three parts, with no task holding more than a day of a key.
+def _outside_slices(rows: DataFrame, keys: Sequence[str], terms: Sequence[str]) -> DataFrame:
+    """For each slice and day, the totals before and after it, at the day's first and last step."""
+    midnight = (F.col(_STEP) - F.pmod(_STEP, F.lit(DAY))).alias("midnight")
+    cells = _summed(rows, [*keys, midnight, F.col(_SLICE).alias("origin")], terms)
+    slices = F.explode(F.sequence(F.lit(0), F.lit(DAY // _SLICE_SECONDS - 1)))
+    others = cells.withColumn(_SLICE, slices).where(F.col(_SLICE) != F.col("origin"))
+    end_of_day = F.expr(f"midnight + IF(origin < {_SLICE}, 0, {DAY - 1})").alias(_STEP)
+    return _summed(others, [*keys, _SLICE, end_of_day], terms)
 
-    A window of whole days starts and ends at the same time of day. It consists of its first day
-    from that time on, its last day up to that time, and the whole days between. Rows are first
-    reduced to seconds, so a key's day is bounded however many rows it had, and since nothing is
-    subtracted, a huge or infinite value affects only the windows that hold it.
-    """
-    measures = ("n", "sum")
-    seconds = materialize(
-        rows.groupBy(*keys, "_second").agg(
-            F.count(value).alias("n"), F.coalesce(F.sum(value), F.lit(0)).alias("sum")
-        )
-    ).withColumn("_day", F.floor(F.col("_second") / DAY))
-
-    calendar = Window.partitionBy(*keys).orderBy("_day")
-    whole_days = {
-        f"between_{m}_{w}": F.sum(m).over(calendar.rangeBetween(1 - w, -1)) if w > 1 else F.lit(0)
-        for m in measures
-        for w in days
-    }
-    daily = seconds.groupBy(*keys, "_day").agg(*[F.sum(m).alias(m) for m in measures])
-    between = daily.withColumns(whole_days).drop(*measures)
-
-    # Each second is also shown to the days whose windows start on its day.
-    shown = seconds.withColumn("_age", F.explode(F.lit([0, *days]))).withColumns(
-        {"_day": F.col("_day") + F.col("_age"), "_time": F.pmod("_second", F.lit(DAY))}
-    )
-    one_day = Window.partitionBy(*keys, "_day")
-    until_now, from_now = one_day.orderBy("_time"), one_day.orderBy(F.desc("_time"))
-    first_day = {
-        f"first_{m}_{w}": F.sum(F.when(F.col("_age") == w, F.col(m))).over(from_now)
-        for m in measures
-        for w in days
-    }
-    last_day = {f"last_{m}": F.sum(m).over(until_now) for m in measures}
-    ends = shown.withColumns(first_day).where(F.col("_age") == 0).withColumns(last_day)
-
-    totals = [
-        f"coalesce(first_{m}_{w}, 0) + coalesce(between_{m}_{w}, 0) + last_{m} AS {m}_{w}"
-        for m in measures
-        for w in days
-    ]
-    by_second = ends.join(between, [*keys, "_day"]).selectExpr(*keys, "_second", *totals)
-    return join_by_key(rows, materialize(by_second), [*keys, "_second"], spread_by=[row_id])
 
+def _spread(
+    rows: DataFrame,
+    stored: DataFrame,
+    groups: Sequence[str],
+    terms: Sequence[str],
+    row_id: str,
+    summaries: DataFrame | None = None,
+) -> DataFrame:
+    """`rows` and their `summaries` with a `SALT`, for groups that have few distinct steps.
 
-def _with_span_totals(
-    rows: DataFrame, keys: Sequence[str], step: str, totals: Mapping[str, Column], spans: Spans
+    The rows of a group that is busy in `stored` are spread over many salts and count for nothing
+    there. Each salt is given the group's totals by step instead.
+    """
+    busy = BusyKeys.of(stored, groups)
+    timeline = busy.salted(rows, [row_id])
+    if busy:
+        timeline = timeline.withColumns({t: F.when(F.col(SALT) < 0, F.col(t)) for t in terms})
+        by_step = _summed(busy.only(stored), [*groups, _STEP], terms)
+        summaries = by_step if summaries is None else summaries.unionByName(by_step)
+    if summaries is None:
+        return timeline
+    return timeline.unionByName(busy.for_each_salt(summaries), allowMissingColumns=True)
+
+
+def _with_span_sums(
+    timeline: DataFrame, groups: Sequence[str], terms: Sequence[str], spans: Spans
 ) -> DataFrame:
-    """Add `<total>_<span>` for integer aggregates, from one pass along each key's steps."""
-    timeline = Window.partitionBy(*keys).orderBy(step)
+    """Turn each integer term `_x` into `x_<span>`, and drop the summaries, which have no `ts`."""
+    order = f"PARTITION BY {', '.join(groups)} ORDER BY {_STEP}"
     cuts = sorted({back for near, far in spans.values() for back in (near, far + 1)})
-    frames = {back: timeline.rangeBetween(Window.unboundedPreceding, -back) for back in cuts}
-    running = {
-        f"{name}_until_{back}": total.over(frame)
-        for name, total in totals.items()
-        for back, frame in frames.items()
-    }
+    running = [
+        f"sum({term}) OVER ({order} RANGE BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING)"
+        f" AS {term}_until_{back}"
+        for term in terms
+        for back in cuts
+    ]
     differences = [
-        f"coalesce({name}_until_{near}, 0) - coalesce({name}_until_{far + 1}, 0) AS {name}_{span}"
-        for name in totals
+        f"coalesce({term}_until_{near}, 0) - coalesce({term}_until_{far + 1}, 0)"
+        f" AS {term.lstrip('_')}_{span}"
+        for term in terms
         for span, (near, far) in spans.items()
     ]
-    return rows.withColumns(running).selectExpr(*rows.columns, *differences)
+    kept = [name for name in timeline.columns if name not in (_STEP, SALT, *terms)]
+    return timeline.selectExpr(*kept, *running).dropna(subset="ts").selectExpr(*kept, *differences)

@@ -2,12 +2,13 @@ WITH texts AS (
     SELECT COLUMNS(*)::VARCHAR
     FROM (SELECT * REPLACE (if(tx_amount = 0, 0, tx_amount) AS tx_amount)
           FROM {{typed_transactions}})
+),
+profiles AS (
+    SELECT {n_rows: count(*),
+            n_null: count(*) - count(COLUMNS(*)),
+            n_nan: count(if(isnan(try_cast(COLUMNS(*) AS DOUBLE)), 1, NULL)),
+            n_not_positive: count(if(try_cast(COLUMNS(*) AS DOUBLE) <= 0, 1, NULL)),
+            n_distinct: count(DISTINCT if(COLUMNS(*) LIKE '%nan', NULL, COLUMNS(*)))}
+    FROM texts
 )
-SELECT column_name,
-       count(*) AS n_rows,
-       count(*) FILTER (cell IS NULL) AS n_null,
-       count(*) FILTER (isnan(try_cast(cell AS DOUBLE))) AS n_nan,
-       count(*) FILTER (try_cast(cell AS DOUBLE) <= 0) AS n_not_positive,
-       count(DISTINCT cell) FILTER (cell NOT LIKE '%nan') AS n_distinct
-FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-GROUP BY column_name
+SELECT column_name, profile.* FROM profiles UNPIVOT (profile FOR column_name IN (COLUMNS(*)))

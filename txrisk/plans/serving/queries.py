@@ -73,7 +73,7 @@ def encode_feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten random rows of the feature table, as published for the stream scorer."""
     topic = Folder(new_folder(spark, "topic"))
-    serving.replay_sample(spark, Dataset(spark, data_dir).path("feature_rows"), topic)
+    serving.replay_sample(spark, Dataset(spark, data_dir).path("feature_rows"), topic, seed=0)
     return topic.read(spark)
 
 

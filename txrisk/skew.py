@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.sources.literals import literal_rows
+
 SALT = "_salt"
 
 # The busiest keys are listed first, so one that finds no room holds under 1/100,000 of the rows.
@@ -32,55 +34,44 @@ class BusyKeys:
     """The keys of a table that one task should not handle alone, at most `MAX_BUSY_KEYS`.
 
     Each gets one salt for every `busy_rows` of its rows, so the share of a task does not grow
-    with the key.
+    with the key. The object is false if there are none.
     """
 
     keys: list[str]
-    salts: DataFrame
-    size: int
+    salts: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], also: Column | None = None) -> "BusyKeys":
-        """Count the keys of `rows`. The aggregate `also` can mark further keys as busy."""
-        salts = F.ceil(F.count("*") / busy_rows(rows.sparkSession))
-        is_busy = salts > 1 if also is None else (salts > 1) | also
-        busiest = (
-            rows.groupBy(*keys)
-            .agg(salts.alias("_salts"), is_busy.alias("is_busy"))
-            .where("is_busy")
-            .drop("is_busy")
-            .orderBy(F.desc("_salts"))
-            .limit(MAX_BUSY_KEYS)
-        )
-        listed = busiest.toArrow()
-        return cls(list(keys), rows.sparkSession.createDataFrame(listed), listed.num_rows)
-
-    @property
-    def is_complete(self) -> bool:
-        """Whether every busy key found room in the list."""
-        return self.size < MAX_BUSY_KEYS
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "BusyKeys":
+        spark = rows.sparkSession
+        salts = F.ceil(F.count("*") / busy_rows(spark)).alias("_salts")
+        busy = rows.groupBy(*keys).agg(salts).where("_salts > 1")
+        listed = busy.orderBy(F.desc("_salts")).take(MAX_BUSY_KEYS)
+        return cls(list(keys), literal_rows(spark, listed, busy.schema) if listed else None)
+
+    def __bool__(self) -> bool:
+        return self.salts is not None
 
     def only(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_semi")
+        return self._with_salts(rows).dropna(subset="_salts").drop("_salts")
 
-    def without(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti")
+    def split(self, rows: DataFrame, name: str, part: Column) -> DataFrame:
+        """Add the column `name`: `part` for the rows of a busy key, and -1 for all others."""
+        value = F.when(F.col("_salts").isNotNull(), part).otherwise(-1)
+        return self._with_salts(rows).withColumn(name, value).drop("_salts")
 
     def salted(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Add `SALT`: 0 for an ordinary key, and from 1 up for a busy one.
-
-        The salt is a hash of `spread_by`, so a task that runs again sends each row the same way.
-        """
-        salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), "_salts") + 1, F.lit(0))
-        return self._join(rows, "left").withColumn(SALT, salt).drop("_salts")
+        """Split by `SALT`, a hash of `spread_by`: a task that runs again salts its rows alike."""
+        return self.split(rows, SALT, F.pmod(F.xxhash64(*spread_by), "_salts"))
 
     def for_each_salt(self, per_key: DataFrame) -> DataFrame:
         """A copy of each row for every `SALT` that `salted` can give to its key."""
-        salts = F.coalesce(F.sequence(F.lit(1), "_salts"), F.array(F.lit(0)))
-        return self._join(per_key, "left").withColumn(SALT, F.explode(salts)).drop("_salts")
+        salts = F.expr("explode(coalesce(sequence(0, _salts - 1), array(-1)))")
+        return self._with_salts(per_key).withColumn(SALT, salts).drop("_salts")
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.salts), self.keys, how)
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        if not self:
+            return rows.withColumn("_salts", F.lit(None).cast("bigint"))
+        return rows.join(F.broadcast(self.salts), self.keys, "left")
 
 
 def fits_broadcast(narrow: DataFrame) -> bool:

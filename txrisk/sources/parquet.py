@@ -1,13 +1,20 @@
-"""The one way in which all tables are written as Parquet."""
+"""The one way in which all tables are read and written as Parquet."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.session import session_defaults
+from txrisk.session import session_defaults, session_settings
 
 # Spark's default, INT96, has no statistics, so a filter on time could skip no part of a file.
 _TIMES_AS_INTEGERS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_ZONELESS_AS_UTC = {"spark.sql.parquet.inferTimestampNTZ.enabled": "false"}
+
+
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder, in which a time without a zone is taken to be UTC."""
+    with session_settings(spark, _ZONELESS_AS_UTC):
+        return spark.read.parquet(path)
 
 
 def write(

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a Parquet file or folder, or of any table that these jobs write."""
     if log := BatchLog.open(spark, path):
         return log.read()
-    stored = spark.read.parquet(path)
+    stored = parquet.read(spark, path)
     if upserts := BatchLog.open(spark, f"{path}/{_UPSERTS}"):
         ids = broadcast_if_small(upserts.entries().select(KEY))
         present = upserts.read().where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)
@@ -99,7 +99,7 @@ def _log_changes(changes: DataFrame, path: str) -> None:
     spark = changes.sparkSession
     if BatchLog.open(spark, path):
         raise ValueError(f"{path} belongs to a stream, which must be its only writer")
-    schema = spark.read.parquet(path).schema.add(_WITHDRAWN, "boolean")
+    schema = parquet.read(spark, path).schema.add(_WITHDRAWN, "boolean")
     BatchLog.create(spark, f"{path}/{_UPSERTS}", schema, [KEY]).append(changes)
 
 

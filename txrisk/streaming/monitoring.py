@@ -28,7 +28,7 @@ def count_frauds(
         F.count_if("valid").alias("n_scored"),
         F.count_if(F.col("valid") & flagged).alias("n_predicted_fraud"),
     )
-    return run.into_table(totals, target, key=["counter"])
+    return run.into_totals(totals, target, key=["counter"])
 
 
 def track_hourly_alerts(
@@ -54,7 +54,7 @@ def track_hourly_alerts(
             sum_if(alert, "tx_amount").alias("alert_amount"),
         )
     )
-    return run.into_table(hours, target, key=["hour_start"])
+    return run.into_totals(hours, target, key=["hour_start"])
 
 
 def compare_in_shadow(
@@ -95,4 +95,4 @@ def compare_in_shadow(
             metrics.roc(),
         )
     )
-    return run.into_table(comparison, target, key=["model_version"])
+    return run.into_totals(comparison, target, key=["model_version"])

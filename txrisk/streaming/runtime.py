@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.session import session_defaults
+from txrisk.session import session_defaults, session_settings
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.workspace import scratch_scope
 
@@ -22,6 +22,10 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every batch commits each partition of the state, however empty. Totals have few groups and are
+# summed in each task before the shuffle, so one partition holds them at any volume.
+_STATE_OF_TOTALS = {"spark.sql.shuffle.partitions": "1"}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -47,13 +51,19 @@ class Run:
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy).trigger(**pace)
-        with session_defaults(stream.sparkSession, _STATE_ON_DISK):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def into_table(self, stream: DataFrame, path: str, key: Sequence[str] = ()) -> StreamingQuery:
         """Write what each batch adds or revises to a table; with a `key`, as upserts."""
         table = BatchLog.create(stream.sparkSession, path, stream.schema, key)
-        return self.start(stream, table.write, mode="update")
+        with session_defaults(stream.sparkSession, _STATE_ON_DISK):
+            return self.start(stream, table.write, mode="update")
+
+    def into_totals(self, totals: DataFrame, path: str, key: Sequence[str]) -> StreamingQuery:
+        """`into_table` for an aggregate whose number of groups does not grow with the traffic."""
+        table = BatchLog.create(totals.sparkSession, path, totals.schema, key)
+        with session_settings(totals.sparkSession, _STATE_OF_TOTALS):
+            return self.start(totals, table.write, mode="update")
 
 
 def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:

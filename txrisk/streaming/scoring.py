@@ -3,6 +3,10 @@
 Where a job takes a model `version`, leaving it out means the version that serves at its start.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.model import LinearModel
 from txrisk.operators import events
 from txrisk.operators.scoring import with_score
+from txrisk.operators.training import with_mllib_score
 from txrisk.schemas import EVENT_FIELDS
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.registry import Registry
@@ -29,12 +34,16 @@ def score_topic(
     version: int | None = None,
 ) -> StreamingQuery:
     """Publish a keyed result for every valid message, and set the invalid ones aside."""
-    model, publish = Registry(spark, registry).load(version), sink.batch_writer(spark)
+    score = partial(with_score, model=Registry(spark, registry).load(version))
+    return _publish_results(decoded(spark, source, run), score, sink, quarantine, run)
 
-    def score(valid: DataFrame, batch_id: int) -> None:
-        publish(events.to_result_messages(with_score(valid, model)), batch_id)
 
-    return _with_quarantine(decoded(spark, source, run), score, quarantine, run)
+def score_topic_with_saved_model(
+    spark: SparkSession, source: Source, sink: Sink, model_path: str, quarantine: str, run: Run
+) -> StreamingQuery:
+    """Publish results as the stream scorer does, from any saved MLlib classifier."""
+    score = partial(with_mllib_score, stages=PipelineModel.load(model_path))
+    return _publish_results(decoded(spark, source, run), score, sink, quarantine, run)
 
 
 def sort_out_messages(
@@ -118,6 +127,21 @@ def versioned_scores(valid: DataFrame, version: int, model: LinearModel) -> Data
     return with_score(stamped, model).select(*SCORE_COLUMNS)
 
 
+def _publish_results(
+    messages: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    sink: Sink,
+    quarantine: str,
+    run: Run,
+) -> StreamingQuery:
+    publish = sink.batch_writer(messages.sparkSession)
+
+    def write(valid: DataFrame, batch_id: int) -> None:
+        publish(events.to_result_messages(score(valid)), batch_id)
+
+    return _with_quarantine(messages, write, quarantine, run)
+
+
 def _with_quarantine(
     messages: DataFrame, write_valid: BatchWriter, quarantine: str, run: Run
 ) -> StreamingQuery:
