@@ -97,7 +97,8 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Register a newly fitted version, and let it serve only if it beats the serving one's ROC."""
     models, run_id = Registry(spark, registry), new_run_id()
-    roles = {"serving": models.serving_version()}
+    (serving,) = models.load_versions(models.serving_version())
+    roles = {"serving": serving}
     if fit := fit_logistic(TrainingSet.of(read_periods(spark, features, training))):
         roles["candidate"] = models.publish(fit.model, run_id)
     else:

@@ -2,8 +2,9 @@
 
 A window without a partition, or partitioned by a handful of keys, sends whole tables through
 single tasks. Here the order is cut into blocks by a range shuffle instead. Each block is
-scanned by its own task, and what it inherits from the blocks before it comes from a table with
-one row for each block. Keys must not be null.
+scanned by its own task, and is told what it inherits from the blocks before it. Only a block's
+first and last key can reach into another, so that takes at most two rows for each block, which
+are broadcast. Keys must not be null.
 """
 
 from collections.abc import Sequence
@@ -28,21 +29,27 @@ def running_sums(
     """
     blocks = _in_blocks(rows, keys, order)
     across = Window.partitionBy(*keys).orderBy(_BLOCK)
+    earlier, every = across.rowsBetween(*_BEFORE), across.rowsBetween(*_ALL)
     inherited = (
         blocks.groupBy(*keys, _BLOCK)
         .agg(*[F.sum(v).alias(v) for v in values])
         .select(
             *keys,
             _BLOCK,
-            *[F.sum(v).over(across.rowsBetween(*_BEFORE)).alias(f"running_{v}") for v in values],
-            *[F.sum(v).over(across.rowsBetween(*_ALL)).alias(f"total_{v}") for v in values],
+            F.count("*").over(every).alias("_n_blocks"),
+            *[F.sum(v).over(earlier).alias(f"running_{v}") for v in values],
+            *[F.sum(v).over(every).alias(f"total_{v}") for v in values],
         )
+        .where("_n_blocks > 1")
+        .drop("_n_blocks")
     )
-    within = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(*_SO_FAR)
-    running = {
-        f"running_{v}": F.coalesce(f"running_{v}", F.lit(0)) + F.sum(v).over(within) for v in values
-    }
-    return blocks.join(inherited, [*keys, _BLOCK]).withColumns(running).drop(_BLOCK)
+    within = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    sums = {}
+    for v in values:
+        so_far, whole = (F.sum(v).over(within.rowsBetween(*frame)) for frame in (_SO_FAR, _ALL))
+        sums[f"running_{v}"] = F.coalesce(f"running_{v}", F.lit(0)) + so_far
+        sums[f"total_{v}"] = F.coalesce(f"total_{v}", whole)
+    return _by_block(blocks, inherited, keys).withColumns(sums).drop(_BLOCK)
 
 
 def greatest_before(rows: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
@@ -53,10 +60,11 @@ def greatest_before(rows: DataFrame, keys: Sequence[str], position: str, value:
         blocks.groupBy(*keys, _BLOCK)
         .agg(F.max(value).alias(value))
         .select(*keys, _BLOCK, F.max(value).over(across).alias("greatest_before"))
+        .where("greatest_before IS NOT NULL")
     )
     within = Window.partitionBy(*keys, _BLOCK).orderBy(position).rangeBetween(*_BEFORE)
     return (
-        blocks.join(inherited, [*keys, _BLOCK])
+        _by_block(blocks, inherited, keys)
         .withColumn("greatest_before", F.greatest("greatest_before", F.max(value).over(within)))
         .drop(_BLOCK)
     )
@@ -86,3 +94,9 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     # The cuts come from a sample, so the blocks are stored: both readers must see the same ones.
     ranged = rows.repartitionByRange(*keys, *order)
     return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+
+
+def _by_block(blocks: DataFrame, inherited: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Each block is one file. Hashing their numbers would give some tasks several and others none.
+    placed = blocks.repartitionById(max(len(blocks.inputFiles()), 1), _BLOCK)
+    return placed.join(F.broadcast(inherited), [*keys, _BLOCK], "left")

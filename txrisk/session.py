@@ -1,5 +1,6 @@
 """Working with a Spark session that belongs to the caller."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -7,8 +8,15 @@ from pyspark.sql import SparkSession
 
 
 def get_session(name: str) -> SparkSession:
-    """The running session or a new one. Master and resources are left to spark-submit."""
-    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).getOrCreate()
+    """The running session, the one that spark-submit has configured, or else a local one."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName(name)
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    if not is_submitted:
+        local = {"spark.ui.enabled": False, "spark.sql.shuffle.partitions": os.cpu_count()}
+        builder = builder.config(map=local)
+    return builder.getOrCreate()
 
 
 @contextmanager

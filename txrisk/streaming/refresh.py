@@ -42,7 +42,7 @@ def score_and_refit(
 
     def score_with_newest(rows: DataFrame) -> DataFrame:
         version = models.latest_version()
-        return versioned_scores(rows, version, models.load(version))
+        return versioned_scores(rows, version, models.load(version), "ts", "tx_fraud")
 
     scores = BatchLog.create(spark, target, score_with_newest(stream).schema)
     seen = BatchLog.create(spark, f"{target}/_events", stream.schema)

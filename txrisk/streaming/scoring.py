@@ -122,9 +122,9 @@ def scored_events(
     return with_score(decoded(spark, source, run).where("valid"), model)
 
 
-def versioned_scores(valid: DataFrame, version: int, model: LinearModel) -> DataFrame:
+def versioned_scores(valid: DataFrame, version: int, model: LinearModel, *keep: str) -> DataFrame:
     stamped = valid.withColumn("model_version", F.lit(version).cast("bigint"))
-    return with_score(stamped, model).select(*SCORE_COLUMNS)
+    return with_score(stamped, model).select(*SCORE_COLUMNS, *keep)
 
 
 def _publish_results(

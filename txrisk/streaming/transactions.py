@@ -12,7 +12,7 @@ from txrisk.operators import cleaning, features, lookup
 from txrisk.operators.scoring import with_score
 from txrisk.schemas import ARRIVAL, SCORED_ARRIVAL, TRANSACTION, TRANSACTION_COLUMNS
 from txrisk.settings import WINDOWS, Windows
-from txrisk.skew import join_by_key
+from txrisk.skew import fits_broadcast, join_by_key
 from txrisk.sources import raw_files
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.registry import Registry
@@ -124,17 +124,20 @@ class _Tracker:
 
     def _in_reach(self, batch: DataFrame, recent: DataFrame, reach: int) -> DataFrame:
         """The distinct rows that the batch's keys can still see, with `latest_tick`, `is_new`."""
-        rows = batch.withColumn("is_new", F.lit(True)).unionByName(
-            recent.withColumn("is_new", F.lit(False))
-        )
+        new = batch.withColumn("is_new", F.lit(True))
+        old = recent.withColumn("is_new", F.lit(False))
         latest = materialize(
-            rows.groupBy(self.key)
+            new.union(old)
+            .groupBy(self.key)
             .agg(F.max(self._tick()).alias("latest_tick"), F.bool_or("is_new").alias("touched"))
             .where("touched")
             .drop("touched")
         )
+        if not fits_broadcast(latest):
+            # No salt can part exact copies, so they collapse before the join shuffles them.
+            new = new.distinct()
         return (
-            join_by_key(rows, latest, [self.key])
+            join_by_key(new.union(old), latest, [self.key], spread_by=TRANSACTION_COLUMNS)
             .where(F.col("latest_tick") - self._tick() <= reach)
             .groupBy(*TRANSACTION_COLUMNS, "latest_tick")
             .agg(F.bool_and("is_new").alias("is_new"))
