@@ -1,10 +1,19 @@
-"""Every query that has a SQL definition returns what that definition returns."""
+"""Every query that has a SQL definition returns what that definition returns.
+
+Each is run on the sample data, and on awkward data with the plans of large data. At this size a
+query spends its time being planned, so several run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from tests.compare import assert_same_rows, database
+from tests.conftest import AS_IF_LARGE
 from txrisk.plans import definitions
 from txrisk.plans.catalog import QUERIES
+from txrisk.session import session_defaults
 
 DEFINED = [name for name in QUERIES if definitions.exists(name)]
 
@@ -17,11 +26,17 @@ def assert_matches_definition(spark, data_dir, name):
         assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_data(spark, sample_data, name):
-    assert_matches_definition(spark, sample_data, name)
+@pytest.fixture(scope="module", params=["sample_data", "awkward_data"])
+def comparisons(request, spark):
+    """The running comparison of each query that was selected for this data, by name."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    compare = partial(assert_matches_definition, spark, request.getfixturevalue(request.param))
+    settings = AS_IF_LARGE if request.param == "awkward_data" else {}
+    with session_defaults(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data_with_the_plans_of_large_data(spark, awkward_data, as_if_large, name):
-    assert_matches_definition(spark, awkward_data, name)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()

@@ -18,6 +18,11 @@ def test_versions_are_numbered_from_one_and_load_exactly(spark, tmp_path):
     assert [models.version_from("b"), models.version_from("c")] == [2, None]
 
 
+def test_a_new_registry_serves_nothing(spark, tmp_path):
+    with pytest.raises(LookupError, match="put into service"):
+        Registry(spark, str(tmp_path / "registry")).load()
+
+
 def test_only_a_registered_version_can_be_put_into_service(spark, registry):
     models = Registry(spark, registry)
     assert models.load() == VERSIONS[2]

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,22 +20,13 @@ def get_session(name: str) -> SparkSession:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` inside the block only."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block only, those of `defaults` on which the session has made no choice."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
-    """`session_settings` for those of `defaults` on which the session has made no choice."""
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    return session_settings(spark, unset)
+        for name in unset:
+            spark.conf.unset(name)

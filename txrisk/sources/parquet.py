@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.session import session_defaults, session_settings
+from txrisk.session import session_defaults
 
 # Spark's default, INT96, has no statistics, so a filter on time could skip no part of a file.
 _TIMES_AS_INTEGERS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -13,7 +13,7 @@ _ZONELESS_AS_UTC = {"spark.sql.parquet.inferTimestampNTZ.enabled": "false"}
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder, in which a time without a zone is taken to be UTC."""
-    with session_settings(spark, _ZONELESS_AS_UTC):
+    with session_defaults(spark, _ZONELESS_AS_UTC):
         return spark.read.parquet(path)
 
 

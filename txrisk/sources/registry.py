@@ -69,8 +69,11 @@ class Registry:
     def serving_version(self) -> int:
         """The version last put into service; the staging version until one has been."""
         roles = BatchLog.open(self.spark, f"{self.path}/{_ROLES}")
-        chosen = roles and roles.read().where(F.col("role") == "serving").first()
-        return chosen.model_version if chosen else STAGING_VERSION
+        if chosen := roles and roles.read().where(F.col("role") == "serving").first():
+            return chosen.model_version
+        if self.latest_version() < STAGING_VERSION:
+            raise LookupError(f"no version in {self.path} has been put into service yet")
+        return STAGING_VERSION
 
     def serve(self, version: int) -> None:
         """Record that `version` serves from now on. Earlier decisions stay on record."""

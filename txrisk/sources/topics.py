@@ -115,8 +115,10 @@ class Kafka(Source, Sink):
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
 
     def watch(self, spark: SparkSession, **options: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**{**options, **self.reader_options()})
-        return from_kafka_records(reader.load())
+        # Otherwise each shard is one task, and a busy shard holds up the whole batch.
+        spread = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+        options = spread | options | self.reader_options()
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame) -> None:
         writer = messages.select(*KEYED_MESSAGE.names).write.format("kafka")

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.session import session_defaults, session_settings
+from txrisk.session import session_defaults
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.workspace import scratch_scope
 
-# Copies and late rows count however late they come, so no watermark can bound the state. It is
-# therefore kept on disk, unless the session has made its own choice.
+# A copy counts as one however late it comes, so no watermark can bound the state that is kept for
+# each transaction. It is therefore kept on disk, unless the session has made its own choice.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,10 +22,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Every batch commits each partition of the state, however empty. Totals have few groups and are
-# summed in each task before the shuffle, so one partition holds them at any volume.
-_STATE_OF_TOTALS = {"spark.sql.shuffle.partitions": "1"}
-
 
 @dataclass(frozen=True)
 class Run:
@@ -53,18 +49,15 @@ class Run:
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy).trigger(**pace)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def into_table(self, stream: DataFrame, path: str, key: Sequence[str] = ()) -> StreamingQuery:
+    def into_table(
+        self, stream: DataFrame, path: str, key: Sequence[str] = (), large_state: bool = False
+    ) -> StreamingQuery:
         """Write what each batch adds or revises to a table; with a `key`, as upserts."""
         table = BatchLog.create(stream.sparkSession, path, stream.schema, key)
-        with session_defaults(stream.sparkSession, _STATE_ON_DISK):
+        # A query copies the session's settings as it starts, so they are only needed until then.
+        with session_defaults(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
             return self.start(stream, table.write, mode="update")
 
-    def into_totals(self, totals: DataFrame, path: str, key: Sequence[str]) -> StreamingQuery:
-        """`into_table` for an aggregate whose number of groups does not grow with the traffic."""
-        table = BatchLog.create(totals.sparkSession, path, totals.schema, key)
-        with session_settings(totals.sparkSession, _STATE_OF_TOTALS):
-            return self.start(totals, table.write, mode="update")
-
 
 def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each `key`, in the first batch that has the key: that batch's smallest.

@@ -91,7 +91,7 @@ def upsert_scores(
         .select("transaction_id", "last.*", "n_deliveries")
         .drop("arrived_at")
     )
-    return run.into_table(current, target, key=["transaction_id"])
+    return run.into_table(current, target, key=["transaction_id"], large_state=True)
 
 
 def raise_alerts(
@@ -108,7 +108,7 @@ def raise_alerts(
         .where("prediction = 1")
         .select("transaction_id", "message_id", "ts", "tx_amount")
     )
-    return run.into_table(first_seen(flagged, ["transaction_id"]), target)
+    return run.into_table(first_seen(flagged, ["transaction_id"]), target, large_state=True)
 
 
 def decoded(spark: SparkSession, source: Source, run: Run) -> DataFrame:

@@ -25,7 +25,7 @@ from txrisk.streaming.runtime import Run, first_seen
 def clean_landing_files(spark: SparkSession, files: str, target: str, run: Run) -> StreamingQuery:
     """Watch a folder of raw files and append each sound transaction to the clean table once."""
     lines = cleaning.sound(raw_files.watch_files(spark, files, **run.limits))
-    return run.into_table(first_seen(lines, ["transaction_id"]), target)
+    return run.into_table(first_seen(lines, ["transaction_id"]), target, large_state=True)
 
 
 def track_customers(
