@@ -17,7 +17,7 @@ from txrisk.settings import WINDOWS, Period, Windows, utc
 from txrisk.sources.tables import write_table
 from txrisk.sources.topics import Archive, Folder, Kafka, Sink, Source
 from txrisk.sources.workspace import scratch_scope
-from txrisk.streaming import monitoring, refresh, scoring, transactions
+from txrisk.streaming import monitoring, refresh, scoring, tracking, transactions
 from txrisk.streaming.runtime import Run
 
 # These return a few rows of figures, which are printed.
@@ -61,8 +61,8 @@ JOBS = {
     "stream-shadow": monitoring.compare_in_shadow,
     "stream-refit": refresh.score_and_refit,
     "stream-clean-files": transactions.clean_landing_files,
-    "stream-customers": transactions.track_customers,
-    "stream-terminals": transactions.track_terminals,
+    "stream-customers": tracking.track_customers,
+    "stream-terminals": tracking.track_terminals,
     "stream-score-arrivals": transactions.score_arrivals,
     "copy-table": upkeep.copy_table,
     "compact-table": upkeep.compact_table,

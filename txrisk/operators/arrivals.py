@@ -58,42 +58,20 @@ def refreshed_features(
     history = {"customer_id": windows.customer_columns, "terminal_id": windows.terminal_columns}
     derived = [*windows.customer_columns, *windows.terminal_columns]
     stored = stored.select(*incoming.columns, *derived)
+    changed = materialize(changes(stored, incoming))
 
-    changed = materialize(changes(stored, incoming).drop("change_kind"))
-    ids = broadcast_if_small(changed.select("transaction_id"))
-    untouched = stored.join(ids, "transaction_id", "left_anti")
-    merged = changed.unionByName(
-        untouched.select(*incoming.columns, F.struct(*stored.columns).alias("before"))
-    )
-    places = [*history, "ts"]
-    touched = changed.select(*places).union(changed.select(*[f"before.{c}" for c in places]))
-
-    own_change = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(_any_differs(["ts", "tx_amount", "tx_fraud"]), "updated")
-        .when(_any_differs(incoming.columns), "restated")
-    )
-    old_features = F.struct(*[f"before.{name}" for name in derived])
-    merged = merged.withColumns({"change_kind": own_change, "before": old_features})
-
+    nearby = materialize(_near(_merged(stored, changed, derived), changed, windows))
     # A row may be here for its customer only, or for its terminal only. Its other features
     # are then computed from a part of their history, and the stored ones still hold.
-    rebuilt = features.with_history_features(materialize(_near(merged, touched, windows)), windows)
-    current = rebuilt.withColumns(
+    current = features.with_history_features(nearby, windows).withColumns(
         {
             name: F.expr(f"IF(stale_by_{key}, {name}, before.{name})")
             for key, names in history.items()
             for name in names
         }
     )
-
-    counts, means = derived[0::2], derived[1::2]
-    drifted = [differs_beyond(F.col(c), F.col(f"before.{c}"), _MEAN_TOLERANCE) for c in means]
-    moved = reduce(or_, drifted, _any_differs(counts))
-    own = F.col("change_kind")
-    kind = F.when(moved & ~own.eqNullSafe("inserted"), F.lit(["updated"]))
     # A filter would be pushed into the features' arithmetic, and grow too large to be compiled.
-    if_any = F.explode(kind.when(own.isNotNull(), F.array(own))).alias("change_kind")
+    if_any = F.explode(_change_if_any(derived)).alias("change_kind")
     return features.with_calendar(current.select(*stored.columns, if_any))
 
 
@@ -118,8 +96,26 @@ def label_delays(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     return by_delay.withColumn("cumulative_pct", percent(so_far, in_all))
 
 
-def _near(rows: DataFrame, touched: DataFrame, windows: Windows) -> DataFrame:
-    """The rows that can see a `touched` place, flagged `stale_by_<key>`, and all that they see."""
+def _merged(stored: DataFrame, changed: DataFrame, derived: list[str]) -> DataFrame:
+    """The transactions as they are now, with their `own_change` and their features `before`."""
+    own = [name for name in stored.columns if name not in derived]
+    own_change = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(_any_differs(["ts", "tx_amount", "tx_fraud"]), "updated")
+        .otherwise("restated")
+    )
+    before = F.struct(*[f"before.{name}" for name in derived])
+    new = changed.select(*own, before.alias("before"), own_change.alias("own_change"))
+    ids = broadcast_if_small(changed.select("transaction_id"))
+    others = stored.join(ids, "transaction_id", "left_anti")
+    old = others.select(*own, F.struct(*derived).alias("before"))
+    return new.unionByName(old, allowMissingColumns=True)
+
+
+def _near(rows: DataFrame, changed: DataFrame, windows: Windows) -> DataFrame:
+    """The rows that can see a `changed` row, flagged `stale_by_<key>`, and all that they see."""
+    place = [*windows.reach_seconds, "ts"]
+    touched = changed.select(*place).union(changed.select(*[f"before.{name}" for name in place]))
     second, columns, needed, stale = F.unix_seconds("ts"), rows.columns, [], []
     for key, reach in windows.reach_seconds.items():
         first, last = f"first_of_{key}", f"last_of_{key}"
@@ -130,5 +126,14 @@ def _near(rows: DataFrame, touched: DataFrame, windows: Windows) -> DataFrame:
     return rows.where(reduce(or_, needed)).select(*columns, *stale)
 
 
+def _change_if_any(derived: list[str]) -> Column:
+    """A row's kind of change as an array of one; null if neither it nor its features changed."""
+    counts, means = derived[0::2], derived[1::2]
+    drifted = [differs_beyond(F.col(c), F.col(f"before.{c}"), _MEAN_TOLERANCE) for c in means]
+    moved, own = reduce(or_, drifted, _any_differs(counts)), F.col("own_change")
+    updated = F.when(moved & ~own.eqNullSafe("inserted"), F.lit(["updated"]))
+    return updated.when(own.isNotNull(), F.array(own))
+
+
 def _any_differs(columns: list[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS DISTINCT FROM before.{name}" for name in columns))

@@ -9,7 +9,7 @@ from txrisk.operators.arrivals import ARRIVAL_ORDER
 from txrisk.operators.running import running_sums
 from txrisk.operators.trailing import look_up_hourly_totals, with_trailing_totals
 from txrisk.settings import WINDOWS, Windows
-from txrisk.skew import broadcast_if_small, join_by_key
+from txrisk.skew import absent_from, join_by_key
 from txrisk.sources.workspace import materialize
 
 
@@ -37,12 +37,8 @@ def features_from_history(
 
 def unknown_arrivals(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     """The first sound arrival of each transaction whose id is not among the `known` rows."""
-    first = materialize(
-        cleaning.smallest_per_id(cleaning.sound(arrivals), [*ARRIVAL_ORDER, *cleaning.DETAILS])
-    )
-    key = "transaction_id"
-    seen = known.select(key).join(broadcast_if_small(first.select(key)), key, "left_semi")
-    return first.join(seen, key, "left_anti")
+    first = cleaning.smallest_per_id(cleaning.sound(arrivals), [*ARRIVAL_ORDER, *cleaning.DETAILS])
+    return absent_from(materialize(first), known, ["transaction_id"])
 
 
 def features_on_arrival(

@@ -10,7 +10,7 @@ from txrisk.sources.dataset import Dataset
 from txrisk.sources.tables import read_table
 from txrisk.sources.topics import Archive, Folder, Source
 from txrisk.sources.workspace import new_folder
-from txrisk.streaming import monitoring, refresh, replay, scoring, transactions
+from txrisk.streaming import monitoring, refresh, replay, scoring, tracking, transactions
 from txrisk.streaming.runtime import Run
 
 ROLLOUT_AT = utc("2022-12-01")
@@ -115,13 +115,13 @@ def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's current spending features, as kept by the transaction stream."""
     feed = Dataset(spark, data_dir).path("card_transactions")
-    return _caught_up(spark, transactions.track_customers, transactions=feed)
+    return _caught_up(spark, tracking.track_customers, transactions=feed)
 
 
 def stream_terminal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every terminal's current delayed risk, as kept by the transaction stream."""
     feed = Dataset(spark, data_dir).path("card_transactions")
-    return _caught_up(spark, transactions.track_terminals, transactions=feed)
+    return _caught_up(spark, tracking.track_terminals, transactions=feed)
 
 
 def stream_raw_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

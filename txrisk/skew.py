@@ -84,6 +84,16 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if fits_broadcast(narrow) else narrow
 
 
+def absent_from(new: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the stored table `new` whose `keys`, unique on both sides, are not in `known`.
+
+    An anti join alone would shuffle all of `known`, however few the new rows are.
+    """
+    keys = list(keys)
+    seen = known.select(keys).join(broadcast_if_small(new.select(keys)), keys, "left_semi")
+    return new.join(seen, keys, "left_anti")
+
+
 def join_by_key(
     rows: DataFrame,
     per_key: DataFrame,

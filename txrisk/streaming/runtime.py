@@ -21,6 +21,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 @dataclass(frozen=True)
@@ -80,8 +81,9 @@ def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch at hand while several outputs are written from it."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+    with session_defaults(batch.sparkSession, _SHORT_LIVED_CACHE):
+        batch.persist()
+        try:
+            yield batch
+        finally:
+            batch.unpersist()

@@ -1,18 +1,11 @@
-"""Streams of raw transactions: cleaning them, keeping features current and scoring them."""
+"""Streams of raw transactions: cleaning them and scoring them as they land."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions import clock
-from txrisk.operators import cleaning, features, lookup
+from txrisk.operators import cleaning, lookup
 from txrisk.operators.scoring import with_score
-from txrisk.schemas import ARRIVAL, SCORED_ARRIVAL, TRANSACTION, TRANSACTION_COLUMNS
-from txrisk.settings import WINDOWS, Windows
-from txrisk.skew import fits_broadcast, join_by_key
+from txrisk.schemas import ARRIVAL, SCORED_ARRIVAL, TRANSACTION_COLUMNS
 from txrisk.sources import raw_files
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.registry import Registry
@@ -28,36 +21,6 @@ def clean_landing_files(spark: SparkSession, files: str, target: str, run: Run)
     return run.into_table(first_seen(lines, ["transaction_id"]), target, large_state=True)
 
 
-def track_customers(
-    spark: SparkSession, transactions: str, target: str, run: Run, windows: Windows = WINDOWS
-) -> StreamingQuery:
-    """Keep a table of each customer's spending features as of their latest payment."""
-    tracker = _Tracker(
-        key="customer_id",
-        value="tx_amount",
-        tick_seconds=1,
-        spans={w: (0, w * clock.DAY) for w in windows.days},
-        latest="last_ts",
-        features=features.customer_features(windows),
-    )
-    return tracker.start(spark, transactions, target, run)
-
-
-def track_terminals(
-    spark: SparkSession, transactions: str, target: str, run: Run, windows: Windows = WINDOWS
-) -> StreamingQuery:
-    """Keep a table of each terminal's delayed risk as of the hour of its latest payment."""
-    tracker = _Tracker(
-        key="terminal_id",
-        value="tx_fraud",
-        tick_seconds=clock.HOUR,
-        spans=windows.terminal_hours,
-        latest="last_hour",
-        features=features.terminal_features(windows),
-    )
-    return tracker.start(spark, transactions, target, run)
-
-
 def score_arrivals(
     spark: SparkSession,
     arrivals: str,
@@ -83,76 +46,3 @@ def score_arrivals(
         scores.write(with_score(lookup.features_on_arrival(new, known), model), batch_id)
 
     return run.start(watch_table(spark, arrivals, ARRIVAL, **run.limits), score)
-
-
-@dataclass(frozen=True)
-class _Tracker:
-    """Keeps trailing totals of `value` current for each `key`, as of the key's latest tick.
-
-    A busy key's recent rows are too many for one value of state. They go to a ledger table
-    instead, and each batch totals anew the keys that it touched. It reads only as far back as
-    those keys' windows reach, so its cost does not grow with the age of the stream. `spans`
-    gives each window's nearest and farthest tick back. Exact repeats count once.
-    """
-
-    key: str
-    value: str
-    tick_seconds: int
-    spans: Mapping[int, tuple[int, int]]
-    latest: str
-    features: list[Column]
-
-    def start(self, spark: SparkSession, source: str, target: str, run: Run) -> StreamingQuery:
-        ledger = BatchLog.create(spark, f"{target}/_ledger", TRANSACTION)
-        no_rows = ledger.read(before=0).withColumn("latest_tick", self._tick())
-        table = BatchLog.create(spark, target, self._totals(no_rows).schema, [self.key])
-        reach = max(farthest for _, farthest in self.spans.values())
-
-        def update(batch: DataFrame, batch_id: int) -> None:
-            earliest = batch.agg(F.min(self._tick())).first()[0] or 0
-            since = F.timestamp_seconds(F.lit((earliest - reach) * self.tick_seconds))
-            recent = ledger.read(before=batch_id).where(F.col("tx_datetime") >= since)
-            live = materialize(self._in_reach(batch, recent, reach))
-            ledger.write(live.where("is_new"), batch_id)
-            table.write(self._totals(live), batch_id)
-
-        rows = cleaning.sound(watch_table(spark, source, TRANSACTION, **run.limits))
-        return run.start(rows, update)
-
-    def _tick(self) -> Column:
-        return F.floor(F.unix_seconds("tx_datetime") / self.tick_seconds)
-
-    def _in_reach(self, batch: DataFrame, recent: DataFrame, reach: int) -> DataFrame:
-        """The distinct rows that the batch's keys can still see, with `latest_tick`, `is_new`."""
-        new = batch.withColumn("is_new", F.lit(True))
-        old = recent.withColumn("is_new", F.lit(False))
-        latest = materialize(
-            new.union(old)
-            .groupBy(self.key)
-            .agg(F.max(self._tick()).alias("latest_tick"), F.bool_or("is_new").alias("touched"))
-            .where("touched")
-            .drop("touched")
-        )
-        if not fits_broadcast(latest):
-            # No salt can part exact copies, so they collapse before the join shuffles them.
-            new = new.distinct()
-        return (
-            join_by_key(new.union(old), latest, [self.key], spread_by=TRANSACTION_COLUMNS)
-            .where(F.col("latest_tick") - self._tick() <= reach)
-            .groupBy(*TRANSACTION_COLUMNS, "latest_tick")
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
-
-    def _totals(self, rows: DataFrame) -> DataFrame:
-        totals = [
-            F.expr(f"sum(IF(age BETWEEN {near} AND {far}, {term}, 0)) AS {measure}_{w}")
-            for w, (near, far) in self.spans.items()
-            for measure, term in (("n", 1), ("sum", self.value))
-        ]
-        latest = F.timestamp_seconds(F.col("latest_tick") * self.tick_seconds).alias(self.latest)
-        return (
-            rows.withColumn("age", F.col("latest_tick") - self._tick())
-            .groupBy(self.key, "latest_tick")
-            .agg(*totals)
-            .select(self.key, latest, *self.features)
-        )
