@@ -13,6 +13,7 @@ from tests.rows import (
     event_text,
     feature_row,
     line,
+    payment,
     random_payments,
     store,
     store_lines,
@@ -79,7 +80,7 @@ def test_known_frauds_are_put_as_requests(spark, features, registry, tmp_path):
     assert json.loads(body) == json.loads(event_text(ROWS[0]))
 
 
-def test_the_chain_reuses_finished_tables_and_no_half_written_one(
+def test_the_chain_reuses_finished_tables_but_no_half_written_or_outdated_one(
     spark, registry, tmp_path, monkeypatch
 ):
     payments = random_payments(40, seed=1, days=10)
@@ -104,6 +105,9 @@ def test_the_chain_reuses_finished_tables_and_no_half_written_one(
     assert sorted(serving.files_to_scores(spark, files, registry, str(run)).collect()) == scores
     assert files_in(run) == finished
 
+    store_lines(tmp_path / "files", [line(payment(1000))])
+    assert serving.files_to_scores(spark, files, registry, str(run)).count() == len(scores) + 1
+
 
 def test_every_row_is_published_under_its_id(spark, features, tmp_path):
     topic = Folder(str(tmp_path / "topic"))

@@ -19,7 +19,7 @@ from txrisk.operators import events, scoring
 from txrisk.operators.requests import answer
 from txrisk.operators.training import with_mllib_score
 from txrisk.schemas import EVENT_FIELDS, REQUEST
-from txrisk.sources import filesystem
+from txrisk.sources import filesystem, raw_files
 from txrisk.sources.registry import Registry
 from txrisk.sources.tables import read_table, write_table
 from txrisk.sources.topics import Sink
@@ -71,8 +71,8 @@ def files_to_scores(
 ) -> DataFrame:
     """Clean raw files, build their features and score them, going on from where a run stopped.
 
-    The tables of one run lie in `run_folder`; new files need a new one. A table is reused only
-    if its write was committed, and after that of the table that it was made from.
+    The tables lie in `run_folder`. Each is stamped with the state of the raw files once it is
+    written, so a half-written table is never reused, and neither is one made from other files.
     """
     version = Registry(spark, registry).serving_version() if version is None else version
     clean, features = f"{run_folder}/clean", f"{run_folder}/features"
@@ -82,15 +82,14 @@ def files_to_scores(
         features: lambda: build_features(spark, clean, features, is_clean=True),
         scores: lambda: score_table(spark, features, registry, scores, unscored, version),
     }
-    input_finished, reusing = 0, True
+    inputs = raw_files.fingerprint(spark, files)
     for table, make in steps.items():
-        finished = filesystem.finished_at(spark, table)
-        reusing = reusing and finished is not None and finished >= input_finished
-        if reusing:
+        stamp = f"{table}/_made_from"
+        if filesystem.exists(spark, stamp) and filesystem.read_text(spark, stamp) == inputs:
             log.info("reusing %s", table)
-            input_finished = finished
         else:
             make()
+            filesystem.create_text(spark, stamp, inputs)
     return read_table(spark, scores)
 
 

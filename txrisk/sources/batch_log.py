@@ -55,7 +55,7 @@ class BatchLog:
         return sorted(int(name.removeprefix("batch=")) for name in names)
 
     def has(self, batch_id: int) -> bool:
-        return filesystem.finished_at(self.spark, self._folder(batch_id)) is not None
+        return filesystem.is_finished(self.spark, self._folder(batch_id))
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store `rows` as batch `batch_id`, once, and return the stored batch.

@@ -25,10 +25,9 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(glob))
 
 
-def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When a Spark write to `folder` was committed, in epoch milliseconds; None if none was."""
-    system, marker = resolve(spark, f"{folder}/_SUCCESS")
-    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to `folder` was committed."""
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:

@@ -10,6 +10,9 @@ from txrisk.session import session_defaults
 _TIMES_AS_INTEGERS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _ZONELESS_AS_UTC = {"spark.sql.parquet.inferTimestampNTZ.enabled": "false"}
 
+# Some clusters turn the `_SUCCESS` file off, but it is what tells a whole batch from a part.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder, in which a time without a zone is taken to be UTC."""
@@ -34,6 +37,6 @@ def write(
         for name, kind in rows.dtypes
         if kind in ("double", "timestamp") or name.endswith(("_id", "_seconds", "_datetime"))
     }
-    writer = rows.write.mode(mode).options(**plain, **options)
+    writer = rows.write.mode(mode).options(**plain, **_MARK_SUCCESS, **options)
     with session_defaults(rows.sparkSession, _TIMES_AS_INTEGERS):
         writer.parquet(path, partitionBy=list(partition_by) or None)

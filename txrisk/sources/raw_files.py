@@ -34,6 +34,12 @@ def watch_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _without_infinity(reader.csv(folder))
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """Text that changes when a file in `folder` is added, changed or removed. None is opened."""
+    files = spark.read.format("binaryFile").load(folder)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def write_files(lines: DataFrame, folder: str) -> None:
     """Restore an archive of lines (`line_text`) as text files in a new folder."""
     lines.select("line_text").write.text(folder)
