@@ -17,8 +17,8 @@ def test_every_double_comes_back_exactly(spark):
     dice = random.Random(0)
     powers = [2.0**exponent for exponent in (-1074, -1022, -40, 0, 1, 53, 64, 1023)]
     neighbours = [math.nextafter(power, side) for power in powers[1:] for side in (0, math.inf)]
-    scattered = [math.ldexp(dice.random(), dice.randint(-1000, 1024)) for _ in range(10)]
-    rows = column_of(spark, [*powers, *neighbours, *scattered, math.inf, None])
+    scattered = [math.ldexp(dice.uniform(-1, 1), dice.randint(-1000, 1024)) for _ in range(10)]
+    rows = column_of(spark, [*powers, *neighbours, *scattered, 0.0, math.inf, None])
     digits = Digits.of(rows, "value")
     pairs = rows.selectExpr("value", digits.join_sql(digits.split_sql())).collect()
     assert [back for _, back in pairs] == [value for value, _ in pairs]

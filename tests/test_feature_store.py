@@ -43,7 +43,6 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
     for _ in range(2):
         assert_same_rows(feature_store.backfill_features(spark, source, table, FIRST, LAST), inside)
         assert_same_rows(read_table(spark, table), inside + outside)
-    assert_same_rows(spark.read.parquet(table), inside + outside)
     assert files_in(f"{table}/tx_date=2022-11-23") == other_date
 
     with pytest.raises(ValueError, match="other columns"):

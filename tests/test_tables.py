@@ -77,6 +77,16 @@ def test_replacing_a_date_overrules_earlier_upserts_to_it(spark, tmp_path):
     assert_same_rows(tables.read_table(spark, table).drop("tx_date"), [new, other_day])
 
 
+def test_a_row_that_leaves_its_date_empty_is_seen_once(spark, tmp_path):
+    table, yesterday = str(tmp_path / "table"), NOON - DAY
+    old = [feature_row(1, yesterday), feature_row(2, yesterday)]
+    tables.write_by_date(frame(spark, old, FEATURE_ROW), table)
+    moved = frame(spark, [feature_row(1)], FEATURE_ROW)
+    for _ in range(2):
+        tables.replace_dates(moved, table, yesterday.date(), NOON.date())
+        assert records(tables.read_table(spark, table).drop("tx_date")) == [feature_row(1)]
+
+
 def test_an_empty_table_stored_by_date_can_be_read_and_filled(spark, tmp_path):
     table = str(tmp_path / "table")
     tables.write_by_date(frame(spark, [], FEATURE_ROW), table)

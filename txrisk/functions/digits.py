@@ -26,8 +26,8 @@ class Digits:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Digits":
-        """Find the digits for a column of positive values from the magnitudes that occur in it."""
-        by_exponent = dict(rows.groupBy(F.floor(F.log2(column))).count().collect())
+        """Find a column's digits from its magnitudes. It must hold no NaN and no -infinity."""
+        by_exponent = dict(rows.groupBy(F.floor(F.log2(F.abs(column)))).count().collect())
         width = 62 - sum(by_exponent.values()).bit_length()
         exponents = by_exponent.keys() - {None}
         # One bit is added on either side, for a logarithm that was rounded across a whole number.

@@ -1,4 +1,4 @@
-"""Measuring how well model versions rank frauds above genuine payments, free of a threshold."""
+"""Measuring how well scores rank frauds above genuine payments, free of a threshold."""
 
 from collections.abc import Sequence
 
@@ -10,10 +10,12 @@ from txrisk.functions.numbers import percent
 from txrisk.operators.evaluation import for_every_version
 from txrisk.operators.running import running_sums
 from txrisk.operators.scoring import Versions, margins, usable
+from txrisk.operators.trailing import with_hourly_totals
+from txrisk.settings import Windows
 from txrisk.skew import join_by_key
 from txrisk.sources.workspace import materialize
 
-# Bins for each unit of asinh(margin). No double's asinh exceeds 711, which bounds their number.
+# Bins for each unit of log(1 + |margin|). No double's log exceeds 710, which bounds their number.
 _BINS_PER_UNIT = 2048
 
 
@@ -71,7 +73,8 @@ def weekly_auc(rows: DataFrame, versions: Versions, tolerance: float = 0.002) ->
     """
     keys = ["model_version", "week_start"]
     scored = margins(usable(rows), versions, clock.week_start("ts").alias("week_start"), "tx_fraud")
-    margin_bin = F.floor(F.asinh("margin") * _BINS_PER_UNIT).alias("bin")
+    log_margin = F.signum("margin") * F.log1p(F.abs("margin"))
+    margin_bin = F.floor(log_margin * _BINS_PER_UNIT).alias("bin")
     mixed = (F.min("margin") < F.max("margin")).alias("mixed")
     from_top = Window.partitionBy(*keys).orderBy(F.desc("bin"))
     doubtful_pairs = F.sum(F.expr("IF(mixed, double(frauds) * genuine, 0)"))
@@ -94,6 +97,24 @@ def weekly_auc(rows: DataFrame, versions: Versions, tolerance: float = 0.002) ->
     return close.unionByName(exact)
 
 
+def risk_by_label_delay(
+    payments: DataFrame, delays: Sequence[int] = (1, 3, 7, 14), days: int = 7
+) -> DataFrame:
+    """The exact ROC area of terminal risk alone, had labels been known after each of `delays`.
+
+    It shows what faster labels would be worth. `payments` is a stored clean table with `ts`, and
+    all delays share one window over it.
+    """
+    spans = {delay: Windows((days,), delay).terminal_hours[days] for delay in delays}
+    totals = with_hourly_totals(payments, payments, ["terminal_id"], "tx_fraud", spans)
+    risks = ", ".join(
+        f"struct({d} AS delay_days, IF(n_{d} > 0, sum_{d} / n_{d}, 0D) AS margin)" for d in delays
+    )
+    scored = totals.where(metrics.is_labelled()).selectExpr("tx_fraud", f"inline(array({risks}))")
+    curves = roc_curve(scored, ["delay_days"])
+    return curves.groupBy("delay_days").agg(*_sizes(), _roc_area().alias("roc_auc"))
+
+
 def _sizes() -> list[Column]:
     return [F.expr("sum(frauds + genuine) AS n_rows"), F.sum("frauds").alias("n_frauds")]
 

@@ -30,7 +30,7 @@ def with_trailing_totals(
     days: Sequence[int],
     row_id: str = "transaction_id",
 ) -> DataFrame:
-    """For each W in `days`, add `n_W` and `sum_W`: the count and sum of the key's positive `value`.
+    """For each W in `days`, add `n_W` and `sum_W`: the count and sum of the key's `value`.
 
     They cover `ts` minus W days through `ts`, in whole seconds and with both ends included. A row
     with a null value gets its totals without adding to them, which is how a point in time is
@@ -127,6 +127,8 @@ def _spread(
         timeline = timeline.withColumns({t: F.when(F.col(SALT) < 0, F.col(t)) for t in terms})
         by_step = _summed(busy.only(stored), [*groups, _STEP], terms)
         summaries = by_step if summaries is None else summaries.unionByName(by_step)
+        # They are few enough to be given to one task, which would then have to make every copy.
+        summaries = summaries.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     if summaries is None:
         return timeline
     return timeline.unionByName(busy.for_each_salt(summaries), allowMissingColumns=True)

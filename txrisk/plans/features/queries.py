@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions import clock
 from txrisk.jobs import feature_store
-from txrisk.operators import features, lookup
+from txrisk.operators import features, lookup, ranking
 from txrisk.plans.ingest.queries import clean_transactions
 from txrisk.schemas import EVENT_FIELDS
 from txrisk.settings import TEST
@@ -48,6 +48,11 @@ def terminal_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_terminal_features(payments).drop("ts", "tx_fraud")
 
 
+def label_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well seven-day terminal risk would rank frauds with labels 1, 3, 7 or 14 days late."""
+    return ranking.risk_by_label_delay(_stored_clean(spark, data_dir, "terminal_id", "tx_fraud"))
+
+
 def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, as written from all clean transactions."""
     transactions = Dataset(spark, data_dir).path("card_transactions")

@@ -2,10 +2,10 @@
 
 An upsert does not rewrite a table. The changed rows go to a log in its `_upserts` folder, which
 `read_table` lays over the stored files; other Parquet readers see the table without them until
-it is rebuilt or copied.
+it is rebuilt or copied. The rows of a date that a backfill finds empty are withdrawn there too.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def write_by_date(rows: DataFrame, path: str) -> DataFrame:
     _overwrite_dates(rows, path, "static")
     if not filesystem.any_match(spark, f"{path}/{DATE}=*"):
         # No rows make no folders, and a table without a file has no schema to be read by.
-        _write_no_rows(rows, path, date(1970, 1, 1))
+        parquet.write(rows.limit(0).drop(DATE), f"{path}/{DATE}=1970-01-01")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -78,32 +78,30 @@ def replace_dates(rows: DataFrame, path: str, first: date, last: date) -> DataFr
         raise ValueError(f"{path} is not stored by date, or has other columns than the new rows")
     _overwrite_dates(rows, path, "dynamic")
 
-    # That reached neither the dates that are now empty nor earlier upserts.
-    filled = {day for (day,) in rows.select(DATE).distinct().collect()}
-    for day in (first + timedelta(n) for n in range((last - first).days + 1)):
-        if day not in filled and filesystem.exists(spark, f"{path}/{DATE}={day}"):
-            _write_no_rows(rows, path, day)
+    # That reached neither the dates that are now empty nor earlier upserts. The log overrules both.
+    stale = read_table(spark, path).where(in_range).join(rows, [KEY, DATE], "left_anti")
+    overruled = stale.select(KEY)
     if upserts := BatchLog.open(spark, f"{path}/{_UPSERTS}"):
-        logged = upserts.read()
-        hidden = rows.join(logged, KEY, "left_semi").withColumn(_WITHDRAWN, F.lit(False))
-        gone = logged.where(in_range & ~F.col(_WITHDRAWN)).join(rows, KEY, "left_anti")
-        upserts.append(hidden.unionByName(gone.withColumn(_WITHDRAWN, F.lit(True))))
+        overruled = overruled.union(upserts.entries().select(KEY))
+    if not overruled.isEmpty():
+        restored = rows.join(overruled, KEY, "left_semi").withColumn(_WITHDRAWN, F.lit(False))
+        gone = stale.join(rows, KEY, "left_anti").withColumn(_WITHDRAWN, F.lit(True))
+        _log_changes(restored.unionByName(gone), path)
     return read_table(spark, path).where(in_range)
 
 
 def upsert(rows: DataFrame, path: str) -> None:
     """Add `rows` to the table at `path`, replacing stored rows with their transaction ids."""
-    spark = rows.sparkSession
-    if BatchLog.open(spark, path):
-        raise ValueError(f"{path} belongs to a stream, which must be its only writer")
     if not rows.isEmpty():
-        schema = parquet.read(spark, path).schema.add(_WITHDRAWN, "boolean")
-        upserts = BatchLog.create(spark, f"{path}/{_UPSERTS}", schema, [KEY])
-        upserts.append(rows.withColumn(_WITHDRAWN, F.lit(False)))
+        _log_changes(rows.withColumn(_WITHDRAWN, F.lit(False)), path)
 
 
-def _write_no_rows(like: DataFrame, path: str, day: date) -> None:
-    parquet.write(like.limit(0).drop(DATE), f"{path}/{DATE}={day}", "overwrite")
+def _log_changes(changes: DataFrame, path: str) -> None:
+    spark = changes.sparkSession
+    if BatchLog.open(spark, path):
+        raise ValueError(f"{path} belongs to a stream, which must be its only writer")
+    schema = parquet.read(spark, path).schema.add(_WITHDRAWN, "boolean")
+    BatchLog.create(spark, f"{path}/{_UPSERTS}", schema, [KEY]).append(changes)
 
 
 def _overwrite_dates(rows: DataFrame, path: str, extent: str) -> None:
