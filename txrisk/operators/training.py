@@ -25,8 +25,8 @@ from txrisk.sources.literals import literal_rows
 
 MAX_ITERATIONS = 300
 
-# An input of the optimiser: a sum of features, each times a whole number.
-Input = Mapping[str, int]
+# An input of the optimiser: a sum of features, each times a factor.
+Input = Mapping[str, float]
 
 
 def _contrasts() -> dict[str, Input]:
@@ -184,8 +184,10 @@ def _inputs(training: TrainingSet, features: Sequence[str], decorrelate: bool) -
             inputs.append(_PLAIN[name])
         elif training.spread(contrast) > 1e-9 * training.spread(_PLAIN[name]):
             inputs.append(contrast)
+    # Within a range of one, an input's variance cannot overflow, however wild a value is.
+    scaled = [{name: f / training.spread(terms) for name, f in terms.items()} for terms in inputs]
     # MLlib wants an input even where only the intercept is left to fit.
-    return inputs or [{FEATURES[0]: 0}]
+    return scaled or [{FEATURES[0]: 0}]
 
 
 def _sql(terms: Input) -> str:
