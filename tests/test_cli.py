@@ -31,6 +31,17 @@ def test_from_raw_files_to_scored_messages(spark, registry, tmp_path, capsys):
     assert read_table(spark, f"{out}/results").count() == 3
 
 
+def test_a_limit_cuts_a_backlog_into_batches(spark, awkward_data, registry, tmp_path):
+    run(
+        f"stream-count-frauds --source archive:{awkward_data}/scoring_messages.parquet"
+        f" --registry {registry} --target {tmp_path}/totals --checkpoint {tmp_path}/checkpoint"
+        " --limit maxFilesPerTrigger=1"
+    )
+    run(f"compact-table --table {tmp_path}/totals")
+    assert len(list(tmp_path.glob("totals/batch=*"))) == 3
+    assert [row.n_messages for row in read_table(spark, f"{tmp_path}/totals").collect()] == [500]
+
+
 def test_window_lengths_are_an_option(spark, sample_data, tmp_path):
     run(
         f"snapshot-customers --transactions {sample_data}/card_transactions.parquet"

@@ -17,6 +17,7 @@ from txrisk.schemas import ARRIVAL, FEATURE_ROW, TRANSACTION
 from txrisk.settings import VALIDATION
 from txrisk.sources import tables, workspace
 from txrisk.sources.batch_log import BatchLog
+from txrisk.sources.dataset import Dataset
 
 KEY = ["transaction_id"]
 
@@ -103,6 +104,18 @@ def test_a_period_is_read_from_its_own_date_folders(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(tx_date" in plan_of(period)
 
 
+def test_a_data_folder_shows_a_jobs_table_with_its_upserts(spark, tmp_path):
+    data = Dataset(spark, str(tmp_path))
+    table = data.path("feature_rows")
+
+    def wider(rows):
+        return tables.with_date(frame(spark, rows, FEATURE_ROW)).withColumn("year", F.lit(2022))
+
+    tables.write_by_date(wider([feature_row(1), feature_row(2)]), table)
+    tables.upsert(wider([feature_row(1, NOON - 9 * DAY), feature_row(3)]), table)
+    assert_same_rows(data.features(VALIDATION).drop("tx_date"), [feature_row(2), feature_row(3)])
+
+
 def test_times_stored_without_a_zone_are_utc(spark, tmp_path):
     start, file = VALIDATION.start.replace(tzinfo=None), str(tmp_path / "part.parquet")
     pq.write_table(pa.table({"ts": [start - SECOND, start]}), file)

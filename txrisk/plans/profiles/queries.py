@@ -49,35 +49,31 @@ def approx_hot_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's range, mean and spread for frauds and for genuine payments."""
-    return feature_stats.summary_by_label(_features(spark, data_dir))
+    return feature_stats.summary_by_label(Dataset(spark, data_dir).features())
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the features correlate with each other and with the label in the training period."""
-    training = _features(spark, data_dir).where(TRAINING.holds())
+    training = Dataset(spark, data_dir).features(TRAINING)
     return feature_stats.correlations(scoring.usable(training))
 
 
 def feature_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature rows that contradict the feature definitions, by broken rule."""
-    return feature_stats.rule_violations(_features(spark, data_dir))
+    return feature_stats.rule_violations(Dataset(spark, data_dir).features())
 
 
 def feature_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution lies from the training period's, week by week."""
-    return feature_stats.weekly_drift(_features(spark, data_dir), TRAINING)
+    return feature_stats.weekly_drift(Dataset(spark, data_dir).features(), TRAINING)
 
 
 def serving_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the features in the scoring topic differ from those of the training period."""
-    training = scoring.scorable(_features(spark, data_dir).where(TRAINING.holds()))
+    training = scoring.scorable(Dataset(spark, data_dir).features(TRAINING))
     live = events.decode_messages(Dataset(spark, data_dir).read("scoring_messages"))
     return feature_stats.serving_skew(training, live.where("valid"))
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("card_transactions")
-
-
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).read("feature_rows")

@@ -41,10 +41,10 @@ class BatchLog:
         cls, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()
     ) -> "BatchLog":
         """Start an empty log at `path`, or go on with the matching one that is there."""
-        log = cls(spark, path, schema, tuple(key))
+        log = cls(spark, path, schema.toNullable(), tuple(key))
         stored = cls.open(spark, path)
         if stored is None:
-            layout = json.dumps({"schema": schema.jsonValue(), "key": log.key})
+            layout = json.dumps({"schema": log.schema.jsonValue(), "key": log.key})
             filesystem.create_text(spark, f"{path}/{_LAYOUT}", layout)
         elif (stored.schema.simpleString(), stored.key) != (schema.simpleString(), log.key):
             raise ValueError(f"{path} holds a table with other columns or another key")

@@ -1,4 +1,7 @@
-"""A data folder: the library's standard tables, each stored as `<name>.parquet`."""
+"""A data folder: the library's standard tables, each stored as `<name>.parquet`.
+
+A table may be one Parquet file, a folder of them, or the target of any of the jobs.
+"""
 
 from dataclasses import dataclass
 
@@ -8,6 +11,7 @@ from txrisk import schemas
 from txrisk.settings import Period
 from txrisk.sources import raw_files
 from txrisk.sources.registry import Registry
+from txrisk.sources.tables import in_periods, read_table
 from txrisk.sources.topics import Archive
 from txrisk.sources.workspace import new_folder
 
@@ -32,11 +36,11 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        return read_table(self.spark, self.path(table), TABLES[table])
 
     def features(self, period: Period | None = None) -> DataFrame:
         rows = self.read("feature_rows")
-        return rows.where(period.holds()) if period else rows
+        return in_periods(rows, period) if period else rows
 
     def restore_files(self) -> str:
         """Lay the archived raw lines out as text files in a new folder, and return its path."""

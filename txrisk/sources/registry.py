@@ -68,7 +68,8 @@ class Registry:
 
     def serving_version(self) -> int:
         """The version last put into service; the staging version until one has been."""
-        roles = BatchLog.open(self.spark, f"{self.path}/{_ROLES}")
+        is_folder = not filesystem.is_file(self.spark, self.path)
+        roles = is_folder and BatchLog.open(self.spark, f"{self.path}/{_ROLES}")
         if chosen := roles and roles.read().where(F.col("role") == "serving").first():
             return chosen.model_version
         if self.latest_version() < STAGING_VERSION:

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txrisk.functions import clock
 from txrisk.settings import Period
@@ -23,21 +24,28 @@ _UPSERTS = "_upserts"
 _WITHDRAWN = "withdrawn"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a Parquet file or folder, or of any table that these jobs write."""
-    if log := BatchLog.open(spark, path):
-        return log.read()
-    stored = parquet.read(spark, path)
-    if upserts := BatchLog.open(spark, f"{path}/{_UPSERTS}"):
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of a Parquet file or folder, or of any table that these jobs write.
+
+    A declared `schema` picks the columns, and saves looking them up in the files.
+    """
+    is_folder = not filesystem.is_file(spark, path)
+    if log := is_folder and BatchLog.open(spark, path):
+        return log.read().to(schema or log.schema)
+    stored = spark.read.schema(schema).parquet(path) if schema else parquet.read(spark, path)
+    if upserts := is_folder and BatchLog.open(spark, f"{path}/{_UPSERTS}"):
         ids = broadcast_if_small(upserts.entries().select(KEY))
-        present = upserts.read().where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN)
-        return stored.join(ids, KEY, "left_anti").unionByName(present).select(*stored.columns)
+        present = upserts.read().where(~F.col(_WITHDRAWN)).select(stored.columns)
+        return present.unionByName(stored.join(ids, KEY, "left_anti"))
     return stored
 
 
 def read_periods(spark: SparkSession, path: str, *periods: Period) -> DataFrame:
+    return in_periods(read_table(spark, path), *periods)
+
+
+def in_periods(rows: DataFrame, *periods: Period) -> DataFrame:
     """The rows whose `ts` lies in any of `periods`, from only the date folders that hold them."""
-    rows = read_table(spark, path)
     wanted = F.lit(False)
     for period in periods:
         inside = period.holds()

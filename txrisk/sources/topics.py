@@ -21,6 +21,9 @@ BatchWriter = Callable[[DataFrame, int], object]
 # A Kafka message's id holds its offset in these low bits and its partition above them.
 _OFFSET_BITS = 47
 
+# Unless the caller sets a limit, a backlog is worked off in batches of this size for each core.
+_BATCH_BYTES, _BATCH_MESSAGES = 2**28, 2_000_000
+
 
 def watch_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """A stream over the Parquet files that land in a folder, or over a single Parquet file."""
@@ -59,7 +62,7 @@ class Archive(Source):
     path: str
 
     def watch(self, spark: SparkSession, **options: str) -> DataFrame:
-        return watch_table(spark, self.path, DELIVERED_MESSAGE, **options)
+        return _watch_messages(spark, self.path, DELIVERED_MESSAGE, options)
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ class Folder(Source, Sink):
         return spark.read.schema(KEYED_MESSAGE).parquet(self.path)
 
     def watch(self, spark: SparkSession, **options: str) -> DataFrame:
-        return watch_table(spark, self.path, KEYED_MESSAGE, **options).select(
+        return _watch_messages(spark, self.path, KEYED_MESSAGE, options).select(
             F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("message_id"),
             F.hash("_metadata.file_path").alias("msg_shard"),
             F.col("_metadata.row_index").alias("msg_offset"),
@@ -115,9 +118,10 @@ class Kafka(Source, Sink):
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
 
     def watch(self, spark: SparkSession, **options: str) -> DataFrame:
-        # Otherwise each shard is one task, and a busy shard holds up the whole batch.
-        spread = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
-        options = spread | options | self.reader_options()
+        cores = spark.sparkContext.defaultParallelism
+        # Without `minPartitions` each shard is one task, and a busy shard holds up the whole batch.
+        pace = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * _BATCH_MESSAGES}
+        options = pace | options | self.reader_options()
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame) -> None:
@@ -150,3 +154,10 @@ def scram_login(user: str, password: str, protocol: str = "SASL_SSL") -> dict[st
         "kafka.sasl.mechanism": "SCRAM-SHA-512",
         "kafka.sasl.jaas.config": f'{module} required username="{user}" password="{password}";',
     }
+
+
+def _watch_messages(
+    spark: SparkSession, path: str, schema: StructType, limits: Mapping[str, str]
+) -> DataFrame:
+    default = {"maxBytesPerTrigger": str(spark.sparkContext.defaultParallelism * _BATCH_BYTES)}
+    return watch_table(spark, path, schema, **(limits or default))
