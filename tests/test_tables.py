@@ -133,6 +133,15 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert outer.count() == 3
 
 
+def test_a_kept_result_belongs_to_the_enclosing_scope(spark):
+    before = files_in(workspace.shared_folder(spark))
+    with workspace.scratch_scope(spark):
+        with workspace.scratch_scope(spark) as keep:
+            result = keep(workspace.materialize(spark.range(5)).where("id > 2"))
+        assert result.count() == 2
+    assert files_in(workspace.shared_folder(spark)) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

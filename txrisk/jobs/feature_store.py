@@ -52,7 +52,8 @@ def refresh_features(
 ) -> DataFrame:
     """Upsert every feature row that the arrivals change, and return those rows."""
     stored, arrived = tables.read_table(spark, table), tables.read_table(spark, arrivals)
-    changed = materialize(refreshed_features(stored, arrived, windows))
+    with scratch_scope(spark) as keep:
+        changed = keep(refreshed_features(stored, arrived, windows))
     tables.upsert(tables.with_date(changed.drop("change_kind")), table)
     return changed
 

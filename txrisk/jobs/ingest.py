@@ -9,7 +9,7 @@ from txrisk.schemas import TRANSACTION_COLUMNS
 from txrisk.skew import broadcast_if_small
 from txrisk.sources import raw_files
 from txrisk.sources.tables import read_table, upsert, write_table
-from txrisk.sources.workspace import materialize
+from txrisk.sources.workspace import scratch_scope
 
 
 def clean_files(spark: SparkSession, files: str, target: str) -> DataFrame:
@@ -34,7 +34,8 @@ def merge_arrivals(spark: SparkSession, arrivals: str, table: str) -> DataFrame:
     the merged table with each row's `change_kind`: 'inserted', 'updated' or 'unchanged'.
     """
     incoming = arrival_ops.last_arrivals(read_table(spark, arrivals))
-    changed = materialize(arrival_ops.changes(read_table(spark, table), incoming).drop("before"))
+    with scratch_scope(spark) as keep:
+        changed = keep(arrival_ops.changes(read_table(spark, table), incoming).drop("before"))
     upsert(changed.drop("change_kind"), table)
     kinds = broadcast_if_small(changed.select("transaction_id", "change_kind"))
     merged = read_table(spark, table).select(*TRANSACTION_COLUMNS)

@@ -19,7 +19,7 @@ from txrisk.sources.metric_log import log_run, new_run_id
 from txrisk.sources.registry import Registry
 from txrisk.sources.saved_models import WEIGHTS, load_model, read_weights, save_model
 from txrisk.sources.tables import read_periods, read_table, write_table
-from txrisk.sources.workspace import materialize
+from txrisk.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -46,17 +46,17 @@ def train(
     source = read_table(spark, transactions)
     log.info("transactions: %s", traffic.time_range(cleaning.sound(source)).first().asDict())
     first, last = min(training.start, test.start).date(), max(training.end, test.end).date()
-    derived = features_for_dates(source, first, last, WINDOWS, is_clean)
-    rows = materialize(derived.select(*EVENT_FIELDS))
-
-    fit = fit_logistic(TrainingSet.of(rows.where(training.holds())))
-    if fit is None:
-        log.warning(_ONE_CLASS)
-        return _period_report(rows, _NO_MODEL, training, test).limit(0)
-    save_model(spark, model_path, fit.stages, fit.model)
-    model = load_model(spark, model_path)
+    with scratch_scope(spark) as keep:
+        derived = features_for_dates(source, first, last, WINDOWS, is_clean)
+        rows = materialize(derived.select(*EVENT_FIELDS))
+        fit = fit_logistic(TrainingSet.of(rows.where(training.holds())))
+        if fit is None:
+            log.warning(_ONE_CLASS)
+            return keep(_period_report(rows, _NO_MODEL, training, test).limit(0))
+        save_model(spark, model_path, fit.stages, fit.model)
+        model = load_model(spark, model_path)
+        report = keep(_period_report(rows, model, training, test))
 
-    report = materialize(_period_report(rows, model, training, test))
     run_id = new_run_id()
     areas = {f"ROC-{row.period_name}": row.roc for row in report.collect()}
     log_run(spark, metric_log, run_id, "train", areas)

@@ -6,9 +6,10 @@ loses them.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,24 +36,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, for a plan that reads them several times."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    made = _scratch_tables.get()
-    if made is not None:
-        made.append(path)
-    parquet.write(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scratch_tables.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the scratch tables that `materialize` made inside it."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving the block, remove the scratch tables that `materialize` made inside it.
+
+    It yields a variant of `materialize` for a result that has to outlive the block.
+    """
+    keep = partial(_store, made=_scratch_tables.get())
     made: list[str] = []
     token = _scratch_tables.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scratch_tables.reset(token)
         for path in made:
             system, location = filesystem.resolve(spark, path)
             system.delete(location, True)
+
+
+def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:
+    path = new_folder(rows.sparkSession, "scratch")
+    if made is not None:
+        made.append(path)
+    parquet.write(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
