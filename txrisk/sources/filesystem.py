@@ -10,6 +10,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its scheme, so that equal places have equal names."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)
