@@ -9,10 +9,3 @@ Operators take a DataFrame of documents, with a `doc_id` and a `text`, and all f
   themselves hands those columns on unchanged.
 - An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -61,7 +61,7 @@ def tokens_of(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The symbols of whole words, and the stems that make an insult of any word they begin."""
+    """The symbols of whole words, and the stems that make an insult of any longer word."""
 
     symbols: dict[str, str]
     stems: tuple[str, ...]
@@ -76,7 +76,7 @@ class Lexicon:
 
     def symbols_of(self, clause: str) -> list[str]:
         return [
-            self.symbols.get(token) or (INSULT if token.startswith(self.stems) else WORD)
+            self.symbols.get(token) or (INSULT if token[:-1].startswith(self.stems) else WORD)
             for token in tokens_of(clause)
         ]
 

@@ -25,10 +25,10 @@ STEM_LENGTHS = range(4, 8)
 
 # A learned insult occurs in this many toxic texts at least, and in few others.
 MIN_TOXIC_TEXTS = 3
-MIN_PRECISION = 0.75
+MIN_PRECISION = 0.7
 
 # A toxic text is explained once it holds this many of the insults chosen so far.
-INSULTS_PER_TEXT = 2
+INSULTS_PER_TEXT = 4
 
 # How firmly the curve is held at its default, which matters when labels are few.
 _CURVE_PRIOR = 0.5
@@ -119,7 +119,7 @@ def _entries_of(texts: pa.Array) -> list[set[str]]:
     entries = []
     for text in pc.utf8_lower(texts).to_pylist():
         words = {token for token in tokens_of(text) if token[0].isalnum()}
-        stems = {word[:n] + "*" for n in STEM_LENGTHS for word in words if len(word) >= n}
+        stems = {word[:n] + "*" for n in STEM_LENGTHS for word in words if len(word) > n}
         entries.append(words | stems)
     return entries
 
@@ -143,7 +143,7 @@ def _candidate_insults(sample: DataFrame, limit: int) -> list[str]:
         map_texts(sample, count_entries, "entry string, n_texts long, n_toxic long")
         .groupBy("entry")
         .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
-        .where((n_toxic >= MIN_TOXIC_TEXTS) & (n_toxic >= MIN_PRECISION * (F.col("n_texts") + 1)))
+        .where((n_toxic >= MIN_TOXIC_TEXTS) & (n_toxic >= MIN_PRECISION * F.col("n_texts")))
         .orderBy(-n_toxic, "n_texts", entry.endswith("*"), -F.length(entry), entry)
     )
     return [row.entry for row in best.take(limit)]
@@ -164,14 +164,18 @@ def _explaining_insults(toxic: DataFrame, candidates: list[str]) -> list[str]:
     found = map_texts(toxic, find, "found array<int>").toArrow()["found"].combine_chunks()
     text, entry = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
     wanted, chosen = np.full(len(found), INSULTS_PER_TEXT), []
+    roots = np.array([each.removesuffix("*") for each in candidates])
     while len(entry):
         gains = np.bincount(entry, wanted[text])
         best = gains.argmax()
         if gains[best] < MIN_TOXIC_TEXTS + len(found) / 500:
             break
         chosen.append(candidates[best])
-        wanted[text[entry == best]] -= 1
-        is_open = (entry != best) & (wanted[text] > 0)
+        explained = text[entry == best]
+        wanted[explained] -= 1
+        # A longer or a shorter stem of the same word does not explain these texts a second time.
+        is_akin = np.char.startswith(roots, roots[best]) | np.char.startswith(roots[best], roots)
+        is_open = ~(is_akin[entry] & np.isin(text, explained)) & (wanted[text] > 0)
         text, entry = text[is_open], entry[is_open]
     return chosen
 
