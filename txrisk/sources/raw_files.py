@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.schemas import TRANSACTION
+from txrisk.sources.pacing import file_limits
 
 COMMENT = "#"
 
@@ -20,18 +21,16 @@ _CELL_OPTIONS = {
     "enableDateTimeParsingFallback": "false",
     "ignoreTrailingWhiteSpace": "true",
 }
-_FILE_OPTIONS = {**_CELL_OPTIONS, "comment": COMMENT, "lineSep": "\n"}
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row for each line in `folder` that is neither blank nor a comment."""
-    return _without_infinity(spark.read.schema(TRANSACTION).options(**_FILE_OPTIONS).csv(folder))
+    return _typed(spark.read.text(folder, lineSep="\n"))
 
 
-def watch_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, **limits: str) -> DataFrame:
     """`read_files` as a stream over the files that land in `folder`."""
-    reader = spark.readStream.schema(TRANSACTION).options(**_FILE_OPTIONS, **options)
-    return _without_infinity(reader.csv(folder))
+    return _typed(spark.readStream.options(**file_limits(spark, limits)).text(folder, lineSep="\n"))
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
@@ -50,13 +49,18 @@ def is_data_line() -> Column:
 
 
 def with_cells(lines: DataFrame) -> DataFrame:
-    """Add the nine typed columns to a table of data lines, read as `read_files` reads them."""
-    cells = F.from_csv("line_text", TRANSACTION.toDDL(), _CELL_OPTIONS)
+    """Add the nine typed columns to a table of data lines."""
+    # The CSV parser gives up on a line of very many cells, so it is shown only those that count.
+    counted = F.substring_index("line_text", ",", len(TRANSACTION))
+    cells = F.from_csv(counted, TRANSACTION.toDDL(), _CELL_OPTIONS)
     # Behind `inline` a line is parsed once; a projection would be copied into each later filter.
-    return _without_infinity(lines.select("*", F.inline(F.array(cells))))
+    typed, amount = lines.select("*", F.inline(F.array(cells))), F.col("tx_amount")
+    # Spark reads the words Inf and Infinity as doubles, but they are no amounts.
+    return typed.withColumn("tx_amount", F.when(F.abs(amount) != float("inf"), amount))
 
 
-def _without_infinity(rows: DataFrame) -> DataFrame:
-    """Spark reads the words Inf and Infinity as doubles, but they are no amounts."""
-    amount = F.col("tx_amount")
-    return rows.withColumn("tx_amount", F.when(F.abs(amount) != float("inf"), amount))
+def _typed(text: DataFrame) -> DataFrame:
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = text.select(without_return.alias("line_text"))
+    return with_cells(lines.where(is_data_line())).drop("line_text")
