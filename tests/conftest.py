@@ -45,8 +45,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> Path:
+    return data_root / "sf0.01"
 
 
 @pytest.fixture(scope="session")

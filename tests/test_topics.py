@@ -1,6 +1,8 @@
 """What the Kafka connector is given and what is made of its records, short of a broker."""
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.compare import records
 from tests.rows import NOON, frame
@@ -10,6 +12,7 @@ from txrisk.sources.topics import Folder, Kafka, from_kafka_records, scram_login
 
 # The broker and its credentials are made up for the test.
 TOPIC = Kafka("broker.example:9092", "payments", scram_login("scorer", 'made"up'))
+RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
 
 def test_the_connector_gets_the_callers_options_and_tolerates_lost_offsets():
@@ -21,13 +24,26 @@ def test_the_connector_gets_the_callers_options_and_tolerates_lost_offsets():
         assert options["kafka.sasl.jaas.config"].endswith(r'username="scorer" password="made\"up";')
 
 
+@pytest.mark.parametrize(
+    "reader, read", [(DataStreamReader, "watch"), (DataFrameReader, "delivered")]
+)
+def test_a_new_reader_starts_at_the_oldest_message(spark, monkeypatch, reader, read):
+    passed = []
+    monkeypatch.setattr(reader, "options", lambda self, **options: passed.append(options) or self)
+    monkeypatch.setattr(reader, "load", lambda _: literal_rows(spark, [], RECORD))
+    for topic in (TOPIC, Kafka(TOPIC.servers, TOPIC.topic, {"startingOffsets": "latest"})):
+        assert getattr(topic, read)(spark).columns == DELIVERED_MESSAGE.names
+    assert [options["startingOffsets"] for options in passed] == ["earliest", "latest"]
+    assert TOPIC.reader_options().items() < passed[0].items()
+    assert ("maxOffsetsPerTrigger" in passed[0]) == (read == "watch")
+
+
 def test_credentials_do_not_show_when_a_topic_is_printed():
     assert "made" not in f"{TOPIC} {TOPIC!r}"
 
 
 def test_records_at_one_offset_of_two_partitions_get_different_ids(spark):
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    raw = literal_rows(spark, [(b"1", "ü".encode(), 0, 5, NOON), (None, None, 1, 5, NOON)], schema)
+    raw = literal_rows(spark, [(b"1", "ü".encode(), 0, 5, NOON), (None, None, 1, 5, NOON)], RECORD)
     first, second = records(from_kafka_records(raw))
     assert list(first) == DELIVERED_MESSAGE.names
     assert (first["msg_key"], first["msg_value"], second["msg_value"]) == ("1", "ü", None)

@@ -1,4 +1,4 @@
-"""Parquet tables that grow by numbered batches, for streams and incremental merges."""
+"""Parquet tables that grow by numbered batches, as streams write them."""
 
 import json
 from collections.abc import Sequence
@@ -51,9 +51,12 @@ class BatchLog:
         return log
 
     def batch_ids(self) -> list[int]:
-        names = filesystem.finished_folders(self.spark, self._folder("*"))
+        names = filesystem.folders_with(self.spark, self._folder("*"), "_SUCCESS")
         return sorted(int(name.removeprefix("batch=")) for name in names)
 
+    def folders(self) -> list[str]:
+        return [self._folder(batch_id) for batch_id in self.batch_ids()]
+
     def has(self, batch_id: int) -> bool:
         return filesystem.is_finished(self.spark, self._folder(batch_id))
 
@@ -69,6 +72,9 @@ class BatchLog:
             rows.write.mode("overwrite").format("noop").save()
         else:
             parquet.write(rows.to(self.schema), self._folder(batch_id), "overwrite")
+        return self.batch(batch_id)
+
+    def batch(self, batch_id: int) -> DataFrame:
         return self._scan([batch_id]).drop("batch")
 
     def append(self, rows: DataFrame) -> DataFrame:

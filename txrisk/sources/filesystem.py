@@ -36,9 +36,9 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the folders that match the glob `pattern` and hold a committed write."""
-    system, markers = resolve(spark, f"{pattern}/_SUCCESS")
+def folders_with(spark: SparkSession, pattern: str, file_name: str) -> list[str]:
+    """The names of the folders that match the glob `pattern` and hold a file of that name."""
+    system, markers = resolve(spark, f"{pattern}/{file_name}")
     return [found.getPath().getParent().getName() for found in system.globStatus(markers) or []]
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from txrisk.session import session_defaults
 
@@ -14,8 +15,10 @@ _ZONELESS_AS_UTC = {"spark.sql.parquet.inferTimestampNTZ.enabled": "false"}
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
+def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet file or folder, in which a time without a zone is taken to be UTC."""
+    if schema:
+        return spark.read.schema(schema).parquet(path)
     with session_defaults(spark, _ZONELESS_AS_UTC):
         return spark.read.parquet(path)
 

@@ -7,6 +7,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,33 +16,40 @@ from pyspark.sql.types import StructType
 from txrisk.schemas import DELIVERED_MESSAGE, KEYED_MESSAGE
 from txrisk.sources import filesystem, parquet
 from txrisk.sources.batch_log import BatchLog
+from txrisk.sources.pacing import MESSAGES_PER_CORE, file_limits
 
 BatchWriter = Callable[[DataFrame, int], object]
 
 # A Kafka message's id holds its offset in these low bits and its partition above them.
 _OFFSET_BITS = 47
 
-# Unless the caller sets a limit, a backlog is worked off in batches of this size for each core.
-_BATCH_BYTES, _BATCH_MESSAGES = 2**28, 2_000_000
+# In a folder that a stream publishes to, messages that are added by hand lie here.
+_AMENDED = "amended"
 
 
-def watch_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def watch_table(spark: SparkSession, path: str, schema: StructType, **limits: str) -> DataFrame:
     """A stream over the Parquet files that land in a folder, or over a single Parquet file."""
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so the file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(schema).options(**file_limits(spark, limits))
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 class Source(ABC):
-    """Somewhere that messages come from."""
+    """Somewhere that messages come from. The columns in `order` tell which of two came later."""
+
+    order: ClassVar[tuple[str, ...]] = ("arrived_at", "message_id")
 
     @abstractmethod
     def watch(self, spark: SparkSession, **options: str) -> DataFrame:
         """The messages as a stream."""
 
+    @abstractmethod
+    def delivered(self, spark: SparkSession) -> DataFrame:
+        """The messages so far, as a table."""
+
 
 class Sink(ABC):
     """Somewhere that messages go."""
@@ -54,6 +62,14 @@ class Sink(ABC):
     def batch_writer(self, spark: SparkSession) -> BatchWriter:
         """A function that publishes one numbered batch of a stream."""
 
+    def amend(self, messages: DataFrame) -> None:
+        """Publish messages that the topic's usual writer, which may be a stream, left out."""
+        self.append(messages)
+
+
+class Topic(Source, Sink):
+    """Somewhere that messages both go to and come from."""
+
 
 @dataclass(frozen=True)
 class Archive(Source):
@@ -62,30 +78,39 @@ class Archive(Source):
     path: str
 
     def watch(self, spark: SparkSession, **options: str) -> DataFrame:
-        return _watch_messages(spark, self.path, DELIVERED_MESSAGE, options)
+        return watch_table(spark, self.path, DELIVERED_MESSAGE, **options)
+
+    def delivered(self, spark: SparkSession) -> DataFrame:
+        return parquet.read(spark, self.path, DELIVERED_MESSAGE)
 
 
 @dataclass(frozen=True)
-class Folder(Source, Sink):
-    """A folder of Parquet files of keys and values. A stream publishes each batch to it once."""
+class Folder(Topic):
+    """A folder of Parquet files of keys and values. A stream publishes each batch to it once.
+
+    Messages follow each other by the time of their file, its name, and their place in it.
+    """
 
     path: str
+    order = ("arrived_at", "msg_file", "msg_offset", "message_id")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The keys and values published so far."""
-        if log := BatchLog.open(spark, self.path):
-            return log.read()
-        return spark.read.schema(KEYED_MESSAGE).parquet(self.path)
+        return self.delivered(spark).selectExpr("msg_key AS key", "msg_value AS value")
 
     def watch(self, spark: SparkSession, **options: str) -> DataFrame:
-        return _watch_messages(spark, self.path, KEYED_MESSAGE, options).select(
-            F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("message_id"),
-            F.hash("_metadata.file_path").alias("msg_shard"),
-            F.col("_metadata.row_index").alias("msg_offset"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("key").alias("msg_key"),
-            F.col("value").alias("msg_value"),
-        )
+        return _with_places(watch_table(spark, self.path, KEYED_MESSAGE, **options))
+
+    def delivered(self, spark: SparkSession) -> DataFrame:
+        folders, amended = [self.path], f"{self.path}/{_AMENDED}"
+        if log := BatchLog.open(spark, self.path):
+            folders = log.folders() + [amended] * filesystem.exists(spark, amended)
+        reader = spark.read.schema(KEYED_MESSAGE).option("recursiveFileLookup", True)
+        return _with_places(reader.parquet(*folders))
+
+    def amend(self, messages: DataFrame) -> None:
+        is_of_stream = BatchLog.open(messages.sparkSession, self.path)
+        Folder(f"{self.path}/{_AMENDED}" if is_of_stream else self.path).append(messages)
 
     def append(self, messages: DataFrame) -> None:
         if BatchLog.open(messages.sparkSession, self.path):
@@ -97,7 +122,7 @@ class Folder(Source, Sink):
 
 
 @dataclass(frozen=True)
-class Kafka(Source, Sink):
+class Kafka(Topic):
     """A Kafka topic; the session needs Spark's Kafka connector.
 
     `options` go to the connector as they are. They may hold credentials, so they are left out
@@ -110,9 +135,10 @@ class Kafka(Source, Sink):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self) -> dict[str, str]:
-        """Offsets that expired unread are skipped, so that scoring goes on with what is left."""
-        defaults = {"subscribe": self.topic, "failOnDataLoss": "false"}
-        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
+        """A new reader starts at the oldest message, and skips offsets that expired unread."""
+        defaults = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+        place = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
+        return {**place, **defaults, **self.options}
 
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
@@ -120,10 +146,14 @@ class Kafka(Source, Sink):
     def watch(self, spark: SparkSession, **options: str) -> DataFrame:
         cores = spark.sparkContext.defaultParallelism
         # Without `minPartitions` each shard is one task, and a busy shard holds up the whole batch.
-        pace = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * _BATCH_MESSAGES}
-        options = pace | options | self.reader_options()
+        pace = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * MESSAGES_PER_CORE}
+        options = pace | self.reader_options() | options
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
+    def delivered(self, spark: SparkSession) -> DataFrame:
+        options = {"minPartitions": spark.sparkContext.defaultParallelism} | self.reader_options()
+        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+
     def append(self, messages: DataFrame) -> None:
         writer = messages.select(*KEYED_MESSAGE.names).write.format("kafka")
         writer.options(**self.writer_options()).mode("append").save()
@@ -156,8 +186,13 @@ def scram_login(user: str, password: str, protocol: str = "SASL_SSL") -> dict[st
     }
 
 
-def _watch_messages(
-    spark: SparkSession, path: str, schema: StructType, limits: Mapping[str, str]
-) -> DataFrame:
-    default = {"maxBytesPerTrigger": str(spark.sparkContext.defaultParallelism * _BATCH_BYTES)}
-    return watch_table(spark, path, schema, **(limits or default))
+def _with_places(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("message_id"),
+        F.hash("_metadata.file_path").alias("msg_shard"),
+        F.col("_metadata.row_index").alias("msg_offset"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("_metadata.file_path").alias("msg_file"),
+    )

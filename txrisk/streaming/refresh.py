@@ -37,8 +37,7 @@ def score_and_refit(
     `min_per_class` rows. Versions that other jobs publish in between are taken up too.
     """
     models = Registry(spark, registry)
-    arrival = ("arrived_at", "message_id")
-    stream = decoded(spark, source, run).where("valid").select(*arrival, *EVENT_FIELDS)
+    stream = decoded(spark, source, run).where("valid").select(*source.order, *EVENT_FIELDS)
 
     def score_with_newest(rows: DataFrame) -> DataFrame:
         version = models.latest_version()
