@@ -13,13 +13,17 @@ def column_of(spark, values):
     return literal_rows(spark, zip(values), "value double")
 
 
+def digits_of(rows) -> Digits:
+    return Digits.of("value", dict(rows.groupBy(Digits.exponent("value")).count().collect()))
+
+
 def test_every_double_comes_back_exactly(spark):
     dice = random.Random(0)
     powers = [2.0**exponent for exponent in (-1074, -1022, -40, 0, 1, 53, 64, 1023)]
     neighbours = [math.nextafter(power, side) for power in powers[1:] for side in (0, math.inf)]
     scattered = [math.ldexp(dice.uniform(-1, 1), dice.randint(-1000, 1024)) for _ in range(10)]
     rows = column_of(spark, [*powers, *neighbours, *scattered, 0.0, math.inf, None])
-    digits = Digits.of(rows, "value")
+    digits = digits_of(rows)
     pairs = rows.selectExpr("value", digits.join_sql(digits.split_sql())).collect()
     assert [back for _, back in pairs] == [value for value, _ in pairs]
 
@@ -27,7 +31,7 @@ def test_every_double_comes_back_exactly(spark):
 @pytest.mark.parametrize("values, n_digits", [([0.01, 19.99, 1e6] * 1000, 2), ([None], 0)])
 def test_money_takes_two_digits_and_sums_exactly(spark, values, n_digits):
     rows = column_of(spark, values)
-    digits = Digits.of(rows, "value")
+    digits = digits_of(rows)
     total = rows.selectExpr(digits.join_sql([f"sum({sql})" for sql in digits.split_sql()]))
     assert len(digits.split_sql()) == n_digits
     assert total.first()[0] == pytest.approx(math.fsum(filter(None, values)), rel=1e-15)

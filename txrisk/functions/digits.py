@@ -6,10 +6,10 @@ wide as a 64-bit sum over the table allows, and each digit is summed on its own.
 need two digits, or four in a table of a trillion rows; only wild values add more.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A double has 53 significant bits, which lie from 2**-1074 up to, and not including, 2**1024.
@@ -24,10 +24,13 @@ class Digits:
     places: tuple[int, ...]
     has_infinity: bool
 
+    @staticmethod
+    def exponent(column: str) -> Column:
+        return F.floor(F.log2(F.abs(column)))
+
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "Digits":
-        """Find a column's digits from its magnitudes. It must hold no NaN and no -infinity."""
-        by_exponent = dict(rows.groupBy(F.floor(F.log2(F.abs(column)))).count().collect())
+    def of(cls, column: str, by_exponent: Mapping[int | None, int]) -> "Digits":
+        """From a column's number of rows by `exponent`. It must hold no NaN and no -infinity."""
         width = 62 - sum(by_exponent.values()).bit_length()
         exponents = by_exponent.keys() - {None}
         # One bit is added on either side, for a logarithm that was rounded across a whole number.

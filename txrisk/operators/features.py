@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions import clock
-from txrisk.operators.trailing import with_hourly_totals, with_trailing_totals
+from txrisk.operators.trailing import Outline, with_hourly_totals, with_trailing_totals
 from txrisk.settings import WINDOWS, Windows
 
 
@@ -61,12 +61,18 @@ def with_customer_features(rows: DataFrame, windows: Windows = WINDOWS) -> DataF
 
 def with_terminal_features(rows: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
     """Add the terminal features to a stored table of rows that have `ts`."""
-    return _with_terminal_features(rows, rows, windows)
+    totals = with_hourly_totals(rows, rows, ["terminal_id"], "tx_fraud", windows.terminal_hours)
+    return totals.select(*rows.columns, *terminal_features(windows))
 
 
 def with_history_features(rows: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
     """Add customer and terminal features to a stored table of rows that have `ts`."""
-    return _with_terminal_features(with_customer_features(rows, windows), rows, windows)
+    customer, terminal, hours = ["customer_id"], ["terminal_id"], windows.terminal_hours
+    outline = Outline.of(rows, customer, "tx_amount", terminal)
+    totals = with_trailing_totals(rows, customer, "tx_amount", windows.days, outline=outline)
+    spending = totals.select(*rows.columns, *customer_features(windows))
+    totals = with_hourly_totals(spending, rows, terminal, "tx_fraud", hours, outline.busy_others)
+    return totals.select(*spending.columns, *terminal_features(windows))
 
 
 def feature_table(clean: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
@@ -106,8 +112,3 @@ def customer_snapshot(rows: DataFrame, moment: datetime, windows: Windows = WIND
         .agg(F.max("ts").alias("last_ts"), *totals)
         .select("customer_id", "last_ts", *customer_features(windows))
     )
-
-
-def _with_terminal_features(rows: DataFrame, stored: DataFrame, windows: Windows) -> DataFrame:
-    totals = with_hourly_totals(rows, stored, ["terminal_id"], "tx_fraud", windows.terminal_hours)
-    return totals.select(*rows.columns, *terminal_features(windows))

@@ -1,17 +1,22 @@
 """Features for transactions that are not in the stored history, as of their own moment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions import clock
-from txrisk.operators import cleaning, features
+from txrisk.operators import features
 from txrisk.operators.arrivals import ARRIVAL_ORDER
 from txrisk.operators.running import running_sums
 from txrisk.operators.trailing import look_up_hourly_totals, with_trailing_totals
 from txrisk.settings import WINDOWS, Windows
-from txrisk.skew import absent_from, join_by_key
+from txrisk.skew import join_by_key
 from txrisk.sources.workspace import materialize
 
+# What a fact tells of a customer and of a terminal, besides the key and `ts`.
+_SPENDING, _HOURLY = ("transaction_id", "tx_amount"), ("n", "sum")
+
 
 def features_from_history(
     arrivals: DataFrame, history: DataFrame, windows: Windows = WINDOWS
@@ -22,36 +27,38 @@ def features_from_history(
     """
     place = ["ts", "customer_id", "terminal_id"]
     questions = features.with_ts(arrivals).select("arrival_id", *place).dropna(subset=place)
-
-    def facts(key: str, value: str) -> DataFrame:
-        return _in_sight(features.with_ts(history), questions, key, value, windows)
-
-    of_customer = _customer_totals(
-        questions, facts("customer_id", "tx_amount"), ["customer_id"], windows
-    ).select("arrival_id", "ts", *features.customer_features(windows))
-    of_terminal = _terminal_totals(
-        questions, facts("terminal_id", "tx_fraud"), ["terminal_id"], windows
-    ).select("arrival_id", *features.terminal_features(windows))
+    history = features.with_ts(history)
+
+    payments = _in_sight(history, questions, "customer_id", _SPENDING, windows)
+    of_customer = _customer_totals(questions, payments, ["customer_id"], windows)
+    of_customer = of_customer.select("arrival_id", "ts", *features.customer_features(windows))
+    hours = _in_sight(terminal_hours(history), questions, "terminal_id", _HOURLY, windows)
+    of_terminal = _terminal_totals(questions, hours, ["terminal_id"], windows)
+    of_terminal = of_terminal.select("arrival_id", *features.terminal_features(windows))
     return of_customer.join(of_terminal, "arrival_id")
 
 
-def unknown_arrivals(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """The first sound arrival of each transaction whose id is not among the `known` rows."""
-    first = cleaning.smallest_per_id(cleaning.sound(arrivals), [*ARRIVAL_ORDER, *cleaning.DETAILS])
-    return absent_from(materialize(first), known, ["transaction_id"])
+def terminal_hours(rows: DataFrame) -> DataFrame:
+    """For each terminal and clock hour `ts`, the number `n` of rows and the `sum` of the labels."""
+    hours = rows.groupBy("terminal_id", clock.cut_to("ts", clock.HOUR).alias("ts"))
+    return hours.agg(F.count("*").alias("n"), F.sum("tx_fraud").alias("sum"))
 
 
 def features_on_arrival(
-    arrivals: DataFrame, known: DataFrame, windows: Windows = WINDOWS
+    arrivals: DataFrame,
+    known: DataFrame,
+    known_hours: DataFrame | None = None,
+    windows: Windows = WINDOWS,
 ) -> DataFrame:
     """Add to stored `arrivals` their features over `known`, earlier arrivals and themselves.
 
     A later arrival never affects an earlier one, even if its transaction time is earlier.
+    `known_hours` may give the `terminal_hours` of what is known, if they are at hand.
     """
     arrivals, known = features.with_flags(features.with_ts(arrivals)), features.with_ts(known)
     summed = [F.expr(f"sum({m}_{w}) AS {m}_{w}") for m in ("n", "sum") for w in windows.days]
 
-    questions, facts = _meetings(arrivals, known, "customer_id", "tx_amount", windows)
+    questions, facts = _meetings(arrivals, known, "customer_id", _SPENDING, windows)
     own_amount = [sql for w in windows.days for sql in (f"1 AS n_{w}", f"tx_amount AS sum_{w}")]
     itself = arrivals.selectExpr("arrival_id", *own_amount)
     of_customer = (
@@ -63,7 +70,9 @@ def features_on_arrival(
         .select("arrival_id", *features.customer_features(windows))
     )
 
-    questions, facts = _meetings(arrivals, known, "terminal_id", "tx_fraud", windows)
+    known_hours = terminal_hours(known) if known_hours is None else known_hours
+    singly = arrivals.withColumns({"n": F.lit(1), "sum": F.col("tx_fraud")})
+    questions, facts = _meetings(singly, known_hours, "terminal_id", _HOURLY, windows)
     of_terminal = (
         _terminal_totals(questions, facts, ["terminal_id", "_split"], windows)
         .groupBy("arrival_id")
@@ -87,12 +96,11 @@ def _customer_totals(
 def _terminal_totals(
     questions: DataFrame, facts: DataFrame, keys: list[str], windows: Windows
 ) -> DataFrame:
-    spans = windows.terminal_hours
-    return look_up_hourly_totals(questions, facts, keys, "tx_fraud", spans, row_id="arrival_id")
+    return look_up_hourly_totals(questions, facts, keys, windows.terminal_hours, "arrival_id")
 
 
 def _in_sight(
-    history: DataFrame, questions: DataFrame, key: str, value: str, windows: Windows
+    history: DataFrame, questions: DataFrame, key: str, values: Sequence[str], windows: Windows
 ) -> DataFrame:
     """The part of `history` that lies within reach of the `questions` about its `key`.
 
@@ -100,13 +108,13 @@ def _in_sight(
     """
     earliest = clock.shifted(F.min("ts"), -windows.reach_seconds[key]).alias("earliest")
     spans = materialize(questions.groupBy(key).agg(earliest, F.max("ts").alias("latest")))
-    columns = [key, "ts", "transaction_id", value]
-    of_asked_keys = join_by_key(history.select(columns), spans, [key])
+    columns = [key, "ts", *values]
+    of_asked_keys = join_by_key(history.select(columns), spans, [key], spread_by=columns)
     return of_asked_keys.where("ts BETWEEN earliest AND latest").select(columns)
 
 
 def _meetings(
-    arrivals: DataFrame, known: DataFrame, key: str, value: str, windows: Windows
+    arrivals: DataFrame, known: DataFrame, key: str, values: Sequence[str], windows: Windows
 ) -> tuple[DataFrame, DataFrame]:
     """Questions and facts by (`key`, `_split`), such that an arrival meets each earlier row once.
 
@@ -117,15 +125,15 @@ def _meetings(
     the known rows from them all. A key's n arrivals thus need n log n rows, where pairing them
     would need n squared.
     """
-    ones = arrivals.select(key, *ARRIVAL_ORDER, "ts", "transaction_id", value, F.lit(1).alias("n"))
+    ones = arrivals.select(key, *ARRIVAL_ORDER, "ts", *values, F.lit(1).alias("one"))
     middles = """transform(
-        sequence(0, length(bin(total_n)) - 1),
-        level -> shiftleft(shiftright(running_n - 1, level) | 1, level))"""
+        sequence(0, length(bin(total_one)) - 1),
+        level -> shiftleft(shiftright(running_one - 1, level) | 1, level))"""
     placed = (
-        materialize(running_sums(ones, [key], ARRIVAL_ORDER, ["n"]))
+        materialize(running_sums(ones, [key], ARRIVAL_ORDER, ["one"]))
         .withColumn("_split", F.explode(F.array_prepend(F.expr(middles), 0)))
-        .where("_split < total_n")
+        .where("_split < total_one")
     )
-    before_all = _in_sight(known, arrivals, key, value, windows).withColumn("_split", F.lit(0))
-    facts = placed.where("running_n <= _split").select(before_all.columns).union(before_all)
-    return placed.where("running_n > _split").select(key, "_split", "ts", "arrival_id"), facts
+    before_all = _in_sight(known, arrivals, key, values, windows).withColumn("_split", F.lit(0))
+    facts = placed.where("running_one <= _split").select(before_all.columns).union(before_all)
+    return placed.where("running_one > _split").select(key, "_split", "ts", "arrival_id"), facts

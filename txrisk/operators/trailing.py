@@ -7,13 +7,14 @@ to know of the others. Keys and `ts` must not be null.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, epoch_hour
 from txrisk.functions.digits import Digits
-from txrisk.skew import SALT, BusyKeys
+from txrisk.skew import MAX_BUSY_KEYS, SALT, BusyKeys, busy_rows
 
 # For each span's name, the nearest and the farthest step back that it includes.
 Spans = Mapping[int | str, tuple[int, int]]
@@ -21,6 +22,42 @@ Spans = Mapping[int | str, tuple[int, int]]
 _STEP, _SLICE = "_step", "_slice"
 _SLICE_SECONDS = 15 * 60
 _COUNT_AND_SUM = ("_n", "_sum")
+_DOUBLE_EXPONENTS = 2100
+
+
+@dataclass(frozen=True)
+class Outline:
+    """What the plans here must know of a table beforehand, found in one scan of it."""
+
+    digits: Digits
+    busy: BusyKeys
+    busy_slices: BusyKeys
+    busy_others: BusyKeys
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], value: str, others: Sequence[str] = ()
+    ) -> "Outline":
+        """For trailing totals of `value` by `keys`, and hourly totals by the keys `others`."""
+        rows = rows.withColumns({"_exponent": Digits.exponent(value), _SLICE: _slice_of_day()})
+        groupings = [["_exponent"], keys, others] if others else [["_exponent"], keys]
+        counts = rows.groupingSets(groupings, "_exponent", *keys, *others).count()
+        # Keys are never null, so they tell which grouping a count is of.
+        of_exponent = F.coalesce(*keys, *others).isNull()
+        found = (
+            counts.where(of_exponent | (F.col("count") > busy_rows(rows.sparkSession)))
+            .withColumn("of_exponent", of_exponent)
+            .orderBy(F.desc("of_exponent"), F.desc("count"))
+            .take(_DOUBLE_EXPONENTS + MAX_BUSY_KEYS)
+        )
+        exponents = [row for row in found if row.of_exponent]
+        own = [row for row in found if row[keys[0]] is not None]
+        other = [row for row in found if row[keys[0]] is None and not row.of_exponent]
+
+        digits = Digits.of(value, {row["_exponent"]: row["count"] for row in exponents})
+        busy, slices = BusyKeys.among(rows, keys, own), [*keys, _SLICE]
+        busy_slices = BusyKeys.of(busy.only(rows), slices) if busy else BusyKeys(slices, None)
+        return cls(digits, busy, busy_slices, BusyKeys.among(rows, others, other))
 
 
 def with_trailing_totals(
@@ -29,6 +66,7 @@ def with_trailing_totals(
     value: str,
     days: Sequence[int],
     row_id: str = "transaction_id",
+    outline: Outline | None = None,
 ) -> DataFrame:
     """For each W in `days`, add `n_W` and `sum_W`: the count and sum of the key's `value`.
 
@@ -39,18 +77,18 @@ def with_trailing_totals(
     A span of whole days starts and ends at the same time of day. A busy key is therefore split
     into slices of the day: a slice needs its own rows, and of the rest of each day only totals.
     """
-    digits = Digits.of(rows, value)
+    outline = outline or Outline.of(rows, keys, value)
+    digits = outline.digits
     parts = {f"digit{i}": sql for i, sql in enumerate(digits.split_sql())}
     terms = {"_n": _one_if_present(value)} | {f"_{p}": F.expr(sql) for p, sql in parts.items()}
     timeline, groups = rows.withColumns({_STEP: F.unix_seconds("ts"), **terms}), list(keys)
 
-    if busy := BusyKeys.of(rows, keys):
-        slice_of_day = F.floor(F.pmod(_STEP, F.lit(DAY)) / _SLICE_SECONDS)
-        sliced = busy.split(timeline, _SLICE, slice_of_day)
-        of_busy, slices = sliced.where(F.col(_SLICE) >= 0), [*keys, _SLICE]
+    if outline.busy:
+        sliced = outline.busy.split(timeline, _SLICE, _slice_of_day())
+        of_busy = sliced.where(F.col(_SLICE) >= 0)
         rest_of_days = _outside_slices(of_busy, keys, list(terms))
-        timeline = _spread(sliced, of_busy, slices, list(terms), row_id, rest_of_days)
-        groups = [*slices, SALT]
+        timeline = _spread(sliced, of_busy, outline.busy_slices, list(terms), row_id, rest_of_days)
+        groups = [*keys, _SLICE, SALT]
 
     summed = _with_span_sums(timeline, groups, list(terms), {w: (0, w * DAY) for w in days})
     sums = [f"{digits.join_sql([f'{part}_{w}' for part in parts])} AS sum_{w}" for w in days]
@@ -58,7 +96,12 @@ def with_trailing_totals(
 
 
 def with_hourly_totals(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], value: str, spans: Spans
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    spans: Spans,
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
     """For each span S of clock hours, add `n_S` and `sum_S` of the key's integer `value`.
 
@@ -66,26 +109,30 @@ def with_hourly_totals(
     """
     hourly = _hourly_terms(value)
     own, same = rows.withColumns(hourly), stored.withColumns(hourly)
-    timeline = _spread(own, same, keys, _COUNT_AND_SUM, "transaction_id")
+    busy = BusyKeys.of(stored, keys) if busy is None else busy
+    timeline = _spread(own, same, busy, _COUNT_AND_SUM, "transaction_id")
     return _with_span_sums(timeline, [*keys, SALT], _COUNT_AND_SUM, spans)
 
 
 def look_up_hourly_totals(
-    questions: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    spans: Spans,
-    row_id: str,
+    questions: DataFrame, history: DataFrame, keys: Sequence[str], spans: Spans, row_id: str
 ) -> DataFrame:
-    """`with_hourly_totals` for stored `questions` that are no part of the `history` they see."""
+    """`with_hourly_totals` for stored `questions` that are no part of the `history` they see.
+
+    A row of `history` stands for `n` transactions in the hour of its `ts`, whose values `sum` up.
+    """
     busy = BusyKeys.of(questions, keys)
-    hours = _summed(history.withColumns(_hourly_terms(value)), [*keys, _STEP], _COUNT_AND_SUM)
+    terms = {_STEP: epoch_hour("ts"), "_n": F.col("n"), "_sum": F.col("sum")}
+    hours = _summed(history.withColumns(terms), [*keys, _STEP], _COUNT_AND_SUM)
     asking = busy.salted(questions, [row_id]).withColumn(_STEP, epoch_hour("ts"))
     timeline = asking.unionByName(busy.for_each_salt(hours), allowMissingColumns=True)
     return _with_span_sums(timeline, [*keys, SALT], _COUNT_AND_SUM, spans)
 
 
+def _slice_of_day() -> Column:
+    return F.floor(F.pmod(F.unix_seconds("ts"), F.lit(DAY)) / _SLICE_SECONDS)
+
+
 def _one_if_present(value: str) -> Column:
     return F.col(value).isNotNull().cast("bigint")
 
@@ -101,17 +148,31 @@ def _summed(rows: DataFrame, groups: Sequence[Column | str], terms: Sequence[str
 def _outside_slices(rows: DataFrame, keys: Sequence[str], terms: Sequence[str]) -> DataFrame:
     """For each slice and day, the totals before and after it, at the day's first and last step."""
     midnight = (F.col(_STEP) - F.pmod(_STEP, F.lit(DAY))).alias("midnight")
-    cells = _summed(rows, [*keys, midnight, F.col(_SLICE).alias("origin")], terms)
-    slices = F.explode(F.sequence(F.lit(0), F.lit(DAY // _SLICE_SECONDS - 1)))
-    others = cells.withColumn(_SLICE, slices).where(F.col(_SLICE) != F.col("origin"))
-    end_of_day = F.expr(f"midnight + IF(origin < {_SLICE}, 0, {DAY - 1})").alias(_STEP)
-    return _summed(others, [*keys, _SLICE, end_of_day], terms)
+    cells = _summed(rows, [*keys, midnight, _SLICE], terms)
+    by_slice = F.map_from_entries(F.collect_list(F.struct(_SLICE, F.struct(*terms))))
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(DAY // _SLICE_SECONDS - 1))).alias(_SLICE)
+    day = Window.partitionBy(*keys, "midnight")
+
+    def outside(order: Column, second: int) -> Column:
+        passed = day.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        sums = [F.sum(f"cell.{term}").over(passed).alias(term) for term in terms]
+        return F.struct((F.col("midnight") + second).alias(_STEP), *sums)
+
+    both_sides = F.array(outside(F.asc(_SLICE), 0), outside(F.desc(_SLICE), DAY - 1))
+    return (
+        cells.groupBy(*keys, "midnight")
+        .agg(by_slice.alias("cells"))
+        .select("*", every_slice)
+        .withColumn("cell", F.col("cells")[F.col(_SLICE)])
+        .select(*keys, _SLICE, both_sides.alias("sides"))
+        .select(*keys, _SLICE, F.inline("sides"))
+    )
 
 
 def _spread(
     rows: DataFrame,
     stored: DataFrame,
-    groups: Sequence[str],
+    busy: BusyKeys,
     terms: Sequence[str],
     row_id: str,
     summaries: DataFrame | None = None,
@@ -121,11 +182,10 @@ def _spread(
     The rows of a group that is busy in `stored` are spread over many salts and count for nothing
     there. Each salt is given the group's totals by step instead.
     """
-    busy = BusyKeys.of(stored, groups)
     timeline = busy.salted(rows, [row_id])
     if busy:
         timeline = timeline.withColumns({t: F.when(F.col(SALT) < 0, F.col(t)) for t in terms})
-        by_step = _summed(busy.only(stored), [*groups, _STEP], terms)
+        by_step = _summed(busy.only(stored), [*busy.keys, _STEP], terms)
         summaries = by_step if summaries is None else summaries.unionByName(by_step)
         # They are few enough to be given to one task, which would then have to make every copy.
         summaries = summaries.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -7,19 +7,25 @@ result:
 - `spark.txrisk.broadcastRows`: a table with more rows is never broadcast.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.sources.literals import literal_rows
 
+log = logging.getLogger(__name__)
+
 SALT = "_salt"
 
 # The busiest keys are listed first, so one that finds no room holds under 1/100,000 of the rows.
 MAX_BUSY_KEYS = 100_000
 
+# A filter of hashed keys has at most this many words of 64 bits.
+FILTER_WORDS = 1 << 22
+
 
 def busy_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.txrisk.busyRows", "100000"))
@@ -42,11 +48,18 @@ class BusyKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "BusyKeys":
+        busy = rows.groupBy(*keys).count().where(F.col("count") > busy_rows(rows.sparkSession))
+        return cls.among(rows, keys, busy.orderBy(F.desc("count")).take(MAX_BUSY_KEYS))
+
+    @classmethod
+    def among(cls, rows: DataFrame, keys: Sequence[str], counts: Sequence[Row]) -> "BusyKeys":
+        """From the `keys` and the `count` of each key of `rows` that has been found to be busy."""
         spark = rows.sparkSession
-        salts = F.ceil(F.count("*") / busy_rows(spark)).alias("_salts")
-        busy = rows.groupBy(*keys).agg(salts).where("_salts > 1")
-        listed = busy.orderBy(F.desc("_salts")).take(MAX_BUSY_KEYS)
-        return cls(list(keys), literal_rows(spark, listed, busy.schema) if listed else None)
+        if len(counts) >= MAX_BUSY_KEYS:
+            log.warning("only the %d busiest values of %s are split", len(counts), keys)
+        limit, schema = busy_rows(spark), rows.select(*keys).schema.add("_salts", "long")
+        listed = [(*(row[key] for key in keys), -(-row["count"] // limit)) for row in counts]
+        return cls(list(keys), literal_rows(spark, listed, schema) if listed else None)
 
     def __bool__(self) -> bool:
         return self.salts is not None
@@ -84,14 +97,19 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if fits_broadcast(narrow) else narrow
 
 
-def absent_from(new: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the stored table `new` whose `keys`, unique on both sides, are not in `known`.
+def only_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The wide `rows` whose `key` is in the stored table `wanted`. It is unique on both sides.
 
-    An anti join alone would shuffle all of `known`, however few the new rows are.
+    If `wanted` is too large to be broadcast, a bit for the hash of each of its keys still is, and
+    turns most other rows away before they are shuffled.
     """
-    keys = list(keys)
-    seen = known.select(keys).join(broadcast_if_small(new.select(keys)), keys, "left_semi")
-    return new.join(seen, keys, "left_anti")
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    has_bit = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), has_bit, "left_semi").join(wanted, key, "left_semi")
 
 
 def join_by_key(
