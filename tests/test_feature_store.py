@@ -42,11 +42,14 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
     assert len(new) < len(old)
     for _ in range(2):
         assert_same_rows(feature_store.backfill_features(spark, source, table, FIRST, LAST), inside)
-        assert_same_rows(read_table(spark, table), inside + outside)
+        assert_same_rows(spark.read.parquet(table), inside + outside)
     assert files_in(f"{table}/tx_date=2022-11-23") == other_date
 
-    with pytest.raises(ValueError, match="other columns"):
-        feature_store.backfill_features(spark, source, table, FIRST, LAST, Windows((3,)))
+    for others in (Windows((3,)), Windows(label_delay_days=1)):
+        with pytest.raises(ValueError, match="cannot be mixed"):
+            feature_store.backfill_features(spark, source, table, FIRST, LAST, others)
+        with pytest.raises(ValueError, match="cannot be mixed"):
+            feature_store.refresh_features(spark, source, table, others)
 
 
 def test_a_refresh_reaches_the_neighbours_where_a_row_was_and_where_it_is(spark, tmp_path):
@@ -65,7 +68,7 @@ def test_a_refresh_reaches_the_neighbours_where_a_row_was_and_where_it_is(spark,
 
     changed = records(feature_store.refresh_features(spark, feed, table))
     kinds = {row["transaction_id"]: row["change_kind"] for row in changed}
-    assert_same_rows(read_table(spark, table), rebuilt(list(merged.values())))
+    assert_same_rows(spark.read.parquet(table), rebuilt(list(merged.values())))
     assert (kinds[1], kinds[500], kinds[1000]) == ("updated", "restated", "inserted")
     assert len(corrections) < len(kinds) < len(history)
 

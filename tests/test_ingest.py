@@ -1,12 +1,13 @@
 """Reading raw files, cleaning, merging arrivals and exporting."""
 
+import re
 from math import nan
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows, files_in, records
+from tests.compare import assert_same_rows, files_in, plan_of, records
 from tests.rows import (
     DAY,
     NOON,
@@ -18,12 +19,14 @@ from tests.rows import (
     random_payments,
     store,
     store_lines,
+    version_rows,
 )
 from txrisk.jobs import ingest
 from txrisk.operators import cleaning
-from txrisk.schemas import ARRIVAL, FILE_LINE, TRANSACTION_COLUMNS
+from txrisk.plans.catalog import QUERIES
+from txrisk.schemas import ARRIVAL, FILE_LINE, MODEL_VERSION, TRANSACTION_COLUMNS
 from txrisk.sources import raw_files
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, write_by_date
 
 GOOD = payment(3_000_000_000)
 
@@ -37,12 +40,20 @@ BAD_CELLS = {
 }
 
 
-def lines_table(spark, texts):
-    rows = [
+def numbered(texts) -> list[dict]:
+    return [
         {"line_id": n, "file_name": "a.txt", "line_no": n, "line_text": text}
         for n, text in enumerate(texts, 1)
     ]
-    return frame(spark, rows, FILE_LINE)
+
+
+def lines_table(spark, texts):
+    return frame(spark, numbered(texts), FILE_LINE)
+
+
+def clean_table(spark, folder, rows) -> str:
+    write_by_date(frame(spark, rows), str(folder))
+    return str(folder)
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
@@ -55,11 +66,39 @@ def test_a_bad_cell_becomes_null_and_leaves_its_neighbours_alone(spark, tmp_path
     assert_same_rows(from_table.select(*TRANSACTION_COLUMNS), expected)
 
 
-def test_only_comments_and_blank_lines_are_skipped(spark, tmp_path):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_only_comments_and_blank_lines_are_skipped(spark, tmp_path, ending):
     header, nothing = ",".join(TRANSACTION_COLUMNS), dict.fromkeys(TRANSACTION_COLUMNS)
     texts = ["# " + header, "", "   ", header, "7", line(GOOD) + "," + "ü" * 20_000]
     expected = [nothing, nothing | {"transaction_id": 7}, GOOD]
-    assert_same_rows(raw_files.read_files(spark, store_lines(tmp_path, texts)), expected)
+    assert_same_rows(raw_files.read_files(spark, store_lines(tmp_path, texts, ending)), expected)
+
+
+@pytest.mark.parametrize(
+    "name, column, expected",
+    [
+        ("parse_transaction_files", "transaction_id", {1, 2, None}),
+        ("clean_files_job", "transaction_id", {1}),
+        ("stream_clean_files", "transaction_id", {1}),
+        ("files_to_scores_job", "transaction_id", {1}),
+        ("rejected_lines", "line_id", {2, 3}),
+        ("repair_hour_24", "line_id", {3}),
+        ("file_quality_report", "n_incomplete", {2}),
+    ],
+)
+def test_a_line_of_very_many_cells_and_a_lone_tab_are_data(spark, tmp_path, name, column, expected):
+    extra = "," * 21_000
+    texts = [line(payment(1)) + extra, "\t", line(payment(2, "2022-11-28 24:00:00")) + extra]
+    store(tmp_path / "tx_file_lines.parquet", numbered(texts), FILE_LINE)
+    store(tmp_path / "model_versions.parquet", version_rows(), MODEL_VERSION)
+    values = [row[column] for row in QUERIES[name](spark, str(tmp_path)).collect()]
+    assert (len(values), set(values)) == (len(expected), expected)
+
+
+def test_the_text_of_kept_lines_is_never_shuffled(spark, tmp_path):
+    texts = [line(GOOD), line(GOOD), "7"]
+    lines = spark.read.parquet(store(tmp_path, numbered(texts), FILE_LINE))
+    assert not re.search(r"\bExchange\b", plan_of(cleaning.rejected_lines(lines)))
 
 
 def test_cleaning_drops_each_kind_of_unsound_row(spark):
@@ -108,15 +147,15 @@ def test_hour_24_is_repaired_on_the_date_as_written(spark):
 def test_cleaning_files_replaces_whatever_the_table_held(spark, tmp_path):
     files = store_lines(tmp_path / "files", [line(GOOD), line(payment(2, customer=0))])
     store_lines(tmp_path / "files", [line(GOOD | {"tx_datetime": NOON + DAY})])
-    table = store(tmp_path / "clean", [payment(99)])
+    table = clean_table(spark, tmp_path / "clean", [payment(99)])
     ingest.merge_arrivals(spark, store(tmp_path / "new", [arrival(1, payment(5))], ARRIVAL), table)
     for _ in range(2):
         ingest.clean_files(spark, files, table)
-        assert records(read_table(spark, table)) == [GOOD]
+        assert records(read_table(spark, table).drop("tx_date")) == [GOOD]
 
 
 def test_merging_takes_the_last_sound_arrival_and_a_second_time_writes_nothing(spark, tmp_path):
-    table = store(tmp_path / "clean", [payment(1), payment(2), payment(3)])
+    table = clean_table(spark, tmp_path / "clean", [payment(1), payment(2), payment(3)])
     feed = [
         arrival(9, payment(1, amount=20.0), NOON),
         arrival(1, payment(1, amount=30.0), NOON + DAY),
@@ -130,6 +169,7 @@ def test_merging_takes_the_last_sound_arrival_and_a_second_time_writes_nothing(s
     kinds = ["updated", "unchanged", "unchanged", "inserted"]
     expected = [row | {"change_kind": kind} for row, kind in zip(merged, kinds)]
     assert_same_rows(ingest.merge_arrivals(spark, arrivals, table), expected)
+    assert_same_rows(spark.read.parquet(table).drop("tx_date"), merged)
 
     stored = files_in(table)
     again = ingest.merge_arrivals(spark, arrivals, table)
@@ -139,8 +179,14 @@ def test_merging_takes_the_last_sound_arrival_and_a_second_time_writes_nothing(s
 
 def test_exported_files_hold_the_rows_in_time_order_by_name(spark, tmp_path, as_if_large):
     rows = random_payments(200, seed=1) + [payment(n) for n in range(1000, 1100)]
+    shared = spark.conf.get("spark.checkpoint.dir")
+    scratch = files_in(shared)
     ingest.export_in_time_order(spark, store(tmp_path / "in", rows), str(tmp_path / "out"))
-    files = sorted(Path(tmp_path / "out").glob("*.parquet"))
+    files = sorted(Path(tmp_path / "out").rglob("*.parquet"))
+    assert files_in(shared) == scratch
+    # The order rests on folder names of one length, and not on Spark's part numbers.
+    assert len({file.parent for file in files}) == len(files)
+    assert all(re.fullmatch(r"block=\d{10}", file.parent.name) for file in files)
     exported = [row for file in files for row in pq.read_table(file).to_pylist()]
     rows.sort(key=lambda row: (row["tx_datetime"].replace(microsecond=0), row["transaction_id"]))
     assert len(files) > 4

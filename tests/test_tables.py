@@ -1,5 +1,6 @@
 """Stored tables lose and repeat nothing, wherever a write stops."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,16 +13,21 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, files_in, plan_of, records
 from tests.rows import DAY, NOON, SECOND, feature_row, frame, payment, store
-from txrisk.jobs import upkeep
+from txrisk.jobs import ingest, serving, upkeep
 from txrisk.schemas import ARRIVAL, FEATURE_ROW, TRANSACTION
 from txrisk.settings import VALIDATION
-from txrisk.sources import tables, workspace
+from txrisk.sources import parquet, tables, workspace
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.dataset import Dataset
 
 KEY = ["transaction_id"]
 
 
+def by_date(spark, folder, rows) -> str:
+    tables.write_by_date(frame(spark, rows), str(folder))
+    return str(folder)
+
+
 def test_a_batch_is_stored_once_and_a_half_written_one_does_not_count(spark, tmp_path):
     log = BatchLog.create(spark, str(tmp_path), TRANSACTION)
     assert log.read().isEmpty()
@@ -55,17 +61,70 @@ def test_compaction_changes_what_is_read_and_not_what_is_seen(spark, tmp_path):
 
 
 def test_an_upsert_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
-    table = store(tmp_path / "table", [payment(1), payment(2)])
+    table = by_date(spark, tmp_path / "table", [payment(1), payment(2)])
     changes = spark.read.parquet(store(tmp_path / "new", [payment(1, amount=5.0), payment(3)]))
     failing = F.expr("IF(transaction_id = 3, raise_error('stop'), tx_amount)")
     with pytest.raises(PySparkException):
         tables.upsert(changes.withColumn("tx_amount", failing), table)
-    assert_same_rows(tables.read_table(spark, table), [payment(1), payment(2)])
+    assert_same_rows(tables.read_table(spark, table).drop("tx_date"), [payment(1), payment(2)])
 
     tables.upsert(changes, table)
     upkeep.copy_table(spark, table, str(tmp_path / "copy"))
-    for rows in (tables.read_table(spark, table), spark.read.parquet(str(tmp_path / "copy"))):
-        assert_same_rows(rows, [payment(1, amount=5.0), payment(2), payment(3)])
+    for rows in (spark.read.parquet(table), spark.read.parquet(str(tmp_path / "copy"))):
+        assert_same_rows(rows.drop("tx_date"), [payment(1, amount=5.0), payment(2), payment(3)])
+
+
+def test_an_upsert_lands_in_plain_parquet_and_spares_other_dates(spark, tmp_path, as_if_large):
+    untouched = payment(3, NOON - 5 * DAY)
+    table = by_date(spark, tmp_path, [payment(1, NOON - DAY), payment(2), untouched])
+    other_date = files_in(f"{table}/tx_date=2022-11-23")
+    changes = [payment(1), payment(4, NOON + DAY)]
+    tables.upsert(frame(spark, changes), table)
+    assert_same_rows(spark.read.parquet(table).drop("tx_date"), [*changes, payment(2), untouched])
+    assert files_in(f"{table}/tx_date=2022-11-23") == other_date
+    assert "Exchange" not in plan_of(tables.read_table(spark, table))
+    assert not list(tmp_path.glob("_journal*"))
+
+
+def test_a_stop_while_dates_are_swapped_loses_no_row(spark, tmp_path, monkeypatch):
+    table, write = by_date(spark, tmp_path, [payment(1), payment(2)]), parquet.write
+
+    def stop_at_the_worst_moment(rows, path, *args, **options):
+        if path != table:
+            return write(rows, path, *args, **options)
+        shutil.rmtree(tmp_path / "tx_date=2022-11-28")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(parquet, "write", stop_at_the_worst_moment)
+        tables.upsert(frame(spark, [payment(1, amount=5.0)]), table)
+    merged, later = [payment(1, amount=5.0), payment(2)], payment(3, NOON + DAY)
+    assert_same_rows(tables.read_table(spark, table).drop("tx_date"), merged)
+
+    tables.upsert(frame(spark, [later]), table)
+    assert_same_rows(spark.read.parquet(table).drop("tx_date"), [*merged, later])
+
+
+def test_only_a_table_stored_by_date_takes_upserts(spark, tmp_path):
+    flat, copy = store(tmp_path / "flat", [payment(1)]), str(tmp_path / "copy")
+    with pytest.raises(ValueError, match="not stored by date"):
+        tables.upsert(frame(spark, [payment(2)]), flat)
+    upkeep.copy_table(spark, flat, copy, by_date=True)
+    tables.upsert(frame(spark, [payment(2)]), copy)
+    assert spark.read.parquet(copy).count() == 2
+
+
+def test_a_job_refuses_to_write_over_its_input_or_its_other_output(spark, tmp_path, registry):
+    table, out = store(tmp_path / "lake" / "table", [payment(1)]), str(tmp_path / "out")
+    stored = files_in(table)
+    for target in (table, f"file://{table}/", f"{table}/../table", str(tmp_path / "lake")):
+        for job in (upkeep.copy_table, ingest.clean_table):
+            with pytest.raises(ValueError, match="would erase"):
+                job(spark, table, target=target)
+    with pytest.raises(ValueError, match="would erase quarantine"):
+        serving.score_table(spark, table, registry, out, f"{out}/unscored")
+    assert files_in(table) == stored
+    assert upkeep.copy_table(spark, table, f"{table}-copy").count() == 1
 
 
 def test_replacing_a_date_overrules_earlier_upserts_to_it(spark, tmp_path):

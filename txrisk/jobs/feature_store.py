@@ -1,20 +1,25 @@
 """Building the stored feature table and keeping it current."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.jobs.ingest import read_clean
+from txrisk.jobs.paths import replaces
 from txrisk.operators import cleaning, feature_stats
 from txrisk.operators.arrivals import refreshed_features
 from txrisk.operators.features import customer_snapshot, feature_table, with_ts
 from txrisk.schemas import TRANSACTION_COLUMNS
 from txrisk.settings import TEST, TRAINING, VALIDATION, WINDOWS, Period, Windows, utc
-from txrisk.sources import tables
+from txrisk.sources import filesystem, tables
 from txrisk.sources.workspace import materialize, scratch_scope
 
+# A table's columns do not tell its label delay, so its windows are noted beside them.
+_WINDOWS = "_windows"
 
+
+@replaces("target")
 def build_features(
     spark: SparkSession,
     transactions: str,
@@ -26,9 +31,12 @@ def build_features(
     clean = read_clean(spark, transactions, is_clean)
     with scratch_scope(spark):
         stored = clean if is_clean else materialize(clean)
-        return tables.write_by_date(feature_table(stored, windows), target)
+        written = tables.write_by_date(feature_table(stored, windows), target)
+    _note_windows(spark, target, windows)
+    return written
 
 
+@replaces("table")
 def backfill_features(
     spark: SparkSession,
     transactions: str,
@@ -41,23 +49,29 @@ def backfill_features(
     """Rebuild the dates from first to last in the feature table, leaving the others alone."""
     if last < first:
         raise ValueError(f"the last date ({last}) lies before the first ({first})")
+    _check_windows(spark, table, windows)
     source = tables.read_table(spark, transactions)
     with scratch_scope(spark):
         rebuilt = features_for_dates(source, first, last, windows, is_clean)
-        return tables.replace_dates(rebuilt, table, first, last)
+        written = tables.replace_dates(rebuilt, table, first, last)
+    _note_windows(spark, table, windows)
+    return written
 
 
+@replaces("table")
 def refresh_features(
     spark: SparkSession, arrivals: str, table: str, windows: Windows = WINDOWS
 ) -> DataFrame:
     """Upsert every feature row that the arrivals change, and return those rows."""
+    _check_windows(spark, table, windows)
     stored, arrived = tables.read_table(spark, table), tables.read_table(spark, arrivals)
     with scratch_scope(spark) as keep:
         changed = keep(refreshed_features(stored, arrived, windows))
-    tables.upsert(tables.with_date(changed.drop("change_kind")), table)
+    tables.upsert(changed.drop("change_kind"), table)
     return changed
 
 
+@replaces("target")
 def snapshot_customers(
     spark: SparkSession,
     transactions: str,
@@ -71,6 +85,7 @@ def snapshot_customers(
     return tables.write_table(customer_snapshot(clean, utc(moment), windows), target)
 
 
+@replaces("target")
 def split_periods(
     spark: SparkSession,
     features: str,
@@ -95,9 +110,23 @@ def features_for_dates(
     transactions: DataFrame, first: date, last: date, windows: Windows, is_clean: bool
 ) -> DataFrame:
     """The rows that a full build has on these dates, computed from the days that they can see."""
-    time = F.col("tx_datetime")
-    # Cleaning keeps an id's earliest row. Later rows can thus be left unread, earlier ones not.
-    rows = transactions.select(*TRANSACTION_COLUMNS).where(time < utc(last) + timedelta(days=1))
-    visible = time >= utc(first) - timedelta(days=windows.reach_days)
-    history = rows.where(visible) if is_clean else materialize(cleaning.clean(rows).where(visible))
+    visible = Period.of(first - timedelta(windows.reach_days), datetime.combine(last, time.max))
+    if is_clean:
+        history = tables.in_periods(transactions, visible).select(*TRANSACTION_COLUMNS)
+    else:
+        # Cleaning keeps an id's earliest row. Later rows can thus be left unread, earlier ones not.
+        rows = cleaning.clean(transactions.where(F.col("tx_datetime") <= visible.end))
+        history = materialize(tables.in_periods(rows, visible))
     return feature_table(history, windows).where(F.col("ts") >= utc(first))
+
+
+def _note_windows(spark: SparkSession, table: str, windows: Windows) -> None:
+    if not filesystem.exists(spark, f"{table}/{_WINDOWS}"):
+        filesystem.create_text(spark, f"{table}/{_WINDOWS}", str(windows))
+
+
+def _check_windows(spark: SparkSession, table: str, windows: Windows) -> None:
+    note = f"{table}/{_WINDOWS}"
+    used = filesystem.exists(spark, note) and filesystem.read_text(spark, note)
+    if used and used != str(windows):
+        raise ValueError(f"{table} has {used}, which cannot be mixed with {windows}")

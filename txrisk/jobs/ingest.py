@@ -2,35 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.jobs.paths import replaces
 from txrisk.operators import arrivals as arrival_ops
 from txrisk.operators import cleaning, features
-from txrisk.operators.running import sort_and_number
+from txrisk.operators.running import in_numbered_blocks
 from txrisk.schemas import TRANSACTION_COLUMNS
 from txrisk.skew import broadcast_if_small
-from txrisk.sources import raw_files
-from txrisk.sources.tables import read_table, upsert, write_table
+from txrisk.sources import parquet, raw_files
+from txrisk.sources.tables import DATE, read_table, upsert, write_by_date, write_table
 from txrisk.sources.workspace import scratch_scope
 
 
+@replaces("target")
 def clean_files(spark: SparkSession, files: str, target: str) -> DataFrame:
     """Turn a folder of raw transaction files into the clean table, replacing it."""
-    return write_table(cleaning.clean(raw_files.read_files(spark, files)), target)
+    return write_by_date(cleaning.clean(raw_files.read_files(spark, files)), target).drop(DATE)
 
 
+@replaces("target")
 def clean_table(spark: SparkSession, transactions: str, target: str) -> DataFrame:
     """Turn a typed transaction table into the clean table, replacing it."""
-    return write_table(cleaning.clean(read_table(spark, transactions)), target)
+    return write_by_date(cleaning.clean(read_table(spark, transactions)), target).drop(DATE)
 
 
+@replaces("target")
 def reject_lines(spark: SparkSession, lines: str, target: str) -> DataFrame:
     """Store the archived raw lines that cleaning drops, with their reasons, for the sender."""
-    return write_table(cleaning.rejected_lines(read_table(spark, lines)), target)
+    with scratch_scope(spark):
+        return write_table(cleaning.rejected_lines(read_table(spark, lines)), target)
 
 
+@replaces("table")
 def merge_arrivals(spark: SparkSession, arrivals: str, table: str) -> DataFrame:
     """Upsert new, late and corrected transactions into the clean table.
 
-    Only rows that change are written, so the same arrivals a second time write nothing. Returns
+    Only dates that change are written, so the same arrivals a second time write nothing. Returns
     the merged table with each row's `change_kind`: 'inserted', 'updated' or 'unchanged'.
     """
     incoming = arrival_ops.last_arrivals(read_table(spark, arrivals))
@@ -42,6 +48,7 @@ def merge_arrivals(spark: SparkSession, arrivals: str, table: str) -> DataFrame:
     return merged.join(kinds, "transaction_id", "left").fillna({"change_kind": "unchanged"})
 
 
+@replaces("target")
 def export_in_time_order(
     spark: SparkSession, transactions: str, target: str, is_clean: bool = False
 ) -> DataFrame:
@@ -49,7 +56,12 @@ def export_in_time_order(
     rows = features.with_ts(read_clean(spark, transactions, is_clean)).select(
         "transaction_id", "ts", "customer_id", "terminal_id", "tx_amount", "tx_fraud"
     )
-    return write_table(sort_and_number(rows, ["ts", "transaction_id"]), target)
+    with scratch_scope(spark):
+        numbered = in_numbered_blocks(rows, ["ts", "transaction_id"])
+        # One file in a padded folder for each block. Spark's own numbers outgrow their padding.
+        whole = {"maxRecordsPerFile": "0", "partitionOverwriteMode": "static"}
+        parquet.write(numbered, target, "overwrite", ["block"], **whole)
+    return parquet.read(spark, target, numbered.schema).drop("block")
 
 
 def read_clean(spark: SparkSession, transactions: str, is_clean: bool) -> DataFrame:

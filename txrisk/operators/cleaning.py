@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import utc_date
 from txrisk.functions.numbers import all_that_hold, first_that_holds
 from txrisk.schemas import TRANSACTION_COLUMNS
-from txrisk.skew import fits_broadcast
+from txrisk.skew import fits_broadcast, join_by_key, only_among
 from txrisk.sources import raw_files
 from txrisk.sources.workspace import materialize
 
@@ -103,15 +103,21 @@ def duplicate_conflicts(rows: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The raw lines that cleaning drops, with `reason` and, if incomplete, the `bad_column`."""
-    data = lines.where(raw_files.is_data_line())
-    kept = smallest_per_id(sound(raw_files.with_cells(data)), [*DETAILS, "line_id"])
-    # Joining on the line's own id keeps the copies of one transaction from meeting in one task.
-    dropped = raw_files.with_cells(data.join(kept, "line_id", "left_anti"))
-    return dropped.select(
-        *lines.columns,
-        F.coalesce(broken_rule(), F.lit("duplicate")).alias("reason"),
-        _first_unmet(_HAS_VALUE).alias("bad_column"),
-    )
+    typed = raw_files.with_cells(lines.where(raw_files.is_data_line()))
+    reasons = [broken_rule().alias("reason"), _first_unmet(_HAS_VALUE).alias("bad_column")]
+    # An unsound line is settled by the scan. Only its text is kept; a copy's is fetched again.
+    whole_line = F.struct(*lines.columns, *reasons)
+    rejection = F.when(broken_rule().isNotNull(), whole_line).alias("rejection")
+    parsed = materialize(typed.select("line_id", *TRANSACTION_COLUMNS, rejection))
+
+    rivals = sound(parsed)
+    winner = F.min(F.struct(*DETAILS, "line_id"))["line_id"].alias("winner")
+    repeated = rivals.groupBy("transaction_id").agg(winner, F.count("*").alias("n")).where("n > 1")
+    copies = join_by_key(rivals, materialize(repeated), ["transaction_id"], spread_by=["line_id"])
+    losers = materialize(copies.where("line_id != winner").select("line_id"))
+    duplicates = only_among(lines, losers, "line_id").withColumn("reason", F.lit("duplicate"))
+    unsound = parsed.dropna(subset="rejection").select("rejection.*")
+    return unsound.unionByName(duplicates, allowMissingColumns=True)
 
 
 def file_report(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.sources.workspace import materialize, shared_folder
+from txrisk.sources.workspace import materialize
 
 _BLOCK = "_block"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -27,29 +27,21 @@ def running_sums(
 
     Both are taken within `keys`. `order` must be free of ties.
     """
-    blocks = _in_blocks(rows, keys, order)
-    across = Window.partitionBy(*keys).orderBy(_BLOCK)
-    earlier, every = across.rowsBetween(*_BEFORE), across.rowsBetween(*_ALL)
-    inherited = (
-        blocks.groupBy(*keys, _BLOCK)
-        .agg(*[F.sum(v).alias(v) for v in values])
-        .select(
-            *keys,
-            _BLOCK,
-            F.count("*").over(every).alias("_n_blocks"),
-            *[F.sum(v).over(earlier).alias(f"running_{v}") for v in values],
-            *[F.sum(v).over(every).alias(f"total_{v}") for v in values],
-        )
-        .where("_n_blocks > 1")
-        .drop("_n_blocks")
+    return _with_running_sums(_in_blocks(rows, keys, order), keys, order, values).drop(_BLOCK)
+
+
+def in_numbered_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Put `row_position`, from 1, in front of `rows`, and a text `block` that sorts like it behind.
+
+    Each block lies sorted in one partition.
+    """
+    blocks = _in_blocks(rows.withColumn("one", F.lit(1)), [], order)
+    block = F.lpad(F.col(_BLOCK).cast("string"), 10, "0").alias("block")
+    return (
+        _with_running_sums(blocks, [], order, ["one"])
+        .select(F.col("running_one").alias("row_position"), *rows.columns, block)
+        .sortWithinPartitions("block", "row_position")
     )
-    within = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    sums = {}
-    for v in values:
-        so_far, whole = (F.sum(v).over(within.rowsBetween(*frame)) for frame in (_SO_FAR, _ALL))
-        sums[f"running_{v}"] = F.coalesce(f"running_{v}", F.lit(0)) + so_far
-        sums[f"total_{v}"] = F.coalesce(f"total_{v}", whole)
-    return _by_block(blocks, inherited, keys).withColumns(sums).drop(_BLOCK)
 
 
 def greatest_before(rows: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
@@ -70,24 +62,31 @@ def greatest_before(rows: DataFrame, keys: Sequence[str], position: str, value:
     )
 
 
-def sort_and_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort `rows` and put `row_position`, from 1, in front. A write keeps the order."""
-    shared_folder(rows.sparkSession)
-    # A checkpoint, unlike a scratch table, is read back in its own partitions and their order.
-    blocks = (
-        rows.orderBy(*order)
-        .withColumns({_BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-        .checkpoint()
-    )
-    through_block = F.sum("size").over(Window.orderBy(_BLOCK).rowsBetween(*_SO_FAR))
-    shifts = (
-        blocks.groupBy(_BLOCK)
-        .agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-        .select(_BLOCK, (through_block - F.col("last_id")).alias("_shift"))
+def _with_running_sums(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Sequence[str]
+) -> DataFrame:
+    across = Window.partitionBy(*keys).orderBy(_BLOCK)
+    earlier, every = across.rowsBetween(*_BEFORE), across.rowsBetween(*_ALL)
+    inherited = (
+        blocks.groupBy(*keys, _BLOCK)
+        .agg(*[F.sum(v).alias(v) for v in values])
+        .select(
+            *keys,
+            _BLOCK,
+            F.count("*").over(every).alias("_n_blocks"),
+            *[F.sum(v).over(earlier).alias(f"running_{v}") for v in values],
+            *[F.sum(v).over(every).alias(f"total_{v}") for v in values],
+        )
+        .where("_n_blocks > 1")
+        .drop("_n_blocks")
     )
-    # `shifts` has one row for each partition of the sort.
-    numbered = blocks.join(F.broadcast(shifts), _BLOCK)
-    return numbered.select((F.col("_id") + F.col("_shift")).alias("row_position"), *rows.columns)
+    within = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    sums = {}
+    for v in values:
+        so_far, whole = (F.sum(v).over(within.rowsBetween(*frame)) for frame in (_SO_FAR, _ALL))
+        sums[f"running_{v}"] = F.coalesce(f"running_{v}", F.lit(0)) + so_far
+        sums[f"total_{v}"] = F.coalesce(f"total_{v}", whole)
+    return _by_block(blocks, inherited, keys).withColumns(sums)
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -53,6 +53,9 @@ class Windows:
         if self.label_delay_days < 0:
             raise ValueError(f"the label delay cannot be negative, got {self.label_delay_days}")
 
+    def __str__(self) -> str:
+        return f"windows of {list(self.days)} days and a label delay of {self.label_delay_days}"
+
     @property
     def customer_columns(self) -> list[str]:
         return [f"customer_id_{kind}_{w}" for w in self.days for kind in ("nb_tx", "avg_amount")]

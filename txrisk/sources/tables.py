@@ -1,11 +1,15 @@
 """Reading, replacing and upserting Parquet tables.
 
-An upsert does not rewrite a table. The changed rows go to a log in its `_upserts` folder, which
-`read_table` lays over the stored files; other Parquet readers see the table without them until
-it is rebuilt or copied. The rows of a date that a backfill finds empty are withdrawn there too.
+Tables of transactions have one folder for each UTC date, and are plain Parquet to any reader. A
+change rewrites only the dates that it affects. Their new content is first written to a journal
+inside the table, so a stop at any point loses no row: `read_table` takes those dates from the
+journal, and the next change first finishes the one that was stopped.
 """
 
-from datetime import date
+import json
+import uuid
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +20,12 @@ from txrisk.settings import Period
 from txrisk.skew import broadcast_if_small
 from txrisk.sources import filesystem, parquet
 from txrisk.sources.batch_log import BatchLog
-from txrisk.sources.workspace import materialize
 
 KEY = "transaction_id"
 DATE = "tx_date"
-_UPSERTS = "_upserts"
-_WITHDRAWN = "withdrawn"
+
+# A journal counts from when it has its list of dates until it is removed or marked as applied.
+_JOURNAL, _DATES, _APPLIED = "_journal-", "_dates.json", "_applied"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -32,12 +36,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     is_folder = not filesystem.is_file(spark, path)
     if log := is_folder and BatchLog.open(spark, path):
         return log.read().to(schema or log.schema)
-    stored = spark.read.schema(schema).parquet(path) if schema else parquet.read(spark, path)
-    if upserts := is_folder and BatchLog.open(spark, f"{path}/{_UPSERTS}"):
-        ids = broadcast_if_small(upserts.entries().select(KEY))
-        present = upserts.read().where(~F.col(_WITHDRAWN)).select(stored.columns)
-        return present.unionByName(stored.join(ids, KEY, "left_anti"))
-    return stored
+    if journal := is_folder and _unfinished_journal(spark, path):
+        new = read_table(spark, journal, schema)
+        stored = parquet.read(spark, path, new.schema)
+        return stored.where(~F.col(DATE).isin(_dates_of(spark, journal))).unionByName(new)
+    return parquet.read(spark, path, schema)
 
 
 def read_periods(spark: SparkSession, path: str, *periods: Period) -> DataFrame:
@@ -45,10 +48,10 @@ def read_periods(spark: SparkSession, path: str, *periods: Period) -> DataFrame:
 
 
 def in_periods(rows: DataFrame, *periods: Period) -> DataFrame:
-    """The rows whose `ts` lies in any of `periods`, from only the date folders that hold them."""
+    """The rows whose time lies in any of `periods`, from only the date folders that hold them."""
     wanted = F.lit(False)
     for period in periods:
-        inside = period.holds()
+        inside = period.holds(_time_column(rows))
         if DATE in rows.columns:
             inside &= F.col(DATE).between(period.start.date(), period.end.date())
         wanted |= inside
@@ -58,21 +61,18 @@ def in_periods(rows: DataFrame, *periods: Period) -> DataFrame:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` by `rows` and return the written table."""
     parquet.write(rows, path, "overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return parquet.read(rows.sparkSession, path, rows.schema)
 
 
 def with_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(DATE, clock.utc_date("ts"))
+    return rows.withColumn(DATE, clock.utc_date(_time_column(rows)))
 
 
 def write_by_date(rows: DataFrame, path: str) -> DataFrame:
-    """Like `write_table`, with one folder for each UTC date of `ts`."""
-    spark, rows = rows.sparkSession, with_date(rows)
-    _overwrite_dates(rows, path, "static")
-    if not filesystem.any_match(spark, f"{path}/{DATE}=*"):
-        # No rows make no folders, and a table without a file has no schema to be read by.
-        parquet.write(rows.limit(0).drop(DATE), f"{path}/{DATE}=1970-01-01")
-    return spark.read.schema(rows.schema).parquet(path)
+    """Like `write_table`, with one folder for each UTC date of `ts`, or else of `tx_datetime`."""
+    rows = with_date(rows)
+    _write_dates(rows, path)
+    return parquet.read(rows.sparkSession, path, rows.schema)
 
 
 def replace_dates(rows: DataFrame, path: str, first: date, last: date) -> DataFrame:
@@ -80,39 +80,79 @@ def replace_dates(rows: DataFrame, path: str, first: date, last: date) -> DataFr
     spark, in_range = rows.sparkSession, F.col(DATE).between(first, last)
     if not filesystem.exists(spark, path):
         return write_by_date(rows, path).where(in_range)
+    rows = with_date(rows).where(in_range)
+    stored = _open_for_change(path, rows)
+    dates = [first + timedelta(days) for days in range((last - first).days + 1)]
+    _change_dates(rows.select(stored.columns), path, dates)
+    return parquet.read(spark, path, stored.schema).where(in_range)
+
 
-    rows = materialize(with_date(rows))
-    if set(rows.dtypes) != set(parquet.read(spark, path).dtypes):
-        raise ValueError(f"{path} is not stored by date, or has other columns than the new rows")
-    _overwrite_dates(rows, path, "dynamic")
+def upsert(rows: DataFrame, path: str) -> None:
+    """Add the stored `rows` to the table at `path`, replacing those with their transaction ids."""
+    rows = with_date(rows)
+    stored, ids = _open_for_change(path, rows), broadcast_if_small(rows.select(KEY))
+    touched = stored.join(ids, KEY, "left_semi").select(DATE).union(rows.select(DATE))
+    if dates := [day for (day,) in touched.distinct().collect()]:
+        others = stored.where(F.col(DATE).isin(dates)).join(ids, KEY, "left_anti")
+        _change_dates(others.select(stored.columns).unionByName(rows), path, dates)
 
-    # That reached neither the dates that are now empty nor earlier upserts. The log overrules both.
-    stale = read_table(spark, path).where(in_range).join(rows, [KEY, DATE], "left_anti")
-    overruled = stale.select(KEY)
-    if upserts := BatchLog.open(spark, f"{path}/{_UPSERTS}"):
-        overruled = overruled.union(upserts.entries().select(KEY))
-    if not overruled.isEmpty():
-        restored = rows.join(overruled, KEY, "left_semi").withColumn(_WITHDRAWN, F.lit(False))
-        gone = stale.join(rows, KEY, "left_anti").withColumn(_WITHDRAWN, F.lit(True))
-        _log_changes(restored.unionByName(gone), path)
-    return read_table(spark, path).where(in_range)
 
+def _time_column(rows: DataFrame) -> str:
+    return "ts" if "ts" in rows.columns else "tx_datetime"
 
-def upsert(rows: DataFrame, path: str) -> None:
-    """Add `rows` to the table at `path`, replacing stored rows with their transaction ids."""
-    if not rows.isEmpty():
-        _log_changes(rows.withColumn(_WITHDRAWN, F.lit(False)), path)
 
+def _write_dates(rows: DataFrame, path: str) -> None:
+    # Rebalancing gives each date few, full files, and splits a busy date over many tasks.
+    balanced = rows.hint("rebalance", DATE)
+    parquet.write(balanced, path, "overwrite", [DATE], partitionOverwriteMode="static")
+    if not filesystem.any_match(rows.sparkSession, f"{path}/{DATE}=*"):
+        # No rows make no folders, and a table without a file has no schema to be read by.
+        parquet.write(rows.limit(0).drop(DATE), f"{path}/{DATE}=1970-01-01")
 
-def _log_changes(changes: DataFrame, path: str) -> None:
-    spark = changes.sparkSession
+
+def _open_for_change(path: str, rows: DataFrame) -> DataFrame:
+    """The table that `rows` are for, once any change that was stopped has been finished."""
+    spark = rows.sparkSession
     if BatchLog.open(spark, path):
         raise ValueError(f"{path} belongs to a stream, which must be its only writer")
-    schema = parquet.read(spark, path).schema.add(_WITHDRAWN, "boolean")
-    BatchLog.create(spark, f"{path}/{_UPSERTS}", schema, [KEY]).append(changes)
+    if journal := _unfinished_journal(spark, path):
+        _apply(spark, journal, path)
+    stored = parquet.read(spark, path)
+    if not filesystem.any_match(spark, f"{path}/{DATE}=*"):
+        raise ValueError(f"{path} is not stored by date; copy-table --by-date makes such a table")
+    if set(rows.dtypes) != set(stored.dtypes):
+        raise ValueError(f"{path} has other columns than the new rows")
+    return stored
 
 
-def _overwrite_dates(rows: DataFrame, path: str, extent: str) -> None:
-    # Rebalancing gives each date few, full files, and splits a busy date over many tasks.
-    balanced = rows.hint("rebalance", DATE)
-    parquet.write(balanced, path, "overwrite", [DATE], partitionOverwriteMode=extent)
+def _change_dates(rows: DataFrame, path: str, dates: Collection[date]) -> None:
+    spark, journal = rows.sparkSession, f"{path}/{_JOURNAL}{uuid.uuid4().hex}"
+    _write_dates(rows, journal)
+    filesystem.create_text(spark, f"{journal}/{_DATES}", json.dumps(list(map(str, dates))))
+    _apply(spark, journal, path)
+    system, location = filesystem.resolve(spark, journal)
+    system.delete(location, True)
+
+
+def _apply(spark: SparkSession, journal: str, path: str) -> None:
+    """Make the journal's dates in the table what they are in the journal. It may be repeated."""
+    rows = parquet.read(spark, journal)
+    parquet.write(rows, path, "overwrite", [DATE], partitionOverwriteMode="dynamic")
+    for folder in (f"{DATE}={day}" for day in _dates_of(spark, journal)):
+        was_there, has_rows = (filesystem.exists(spark, f"{at}/{folder}") for at in (path, journal))
+        if was_there and not has_rows:
+            parquet.write(rows.limit(0).drop(DATE), f"{path}/{folder}", "overwrite")
+    filesystem.create_text(spark, f"{journal}/{_APPLIED}", "")
+
+
+def _unfinished_journal(spark: SparkSession, path: str) -> str | None:
+    listed, applied = (
+        set(filesystem.folders_with(spark, f"{path}/{_JOURNAL}*", name))
+        for name in (_DATES, _APPLIED)
+    )
+    return next((f"{path}/{name}" for name in listed - applied), None)
+
+
+def _dates_of(spark: SparkSession, journal: str) -> list[date]:
+    listed = json.loads(filesystem.read_text(spark, f"{journal}/{_DATES}"))
+    return [date.fromisoformat(day) for day in listed]
