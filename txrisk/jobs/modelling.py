@@ -6,13 +6,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.metrics import DECISION_COUNTS
+from txrisk.functions.metrics import DECISION_COUNTS, probability
 from txrisk.functions.numbers import all_that_hold
 from txrisk.jobs.feature_store import features_for_dates
-from txrisk.model import LinearModel
-from txrisk.operators import cleaning, evaluation, experiments, scoring, traffic
-from txrisk.operators.training import TrainingSet, fit_forest, fit_logistic, with_mllib_score
-from txrisk.schemas import EVENT_FIELDS, FEATURES
+from txrisk.jobs.paths import replaces
+from txrisk.model import LinearModel, Model, StagedModel
+from txrisk.operators import evaluation, experiments, scoring, traffic
+from txrisk.operators.training import TrainingSet, fit_forest, fit_logistic
+from txrisk.schemas import BIGINT, DOUBLE, EVENT_FIELDS, FEATURES, struct
 from txrisk.settings import TEST, TRAINING, VALIDATION, WINDOWS, Period
 from txrisk.sources.literals import literal_rows
 from txrisk.sources.metric_log import log_run, new_run_id
@@ -27,7 +28,19 @@ log = logging.getLogger(__name__)
 _NO_MODEL = LinearModel(0.0, (0.0,) * len(FEATURES))
 _ONE_CLASS = "the training period lacks frauds or genuine payments, so no model was fitted"
 
+_RELEASE = struct(
+    transaction_id=BIGINT,
+    tx_fraud=BIGINT,
+    candidate_version=BIGINT,
+    candidate_probability=DOUBLE,
+    serving_probability=DOUBLE,
+    candidate_roc=DOUBLE,
+    serving_roc=DOUBLE,
+    next_version=BIGINT,
+)
 
+
+@replaces("model_path")
 def train(
     spark: SparkSession,
     transactions: str,
@@ -44,7 +57,9 @@ def train(
     history. The figures, one row for each period, are those of the model as reloaded.
     """
     source = read_table(spark, transactions)
-    log.info("transactions: %s", traffic.time_range(cleaning.sound(source)).first().asDict())
+    # This reads two columns. `observe` would be free, but once a session has used it, Spark 4.1
+    # can no longer send a newly fitted MLlib model to a task.
+    log.info("transactions: %s", traffic.time_range(source).first().asDict())
     first, last = min(training.start, test.start).date(), max(training.end, test.end).date()
     with scratch_scope(spark) as keep:
         derived = features_for_dates(source, first, last, WINDOWS, is_clean)
@@ -96,31 +111,56 @@ def retrain_and_promote(
     validation: Period = VALIDATION,
 ) -> DataFrame:
     """Register a newly fitted version, and let it serve only if it beats the serving one's ROC."""
-    models, run_id = Registry(spark, registry), new_run_id()
-    (serving,) = models.load_versions(models.serving_version())
-    roles = {"serving": serving}
-    if fit := fit_logistic(TrainingSet.of(read_periods(spark, features, training))):
-        roles["candidate"] = models.publish(fit.model, run_id)
-    else:
-        log.warning(_ONE_CLASS)
-
-    report = _compare(read_periods(spark, features, validation), models, roles, metric_log, run_id)
-    areas = {row.model_role: row.roc for row in report.dropna(subset="roc").collect()}
-    is_better = len(areas) == 2 and areas["candidate"] > areas["serving"]
-    winner = "candidate" if is_better else "serving"
-    models.serve(roles[winner])
-    log.info("version %d serves next", roles[winner])
+    models = Registry(spark, registry)
+    serving = models.serving_version()
+    fit = fit_logistic(TrainingSet.of(read_periods(spark, features, training)))
+    week = read_periods(spark, features, validation)
+    report = _challenge(models, serving, fit and fit.model, week, metric_log)
     return report.join(models.table(), "model_version").select(
-        "model_role",
-        "model_version",
-        "intercept",
-        "weights",
-        "recall_pct",
-        "roc",
-        (F.col("model_role") == winner).alias("serves_next"),
+        "model_role", "model_version", "intercept", "weights", "recall_pct", "roc", "serves_next"
     )
 
 
+@replaces("target")
+def release_forest(
+    spark: SparkSession,
+    features: str,
+    registry: str,
+    metric_log: str,
+    target: str,
+    serving: int | None = None,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    validation: Period = VALIDATION,
+    trees: int = 32,
+    depth: int = 7,
+) -> DataFrame:
+    """Register a random forest as a version, and let it serve if it beats the serving one's ROC.
+
+    Both are loaded by their numbers, and their probabilities for the test period are stored.
+    """
+    models = Registry(spark, registry)
+    serving = models.serving_version() if serving is None else serving
+    forest = fit_forest(TrainingSet.of(read_periods(spark, features, training)), trees, depth)
+    if forest is None:
+        log.warning(_ONE_CLASS)
+        return write_table(literal_rows(spark, [], _RELEASE), target)
+
+    week = read_periods(spark, features, validation)
+    report = _challenge(models, serving, StagedModel(forest), week, metric_log).collect()
+    roles = {row.model_role: row for row in report}
+    loaded = {role: models.load(row.model_version) for role, row in roles.items()}
+    scored = scoring.with_margins(scoring.usable(read_periods(spark, features, test)), **loaded)
+    columns = {
+        "candidate_version": F.lit(roles["candidate"].model_version),
+        "next_version": F.lit(next(row.model_version for row in report if row.serves_next)),
+        **{f"{role}_probability": probability(F.col(role)) for role in roles},
+        **{f"{role}_roc": F.lit(row.roc).cast("double") for role, row in roles.items()},
+    }
+    return write_table(scored.withColumns(columns).to(_RELEASE), target)
+
+
+@replaces("model_path")
 def fit_weights(
     spark: SparkSession, features: str, model_path: str, training: Period = TRAINING
 ) -> DataFrame:
@@ -137,6 +177,7 @@ def fit_weights(
     return listed.select("term_index", term_name, "weight")
 
 
+@replaces("model_path", "target")
 def fit_and_score(
     spark: SparkSession,
     features: str,
@@ -162,6 +203,7 @@ def fit_and_score(
     return write_table(scored.select(columns), target)
 
 
+@replaces("model_path", "target")
 def fit_challenger(
     spark: SparkSession,
     features: str,
@@ -176,7 +218,7 @@ def fit_challenger(
     rows = scoring.usable(read_periods(spark, features, test))
     if forest := fit_forest(TrainingSet.of(read_periods(spark, features, training)), trees, depth):
         save_model(spark, model_path, forest)
-        scored = with_mllib_score(rows, forest)
+        scored = scoring.with_score(rows, StagedModel(forest))
     else:
         log.warning(_ONE_CLASS)
         scored = scoring.with_score(rows.limit(0), _NO_MODEL)
@@ -184,6 +226,7 @@ def fit_challenger(
     return write_table(scored.select(columns), target)
 
 
+@replaces("model_path")
 def search_penalty(
     spark: SparkSession,
     features: str,
@@ -213,6 +256,26 @@ def _period_report(
     return periods.join(measured, "period_name", "left").fillna(0, list(DECISION_COUNTS))
 
 
+def _challenge(
+    models: Registry, serving: int, candidate: Model | None, rows: DataFrame, metric_log: str
+) -> DataFrame:
+    """Register `candidate`, compare it with `serving` on `rows`, and record which `serves_next`."""
+    roles, run_id = {"serving": serving}, new_run_id()
+    models.load_versions(serving)
+    if candidate:
+        roles["candidate"] = models.publish(candidate, run_id)
+    else:
+        log.warning(_ONE_CLASS)
+
+    report = _compare(rows, models, roles, metric_log, run_id)
+    areas = {row.model_role: row.roc for row in report.dropna(subset="roc").collect()}
+    is_better = len(areas) == 2 and areas["candidate"] > areas["serving"]
+    winner = "candidate" if is_better else "serving"
+    models.serve(roles[winner])
+    log.info("version %d serves next", roles[winner])
+    return report.withColumn("serves_next", F.col("model_role") == winner)
+
+
 def _compare(
     rows: DataFrame, models: Registry, roles: Mapping[str, int], metric_log: str, run_id: str
 ) -> DataFrame:

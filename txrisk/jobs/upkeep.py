@@ -5,6 +5,8 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.jobs.paths import replaces
+from txrisk.model import StagedModel
 from txrisk.operators.training import linear_form
 from txrisk.sources import tables
 from txrisk.sources.batch_log import BatchLog
@@ -13,24 +15,32 @@ from txrisk.sources.registry import Registry
 log = logging.getLogger(__name__)
 
 
-def copy_table(spark: SparkSession, table: str, target: str) -> DataFrame:
-    """Write a table's current rows, upserts included, to another path as plain Parquet."""
+@replaces("target")
+def copy_table(spark: SparkSession, table: str, target: str, by_date: bool = False) -> DataFrame:
+    """Write the current rows of any table to another path as plain Parquet.
+
+    A table that is stored by date stays so, and `by_date` makes any table of transactions so.
+    """
     rows = tables.read_table(spark, table)
-    by_date = tables.DATE in rows.columns and "ts" in rows.columns
-    return tables.write_by_date(rows, target) if by_date else tables.write_table(rows, target)
+    write = tables.write_by_date if by_date or tables.DATE in rows.columns else tables.write_table
+    return write(rows, target)
 
 
 def compact_table(spark: SparkSession, table: str) -> None:
     """Sum up the batches of a stream's table, so that reading it stays fast as they pile up."""
     batches = BatchLog.open(spark, table)
     if batches is None:
-        raise ValueError(f"{table} is not written by a stream; copy it to fold its upserts in")
+        raise ValueError(f"{table} is not written by a stream")
     batches.compact()
 
 
 def register_model(spark: SparkSession, model_path: str, registry: str) -> int:
-    """Register a saved MLlib logistic regression, wherever it was fitted, as the next version."""
-    model = linear_form(spark, PipelineModel.load(model_path))
+    """Register a saved MLlib classifier, wherever it was fitted, as the next version.
+
+    One whose log-odds are linear in the features is registered as weights, which score faster.
+    """
+    stages = PipelineModel.load(model_path)
+    model = linear_form(spark, stages) or StagedModel(stages)
     version = Registry(spark, registry).publish(model, source=model_path)
     log.info("registered version %d", version)
     return version

@@ -1,13 +1,19 @@
-"""The fraud model as it is registered and served: an intercept and one weight per feature."""
+"""Fraud models as they are registered and served: plain weights, or any fitted MLlib stages."""
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.numbers import is_finite
 from txrisk.schemas import FEATURES
 
+# Trees can be certain. Odds are held within this and its inverse, so that margins stay finite.
+_LEAST_ODDS = 1e-18
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -30,3 +36,29 @@ class LinearModel:
         """
         terms = [f"{float(weight)!r}D * {name}" for weight, name in zip(self.weights, FEATURES)]
         return F.expr(" + ".join([f"{float(self.intercept)!r}D", *terms]))
+
+    def with_margin(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, self.margin())
+
+
+@dataclass(frozen=True)
+class StagedModel:
+    """A fitted MLlib pipeline that starts from the features and ends in a classifier."""
+
+    stages: PipelineModel
+
+    def with_margin(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the log-odds of fraud. They mean nothing for a row that cannot be scored.
+
+        The stages see only the features, with 0 for a missing one, so no row can make them fail.
+        """
+        inputs = [F.when(is_finite(f), F.col(f)).otherwise(0).alias(f) for f in FEATURES]
+        classified = self.stages.transform(rows.select(F.struct("*").alias("_row"), *inputs))
+        both = vector_to_array(F.col(self.stages.stages[-1].getProbabilityCol()))
+        genuine, fraud = (F.greatest(F.col("_both")[i], F.lit(_LEAST_ODDS)) for i in (0, 1))
+        # Behind a generator the classifier runs once, however often the margin is used.
+        once = classified.select("_row", F.explode(F.array(both)).alias("_both"))
+        return once.select("_row.*", F.log(fraud / genuine).alias(name))
+
+
+Model = LinearModel | StagedModel

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions import clock, metrics
-from txrisk.model import LinearModel
+from txrisk.model import LinearModel, Model
 from txrisk.operators.scoring import scorable
 from txrisk.schemas import FEATURES
 
 
-def top_customers(rows: DataFrame, model: LinearModel, top: int = 20) -> DataFrame:
+def top_customers(rows: DataFrame, model: Model, top: int = 20) -> DataFrame:
     """Each date's most suspicious customers, and the share so far who were really defrauded."""
     customers = (
-        scorable(rows)
+        model.with_margin(scorable(rows), "margin")
         .groupBy(clock.utc_date("ts").alias("tx_date"), "customer_id")
         .agg(
-            F.max(model.margin()).alias("top_margin"),
+            F.max("margin").alias("top_margin"),
             (F.count_if(metrics.is_fraud()) > 0).cast("int").alias("had_fraud"),
         )
     )

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from txrisk.functions import clock, metrics
 from txrisk.functions.numbers import is_finite, percent, sum_if
-from txrisk.model import LinearModel
-from txrisk.operators.scoring import Versions, margins, scorable, usable
-from txrisk.operators.training import with_mllib_score
+from txrisk.model import LinearModel, Model, StagedModel
+from txrisk.operators.scoring import Versions, margins, scorable, usable, with_margins, with_score
 from txrisk.sources.literals import literal_rows
 
 PARITY = (
@@ -32,13 +31,12 @@ def decisions(rows: DataFrame, versions: Versions) -> DataFrame:
     return complete.select("*", metrics.recall_pct(), metrics.roc())
 
 
-def decisions_by(rows: DataFrame, model: LinearModel, group: str) -> DataFrame:
+def decisions_by(rows: DataFrame, model: Model, group: str) -> DataFrame:
     """For each `group` of usable rows, one model's decision counts, ratios and mean `log_loss`."""
     margin = F.col("margin")
     mean_loss = F.avg(metrics.log_loss(margin)).alias("log_loss")
     return (
-        usable(rows)
-        .withColumn("margin", model.margin())
+        model.with_margin(usable(rows), "margin")
         .groupBy(group)
         .agg(*metrics.decision_counts(margin > 0), mean_loss)
         .select(group, *metrics.DECISION_COUNTS, metrics.recall_pct(), metrics.roc(), "log_loss")
@@ -148,15 +146,14 @@ def threshold_sweep(rows: DataFrame, versions: Versions) -> DataFrame:
     )
 
 
-def disagreements(rows: DataFrame, staging: LinearModel, latest: LinearModel) -> DataFrame:
+def disagreements(rows: DataFrame, staging: Model, latest: Model) -> DataFrame:
     """The scorable rows that exactly one of the two models flags, and which one is right."""
     by_staging, by_latest = F.col("staging") > 0, F.col("latest") > 0
     flagger = F.when(by_staging, "staging").otherwise("latest")
     other = F.when(by_staging, "latest").otherwise("staging")
     correct = F.when(F.col("tx_fraud") == 1, flagger).when(F.col("tx_fraud") == 0, other)
     return (
-        scorable(rows)
-        .withColumns({"staging": staging.margin(), "latest": latest.margin()})
+        with_margins(scorable(rows), staging=staging, latest=latest)
         .where(by_staging != by_latest)
         .select(
             "transaction_id",
@@ -174,7 +171,7 @@ def parity(rows: DataFrame, stages: PipelineModel, model: LinearModel) -> DataFr
     gap = F.abs(F.col("fraud_probability") - metrics.probability(F.col("margin")))
     by_stages, by_weights = F.col("prediction") == 1, F.col("margin") > 0
     return (
-        with_mllib_score(scorable(rows), stages)
+        with_score(scorable(rows), StagedModel(stages))
         .withColumn("margin", model.margin())
         .groupBy(clock.utc_date("ts").alias("tx_date"))
         .agg(
@@ -188,8 +185,8 @@ def parity(rows: DataFrame, stages: PipelineModel, model: LinearModel) -> DataFr
 
 def bootstrap_gap(
     rows: DataFrame,
-    staging: LinearModel,
-    latest: LinearModel,
+    staging: Model,
+    latest: Model,
     resamples: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
@@ -199,9 +196,10 @@ def bootstrap_gap(
     than `staging`. Resampling the rows is thus the same as a multinomial draw over those six
     counts, and one scan serves any number of resamples.
     """
-    lead = (latest.margin() > 0).cast("int") - (staging.margin() > 0).cast("int")
+    scored = with_margins(usable(rows), staging=staging, latest=latest)
+    lead = F.expr("int(latest > 0) - int(staging > 0)")
     cells = np.zeros((2, 3), dtype=np.int64)
-    for label, step, count in usable(rows).groupBy("tx_fraud", lead).count().collect():
+    for label, step, count in scored.groupBy("tx_fraud", lead).count().collect():
         cells[label, step + 1] = count
 
     if cells.sum(axis=1).all():

@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions import clock
-from txrisk.model import LinearModel
+from txrisk.model import Model
 from txrisk.operators.events import decode_requests
 from txrisk.operators.running import running_sums
 
 SCRAPE_SECONDS = 30
 
 
-def answer(requests: DataFrame, model: LinearModel) -> DataFrame:
+def answer(requests: DataFrame, model: Model) -> DataFrame:
     """Add `accepted` and either `transaction_id` and `prediction` or the `reason` for refusing."""
     accepted = F.col("valid")
     faults = F.transform("faults", lambda f: F.concat_ws(" ", f.error_kind, f.field_name))
-    return decode_requests(requests).select(
+    return model.with_margin(decode_requests(requests), "_margin").select(
         *requests.columns,
         accepted.alias("accepted"),
         F.when(accepted, F.col("transaction_id")).alias("transaction_id"),
-        F.when(accepted, (model.margin() > 0).cast("double")).alias("prediction"),
+        F.when(accepted, (F.col("_margin") > 0).cast("double")).alias("prediction"),
         F.array_join(faults, ", ").alias("reason"),
     )
 

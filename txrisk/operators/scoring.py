@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from txrisk.functions import metrics
 from txrisk.functions.numbers import first_that_holds
-from txrisk.model import LinearModel
+from txrisk.model import Model
 from txrisk.schemas import DOUBLE, EVENT, FEATURES
 
-Versions = Mapping[int, LinearModel]
+Versions = Mapping[int, Model]
 
 
 def has_value_sql(field: str) -> str:
@@ -39,20 +39,25 @@ def usable(rows: DataFrame) -> DataFrame:
     return rows.where(is_scorable() & metrics.is_labelled())
 
 
-def with_score(rows: DataFrame, model: LinearModel) -> DataFrame:
+def with_score(rows: DataFrame, model: Model) -> DataFrame:
     """Add `fraud_probability` and `prediction` (1.0 for fraud, else 0.0) to scorable rows."""
     margin = F.col("_margin")
     score = {
         "fraud_probability": metrics.probability(margin),
         "prediction": (margin > 0).cast("double"),
     }
-    return rows.withColumn("_margin", model.margin()).withColumns(score).drop("_margin")
+    return model.with_margin(rows, "_margin").withColumns(score).drop("_margin")
+
+
+def with_margins(rows: DataFrame, **models: Model) -> DataFrame:
+    """Add each model's margin under the name that it is given by."""
+    for name, model in models.items():
+        rows = model.with_margin(rows, name)
+    return rows
 
 
 def margins(rows: DataFrame, versions: Versions, *keep: Column | str) -> DataFrame:
     """`keep`, `model_version` and `margin` for each row and version, from one scan of `rows`."""
-    scores = [
-        F.struct(F.lit(n).cast("bigint").alias("model_version"), model.margin().alias("margin"))
-        for n, model in versions.items()
-    ]
-    return rows.select(*keep, F.inline(F.array(*scores)))
+    scored = with_margins(rows, **{f"_margin_{n}": model for n, model in versions.items()})
+    pairs = ", ".join(f"struct({n}L AS model_version, _margin_{n} AS margin)" for n in versions)
+    return scored.select(*keep, F.expr(f"inline(array({pairs}))"))

@@ -1,4 +1,4 @@
-"""Fitting fraud models with MLlib."""
+"""Fitting fraud models with MLlib, and with `newton` where wild values would mislead it."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -13,11 +13,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions import metrics
 from txrisk.model import LinearModel
+from txrisk.operators import newton
 from txrisk.operators.scoring import usable
 from txrisk.schemas import FEATURES
 from txrisk.settings import WINDOWS
@@ -25,6 +27,10 @@ from txrisk.sources.literals import literal_rows
 
 MAX_ITERATIONS = 300
 
+# MLlib scales a feature by its standard deviation, so one value of this many times the usual size
+# begins to hide all the others from the fit.
+WILD_RATIO = 1e4
+
 # An input of the optimiser: a sum of features, each times a factor.
 Input = Mapping[str, float]
 
@@ -52,15 +58,18 @@ class TrainingSet:
     frauds: int
     genuine: int
     ranges: Mapping[str, tuple[float, float]]
+    usual_sizes: Mapping[str, float]
 
     @classmethod
     def of(cls, rows: DataFrame) -> "TrainingSet":
         rows = usable(rows).select(*FEATURES, "tx_fraud")
         inputs = [_sql(terms) for terms in (*_PLAIN.values(), *_CONTRASTS.values())]
         extremes = ", ".join(f"array(min({sql}), max({sql}))" for sql in inputs)
-        counted = rows.agg(*metrics.class_counts(), F.expr(f"array({extremes})"))
-        frauds, genuine, ranges = counted.first()
-        return cls(rows, frauds, genuine, dict(zip(inputs, map(tuple, ranges))))
+        geometric_means = ", ".join(f"exp(avg(ln(abs(double({name})))))" for name in FEATURES)
+        figures = [F.expr(f"array({sql})") for sql in (extremes, geometric_means)]
+        frauds, genuine, ranges, sizes = rows.agg(*metrics.class_counts(), *figures).first()
+        ranges = dict(zip(inputs, map(tuple, ranges)))
+        return cls(rows, frauds, genuine, ranges, dict(zip(FEATURES, sizes)))
 
     @property
     def size(self) -> int:
@@ -74,6 +83,10 @@ class TrainingSet:
         least, greatest = self.ranges[_sql(terms)]
         return greatest - least
 
+    def is_wild(self, name: str) -> bool:
+        largest = max(map(abs, self.ranges[_sql(_PLAIN[name])]))
+        return largest > WILD_RATIO * self.usual_sizes[name]
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -97,7 +110,11 @@ def fit_logistic(
     """
     if not training.has_both_classes:
         return None
-    inputs = _inputs(training, features, decorrelate=penalty == 0)
+    varying = [name for name in features if training.spread(_PLAIN[name]) > 0]
+    # A penalty is defined on MLlib's own scale, so with one its fit is right even for wild values.
+    if penalty == 0 and any(map(training.is_wild, varying)):
+        return _fit_by_newton(training, varying, balanced)
+    inputs = _inputs(training, varying, decorrelate=penalty == 0)
     names = [f"input_{i}" for i in range(len(inputs))]
     columns = ", ".join(f"{_sql(terms)} AS {name}" for terms, name in zip(inputs, names))
 
@@ -138,21 +155,14 @@ def fit_forest(
     return Pipeline(stages=[assembler, forest]).fit(training.rows)
 
 
-def with_mllib_score(rows: DataFrame, stages: PipelineModel) -> DataFrame:
-    """Add `fraud_probability` and `prediction` from any MLlib classifier to scorable rows."""
-    fraud = vector_to_array(F.col("probability"))[1]
-    scored = stages.transform(rows).select(*rows.columns, fraud.alias("fraud_probability"))
-    return scored.withColumn("prediction", (F.col("fraud_probability") > 0.5).cast("double"))
-
-
-def linear_form(spark: SparkSession, stages: PipelineModel) -> LinearModel:
+def linear_form(spark: SparkSession, stages: PipelineModel) -> LinearModel | None:
     """The weights on the unscaled features of MLlib stages that end in a logistic regression.
 
     They are read off the margins of a few probe rows, so the stages may pick, reorder, scale and
-    combine the features. One more row checks that they do nothing else.
+    combine the features. One more row checks that they do nothing else. None for other models.
     """
     if not isinstance(stages.stages[-1], LogisticRegressionModel):
-        raise ValueError("only a logistic regression has weights that can be registered")
+        return None
     step, places = 2.0**20, range(len(FEATURES))
     origin, mixed = [0.0 for _ in places], [place + 1.5 for place in places]
     probes = [origin, mixed, *[[step * (i == place) for i in places] for place in places]]
@@ -164,26 +174,50 @@ def linear_form(spark: SparkSession, stages: PipelineModel) -> LinearModel:
     intercept, at_mixed, *at_steps = [value for _, value in scored]
     weights = tuple((value - intercept) / step for value in at_steps)
     expected = intercept + math.fsum(weight * value for weight, value in zip(weights, mixed))
-    if not math.isclose(at_mixed, expected, rel_tol=1e-9, abs_tol=1e-9):
-        raise ValueError("the model's log-odds are not linear in the features")
-    return LinearModel(intercept, weights)
+    is_linear = math.isclose(at_mixed, expected, rel_tol=1e-9, abs_tol=1e-9)
+    return LinearModel(intercept, weights) if is_linear else None
+
 
+def _fit_by_newton(training: TrainingSet, varying: Sequence[str], balanced: bool) -> Fit:
+    sizes = (2 * training.genuine, 2 * training.frauds) if balanced else (training.size,) * 2
+    usual = {name: training.usual_sizes[name] for name in varying}
+    intercept, weights, loss = newton.fit_weights(training.rows, usual, [1 / n for n in sizes])
+    model = LinearModel(intercept, tuple(weights.get(name, 0.0) for name in FEATURES))
+    return Fit(_as_stages(training.rows.sparkSession, model), model, loss)
 
-def _inputs(training: TrainingSet, features: Sequence[str], decorrelate: bool) -> list[Input]:
+
+def _as_stages(spark: SparkSession, model: LinearModel) -> PipelineModel:
+    """MLlib stages that score as `model` does. Bounds hold their regression at the identity."""
+    one, zero = Matrices.dense(1, 1, [1.0]), Vectors.dense([0.0])
+    identity = LogisticRegression(
+        labelCol="tx_fraud",
+        lowerBoundsOnCoefficients=one,
+        upperBoundsOnCoefficients=one,
+        lowerBoundsOnIntercepts=zero,
+        upperBoundsOnIntercepts=zero,
+    )
+    assembler = VectorAssembler(inputCols=["input_0"], outputCol="features")
+    any_rows = literal_rows(spark, [(-1.0, 0), (0.0, 0), (1.0, 1)], "input_0 double, tx_fraud int")
+    fitted = Pipeline(stages=[assembler, identity]).fit(any_rows)
+    margin = f"{model.intercept}D + {_sql(dict(zip(FEATURES, model.weights)))}"
+    projection = SQLTransformer(statement=f"SELECT *, {margin} AS input_0 FROM __THIS__")
+    return PipelineModel([projection, *fitted.stages])
+
+
+def _inputs(training: TrainingSet, varying: Sequence[str], decorrelate: bool) -> list[Input]:
     """What the optimiser sees of the features that vary.
 
     The windows of one feature are so strongly correlated that a fit on them as they are has not
     converged after a hundred passes over the data. Their contrasts span the same models and take
     about twenty. A penalty is defined on the features' own weights, so it rules the contrasts out.
     """
-    varying = [name for name in features if training.spread(_PLAIN[name]) > 0]
     inputs = []
     for name in varying:
         contrast = _CONTRASTS.get(name)
-        if not (decorrelate and contrast and set(contrast) <= set(varying)):
-            inputs.append(_PLAIN[name])
-        elif training.spread(contrast) > 1e-9 * training.spread(_PLAIN[name]):
-            inputs.append(contrast)
+        has_contrast = decorrelate and contrast and set(contrast) <= set(varying)
+        # Windows that differ by mere rounding would get huge weights, so they go in as they are.
+        is_real = has_contrast and training.spread(contrast) > 1e-9 * training.usual_sizes[name]
+        inputs.append(contrast if is_real else _PLAIN[name])
     # Within a range of one, an input's variance cannot overflow, however wild a value is.
     scaled = [{name: f / training.spread(terms) for name, f in terms.items()} for terms in inputs]
     # MLlib wants an input even where only the intercept is left to fit.

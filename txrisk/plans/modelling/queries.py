@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.jobs import modelling, upkeep
 from txrisk.operators import evaluation, experiments
-from txrisk.settings import TEST, TRAINING
+from txrisk.settings import STAGING_VERSION, TEST, TRAINING
 from txrisk.sources.dataset import Dataset
 from txrisk.sources.literals import literal_rows
 from txrisk.sources.registry import Registry
@@ -86,3 +86,16 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.retrain_and_promote(
         spark, data.path("feature_rows"), registry.path, f"{out}/metrics"
     )
+
+
+def forest_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forest's test scores beside the serving version's, once it is in a copy of the registry."""
+    data, out = Dataset(spark, data_dir), new_folder(spark, "release")
+    return modelling.release_forest(
+        spark,
+        data.path("feature_rows"),
+        data.registry.copy_to(f"{out}/registry").path,
+        metric_log=f"{out}/metrics",
+        target=f"{out}/predictions",
+        serving=STAGING_VERSION,
+    )

@@ -81,6 +81,17 @@ DELIVERED_MESSAGE = struct(
     msg_value=STRING,
 )
 
+# A result together with its place in the result topic, and an entry of the scorer's quarantine.
+PUBLISHED_RESULT = struct(
+    result_id=BIGINT,
+    msg_shard=INT,
+    msg_offset=BIGINT,
+    published_at=TIMESTAMP,
+    msg_key=STRING,
+    msg_value=STRING,
+)
+QUARANTINE_ENTRY = struct(quarantine_id=BIGINT, message_id=BIGINT, quarantined_at=TIMESTAMP)
+
 FILE_LINE = struct(line_id=BIGINT, file_name=STRING, line_no=BIGINT, line_text=STRING)
 ARRIVAL = struct(arrival_id=BIGINT, arrived_at=TIMESTAMP, **_TRANSACTION_TYPES)
 SCORED_ARRIVAL = struct(
@@ -103,12 +114,14 @@ FEATURE_ROW = struct(
 )
 
 # `source` names the run or the stream batch that published the version, where that is known.
+# A version has either an intercept and weights, or the path of its saved MLlib `stages`.
 MODEL_VERSION = struct(
     model_version=BIGINT,
     registered_at=TIMESTAMP,
     intercept=DOUBLE,
     weights=ArrayType(DOUBLE),
     source=STRING,
+    stages=STRING,
 )
 
 METRIC_ENTRY = struct(

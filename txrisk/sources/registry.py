@@ -1,23 +1,26 @@
 """The model registry: a Parquet table with one row for each numbered version of the model.
 
-It grows by one row for each training run, whatever the size of the data. Version numbers are
-taken without a lock, so only one job at a time may publish to a registry.
+It grows by one row for each training run, whatever the size of the data. The stages of a whole
+pipeline are saved inside the registry before its row is added. Version numbers are taken without a
+lock, so only one job at a time may publish to a registry.
 """
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.model import LinearModel
+from txrisk.model import LinearModel, Model, StagedModel
 from txrisk.schemas import BIGINT, MODEL_VERSION, STRING, TIMESTAMP, struct
 from txrisk.settings import STAGING_VERSION
 from txrisk.sources import filesystem, parquet
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.literals import literal_rows
 
-_ROLES = "_roles"
+_ROLES, _STAGES = "_roles", "_stages"
 _ROLE = struct(role=STRING, model_version=BIGINT, decided_at=TIMESTAMP)
 
 
@@ -31,21 +34,24 @@ class Registry:
             return literal_rows(self.spark, [], MODEL_VERSION)
         return self.spark.read.schema(MODEL_VERSION).parquet(self.path)
 
-    def load_versions(self, *versions: int) -> dict[int, LinearModel]:
+    def load_versions(self, *versions: int) -> dict[int, Model]:
         """The named versions, or all of them if none is named, in ascending order."""
-        table = self.table().select("model_version", "intercept", "weights")
+        table = self.table().select("model_version", "intercept", "weights", "stages")
         if versions:
             table = table.where(F.col("model_version").isin(*versions))
-        models: dict[int, LinearModel] = {}
-        for number, intercept, weights in table.collect():
+        models: dict[int, Model] = {}
+        for number, intercept, weights, stages in table.collect():
             if number in models:
                 raise ValueError(f"model version {number} is registered twice in {self.path}")
-            models[number] = LinearModel(intercept, tuple(weights))
+            if stages:
+                models[number] = StagedModel(PipelineModel.load(stages))
+            else:
+                models[number] = LinearModel(intercept, tuple(weights))
         if absent := sorted(set(versions) - set(models)):
             raise LookupError(f"model version {absent[0]} is not registered in {self.path}")
         return dict(sorted(models.items()))
 
-    def load(self, version: int | None = None) -> LinearModel:
+    def load(self, version: int | None = None) -> Model:
         """One version by its number; without a number, the one that serves."""
         version = self.serving_version() if version is None else version
         return self.load_versions(version)[version]
@@ -59,10 +65,15 @@ class Registry:
         found = self.table().where(F.col("source") == source).select("model_version").first()
         return found.model_version if found else None
 
-    def publish(self, model: LinearModel, source: str) -> int:
+    def publish(self, model: Model, source: str) -> int:
         """Register `model` under the next version number, which is returned."""
         version = self.latest_version() + 1
-        row = (version, datetime.now(timezone.utc), model.intercept, model.weights, source)
+        if isinstance(model, StagedModel):
+            terms, stages = (None, None), f"{self.path}/{_STAGES}/{version}-{uuid.uuid4().hex}"
+            model.stages.save(stages)
+        else:
+            terms, stages = (model.intercept, model.weights), None
+        row = (version, datetime.now(timezone.utc), *terms, source, stages)
         parquet.write(literal_rows(self.spark, [row], MODEL_VERSION), self.path, "append")
         return version
 

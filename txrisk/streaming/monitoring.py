@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions import clock, metrics
 from txrisk.functions.numbers import percent, sum_if
+from txrisk.operators.scoring import with_margins
 from txrisk.sources.registry import Registry
 from txrisk.sources.topics import Source
 from txrisk.streaming.runtime import Run
@@ -21,8 +22,8 @@ def count_frauds(
     version: int | None = None,
 ) -> StreamingQuery:
     """Keep a one-row table of the messages seen, scored and predicted fraud so far."""
-    flagged = Registry(spark, registry).load(version).margin() > 0
-    totals = decoded(spark, source, run).agg(
+    model, flagged = Registry(spark, registry).load(version), F.col("margin") > 0
+    totals = model.with_margin(decoded(spark, source, run), "margin").agg(
         F.lit("fraud").alias("counter"),
         F.count("*").alias("n_messages"),
         F.count_if("valid").alias("n_scored"),
@@ -69,9 +70,8 @@ def compare_in_shadow(
     """Keep a table of two versions' metrics on the same labelled messages."""
     models = Registry(spark, registry).load_versions(serving, shadow)
     labelled = decoded(spark, source, run).where(F.col("valid") & metrics.is_labelled())
-    flags = labelled.select(
-        "tx_fraud", *[(model.margin() > 0).alias(f"by_{n}") for n, model in models.items()]
-    )
+    scored = with_margins(labelled, **{f"by_{n}": model for n, model in models.items()})
+    flags = scored.selectExpr("tx_fraud", *[f"by_{n} > 0 AS by_{n}" for n in models])
     disagree = F.col(f"by_{serving}") != F.col(f"by_{shadow}")
     # One aggregate without groups, so that both versions have a row from the first batch on.
     counts = [

@@ -3,18 +3,14 @@
 Where a job takes a model `version`, leaving it out means the version that serves at its start.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.model import LinearModel
+from txrisk.model import Model, StagedModel
 from txrisk.operators import events
 from txrisk.operators.scoring import with_score
-from txrisk.operators.training import with_mllib_score
 from txrisk.schemas import EVENT_FIELDS
 from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.registry import Registry
@@ -34,16 +30,16 @@ def score_topic(
     version: int | None = None,
 ) -> StreamingQuery:
     """Publish a keyed result for every valid message, and set the invalid ones aside."""
-    score = partial(with_score, model=Registry(spark, registry).load(version))
-    return _publish_results(decoded(spark, source, run), score, sink, quarantine, run)
+    model = Registry(spark, registry).load(version)
+    return _publish_results(decoded(spark, source, run), model, sink, quarantine, run)
 
 
 def score_topic_with_saved_model(
     spark: SparkSession, source: Source, sink: Sink, model_path: str, quarantine: str, run: Run
 ) -> StreamingQuery:
     """Publish results as the stream scorer does, from any saved MLlib classifier."""
-    score = partial(with_mllib_score, stages=PipelineModel.load(model_path))
-    return _publish_results(decoded(spark, source, run), score, sink, quarantine, run)
+    model = StagedModel(PipelineModel.load(model_path))
+    return _publish_results(decoded(spark, source, run), model, sink, quarantine, run)
 
 
 def sort_out_messages(
@@ -83,13 +79,13 @@ def upsert_scores(
     version: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of each transaction's current score: that of its last valid message."""
-    last = F.max(F.struct("arrived_at", "message_id", "fraud_probability", "prediction"))
+    last = F.max(F.struct(*source.order, "fraud_probability", "prediction"))
     current = (
         scored_events(spark, source, registry, run, version)
         .groupBy("transaction_id")
         .agg(last.alias("last"), F.count("*").alias("n_deliveries"))
         .select("transaction_id", "last.*", "n_deliveries")
-        .drop("arrived_at")
+        .select("transaction_id", "message_id", "fraud_probability", "prediction", "n_deliveries")
     )
     return run.into_table(current, target, key=["transaction_id"], large_state=True)
 
@@ -122,22 +118,18 @@ def scored_events(
     return with_score(decoded(spark, source, run).where("valid"), model)
 
 
-def versioned_scores(valid: DataFrame, version: int, model: LinearModel, *keep: str) -> DataFrame:
+def versioned_scores(valid: DataFrame, version: int, model: Model, *keep: str) -> DataFrame:
     stamped = valid.withColumn("model_version", F.lit(version).cast("bigint"))
     return with_score(stamped, model).select(*SCORE_COLUMNS, *keep)
 
 
 def _publish_results(
-    messages: DataFrame,
-    score: Callable[[DataFrame], DataFrame],
-    sink: Sink,
-    quarantine: str,
-    run: Run,
+    messages: DataFrame, model: Model, sink: Sink, quarantine: str, run: Run
 ) -> StreamingQuery:
     publish = sink.batch_writer(messages.sparkSession)
 
     def write(valid: DataFrame, batch_id: int) -> None:
-        publish(events.to_result_messages(score(valid)), batch_id)
+        publish(events.to_result_messages(with_score(valid, model)), batch_id)
 
     return _with_quarantine(messages, write, quarantine, run)
 
