@@ -59,7 +59,10 @@ def write_folder(folder: Path) -> Path:
         "predict_requests": _requests(dice, recent),
         "model_versions": version_rows(),
         "run_metrics": _metrics(dice),
+        "scoring_quarantine": _quarantine(dice),
     }
+    unsent = _messages(dice, features)[:50]
+    tables["scoring_results"] = _results(dice, tables["scoring_messages"] + unsent)
     for name, rows in tables.items():
         dice.shuffle(rows)
         for part in range(3):
@@ -159,6 +162,26 @@ def _messages(dice: random.Random, rows: list[dict]) -> list[dict]:
     return messages
 
 
+def _results(dice: random.Random, messages: list[dict]) -> list[dict]:
+    """Only the id in a result is ever read, so a message's own text can stand for its result."""
+    waits = [-HOUR, SECOND * 0, SECOND * 0.0019, 7 * SECOND, HOUR, 13 * HOUR]
+    return [
+        each | {"result_id": number, "published_at": each["arrived_at"] + dice.choice(waits)}
+        for number, each in enumerate(dice.choices(messages, k=520))
+    ]
+
+
+def _quarantine(dice: random.Random) -> list[dict]:
+    return [
+        {
+            "quarantine_id": number,
+            "message_id": dice.choice([None, 7, dice.randrange(600), dice.randrange(600)]),
+            "quarantined_at": NOON,
+        }
+        for number in range(160)
+    ]
+
+
 def _requests(dice: random.Random, rows: list[dict]) -> list[dict]:
     return [
         {

@@ -15,7 +15,7 @@ from txrisk.plans.catalog import QUERIES
 from txrisk.session import get_session
 from txrisk.settings import WINDOWS, Period, Windows, utc
 from txrisk.sources.tables import write_table
-from txrisk.sources.topics import Archive, Folder, Kafka, Sink, Source
+from txrisk.sources.topics import Archive, Folder, Kafka, Sink, Source, Topic
 from txrisk.sources.workspace import scratch_scope
 from txrisk.streaming import monitoring, refresh, scoring, tracking, transactions
 from txrisk.streaming.runtime import Run
@@ -43,6 +43,7 @@ JOBS = {
     **REPORTS,
     "fit-and-score": modelling.fit_and_score,
     "fit-challenger": modelling.fit_challenger,
+    "release-forest": modelling.release_forest,
     "score-table": serving.score_table,
     "score-with-saved-model": serving.score_with_saved_model,
     "files-to-scores": serving.files_to_scores,
@@ -50,6 +51,7 @@ JOBS = {
     "check-known-frauds": serving.check_known_frauds,
     "publish-features": serving.publish_features,
     "replay-sample": serving.replay_sample,
+    "repair-results": serving.repair_results,
     "stream-score": scoring.score_topic,
     "stream-score-with-saved-model": scoring.score_topic_with_saved_model,
     "stream-sort-out": scoring.sort_out_messages,
@@ -70,6 +72,7 @@ JOBS = {
     "serve-version": upkeep.serve_version,
 }
 
+_TOPIC_TYPES = (Source, Sink, Topic)
 _TOPIC_HELP = "kafka://HOST:PORT[,HOST:PORT]/TOPIC, a folder, or for a source archive:PATH"
 
 # How a parameter of each annotated type is given as one option.
@@ -81,8 +84,7 @@ _OPTION_BY_TYPE = {
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": utc, "metavar": "TIME"},
     Period: {"type": utc, "nargs": 2, "metavar": ("FROM", "TO")},
-    Source: {"metavar": "TOPIC", "help": _TOPIC_HELP},
-    Sink: {"metavar": "TOPIC", "help": _TOPIC_HELP},
+    **{kind: {"metavar": "TOPIC", "help": _TOPIC_HELP} for kind in _TOPIC_TYPES},
 }
 
 
@@ -156,7 +158,7 @@ def _add_options(command: argparse.ArgumentParser, parameters: list[inspect.Para
                 default=parameter.default,
                 **_OPTION_BY_TYPE[parameter.annotation],
             )
-    if any(parameter.annotation in (Source, Sink) for parameter in parameters):
+    if any(parameter.annotation in _TOPIC_TYPES for parameter in parameters):
         # A file, so that credentials show neither in the process list nor in the shell's history.
         add("--kafka-options", type=Path, metavar="FILE", help="lines of OPTION=VALUE")
 
@@ -169,7 +171,7 @@ def _value(parameter: inspect.Parameter, given: argparse.Namespace) -> object:
     value = getattr(given, parameter.name)
     if parameter.annotation is Period and not isinstance(value, Period):
         return Period.of(*value)
-    if parameter.annotation in (Source, Sink):
+    if parameter.annotation in _TOPIC_TYPES:
         topic = _topic(value, given.kafka_options)
         if not isinstance(topic, parameter.annotation):
             raise ValueError(f"{value} cannot be published to")

@@ -15,14 +15,15 @@ from txrisk.functions import clock
 from txrisk.functions.numbers import percent
 from txrisk.jobs.feature_store import build_features
 from txrisk.jobs.ingest import clean_files
+from txrisk.jobs.paths import replaces
+from txrisk.model import Model, StagedModel
 from txrisk.operators import events, scoring
 from txrisk.operators.requests import answer
-from txrisk.operators.training import with_mllib_score
 from txrisk.schemas import EVENT_FIELDS, REQUEST
 from txrisk.sources import filesystem, raw_files
 from txrisk.sources.registry import Registry
 from txrisk.sources.tables import read_table, write_table
-from txrisk.sources.topics import Sink
+from txrisk.sources.topics import Sink, Source, Topic
 from txrisk.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,7 @@ class FraudCheck(NamedTuple):
     caught_pct: float | None
 
 
+@replaces("target", "quarantine")
 def score_table(
     spark: SparkSession,
     features: str,
@@ -50,20 +52,17 @@ def score_table(
     version: int | None = None,
 ) -> DataFrame:
     """Score a whole feature table, setting aside the rows with a missing or infinite feature."""
-    model, rows = Registry(spark, registry).load(version), read_table(spark, features)
-    write_table(scoring.unscorable(rows), quarantine)
-    scored = scoring.with_score(scoring.scorable(rows), model)
-    return write_table(scored.select(*_PREDICTION), target)
+    model = Registry(spark, registry).load(version)
+    return _write_scores(read_table(spark, features), model, target, quarantine)
 
 
+@replaces("target", "quarantine")
 def score_with_saved_model(
     spark: SparkSession, features: str, model_path: str, target: str, quarantine: str
 ) -> DataFrame:
     """Score a whole feature table with any saved MLlib classifier, such as a forest."""
-    stages, rows = PipelineModel.load(model_path), read_table(spark, features)
-    write_table(scoring.unscorable(rows), quarantine)
-    scored = with_mllib_score(scoring.scorable(rows), stages)
-    return write_table(scored.select(*_PREDICTION), target)
+    model = StagedModel(PipelineModel.load(model_path))
+    return _write_scores(read_table(spark, features), model, target, quarantine)
 
 
 def files_to_scores(
@@ -93,6 +92,7 @@ def files_to_scores(
     return read_table(spark, scores)
 
 
+@replaces("target", "quarantine")
 def score_requests(
     spark: SparkSession,
     requests: str,
@@ -115,6 +115,7 @@ def score_requests(
     return Answers(rows, n_predicted_fraud)
 
 
+@replaces("bodies")
 def check_known_frauds(
     spark: SparkSession, features: str, registry: str, bodies: str, version: int | None = None
 ) -> FraudCheck:
@@ -156,3 +157,36 @@ def replay_sample(
     rows = read_table(spark, features).select(*EVENT_FIELDS)
     drawn = rows.orderBy(F.xxhash64(F.lit(seed), "transaction_id")).limit(size)
     sink.append(events.to_messages(drawn))
+
+
+def repair_results(
+    spark: SparkSession, source: Source, results: Topic, registry: str, version: int | None = None
+) -> DataFrame:
+    """Publish a result for each transaction that has a valid message but no result, and list them.
+
+    A transaction is scored by its last valid message. What is missing is read off the result topic
+    itself, so a rerun, also after a stop, publishes nothing twice.
+    """
+    model = Registry(spark, registry).load(version)
+    answered = events.with_named_transaction(results.delivered(spark))
+    valid = events.decode_messages(source.delivered(spark)).where("valid")
+    last = F.max(F.struct(*source.order, *_PREDICTION[1:])).alias("last")
+    missing = materialize(
+        scoring.with_score(valid, model)
+        .groupBy("transaction_id")
+        .agg(last)
+        # An anti join would be moved below the aggregate, where a transaction has many rows.
+        .join(answered.groupBy("transaction_id").count(), "transaction_id", "left")
+        .where("count IS NULL")
+        .select("transaction_id", "last.message_id", *[f"last.{c}" for c in _PREDICTION[1:]])
+    )
+    if n_missing := missing.count():
+        results.amend(events.to_result_messages(missing))
+    log.info("results published: %d", n_missing)
+    return missing
+
+
+def _write_scores(rows: DataFrame, model: Model, target: str, quarantine: str) -> DataFrame:
+    write_table(scoring.unscorable(rows), quarantine)
+    scored = scoring.with_score(scoring.scorable(rows), model)
+    return write_table(scored.select(*_PREDICTION), target)

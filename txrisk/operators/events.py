@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from txrisk.functions import clock
 from txrisk.operators.scoring import has_value_sql
-from txrisk.schemas import DOUBLE, EVENT, EVENT_FIELDS, RESULT, STRING, struct
+from txrisk.schemas import BIGINT, DOUBLE, EVENT, EVENT_FIELDS, RESULT, STRING, struct
 
 _WRITE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
 _MILLISECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
@@ -30,6 +30,7 @@ _TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
 _NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _WHOLE_NUMBER = r"^([+-]?\d++)(\.0*+)?\z"
+_POINTED_INTEGER_FIELD = rf'("(?:{"|".join(_INTEGERS)})"\s*:\s*)(-?(?:0|[1-9]\d*+)\.\d++)(?![eE])'
 
 
 def to_messages(rows: DataFrame) -> DataFrame:
@@ -80,6 +81,13 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     return _decode(requests, "request_body", convert=True)
 
 
+def with_named_transaction(records: DataFrame) -> DataFrame:
+    """Add the `transaction_id` in `msg_value`, if that is a JSON object with it as an integer."""
+    named = F.from_json("msg_value", struct(transaction_id=BIGINT, _fault=STRING), _READ_OPTIONS)
+    transaction_id = F.expr("IF(_named._fault IS NULL, _named.transaction_id, NULL)")
+    return _once(records, _named=named).withColumn("transaction_id", transaction_id).drop("_named")
+
+
 def invalid_messages(decoded: DataFrame) -> DataFrame:
     """The decoded messages that cannot be scored, as they came, with their first fault."""
     fault = F.get("faults", 0)
@@ -99,15 +107,16 @@ def _keyed(rows: DataFrame, shape: StructType, time_format: str) -> DataFrame:
 
 
 def _decode(rows: DataFrame, column: str, convert: bool) -> DataFrame:
-    def parse(schema: StructType) -> Column:
-        return F.from_json(column, schema, _READ_OPTIONS)
+    # The parser would take a number with a point through a double. In quotes it keeps its digits.
+    exact = F.regexp_replace(column, _POINTED_INTEGER_FIELD, '$1"$2"') if convert else column
 
     # Sound text is parsed once. Only text in which that found a fault is parsed again, with
     # every field as text, to tell a broken object from an ill-typed field.
-    parsed = _once(rows, _typed=parse(_AS_TYPED))
+    parsed = _once(rows, _typed=F.from_json(column, _AS_TYPED, _READ_OPTIONS))
+    as_text = F.from_json(exact, _AS_TEXT, _READ_OPTIONS)
     parsed = _once(
         parsed,
-        _text=F.when(F.col("_typed._fault").isNotNull(), parse(_AS_TEXT)),
+        _text=F.when(F.col("_typed._fault").isNotNull(), as_text),
         _ts=_to_time(F.col("_typed.ts")),
     )
     values = {name: f"_typed.{name}" for name in EVENT_FIELDS} | {"ts": "_ts"}
@@ -161,7 +170,7 @@ def _to_double(text: Column) -> Column:
 
 def _to_integer(text: Column) -> Column:
     """Digits are converted as digits, so that an id beyond 2**53 stays exact."""
-    number = _to_double(text)
+    number = F.when(text.rlike("[eE]"), _to_double(text))
     return F.when(
         text.rlike(_WHOLE_NUMBER), F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
-    ).when((number == F.rint(number)) & (F.abs(number) < 2.0**63), number.try_cast("bigint"))
+    ).when((number == F.rint(number)) & (F.abs(number) < 2.0**53), number.try_cast("bigint"))

@@ -1,7 +1,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.jobs import serving
-from txrisk.operators import delivery, events, requests
+from txrisk.operators import delivery, events, outcomes, requests
 from txrisk.schemas import EVENT_FIELDS
 from txrisk.settings import STAGING_VERSION
 from txrisk.sources.dataset import Dataset
@@ -91,3 +91,22 @@ def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the topic that were lost, so that they can be sent again."""
     return delivery.lost_offsets(Dataset(spark, data_dir).read("scoring_messages"))
+
+
+def scoring_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages with no outcome or several, and the outcomes without a message."""
+    tables = ("scoring_messages", "scoring_results", "scoring_quarantine")
+    return outcomes.reconcile(*map(Dataset(spark, data_dir).read, tables))
+
+
+def scoring_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how long transactions waited for their score and how many were queued."""
+    data = Dataset(spark, data_dir)
+    return outcomes.lag_profile(data.read("scoring_messages"), data.read("scoring_results"))
+
+
+def repair_result_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that a faulty run left out, as published to a copy of its result topic."""
+    data, results = Dataset(spark, data_dir), Folder(new_folder(spark, "results"))
+    results.append(data.read("scoring_results").selectExpr("msg_key AS key", "msg_value AS value"))
+    return serving.repair_results(spark, data.topic, results, data.registry.path, STAGING_VERSION)

@@ -21,6 +21,8 @@ TABLES = {
     "tx_arrivals": schemas.ARRIVAL,
     "feature_rows": schemas.FEATURE_ROW,
     "scoring_messages": schemas.DELIVERED_MESSAGE,
+    "scoring_results": schemas.PUBLISHED_RESULT,
+    "scoring_quarantine": schemas.QUARANTINE_ENTRY,
     "predict_requests": schemas.REQUEST,
     "model_versions": schemas.MODEL_VERSION,
     "run_metrics": schemas.METRIC_ENTRY,
