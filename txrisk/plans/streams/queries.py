@@ -7,6 +7,7 @@ from txrisk.jobs import ingest, serving
 from txrisk.operators import events
 from txrisk.settings import LATEST_VERSION, STAGING_VERSION, utc
 from txrisk.sources.dataset import Dataset
+from txrisk.sources.pacing import ALL_AT_ONCE, MESSAGES_PER_CORE
 from txrisk.sources.tables import read_table
 from txrisk.sources.topics import Archive, Folder, Source
 from txrisk.sources.workspace import new_folder
@@ -14,7 +15,9 @@ from txrisk.streaming import monitoring, refresh, replay, scoring, tracking, tra
 from txrisk.streaming.runtime import Run
 
 ROLLOUT_AT = utc("2022-12-01")
-REFRESH_DELIVERIES = 3
+
+# A table that is replayed to a stream comes in this many parts at least.
+DELIVERIES = 3
 
 
 def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +80,7 @@ def stream_restart_new_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a stream stopped at `ROLLOUT_AT` and resumed with the latest version."""
     data, out = Dataset(spark, data_dir), new_folder(spark, "rollout")
     inbox, table, run = Archive(f"{out}/inbox"), f"{out}/scores", Run(f"{out}/checkpoint")
-    steps = replay.deliveries(data.read("scoring_messages"), inbox, [ROLLOUT_AT])
+    steps = replay.deliveries(data.read("scoring_messages"), inbox.path, [ROLLOUT_AT])
     for _, version in zip(steps, (STAGING_VERSION, LATEST_VERSION)):
         query = scoring.append_scores(spark, inbox, data.registry.path, table, run, version)
         query.awaitTermination()
@@ -87,13 +90,13 @@ def stream_restart_new_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid message's score and version, from one stream that refits as the topic arrives.
 
-    The topic is delivered in `REFRESH_DELIVERIES` parts while the stream runs. Versions are
+    The topic is delivered in `DELIVERIES` parts while the stream runs. Versions are
     published to a copy of the registry.
     """
     data, out = Dataset(spark, data_dir), new_folder(spark, "refresh")
     inbox, table = Archive(f"{out}/inbox"), f"{out}/scores"
     messages, registry = data.read("scoring_messages"), data.registry.copy_to(f"{out}/registry")
-    steps = replay.deliveries(messages, inbox, replay.even_cuts(messages, REFRESH_DELIVERIES))
+    steps = replay.deliveries(messages, inbox.path, replay.even_cuts(messages, DELIVERIES))
     next(steps)
     run = Run(f"{out}/checkpoint", interval="100 milliseconds")
     query = refresh.score_and_refit(spark, inbox, registry.path, table, run)
@@ -114,24 +117,24 @@ def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's current spending features, as kept by the transaction stream."""
-    feed = Dataset(spark, data_dir).path("card_transactions")
-    return _caught_up(spark, tracking.track_customers, transactions=feed)
+    feed = Dataset(spark, data_dir).read("card_transactions")
+    return _replayed(feed, "tx_datetime", tracking.track_customers)
 
 
 def stream_terminal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every terminal's current delayed risk, as kept by the transaction stream."""
-    feed = Dataset(spark, data_dir).path("card_transactions")
-    return _caught_up(spark, tracking.track_terminals, transactions=feed)
+    feed = Dataset(spark, data_dir).read("card_transactions")
+    return _replayed(feed, "tx_datetime", tracking.track_terminals)
 
 
 def stream_raw_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of each new arrival, from the features that were known when it came."""
     data, history = Dataset(spark, data_dir), new_folder(spark, "clean")
     ingest.clean_table(spark, data.path("card_transactions"), history)
-    scores = _caught_up(
-        spark,
+    scores = _replayed(
+        data.read("tx_arrivals"),
+        "arrived_at",
         transactions.score_arrivals,
-        arrivals=data.path("tx_arrivals"),
         history=history,
         registry=data.registry.path,
         version=STAGING_VERSION,
@@ -153,6 +156,19 @@ def _caught_up(spark: SparkSession, job: Callable[..., StreamingQuery], **inputs
     return read_table(spark, f"{out}/table")
 
 
+def _replayed(
+    feed: DataFrame, time: str, job: Callable[..., StreamingQuery], **inputs
+) -> DataFrame:
+    """Give a job `feed` in bounded batches in order of `time`, restarting it for each."""
+    spark, out = feed.sparkSession, new_folder(feed.sparkSession, job.__name__)
+    inbox, table, run = f"{out}/inbox", f"{out}/table", Run(f"{out}/checkpoint", limits=ALL_AT_ONCE)
+    batch_rows = spark.sparkContext.defaultParallelism * MESSAGES_PER_CORE
+    cuts = replay.even_cuts(feed, DELIVERIES + feed.count() // batch_rows, time)
+    for _ in replay.deliveries(feed, inbox, cuts, time):
+        job(spark, inbox, target=table, run=run, **inputs).awaitTermination()
+    return read_table(spark, table)
+
+
 def _served(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> DataFrame:
     data = Dataset(spark, data_dir)
     return _caught_up(

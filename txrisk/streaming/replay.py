@@ -1,4 +1,4 @@
-"""Replaying an archived topic into a folder, in the order in which its messages arrived."""
+"""Replaying a stored table into a folder that a stream watches, in order of time."""
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from txrisk.settings import utc
 from txrisk.sources import parquet
-from txrisk.sources.topics import Archive
 
 
-def deliveries(messages: DataFrame, inbox: Archive, cuts: Sequence[datetime]) -> Iterator[None]:
-    """Add to `inbox`, one step at a time, the messages before each cut and then the rest."""
+def deliveries(
+    rows: DataFrame, inbox: str, cuts: Sequence[datetime], time: str = "arrived_at"
+) -> Iterator[None]:
+    """Add to `inbox`, one step at a time, the rows before each cut and then the rest.
+
+    Rows without a `time` come with the first step.
+    """
     for start, end in pairwise([None, *cuts, None]):
-        part = messages if start is None else messages.where(F.col("arrived_at") >= start)
-        part = part if end is None else part.where(F.col("arrived_at") < end)
-        parquet.write(part, inbox.path, "append")
+        part = rows if start is None else rows.where(F.col(time) >= start)
+        part = part if end is None else part.where(F.col(time).isNull() | (F.col(time) < end))
+        parquet.write(part, inbox, "append")
         yield
 
 
-def even_cuts(messages: DataFrame, parts: int) -> list[datetime]:
-    """Arrival times that divide `messages` into about equal parts."""
+def even_cuts(rows: DataFrame, parts: int, time: str = "arrived_at") -> list[datetime]:
+    """Times that divide `rows` into about equal parts."""
     shares = [step / parts for step in range(1, parts)]
-    (cuts,) = messages.agg(F.percentile_approx(F.unix_micros("arrived_at"), shares, 100)).first()
+    (cuts,) = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 30 * parts)).first()
     return [utc("1970-01-01") + timedelta(microseconds=cut) for cut in sorted(set(cuts or []))]

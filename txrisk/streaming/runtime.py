@@ -23,6 +23,9 @@ _STATE_ON_DISK = {
 }
 _SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
+# A table of upserts is summed up after this many batches, so that reading it stays fast.
+COMPACT_EVERY = 100
+
 
 @dataclass(frozen=True)
 class Run:
@@ -38,7 +41,11 @@ class Run:
     limits: Mapping[str, str] = field(default_factory=dict)
 
     def start(
-        self, stream: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        write: Callable[[DataFrame, int], object],
+        mode: str = "append",
+        large_state: bool = False,
     ) -> StreamingQuery:
         """Hand each batch of `stream` to `write`, which may see the last one again on a restart."""
 
@@ -48,16 +55,22 @@ class Run:
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy).trigger(**pace)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        # A query copies the session's settings as it starts, so they are only needed until then.
+        with session_defaults(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def into_table(
         self, stream: DataFrame, path: str, key: Sequence[str] = (), large_state: bool = False
     ) -> StreamingQuery:
         """Write what each batch adds or revises to a table; with a `key`, as upserts."""
         table = BatchLog.create(stream.sparkSession, path, stream.schema, key)
-        # A query copies the session's settings as it starts, so they are only needed until then.
-        with session_defaults(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
-            return self.start(stream, table.write, mode="update")
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            table.write(batch, batch_id)
+            if key and (batch_id + 1) % COMPACT_EVERY == 0:
+                table.compact()
+
+        return self.start(stream, write, "update", large_state)
 
 
 def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:

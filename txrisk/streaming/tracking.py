@@ -1,25 +1,28 @@
 """Keeping each customer's and each terminal's features current from a stream of transactions.
 
-Exact repeats count once and late rows count however late, so the rows that a key's windows can
-still see must be kept. For a busy key they are too many for one value of state. They go to a
-ledger table instead, and each batch totals anew the keys that it touched.
+A key's state is its count and sum for each tick (a second, or an hour) that its windows can still
+see. That is bounded by the length of the windows, however busy the key is. A batch reads no table,
+and touches only the state of its own rows and keys. Exact repeats count once and late rows count
+however late, so there is no watermark.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txrisk.functions import clock
 from txrisk.operators import cleaning, features
 from txrisk.operators.trailing import Spans
-from txrisk.schemas import TRANSACTION, TRANSACTION_COLUMNS
+from txrisk.schemas import TRANSACTION
 from txrisk.settings import WINDOWS, Windows
-from txrisk.skew import absent_from, fits_broadcast, join_by_key
-from txrisk.sources.batch_log import BatchLog
 from txrisk.sources.topics import watch_table
-from txrisk.sources.workspace import materialize
 from txrisk.streaming.runtime import Run
 
 
@@ -27,100 +30,79 @@ def track_customers(
     spark: SparkSession, transactions: str, target: str, run: Run, windows: Windows = WINDOWS
 ) -> StreamingQuery:
     """Keep a table of each customer's spending features as of their latest payment."""
-    tracker = _Tracker(
-        key="customer_id",
-        value="tx_amount",
-        tick_seconds=1,
-        spans={w: (0, w * clock.DAY) for w in windows.days},
-        latest_name="last_ts",
-        features=features.customer_features(windows),
-    )
-    return tracker.start(spark, transactions, target, run)
+    spans = {w: (0, w * clock.DAY) for w in windows.days}
+    payments = _new_payments(spark, transactions, run)
+    totals = _totals(payments, "customer_id", F.unix_seconds("tx_datetime"), "tx_amount", spans)
+    last_ts = F.timestamp_seconds("latest").alias("last_ts")
+    current = totals.select("customer_id", last_ts, *features.customer_features(windows))
+    return run.into_table(current, target, key=["customer_id"], large_state=True)
 
 
 def track_terminals(
     spark: SparkSession, transactions: str, target: str, run: Run, windows: Windows = WINDOWS
 ) -> StreamingQuery:
     """Keep a table of each terminal's delayed risk as of the hour of its latest payment."""
-    tracker = _Tracker(
-        key="terminal_id",
-        value="tx_fraud",
-        tick_seconds=clock.HOUR,
-        spans=windows.terminal_hours,
-        latest_name="last_hour",
-        features=features.terminal_features(windows),
-    )
-    return tracker.start(spark, transactions, target, run)
-
-
-@dataclass(frozen=True)
-class _Tracker:
-    """Totals `value` for each `key` over `spans` of ticks back from the key's latest tick."""
-
-    key: str
-    value: str
-    tick_seconds: int
-    spans: Spans
-    latest_name: str
-    features: list[Column]
-
-    def start(self, spark: SparkSession, source: str, target: str, run: Run) -> StreamingQuery:
-        ledger = BatchLog.create(spark, f"{target}/_ledger", TRANSACTION)
-        no_rows = ledger.read(before=0).withColumn("latest_tick", self._tick)
-        table = BatchLog.create(spark, target, self._totals(no_rows).schema, [self.key])
-
-        def update(batch: DataFrame, batch_id: int) -> None:
-            recent = self._recent(ledger.read(before=batch_id), batch)
-            latest = self._latest_ticks(batch, recent)
-            # No salt can part exact copies, so they collapse first if the join has to shuffle.
-            rows = batch if fits_broadcast(latest) else batch.distinct()
-            new = self._in_reach(rows, latest).drop("latest_tick").distinct()
-            if batch_id > 0:
-                new = absent_from(materialize(new), recent, TRANSACTION_COLUMNS)
-            known = recent.union(ledger.write(new, batch_id))
-            table.write(self._totals(self._in_reach(known, latest)), batch_id)
-
-        stream = watch_table(spark, source, TRANSACTION, **run.limits)
-        return run.start(cleaning.sound(stream), update)
-
-    @property
-    def _tick(self) -> Column:
-        return F.floor(F.unix_seconds("tx_datetime") / self.tick_seconds)
-
-    @property
-    def _reach(self) -> int:
-        return max(farthest for _, farthest in self.spans.values())
-
-    def _recent(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The stored rows that can matter to `batch`. Older files are skipped by their footers."""
-        earliest = None if stored.isEmpty() else batch.agg(F.min(self._tick)).first()[0]
-        if earliest is None:
-            return stored.limit(0)
-        since = F.timestamp_seconds(F.lit((earliest - self._reach) * self.tick_seconds))
-        return stored.where(F.col("tx_datetime") >= since)
-
-    def _latest_ticks(self, batch: DataFrame, recent: DataFrame) -> DataFrame:
-        """The `latest_tick` of each key in `batch`, which may be that of a stored row."""
-        rows = batch.withColumn("is_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
-        by_key = rows.groupBy(self.key).agg(
-            F.max(self._tick).alias("latest_tick"), F.bool_or("is_new").alias("touched")
-        )
-        return materialize(by_key.where("touched").drop("touched"))
-
-    def _in_reach(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
-        placed = join_by_key(rows, latest, [self.key], spread_by=TRANSACTION_COLUMNS)
-        return placed.where(F.col("latest_tick") - self._tick <= self._reach)
-
-    def _totals(self, rows: DataFrame) -> DataFrame:
-        totals = [
-            F.expr(f"sum(IF(age BETWEEN {near} AND {far}, {term}, 0)) AS {measure}_{w}")
-            for w, (near, far) in self.spans.items()
-            for measure, term in (("n", 1), ("sum", self.value))
-        ]
-        latest = F.timestamp_seconds(F.col("latest_tick") * self.tick_seconds)
-        return (
-            rows.withColumn("age", F.col("latest_tick") - self._tick)
-            .groupBy(self.key, "latest_tick")
-            .agg(*totals)
-            .select(self.key, latest.alias(self.latest_name), *self.features)
+    payments, hour = _new_payments(spark, transactions, run), clock.epoch_hour("tx_datetime")
+    totals = _totals(payments, "terminal_id", hour, "tx_fraud", windows.terminal_hours)
+    last_hour = F.timestamp_seconds(F.col("latest") * clock.HOUR).alias("last_hour")
+    current = totals.select("terminal_id", last_hour, *features.terminal_features(windows))
+    return run.into_table(current, target, key=["terminal_id"], large_state=True)
+
+
+def _new_payments(spark: SparkSession, transactions: str, run: Run) -> DataFrame:
+    """The sound rows that the stream has not met before. Copies collapse before the shuffle."""
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    stream = cleaning.sound(watch_table(spark, transactions, TRANSACTION, **run.limits))
+    return stream.mapInArrow(distinct, TRANSACTION).dropDuplicates()
+
+
+def _totals(payments: DataFrame, key: str, tick: Column, value: str, spans: Spans) -> DataFrame:
+    """For each `key` in a batch, its `latest` tick, and `n_S` and `sum_S` for each span S back.
+
+    Spark allows no aggregate before custom state, so each task sums its own rows by key and tick.
+    """
+
+    def by_tick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by([key, "tick"], use_threads=False)
+            summed = groups.aggregate([("value", "count"), ("value", "sum")])
+            yield from summed.select([key, "tick", "value_count", "value_sum"]).to_batches()
+
+    totals = ", ".join(f"n_{span} long, sum_{span} double" for span in spans)
+    return (
+        payments.select(key, tick.alias("tick"), F.col(value).cast("double").alias("value"))
+        .mapInArrow(by_tick, f"{key} long, tick long, value_count long, value_sum double")
+        .groupBy(key)
+        .applyInPandasWithState(
+            partial(_advance, key, spans),
+            outputStructType=f"{key} long, latest long, {totals}",
+            stateStructType="ticks binary",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
+    )
+
+
+def _advance(
+    name: str, spans: Spans, key: tuple, parts: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add a key's new ticks to its state: three rows of doubles, for ticks, counts and sums."""
+    reach = max(farthest for _, farthest in spans.values())
+    kept = np.frombuffer(state.get[0] if state.exists else b"").reshape(3, -1)
+    for part in parts:
+        ticks, counts, sums = np.hstack([kept, part.to_numpy(float).T[1:]])
+        ticks, slots = np.unique(ticks, return_inverse=True)
+        merged = np.array([ticks, np.bincount(slots, counts), np.bincount(slots, sums)])
+        kept = merged[:, ticks >= ticks[-1] - reach]
+    state.update((kept.tobytes(),))
+
+    row, ages = {name: key[0], "latest": int(kept[0, -1])}, kept[0, -1] - kept[0]
+    for span, (nearest, farthest) in spans.items():
+        count, total = kept[1:, (ages >= nearest) & (ages <= farthest)].sum(axis=1)
+        row |= {f"n_{span}": int(count), f"sum_{span}": total}
+    yield pd.DataFrame([row])

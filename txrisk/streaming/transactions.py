@@ -1,19 +1,30 @@
 """Streams of raw transactions: cleaning them and scoring them as they land."""
 
+from collections.abc import Iterable
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.operators import cleaning, lookup
+from txrisk.functions import clock
+from txrisk.operators import cleaning, features, lookup
+from txrisk.operators.arrivals import ARRIVAL_ORDER
 from txrisk.operators.scoring import with_score
-from txrisk.schemas import ARRIVAL, SCORED_ARRIVAL, TRANSACTION_COLUMNS
-from txrisk.sources import raw_files
+from txrisk.schemas import ARRIVAL, BIGINT, SCORED_ARRIVAL, TRANSACTION, struct
+from txrisk.settings import WINDOWS, Period
+from txrisk.sources import filesystem, raw_files
 from txrisk.sources.batch_log import BatchLog
+from txrisk.sources.literals import literal_rows
+from txrisk.sources.pacing import ALL_AT_ONCE
 from txrisk.sources.registry import Registry
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import DATE, in_periods, read_table, write_by_date
 from txrisk.sources.topics import watch_table
 from txrisk.sources.workspace import materialize
 from txrisk.streaming.runtime import Run, first_seen
 
+_POSITION = struct(arrived_micros=BIGINT, arrival_id=BIGINT)
+
 
 def clean_landing_files(spark: SparkSession, files: str, target: str, run: Run) -> StreamingQuery:
     """Watch a folder of raw files and append each sound transaction to the clean table once."""
@@ -29,20 +40,83 @@ def score_arrivals(
     target: str,
     run: Run,
     version: int | None = None,
+    accept_disorder: bool = False,
 ) -> StreamingQuery:
     """Score each new raw transaction once, with the features that were known when it arrived.
 
-    Known are the clean table `history` and the arrivals scored before. Files must land in
-    arrival order; within a batch, `arrived_at` and `arrival_id` decide. The table of scores
-    holds each transaction whole, so it is also the stream's only memory.
+    Known are the arrivals scored before and the clean table `history`, which must stay as it is.
+    The first batch takes its ids into the stream's state and totals it by terminal and hour. After
+    that, a batch reads only the dates that its own windows reach.
+
+    Files must land in the order of `arrived_at` and `arrival_id`. An arrival that lies before one
+    already scored stops the stream, as that score should have counted it. Start the stream again
+    with `accept_disorder` to go on regardless.
     """
     model = Registry(spark, registry).load(version)
     scores = BatchLog.create(spark, target, SCORED_ARRIVAL)
-    settled = read_table(spark, history).select(*TRANSACTION_COLUMNS)
+    positions = BatchLog.create(spark, f"{target}/_positions", _POSITION)
+    settled = read_table(spark, history, TRANSACTION)
+    settled_hours = _terminal_hours(settled, f"{target}/_terminal_hours")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        known = settled.union(scores.read(before=batch_id).select(*TRANSACTION_COLUMNS))
-        new = materialize(lookup.unknown_arrivals(batch, known))
-        scores.write(with_score(lookup.features_on_arrival(new, known), model), batch_id)
+        batch, position = materialize(batch), F.struct(F.unix_micros("arrived_at"), "arrival_id")
+        dates = F.collect_set(clock.utc_date("tx_datetime"))
+        first, last, dates = batch.agg(F.min(position), F.max(position), dates).first()
+        reached = positions.batch(batch_id - 1).collect() if batch_id else []
+        if first and reached and first < reached[0] and not accept_disorder:
+            raise ValueError(f"arrival {first.arrival_id} landed after a later one was scored")
+        reached = sorted(filter(None, [*reached, last]))[-1:]
+        positions.write(literal_rows(spark, reached, _POSITION), batch_id)
+
+        def in_reach(rows: DataFrame, days: int) -> DataFrame:
+            return in_periods(rows, *_periods_up_to(dates, days)).drop(DATE)
+
+        earlier = scores.read(before=batch_id).select(TRANSACTION.names)
+        earlier = in_reach(earlier, WINDOWS.reach_days)
+        known = in_reach(settled, max(WINDOWS.days)).select(earlier.columns).union(earlier)
+        earlier_hours = lookup.terminal_hours(features.with_ts(earlier))
+        hours = in_reach(settled_hours, WINDOWS.reach_days).unionByName(earlier_hours)
+        new = lookup.features_on_arrival(batch.where("is_new"), known, hours)
+        scores.write(with_score(new, model), batch_id)
+
+    known_ids = watch_table(spark, history, struct(transaction_id=BIGINT), **ALL_AT_ONCE)
+    stream = _first_arrivals(watch_table(spark, arrivals, ARRIVAL, **run.limits), known_ids)
+    return run.start(stream, score, mode="update", large_state=True)
+
+
+def _first_arrivals(arrivals: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Each sound arrival that is the earliest of its id so far, and whether the id `is_new`.
+
+    A known id counts as earlier than any arrival.
+    """
+    rows = cleaning.sound(arrivals).unionByName(known_ids, allowMissingColumns=True)
+    first = F.min(F.struct(*ARRIVAL_ORDER, "batch_time", *cleaning.DETAILS)).alias("first")
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy("transaction_id")
+        .agg(first, F.min("batch_time").alias("since"), F.max("batch_time").alias("now"))
+        .where("first.batch_time = now AND first.arrival_id IS NOT NULL")
+        .selectExpr("transaction_id", "first.*", "since = now AS is_new")
+    )
+
+
+def _terminal_hours(history: DataFrame, path: str) -> DataFrame:
+    """The history's totals by terminal and hour, which are stored at the stream's first start."""
+    spark, stamp = history.sparkSession, f"{path}/_complete"
+    if not filesystem.exists(spark, stamp):
+        write_by_date(lookup.terminal_hours(features.with_ts(history)), path)
+        filesystem.create_text(spark, stamp, "")
+    return read_table(spark, path)
+
 
-    return run.start(watch_table(spark, arrivals, ARRIVAL, **run.limits), score)
+def _periods_up_to(dates: Iterable[date], days: int) -> list[Period]:
+    """The fewest periods that cover each of `dates` and the `days` before it."""
+    spans: list[list[int]] = []
+    for day in sorted(each.toordinal() for each in dates):
+        if not spans or day - days > spans[-1][1]:
+            spans.append([max(day - days, 1), day])
+        spans[-1][1] = day
+    return [
+        Period.of(date.fromordinal(first), datetime.combine(date.fromordinal(last), time.max))
+        for first, last in spans
+    ]
