@@ -80,7 +80,8 @@ def closest_stretch(pattern, text) -> tuple[int, int]:
     for end, symbol in enumerate(text, start=1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            replaced = before[row] + (wanted != symbol)
+            column.append(min(replaced, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
