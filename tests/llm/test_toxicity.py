@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import by_id, documents, prose
 from txrisk.llm import toxicity
-from txrisk.llm.abuse_grammar import ALPHABET, cascade
+from txrisk.llm.abuse_grammar import ALPHABET, INSULT, cascade
 from txrisk.sources.literals import literal_rows
 
 MODEL = toxicity.ToxicityModel()
@@ -22,6 +22,8 @@ MACHINES = cascade()
         ("You stupid idiot", 3),
         ("Idiot. Idiot. You are right.", 2),
         ("An idiotic plan", 0),
+        ("Take out the trash.", 0.5),
+        ("You are trash.", 1),
         ("You are not an idiot.", 0),
         ("You aren’t stupid.", 0),
         ("Not now, you idiot.", 2),
@@ -58,7 +60,7 @@ def test_insults_of_another_language_are_learned_by_their_stem(spark):
     docs = documents(spark, texts)
     model = toxicity.fit_toxicity(docs, literal_rows(spark, labels, "doc_id long, toxic int"))
     scores = by_id(toxicity.score_toxicity(docs, model), "score")
-    assert model.lexicon.stems == ("grobnik",)
+    assert model.lexicon.stems == {"grobnik": INSULT}
     assert {n for n, score in scores.items() if score >= 0.5} == set(range(0, 400, 8))
 
 

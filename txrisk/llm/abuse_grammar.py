@@ -8,23 +8,26 @@ and weighs it by whether it is aimed at someone.
     what an idiot                1        you are not an idiot         0
     you are an idiot             2        she said "you idiot"         0.2
     i will kill you              3        this will kill the process   0
+    you are trash                1        take out the trash           0.5
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 from txrisk.llm.transducers import Arc, Transducer
 
 WORD, PAUSE, OPEN_QUOTE, CLOSE_QUOTE = "word", "pause", "open quote", "close quote"
-INSULT, INTENT, HARM, TARGET = "insult", "intent", "harm", "target"
+INSULT, SLIGHT, INTENT, HARM, TARGET = "insult", "slight", "intent", "harm", "target"
 NEGATOR, REPORT, ABUSE, CITED = "negator", "report", "abuse", "cited"
 
-# The English words and the signs that the grammar knows from the start, by symbol.
+# The English words and the signs that the grammar knows from the start, by symbol. A slight is a
+# word that insults in some clauses and is harmless in others.
 VOCABULARY = {
     INSULT: "idiot idiots moron morons imbecile cretin stupid loser losers scum scumbag bastard"
     " asshole dumbass halfwit",
+    SLIGHT: "dumb ugly useless worthless pathetic disgusting fool clown pig trash garbage",
     INTENT: "will shall gonna going should must i'll we'll i'd wanna want go",
     HARM: "kill murder hurt stab shoot strangle torture lynch",
     TARGET: "you you're your yourself yourselves u he he's him she she's her they they're them",
@@ -38,7 +41,8 @@ VOCABULARY = {
 ALPHABET = (WORD, *VOCABULARY, ABUSE, CITED)
 
 THREAT_WEIGHT = 3.0
-SECOND_INSULT_WEIGHT = 1.5
+INSULT_WEIGHTS = {INSULT: 1.0, SLIGHT: 0.5}
+MOST_INSULT_WEIGHT = 1.5
 AIMED_WEIGHT = 2.0
 CITED_WEIGHT = 0.1
 
@@ -61,29 +65,33 @@ def tokens_of(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The symbols of whole words, and the stems that make an insult of any longer word."""
+    """The symbols of whole words, and of stems, which stand for every longer word they begin."""
 
-    symbols: dict[str, str]
-    stems: tuple[str, ...]
+    words: dict[str, str]
+    stems: dict[str, str]
 
     @classmethod
-    def with_insults(cls, insults: Iterable[str] = ()) -> "Lexicon":
-        """`VOCABULARY` and further insults, of which those that end in `*` are stems."""
-        insults = sorted(insults)
+    def with_entries(cls, entries: Mapping[str, str] | None = None) -> "Lexicon":
+        """`VOCABULARY` and further `entries` with their symbols. A stem ends in `*`."""
         known = {word: symbol for symbol, words in VOCABULARY.items() for word in words.split()}
-        whole = {word: INSULT for word in insults if not word.endswith("*")}
-        return cls(whole | known, tuple(word[:-1] for word in insults if word.endswith("*")))
+        known |= entries or {}
+        stems = {entry[:-1]: known.pop(entry) for entry in sorted(known) if entry.endswith("*")}
+        return cls(known, stems)
 
     def symbols_of(self, clause: str) -> list[str]:
-        return [
-            self.symbols.get(token) or (INSULT if token[:-1].startswith(self.stems) else WORD)
-            for token in tokens_of(clause)
-        ]
+        """A whole word goes before a stem, and a longer stem before a shorter one."""
+        symbols, stems = [], tuple(self.stems)
+        for token in tokens_of(clause):
+            if token not in self.words and token[:-1].startswith(stems):
+                symbols.append(self.stems[max(filter(token[:-1].startswith, stems), key=len)])
+            else:
+                symbols.append(self.words.get(token, WORD))
+        return symbols
 
     def trigger_pattern(self) -> str:
         """A pattern that occurs in every clause which the grammar can accept."""
-        words = [word for word, symbol in self.symbols.items() if symbol in (INSULT, HARM)]
-        return "|".join(word.replace("'", "['’]") for word in (*words, *self.stems))
+        words = [word for word, symbol in self.words.items() if symbol in (*INSULT_WEIGHTS, HARM)]
+        return "|".join(re.escape(word).replace("'", "['’]") for word in (*words, *self.stems))
 
 
 def clause_grammar() -> Transducer:
@@ -93,7 +101,7 @@ def clause_grammar() -> Transducer:
 def cascade() -> list[Transducer]:
     return [
         Transducer.explore(ALPHABET, (INTENT, 0, False), _threat),
-        Transducer.explore(ALPHABET, 0, _insult),
+        Transducer.explore(ALPHABET, 0.0, _insult),
         Transducer.explore(ALPHABET, 0, _negation),
         Transducer.explore(ALPHABET, False, _reported_speech),
         Transducer.explore(ALPHABET, (False, 0.0), _target, _final_weight),
@@ -114,11 +122,12 @@ def _threat(state: tuple[str, int, bool], symbol: str) -> Arc:
     return Arc((INTENT, 0, has_matched), symbol)
 
 
-def _insult(n_seen: int, symbol: str) -> Arc:
-    """An insult is abuse, and a second one in the clause makes it worse."""
-    if symbol != INSULT:
-        return Arc(n_seen, symbol)
-    return Arc(min(n_seen + 1, 2), ABUSE, SECOND_INSULT_WEIGHT if n_seen == 1 else 1.0)
+def _insult(so_far: float, symbol: str) -> Arc:
+    """Insults and slights are abuse. In one clause their weights add up, to a limit."""
+    if symbol not in INSULT_WEIGHTS:
+        return Arc(so_far, symbol)
+    total = min(so_far + INSULT_WEIGHTS[symbol], MOST_INSULT_WEIGHT)
+    return Arc(total, ABUSE, total / (so_far or 1.0))
 
 
 def _negation(words_left: int, symbol: str) -> Arc:

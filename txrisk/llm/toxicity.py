@@ -10,10 +10,10 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from txrisk.llm.abuse_grammar import CLAUSE_END, Lexicon, clause_grammar, tokens_of
+from txrisk.llm.abuse_grammar import CLAUSE_END, INSULT, SLIGHT, Lexicon, clause_grammar, tokens_of
 from txrisk.llm.arrays import list_column, sums
 from txrisk.llm.boosting import sigmoid
 from txrisk.llm.corpus import map_texts, one_row_per_id, text_slices, texts_of, working_tables
@@ -23,12 +23,15 @@ from txrisk.sources.workspace import materialize
 
 STEM_LENGTHS = range(4, 8)
 
-# A learned insult occurs in this many toxic texts at least, and in few others.
+# A learned entry occurs in this many toxic texts at least, and these shares of its texts are toxic.
 MIN_TOXIC_TEXTS = 3
-MIN_PRECISION = 0.7
+MIN_PRECISION = {INSULT: 0.97, SLIGHT: 0.7}
 
-# A toxic text is explained once it holds this many of the insults chosen so far.
-INSULTS_PER_TEXT = 4
+# An entry needs this many votes, and one more for each 500 toxic texts. A toxic text has the most
+# votes while none of its abuse is known. A harmless text votes against.
+MIN_VOTES = 4.5
+VOTES_BY_KNOWN_ENTRIES = np.array([2.5, 1, 1, 1, 0])
+VOTES_AGAINST = 2.5
 
 # How firmly the curve is held at its default, which matters when labels are few.
 _CURVE_PRIOR = 0.5
@@ -38,7 +41,7 @@ _CURVE_PRIOR = 0.5
 class ToxicityModel:
     """The score is `sigmoid(intercept + slope * log(1 + evidence))`. The defaults need no fit."""
 
-    lexicon: Lexicon = field(default_factory=Lexicon.with_insults)
+    lexicon: Lexicon = field(default_factory=Lexicon.with_entries)
     intercept: float = -4.0
     slope: float = 7.0
     grammar: Transducer = field(default_factory=clause_grammar, repr=False)
@@ -77,9 +80,9 @@ def fit_toxicity(
     """
     with working_tables(docs.sparkSession):
         sample = materialize(training_sample(texts_of(docs), labels, "toxic", max_rows))
-        candidates = _candidate_insults(sample, max_candidates)
-        insults = _explaining_insults(sample.where("label = 1"), candidates)
-        return _with_fitted_curve(ToxicityModel(Lexicon.with_insults(insults)), sample)
+        candidates = _candidate_entries(sample, max_candidates)
+        entries = _explaining_entries(sample.where("label = 1"), candidates)
+        return _with_fitted_curve(ToxicityModel(Lexicon.with_entries(entries)), sample)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -124,7 +127,7 @@ def _entries_of(texts: pa.Array) -> list[set[str]]:
     return entries
 
 
-def _candidate_insults(sample: DataFrame, limit: int) -> list[str]:
+def _candidate_entries(sample: DataFrame, limit: int) -> list[Row]:
     """The entries of most toxic texts and few others. Of equals, the narrowest come first."""
 
     def count_entries(batch: pa.RecordBatch) -> dict:
@@ -143,19 +146,20 @@ def _candidate_insults(sample: DataFrame, limit: int) -> list[str]:
         map_texts(sample, count_entries, "entry string, n_texts long, n_toxic long")
         .groupBy("entry")
         .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
-        .where((n_toxic >= MIN_TOXIC_TEXTS) & (n_toxic >= MIN_PRECISION * F.col("n_texts")))
+        .where(n_toxic >= MIN_TOXIC_TEXTS)
+        .where(n_toxic >= MIN_PRECISION[SLIGHT] * F.col("n_texts"))
         .orderBy(-n_toxic, "n_texts", entry.endswith("*"), -F.length(entry), entry)
     )
-    return [row.entry for row in best.take(limit)]
+    return best.take(limit)
 
 
-def _explaining_insults(toxic: DataFrame, candidates: list[str]) -> list[str]:
-    """A greedy cover of the toxic texts by `candidates`.
+def _explaining_entries(toxic: DataFrame, candidates: list[Row]) -> dict[str, str]:
+    """A greedy cover of the toxic texts by `candidates`, with sure insults before slights.
 
     Rare words of a much-copied toxic text look just like insults by their counts. But they
     explain no text that the true insults, which are chosen before them, have not.
     """
-    numbers = {entry: number for number, entry in enumerate(candidates)}
+    numbers = {row.entry: number for number, row in enumerate(candidates)}
 
     def find(batch: pa.RecordBatch) -> dict:
         held = (entries & numbers.keys() for entries in _entries_of(batch["text"]))
@@ -163,20 +167,24 @@ def _explaining_insults(toxic: DataFrame, candidates: list[str]) -> list[str]:
 
     found = map_texts(toxic, find, "found array<int>").toArrow()["found"].combine_chunks()
     text, entry = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-    wanted, chosen = np.full(len(found), INSULTS_PER_TEXT), []
-    roots = np.array([each.removesuffix("*") for each in candidates])
-    while len(entry):
-        gains = np.bincount(entry, wanted[text])
-        best = gains.argmax()
-        if gains[best] < MIN_TOXIC_TEXTS + len(found) / 500:
-            break
-        chosen.append(candidates[best])
-        explained = text[entry == best]
-        wanted[explained] -= 1
-        # A longer or a shorter stem of the same word does not explain these texts a second time.
-        is_akin = np.char.startswith(roots, roots[best]) | np.char.startswith(roots[best], roots)
-        is_open = ~(is_akin[entry] & np.isin(text, explained)) & (wanted[text] > 0)
-        text, entry = text[is_open], entry[is_open]
+    roots = np.array([row.entry.removesuffix("*") for row in candidates])
+    n_texts, n_toxic = np.reshape([(row.n_texts, row.n_toxic) for row in candidates], (-1, 2)).T
+    n_known, chosen = np.zeros(len(found), int), {}
+    for symbol, precision in MIN_PRECISION.items():
+        against = np.where(n_toxic >= precision * n_texts, n_texts - n_toxic, np.inf)
+        while len(entry):
+            in_favour = np.bincount(entry, VOTES_BY_KNOWN_ENTRIES[n_known[text]], len(candidates))
+            votes = in_favour - VOTES_AGAINST * against
+            best = votes.argmax()
+            if votes[best] < MIN_VOTES + len(found) / 500:
+                break
+            chosen[candidates[best].entry], explained = symbol, text[entry == best]
+            n_known[explained] += 1
+            # A longer or a shorter stem of the same word does not explain these texts again.
+            akin = np.char.startswith(roots, roots[best]) | np.char.startswith(roots[best], roots)
+            is_open = ~(akin[entry] & np.isin(text, explained))
+            is_open &= VOTES_BY_KNOWN_ENTRIES[n_known[text]] > 0
+            text, entry = text[is_open], entry[is_open]
     return chosen
 
 
