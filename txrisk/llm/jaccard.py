@@ -10,6 +10,8 @@ The join partitions the universe of shingles; `segments` explains why no link ca
    lists that it could probe, and takes the cheapest.
 4. Each probe is first checked against one hub of its list, which joins up a large group of near
    copies in linear time. Then all candidates that still lie in different components are checked.
+   Either text of a pair finds the other, so this is left to the one in the smaller component: a
+   large group never probes, and the strays around it have rare segments to spend their depth on.
 """
 
 from functools import partial
@@ -30,10 +32,7 @@ from txrisk.llm.words import Words
 from txrisk.sources.workspace import materialize
 
 _BYTES_PER_SEGMENT = 12
-_POSTING = (
-    "doc_id long, band int, depth int, segment int, signature long, is_whole boolean,"
-    " is_indexed boolean"
-)
+_POSTING = "doc_id long, band int, depth int, segment int, signature long, is_whole boolean"
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -95,8 +94,7 @@ def _screened(texts: DataFrame, partitioning: Partitioning, width: int) -> DataF
         n_private = sums(parts.is_filled, parts.bounds) - n_shared
 
         size = sets.sizes[parts.owner]
-        above, below = partitioning.largest_partner(size), partitioning.largest_in(parts.band)
-        allowed = partitioning.most_differences(size, np.where(parts.is_home, above, below))
+        allowed = partitioning.most_differences(size, partitioning.largest_met(size, parts))
         is_suspect = np.zeros(len(batch), bool)
         is_suspect[parts.owner[n_private <= allowed]] = True
         text = pc.if_else(is_suspect, words.joined(np.repeat(is_suspect, words.counts)), None)
@@ -151,7 +149,7 @@ def _join(sets: DataFrame, partitioning: Partitioning, width: int) -> DataFrame:
             "component_id", F.coalesce("component_id", "doc_id")
         )
     )
-    probes, entries = _still_open(probes, entries, hubs, grouped.drop("text"))
+    probes, entries = _still_open(probes, entries, grouped.drop("text"))
     further = verify(grouped, entries, partial(_visits_to_lists, probes, entries))
     return connected_components(stars.union(further))
 
@@ -171,22 +169,22 @@ def _probes_and_entries(
         signatures = materialize(whole.select("signature").distinct())
         postings = whole.unionByName(materialize(deletions.join(signatures, "signature")))
 
-        index, is_whole = postings.where("is_indexed"), F.col("is_whole")
-        lengths = index.groupBy("signature").agg(
+        is_whole = F.col("is_whole")
+        lengths = postings.groupBy("signature").agg(
             F.count_if(is_whole).alias("n_whole"), F.count_if(~is_whole).alias("n_deleted")
         )
-        options = postings.join(materialize(lengths), "signature").selectExpr(
+        shared = materialize(lengths.where("n_whole + n_deleted > 1"))
+        options = postings.join(shared, "signature").selectExpr(
             *["doc_id", "band", "depth", "segment", "signature", "is_whole"],
-            "IF(is_whole, n_whole - int(is_indexed), 0) AS first_cost",
+            "IF(is_whole, n_whole - 1, 0) AS first_cost",
             "IF(is_whole, n_deleted, n_whole) AS second_cost",
         )
-        placements = options.where("first_cost + second_cost > 0").groupBy("doc_id", "band")
         probes = keep(
-            placements.applyInArrow(
+            options.groupBy("doc_id", "band").applyInArrow(
                 lambda rows: _cheapest_probes(partitioning, rows), "doc_id long, list long"
             )
         )
-        entries = index.selectExpr("doc_id", "IF(is_whole, signature, ~signature) AS list")
+        entries = postings.selectExpr("doc_id", "IF(is_whole, signature, ~signature) AS list")
         return probes, keep(entries.join(materialize(probes.select("list").distinct()), "list"))
 
 
@@ -194,10 +192,8 @@ def _postings(partitioning: Partitioning, width: int, whole: bool, batch: pa.Rec
     """The signatures of all segments, either `whole` or with one shingle deleted."""
     parts = partitioning.cut(Sets.of(Words.between_spaces(batch["text"]), width))
     size, reach = (batch[name].to_numpy()[parts.owner] for name in ("size", "reach"))
-    # A set probes for partners up to its own size, and is indexed for those from that size up.
-    partner = np.minimum.reduce([size, reach, partitioning.largest_in(parts.band)])
+    partner = np.minimum(reach, partitioning.largest_met(size, parts))
     depth = partitioning.most_differences(size, partner) + 1
-    is_indexed = parts.is_home & (reach >= size)
 
     slot = np.arange(len(parts.whole)) if whole else parts.slot
     signature = parts.whole if whole else parts.whole[slot] - parts.shingles
@@ -211,7 +207,6 @@ def _postings(partitioning: Partitioning, width: int, whole: bool, batch: pa.Rec
         "segment": slot - parts.bounds[placement],
         "signature": signature[is_useful].view(np.int64),
         "is_whole": np.full(len(slot), whole),
-        "is_indexed": is_indexed[placement],
     }
 
 
@@ -232,42 +227,33 @@ def _cheapest_probes(partitioning: Partitioning, options: pa.Table) -> pa.Table:
 
 
 def _still_open(
-    probes: DataFrame, entries: DataFrame, hubs: DataFrame, facts: DataFrame
+    probes: DataFrame, entries: DataFrame, sets: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The probes and the entries that can still join two components, with their sets' `facts`.
+    """The probes that can reach a component of higher `standing`, and the entries they can reach.
 
-    Each list is parted by `with_hub`: whether an entry is in the component of the list's hub.
-    Probes from that component need only the other part, which is small or empty.
+    Components stand by their number of texts, and then by their id.
     """
-    leading = hubs.join(facts, "doc_id").selectExpr("list", "component_id AS hub_component")
-    entries = materialize(
-        entries.join(facts, "doc_id")
-        .join(leading, "list")
-        .withColumn("with_hub", F.col("component_id") == F.col("hub_component"))
-    )
-    parts = entries.groupBy("list", "with_hub", "hub_component").agg(F.min("size").alias("least"))
-    probes = materialize(
-        probes.join(facts, "doc_id")
-        .join(materialize(parts), "list")
-        .where("least <= size AND least <= reach")
-        .where("NOT with_hub OR component_id != hub_component")
-        .select("list", "with_hub", *facts.columns)
-    )
-    probed = materialize(probes.select("list", "with_hub").distinct())
-    return probes, materialize(entries.join(probed, ["list", "with_hub"]))
+    standing = F.struct(F.count("*").alias("n_texts"), "component_id").alias("standing")
+    standings = materialize(sets.groupBy("component_id").agg(standing))
+    facts = materialize(sets.join(standings, "component_id").drop("component_id"))
+    entries = materialize(entries.join(facts, "doc_id"))
+    highest = materialize(entries.groupBy("list").agg(F.max("standing").alias("highest")))
+    probes = probes.join(facts, "doc_id").join(highest, "list").where("standing < highest")
+    probes = materialize(probes)
+    lowest = materialize(probes.groupBy("list").agg(F.min("standing").alias("lowest")))
+    return probes, materialize(entries.join(lowest, "list").where("standing > lowest"))
 
 
 def _visits_to_lists(probes: DataFrame, entries: DataFrame, tile: Column) -> DataFrame:
-    """For each probing text and tile, the entries of a fitting size in other components."""
+    """For each probing text and tile, the entries of a fitting size and a higher standing."""
 
     def is_candidate(entry: Column) -> Column:
-        fits = (entry["size"] <= F.least("size", "reach")) & (entry["reach"] >= F.col("size"))
-        return fits & (entry["component_id"] != F.col("component_id"))
+        fits = (entry["size"] <= F.col("reach")) & (entry["reach"] >= F.col("size"))
+        return fits & (entry["standing"] > F.col("standing"))
 
-    members = F.collect_list(F.struct("doc_id", "size", "reach", "component_id")).alias("members")
-    blocks = entries.groupBy("list", "with_hub", tile.alias("tile")).agg(members)
+    members = F.collect_list(F.struct("doc_id", "size", "reach", "standing")).alias("members")
     return (
-        probes.join(blocks, ["list", "with_hub"])
+        probes.join(entries.groupBy("list", tile.alias("tile")).agg(members), "list")
         .select("doc_id", "tile", F.filter("members", is_candidate)["doc_id"].alias("found"))
         .where(F.size("found") > 0)
         .groupBy("doc_id", "tile")

@@ -89,6 +89,10 @@ class Partitioning:
     def largest_in(self, band):
         return self.edges[band + 1] - 1
 
+    def largest_met(self, sizes: np.ndarray, parts: Parts) -> np.ndarray:
+        """For each placement of a set of one of `sizes`, the largest partner to be found there."""
+        return np.where(parts.is_home, self.largest_partner(sizes), self.largest_in(parts.band))
+
     def n_segments(self, band):
         """A tenth more than the differences allowed, to make up for segments that stay empty."""
         size = self.largest_in(band)
