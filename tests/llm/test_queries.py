@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, records
 from tests.llm import brute_force
 from tests.llm.samples import by_id, documents, edited, prose
 from txrisk.llm import queries
+from txrisk.llm.__main__ import main
 from txrisk.sources.workspace import materialize
 
 COLUMNS = {
@@ -70,10 +71,11 @@ def test_near_duplicate_groups(spark, folder, texts):
     assert_same_rows(groups, brute_force.near_duplicate_groups(texts))
 
 
-def test_nearest_embeddings(spark, folder):
+def test_nearest_embeddings_from_the_command_line(spark, folder, tmp_path):
     embeddings = column_of(folder, "embeddings", "embedding")
     expected = brute_force.top_inner_products(embeddings, range(0, len(embeddings), 100), 10)
-    assert_same_rows(queries.nearest_embeddings(spark, str(folder)), expected)
+    main(["nearest_embeddings", "--data", str(folder), "--target", str(tmp_path)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
 def test_boilerplate_removal(spark, sample_data):

@@ -109,3 +109,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+QUERIES = (
+    repeated_word_removal,
+    licence_scan,
+    source_mix,
+    benchmark_contamination,
+    boilerplate_removal,
+    quality_scores,
+    repeated_byte_removal,
+    nearest_embeddings,
+    near_duplicate_groups,
+    toxicity_scores,
+)
