@@ -27,6 +27,9 @@ from txrisk.sources.literals import literal_rows
 
 MAX_ITERATIONS = 300
 
+# The optimiser runs a job for each step, so tasks smaller than this cost more than they compute.
+MIN_TASK_ROWS = 25_000
+
 # MLlib scales a feature by its standard deviation, so one value of this many times the usual size
 # begins to hide all the others from the fit.
 WILD_RATIO = 1e4
@@ -118,7 +121,7 @@ def fit_logistic(
     names = [f"input_{i}" for i in range(len(inputs))]
     columns = ", ".join(f"{_sql(terms)} AS {name}" for terms, name in zip(inputs, names))
 
-    rows = training.rows
+    rows = training.rows.coalesce(1 + training.size // MIN_TASK_ROWS)
     regression = LogisticRegression(labelCol="tx_fraud", regParam=penalty, maxIter=MAX_ITERATIONS)
     if balanced:
         class_size = F.when(metrics.is_fraud(), training.frauds).otherwise(training.genuine)

@@ -10,6 +10,7 @@ from txrisk.session import session_defaults
 # Spark's default, INT96, has no statistics, so a filter on time could skip no part of a file.
 _TIMES_AS_INTEGERS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _ZONELESS_AS_UTC = {"spark.sql.parquet.inferTimestampNTZ.enabled": "false"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Some clusters turn the `_SUCCESS` file off, but it is what tells a whole batch from a part.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -17,10 +18,10 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet file or folder, in which a time without a zone is taken to be UTC."""
-    if schema:
-        return spark.read.schema(schema).parquet(path)
-    with session_defaults(spark, _ZONELESS_AS_UTC):
-        return spark.read.parquet(path)
+    # Left to itself, Spark starts a task for each date folder just to list it.
+    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, _ZONELESS_AS_UTC | listing):
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def write(
