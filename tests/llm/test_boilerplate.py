@@ -39,3 +39,5 @@ def test_sites_count_and_repeats_do_not(spark):
     assert by_id(cleaned, "n_removed") == {1: 1, 2: 2, 3: 1, 4: 0, 5: 0, 6: 1}
     assert cleaned.columns == docs.columns
     assert set(by_id(cleaned, "line_no").values()) == {"extra"}
+    spared = remove_boilerplate(docs, min_sites=3, spare_whole_texts=True)
+    assert by_id(spared, "text") == expected | {3: "Share this"}

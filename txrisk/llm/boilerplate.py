@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.corpus import column, one_row_per_id, working_tables
+from txrisk.llm.words import WORD_PATTERN
 from txrisk.skew import fits_broadcast, join_by_key
 from txrisk.sources.workspace import materialize
 
@@ -46,11 +47,13 @@ def remove_boilerplate(
     min_sites: int = 10,
     sketch_bits: int = 12,
     count_as: str | None = None,
+    spare_whole_texts: bool = False,
 ) -> DataFrame:
     """The documents, with their `boilerplate_lines` taken out of `text` wherever they stand.
 
     No document is dropped: one of nothing but boilerplate has an empty text, and a null text
-    stays null. If `count_as` is given, a column of that name holds the number of removed lines.
+    stays null. With `spare_whole_texts`, such a document is taken for a much-copied text and is
+    left as it is. If `count_as` is given, a column of that name holds the number of removed lines.
     """
     docs = one_row_per_id(docs)
     places = _boilerplate_lines(docs, site, min_sites, sketch_bits)
@@ -60,9 +63,12 @@ def remove_boilerplate(
 
     text, line_nos = F.col("docs.text"), F.col("cuts.line_nos")
     columns = {name: column(name, "docs") for name in docs.columns}
-    columns["text"] = F.when(line_nos.isNull(), text).otherwise(_without_lines(text, line_nos))
+    rest, is_untouched = _without_lines(text, line_nos), line_nos.isNull()
+    if spare_whole_texts:
+        is_untouched |= ~rest.rlike(WORD_PATTERN)
+    columns["text"] = F.when(is_untouched, text).otherwise(rest)
     if count_as:
-        columns[count_as] = F.coalesce(F.array_size(line_nos), F.lit(0))
+        columns[count_as] = F.when(is_untouched, 0).otherwise(F.array_size(line_nos))
     return joined.select([value.alias(name) for name, value in columns.items()])
 
 

@@ -40,7 +40,8 @@ def shared_marks(
 ) -> DataFrame:
     """`doc_id` and `marks`: those of the document's entries whose key another entry has too.
 
-    Documents without such an entry are left out. `expected_entries` only sizes the buckets.
+    Documents without such an entry are left out. `expected_entries` only sizes the buckets. A
+    task that runs again must get its `texts` in the same order, as it does from a stored table.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = partitions * (1 + expected_entries // (partitions * BLOCK_ENTRIES))
