@@ -19,8 +19,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many sources carry, and bring `n_chars` up to date."""
-    cleaned = boilerplate.remove_boilerplate(docs)
+    """Take out the lines that many sources carry, and bring `n_chars` up to date.
+
+    A text that many sources carry whole is left to the next stage, which keeps one copy of it.
+    """
+    cleaned = boilerplate.remove_boilerplate(docs, spare_whole_texts=True)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
