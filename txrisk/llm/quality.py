@@ -37,7 +37,7 @@ def fit_quality(
 ) -> Trees:
     """Learn `labels.quality` (1 is good) from a sample of at most `max_rows` labelled documents.
 
-    Spark computes their statistics, and only those come to the driver. Null and contradictory
+    Spark computes their statistics, and only those are collected. Null and contradictory
     labels are passed over. Without any label, the trees give every text 0.5.
     """
 

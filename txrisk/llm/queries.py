@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, by trees that saw no held-out label."""
     docs = read(spark, data_dir)
     trees = quality.fit_quality(docs, training_labels(spark, data_dir))
-    return _with_verdict(quality.score_quality(docs, trees), QUALITY_THRESHOLD)
+    return _with_prediction(quality.score_quality(docs, trees), QUALITY_THRESHOLD)
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +103,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, by a grammar that saw no held-out label."""
     docs = read(spark, data_dir)
     model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
-    return _with_verdict(toxicity.score_toxicity(docs, model), TOXICITY_THRESHOLD)
+    return _with_prediction(toxicity.score_toxicity(docs, model), TOXICITY_THRESHOLD)
 
 
-def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
+def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
