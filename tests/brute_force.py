@@ -1,6 +1,7 @@
 """The definitions written out in plain Python and NumPy, pair by pair, for small inputs."""
 
 from datetime import datetime
+from decimal import Decimal, localcontext
 from statistics import fmean
 
 import numpy as np
@@ -114,5 +115,32 @@ def best_logistic(
     return LinearModel(intercept, tuple(weights.get(name, 0.0) for name in FEATURES))
 
 
+def lowest_loss(rows: list[dict], names=FEATURES) -> float:
+    """The least mean log loss, by Newton's method in 80 digits, which no wild value can upset."""
+    with localcontext(prec=80):
+        exact, exp = (np.frompyfunc(each, 1, 1) for each in (Decimal, Decimal.exp))
+        design = np.column_stack([np.ones(len(rows)), matrix(rows, names)])
+        signed = exact(design * (2 * labels(rows) - 1)[:, None])
+
+        def loss(margins: np.ndarray) -> Decimal:
+            return np.maximum(-margins, 0).sum() + (1 + exp(-abs(margins))).prod().ln()
+
+        margins = exact(np.zeros(len(rows)))
+        while True:
+            tail = exp(-abs(margins))
+            slope = (np.where(margins > 0, tail, 1) / (1 + tail)) @ signed
+            system = np.column_stack([(signed.T * (tail / (1 + tail) ** 2)) @ signed, slope])
+            for pivot in range(len(system)):
+                unit = system[pivot] / system[pivot, pivot]
+                system -= np.outer(system[:, pivot], unit)
+                system[pivot] = unit
+            step, before = signed @ system[:, -1], loss(margins)
+            if slope @ system[:, -1] < 1e-25:
+                return float(before) / len(rows)
+            while loss(margins + step) > before:
+                step /= 2
+            margins += step
+
+
 def _shares(truth: np.ndarray, balanced: bool) -> np.ndarray:
     return 0.5 / np.bincount(truth)[truth] if balanced else np.full(len(truth), 1 / len(truth))

@@ -20,6 +20,7 @@ from tests.rows import (
     line,
     message,
     model_of,
+    payment,
     random_payments,
     store,
     version_rows,
@@ -75,6 +76,15 @@ def test_train_model_job(run):
     assert trained.log_loss == pytest.approx(log_loss(known, best_logistic(known)), abs=1e-4)
 
 
+@pytest.mark.parametrize("amount", [1e12, 1e15])
+def test_training_is_optimal_when_one_amount_spoils_later_means(spark, tmp_path, amount):
+    payments = [*PAYMENTS, payment(-1, NOON - 40 * DAY, customer=2, amount=amount, fraud=1)]
+    store(tmp_path / "card_transactions.parquet", payments)
+    _, trained = sorted(QUERIES["train_model_job"](spark, str(tmp_path)).collect())
+    lowest = brute_force.lowest_loss(within(brute_force.feature_table(payments), TRAINING))
+    assert trained.log_loss == pytest.approx(lowest, abs=1e-4)
+
+
 def test_fit_model_weights(run):
     model = model_of(**{name: weight for _, name, weight in run("fit_model_weights")})
     assert log_loss(TRAIN, model) == pytest.approx(log_loss(TRAIN, best_logistic(TRAIN)), abs=1e-4)

@@ -5,11 +5,12 @@ without limit on the other. Close to such a wall every step looks tiny, so ordin
 there although the optimum may lie far away.
 
 Here a row is first shrunk as a whole, which keeps its side and softens its wall. The walls are
-then hardened tenfold at a time, each fit starting from the last, until that changes nothing and
-the loss of the rows as they are agrees. Every pass is one aggregate over all rows.
+then hardened a hundredfold at a time, each fit starting from the last, until that changes nothing
+and the loss of the rows as they are agrees. Every pass is one aggregate over all rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,29 +18,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HARDNESS = 10.0 ** np.arange(1, 15)
-_STEP_LENGTHS = 0.5 ** np.arange(50)
+log = logging.getLogger(__name__)
+
+_HARDNESS = 100.0 ** np.arange(1, 8)
+_STEP_LENGTHS = 4 * 0.8 ** np.arange(150)
 _MAX_STEPS = 40
 _TOLERANCE = 1e-6
 
 
 def fit_weights(
-    rows: DataFrame, typical: Mapping[str, float], shares: Sequence[float]
+    rows: DataFrame, features: Sequence[str], shares: Sequence[float]
 ) -> tuple[float, dict[str, float], float]:
-    """The intercept, the weights of the features in `typical`, and the loss that they reach.
+    """The intercept, the weights of `features`, none of which is constant, and their loss.
 
-    `typical` has each feature's usual magnitude. `shares` are the parts of the loss that one
-    genuine payment and one fraud make up.
+    `shares` are the parts of the loss that one genuine payment and one fraud make up.
     """
-    scales = np.array(list(typical.values()))
-    problem = _Problem(rows.select("tx_fraud", *typical), scales, np.array(shares))
+    sizes = [f"percentile_approx(nullif(abs(double({name})), 0), 0.25, 100)" for name in features]
+    scales = np.array(rows.selectExpr(*sizes).first())
+    problem = _Problem(rows.select("tx_fraud", *features), scales, np.array(shares))
     terms, last_loss = np.zeros(len(scales) + 1), np.inf
+    fits = [(np.log(2), terms)]
     for hardness in _HARDNESS:
         terms, soft_loss, loss = problem.minimise(terms, hardness)
+        fits.append((loss, terms))
         if max(abs(soft_loss - last_loss), abs(soft_loss - loss)) < _TOLERANCE:
             break
         last_loss = soft_loss
-    return float(terms[0]), dict(zip(typical, (terms[1:] / scales).tolist())), float(loss)
+    loss, terms = min(fits, key=lambda fit: fit[0])
+    if loss > soft_loss + _TOLERANCE:
+        log.warning("the fit's loss may be up to %g above the lowest", loss - soft_loss)
+    return float(terms[0]), dict(zip(features, (terms[1:] / scales).tolist())), float(loss)
 
 
 @dataclass(frozen=True)
@@ -87,7 +95,9 @@ def _derivatives(inputs: np.ndarray, shrunk: np.ndarray, shares: np.ndarray, ter
     losses, log_wrong = np.logaddexp(0, -margins), -np.logaddexp(0, margins)
     both_losses = [shares @ losses, shares @ np.logaddexp(0, -margins / shrunk)]
     slope = -(shares * np.exp(log_wrong)) @ inputs
-    curvature = (inputs.T * (shares * np.exp(log_wrong - losses))) @ inputs
+    # Deep behind a wall the loss is straight. It is given the bend that leads back to the wall.
+    bends = np.where(margins < -10, -1 / np.minimum(margins, -10), np.exp(log_wrong - losses))
+    curvature = (inputs.T * (shares * bends)) @ inputs
     return np.concatenate([both_losses, slope, curvature.ravel()])
 
 

@@ -183,8 +183,7 @@ def linear_form(spark: SparkSession, stages: PipelineModel) -> LinearModel | Non
 
 def _fit_by_newton(training: TrainingSet, varying: Sequence[str], balanced: bool) -> Fit:
     sizes = (2 * training.genuine, 2 * training.frauds) if balanced else (training.size,) * 2
-    usual = {name: training.usual_sizes[name] for name in varying}
-    intercept, weights, loss = newton.fit_weights(training.rows, usual, [1 / n for n in sizes])
+    intercept, weights, loss = newton.fit_weights(training.rows, varying, [1 / n for n in sizes])
     model = LinearModel(intercept, tuple(weights.get(name, 0.0) for name in FEATURES))
     return Fit(_as_stages(training.rows.sparkSession, model), model, loss)
 
