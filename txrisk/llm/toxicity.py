@@ -23,15 +23,17 @@ from txrisk.sources.workspace import materialize
 
 STEM_LENGTHS = range(4, 8)
 
-# A learned entry occurs in this many toxic texts at least, and these shares of its texts are toxic.
+# A learned entry occurs in this many toxic texts at least, and is so many times likelier in a toxic
+# text than in a harmless one.
 MIN_TOXIC_TEXTS = 3
-MIN_PRECISION = {INSULT: 0.97, SLIGHT: 0.7}
+MIN_RATIO = {SLIGHT: 7, INSULT: 250}
 
 # An entry needs this many votes, and one more for each 500 toxic texts. A toxic text has the most
-# votes while none of its abuse is known. A harmless text votes against.
+# votes while none of its abuse is known. A harmless text votes against, but one slight will not
+# condemn it.
 MIN_VOTES = 4.5
 VOTES_BY_KNOWN_ENTRIES = np.array([2.5, 1, 1, 1, 0])
-VOTES_AGAINST = 2.5
+VOTES_AGAINST = {INSULT: 2.5, SLIGHT: 0.1}
 
 # How firmly the curve is held at its default, which matters when labels are few.
 _CURVE_PRIOR = 0.5
@@ -75,8 +77,8 @@ def fit_toxicity(
     """Learn `labels.toxic` from a sample of at most `max_rows` labelled documents.
 
     Insults are chosen among the `max_candidates` words and stems that most toxic texts have and
-    other texts lack. Null and contradictory labels are passed over. Without any label, the
-    result is the default model.
+    other texts lack. Null and contradictory labels are passed over. Without both labels no
+    insult is learned, and without any the result is the default model.
     """
     with working_tables(docs.sparkSession):
         sample = materialize(training_sample(texts_of(docs), labels, "toxic", max_rows))
@@ -141,20 +143,25 @@ def _candidate_entries(sample: DataFrame, limit: int) -> list[Row]:
             "n_toxic": [toxic.get(entry, 0) for entry in everywhere],
         }
 
-    entry, n_toxic = F.col("entry"), F.col("n_toxic")
+    sizes = dict(sample.groupBy("label").count().collect())
+    if len(sizes) < 2:
+        return []
+    entry, n_toxic, n_harmless = F.col("entry"), F.col("n_toxic"), F.col("n_harmless")
+    ratio = F.coalesce(F.try_divide(n_toxic / sizes[1], n_harmless / sizes[0]), F.lit(np.inf))
     best = (
         map_texts(sample, count_entries, "entry string, n_texts long, n_toxic long")
         .groupBy("entry")
         .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
-        .where(n_toxic >= MIN_TOXIC_TEXTS)
-        .where(n_toxic >= MIN_PRECISION[SLIGHT] * F.col("n_texts"))
+        .withColumn("n_harmless", F.col("n_texts") - n_toxic)
+        .withColumn("ratio", ratio)
+        .where((n_toxic >= MIN_TOXIC_TEXTS) & (F.col("ratio") >= MIN_RATIO[SLIGHT]))
         .orderBy(-n_toxic, "n_texts", entry.endswith("*"), -F.length(entry), entry)
     )
     return best.take(limit)
 
 
 def _explaining_entries(toxic: DataFrame, candidates: list[Row]) -> dict[str, str]:
-    """A greedy cover of the toxic texts by `candidates`, with sure insults before slights.
+    """Two greedy covers of the toxic texts by `candidates`: by slights, and by sure insults.
 
     Rare words of a much-copied toxic text look just like insults by their counts. But they
     explain no text that the true insults, which are chosen before them, have not.
@@ -166,15 +173,16 @@ def _explaining_entries(toxic: DataFrame, candidates: list[Row]) -> dict[str, st
         return {"found": [[numbers[entry] for entry in entries] for entries in held]}
 
     found = map_texts(toxic, find, "found array<int>").toArrow()["found"].combine_chunks()
-    text, entry = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
     roots = np.array([row.entry.removesuffix("*") for row in candidates])
-    n_texts, n_toxic = np.reshape([(row.n_texts, row.n_toxic) for row in candidates], (-1, 2)).T
-    n_known, chosen = np.zeros(len(found), int), {}
-    for symbol, precision in MIN_PRECISION.items():
-        against = np.where(n_toxic >= precision * n_texts, n_texts - n_toxic, np.inf)
+    n_harmless, ratios = np.reshape([(row.n_harmless, row.ratio) for row in candidates], (-1, 2)).T
+    chosen = {}
+    for symbol, min_ratio in MIN_RATIO.items():
+        text, entry = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
+        n_known = np.zeros(len(found), int)
+        against = np.where(ratios >= min_ratio, n_harmless, np.inf)
         while len(entry):
             in_favour = np.bincount(entry, VOTES_BY_KNOWN_ENTRIES[n_known[text]], len(candidates))
-            votes = in_favour - VOTES_AGAINST * against
+            votes = in_favour - VOTES_AGAINST[symbol] * against
             best = votes.argmax()
             if votes[best] < MIN_VOTES + len(found) / 500:
                 break
