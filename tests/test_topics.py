@@ -57,3 +57,9 @@ def test_a_folder_that_a_stream_publishes_to_takes_no_other_writer(spark, tmp_pa
     with pytest.raises(ValueError, match="only writer"):
         topic.append(messages)
     assert topic.read(spark).count() == 1
+
+
+def test_a_streams_folder_is_empty_until_its_first_batch(spark, tmp_path):
+    topic = Folder(str(tmp_path))
+    topic.batch_writer(spark)
+    assert topic.read(spark).collect() == []
