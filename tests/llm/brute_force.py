@@ -56,21 +56,32 @@ def component_ids(nodes, links) -> dict[int, int]:
     return component
 
 
-def near_duplicate_groups(texts: dict, threshold: float = 0.8, width: int = 5) -> list[dict]:
+def shingle_sets(texts: dict, width: int = 5) -> dict[int, set[str]]:
     sets = {}
     for doc_id, text in texts.items():
         words = words_of((text or "").translate(_ASCII_LOWER))
         starts = range(max(len(words) - width + 1, min(len(words), 1)))
         sets[doc_id] = {" ".join(words[start : start + width]) for start in starts}
+    return sets
+
+
+def links(sets: dict, threshold: float = 0.8) -> list[tuple[int, int, float]]:
     num, den = Fraction(str(threshold)).as_integer_ratio()
-    links = [
-        (a, b)
-        for (a, one), (b, other) in combinations(sets.items(), 2)
-        if (common := len(one & other)) and den * common >= num * (len(one) + len(other) - common)
-    ]
+    found = []
+    for (a, one), (b, other) in combinations(sorted(sets.items()), 2):
+        common = len(one & other)
+        union = len(one) + len(other) - common
+        if common and den * common >= num * union:
+            found.append((a, b, common / union))
+    return found
+
+
+def near_duplicate_groups(texts: dict, threshold: float = 0.8, width: int = 5) -> list[dict]:
+    sets = shingle_sets(texts, width)
+    pairs = [(a, b) for a, b, _ in links(sets, threshold)]
     return [
         {"doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": component}
-        for doc_id, component in component_ids(sets, links).items()
+        for doc_id, component in component_ids(sets, pairs).items()
     ]
 
 

@@ -8,8 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.samples import by_id, documents, edited, prose, tangled_texts
-from txrisk.llm import jaccard, overlap
-from txrisk.llm.components import connected_components
+from txrisk.llm import components, jaccard, overlap
 from txrisk.llm.segments import cheapest_depths
 from txrisk.sources.literals import literal_rows
 
@@ -40,10 +39,20 @@ def test_exactly_the_threshold_links_across_size_bands_and_the_first_stays(spark
     assert by_id(kept, "text") == {n: text for n, text in texts.items() if n // 100 != 2}
 
 
-def test_components_join_long_chains_and_wide_stars(spark):
+def test_every_link_between_different_texts_is_listed(spark):
+    base = prose(100, 1)
+    texts = dict(enumerate(sorted({edited(base, n % 4, n, vocabulary=3) for n in range(60)})))
+    expected = [(0, 99, 1.0), *brute_force.links(brute_force.shingle_sets(texts))]
+    pairs = jaccard.similar_pairs(documents(spark, texts | {99: texts[0].upper()}))
+    assert sorted(pairs.collect()) == sorted(expected)
+    assert len(expected) > 2 * len(texts)
+
+
+def test_components_join_long_chains_and_wide_stars(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 50)
     nodes = random.Random(0).sample(range(-500, 500), 300)
     links = [*zip(nodes[:99], nodes[1:100]), *((max(nodes[100:]), n) for n in nodes[100:])]
-    found = connected_components(literal_rows(spark, links * 2, "one long, other long"))
+    found = components.connected_components(literal_rows(spark, links * 2, "one long, other long"))
     expected = brute_force.component_ids(nodes, links)
     assert dict(found.collect()) == {node: own for node, own in expected.items() if own != node}
 

@@ -1,28 +1,50 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
 Each step is a minimum by node and a join, so no node's neighbours are ever gathered in one place,
-and a chain of any length needs a logarithmic number of rounds.
+and a chain of any length needs a logarithmic number of rounds. Before the first, each task turns
+a bounded share of the links into stars, which saves rounds.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.sources.workspace import materialize
 
+LINKS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`doc_id` and `component_id`, the least id that it can reach, where that is not its own.
 
     `links` has two columns of ids, in any order and with any repeats.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    links = materialize(links)
+    shares = links.repartition(1 + links.count() // LINKS_PER_TASK)
+    edges = shares.mapInArrow(_local_stars, "high long, low long")
     while True:
         edges = materialize(edges.where("high != low").distinct())
-        nodes = materialize(_neighbourhoods(edges))
+        nodes = _neighbourhoods(edges)
         if nodes.where("least < node AND degree > 1").isEmpty():
             return edges.toDF("doc_id", "component_id")
-        edges = _small_star(materialize(_large_star(edges, nodes)))
+        edges = _small_star(materialize(_large_star(edges, materialize(nodes))))
+
+
+def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie each node to the least that it reaches by these links."""
+    ends = [np.array([each.to_numpy() for each in batch.columns]) for batch in batches]
+    if not ends:
+        return
+    nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
+    (one, other), root = numbered.reshape(2, -1), np.arange(len(nodes))
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"high": nodes, "low": nodes[root]})
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

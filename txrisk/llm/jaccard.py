@@ -14,6 +14,7 @@ The join partitions the universe of shingles; `segments` explains why no link ca
    large group never probes, and the strays around it have rare segments to spend their depth on.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -32,7 +33,14 @@ from txrisk.llm.words import Words
 from txrisk.sources.workspace import materialize
 
 _BYTES_PER_SEGMENT = 12
-_POSTING = "doc_id long, band int, depth int, segment int, signature long, is_whole boolean"
+_SET = ("doc_id", "size", "reach")
+_PROBE = "doc_id long, size long, reach long, list long, hub long"
+_POSTING = (
+    "doc_id long, size long, reach long, band int, depth int, segment int, signature long,"
+    " is_whole boolean"
+)
+
+TileOf = Callable[[str], Column]
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -44,16 +52,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
 
     Returns `doc_id`, `n_shingles` and `component_id`. Odd rows follow the rules of `txrisk.llm`.
     """
-    texts, partitioning = texts_of(docs), Partitioning(threshold)
+    partitioning = Partitioning(threshold)
     with working_tables(docs.sparkSession) as keep:
-        screened = _screened(texts, partitioning, width)
-        suspects = screened.dropna(subset="text")
-        digests = materialize(suspects.select("doc_id", F.unhex(F.sha2("text", 256)).alias("sha")))
-        firsts = materialize(digests.groupBy("sha").agg(F.min("doc_id").alias("first_copy")))
-        distinct = suspects.join(firsts.selectExpr("first_copy AS doc_id"), "doc_id")
-        components = _join(_with_reach(distinct, partitioning, width), partitioning, width)
-
-        copies = digests.join(firsts, "sha")
+        screened = _screened(texts_of(docs), partitioning, width)
+        copies, distinct = _copies_and_distinct(screened)
+        components = _components(_with_reach(distinct, partitioning, width), partitioning, width)
         labels = copies.join(components.toDF("first_copy", "component_id"), "first_copy", "left")
         return keep(
             screened.join(labels, "doc_id", "left").select(
@@ -64,6 +67,26 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
         )
 
 
+def similar_pairs(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """The links behind `near_duplicate_groups`: `doc_id`, a greater `other_id`, and `similarity`.
+
+    A copy is linked only with the first text of the same words, which stands for it. Every link
+    between different texts is listed, so a group of n near copies can give n squared rows.
+    """
+    partitioning = Partitioning(threshold)
+    with working_tables(docs.sparkSession) as keep:
+        copies, distinct = _copies_and_distinct(_screened(texts_of(docs), partitioning, width))
+        sets = _with_reach(distinct, partitioning, width)
+        probes, entries = _probes_and_entries(sets, partitioning, width)
+        singly = sets.selectExpr("*", "doc_id AS component_id", "doc_id AS standing")
+        probes, entries = _still_open(probes, entries, singly)
+        visits = partial(_visits_to_lists, probes, entries)
+        links = verified_links(singly, entries, visits, partitioning, width, every_link=True)
+        between = links.selectExpr("least(one, other)", "greatest(one, other)", "similarity")
+        within = copies.where("doc_id != first_copy").select("first_copy", "doc_id", F.lit(1.0))
+        return keep(between.union(within).toDF("doc_id", "other_id", "similarity"))
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """Keep the document with the least id of each group. Texts without words all stay."""
     groups = near_duplicate_groups(docs, threshold, width)
@@ -71,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
 
 
 def _screened(texts: DataFrame, partitioning: Partitioning, width: int) -> DataFrame:
-    """`doc_id`, the set's `size`, and the normalised `text` unless it surely has no partner."""
+    """`doc_id`, the set's `size`, and the normalised `text` and its `sha` if it may link."""
 
     def words_of(batch: pa.RecordBatch) -> Words:
         return Words.between_spaces(pc.ascii_lower(batch["text"]))
@@ -103,8 +126,17 @@ def _screened(texts: DataFrame, partitioning: Partitioning, width: int) -> DataF
     with working_tables(texts.sparkSession) as keep:
         expected = total_bytes(texts) // _BYTES_PER_SEGMENT
         marks = materialize(shared_marks(texts, segments_of, expected))
-        schema = "doc_id long, size long, text string"
-        return keep(map_texts(texts.join(marks, "doc_id", "left"), screen, schema))
+        marked = texts.join(marks, "doc_id", "left")
+        screened = map_texts(marked, screen, "doc_id long, size long, text string")
+        return keep(screened.withColumn("sha", F.unhex(F.sha2("text", 256))))
+
+
+def _copies_and_distinct(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each text that may link with the id of its `first_copy`, and the sets of these first ones."""
+    suspects = screened.dropna(subset="sha")
+    firsts = materialize(suspects.groupBy("sha").agg(F.min("doc_id").alias("first_copy")))
+    distinct = suspects.join(firsts.selectExpr("first_copy AS doc_id"), "doc_id").drop("sha")
+    return suspects.join(firsts, "sha").select("doc_id", "first_copy"), distinct
 
 
 def _with_reach(sets: DataFrame, partitioning: Partitioning, width: int) -> DataFrame:
@@ -127,30 +159,27 @@ def _with_reach(sets: DataFrame, partitioning: Partitioning, width: int) -> Data
         )
 
 
-def _join(sets: DataFrame, partitioning: Partitioning, width: int) -> DataFrame:
+def _components(sets: DataFrame, partitioning: Partitioning, width: int) -> DataFrame:
     """The `connected_components` of the links between `sets`."""
-    verify = partial(verified_links, partitioning=partitioning, width=width)
-    probes, entries = _probes_and_entries(sets, partitioning, width)
-
-    # The text that reaches farthest shares most with the others, and so links with most of them.
-    best = F.max(F.struct("reach", "doc_id"))["doc_id"].alias("doc_id")
-    reaches = sets.select("doc_id", "reach")
-    hubs = materialize(entries.join(reaches, "doc_id").groupBy("list").agg(best))
 
-    def visits_to_hubs(tile: Column) -> DataFrame:
-        placed = hubs.select("list", F.col("doc_id").alias("hub"), tile.alias("tile"))
-        pairs = probes.join(placed, "list").where("doc_id != hub").drop("list").distinct()
-        return pairs.groupBy("doc_id", "tile").agg(F.collect_list("hub").alias("candidates"))
+    def links(sets: DataFrame, hosts: DataFrame, visits: Callable) -> DataFrame:
+        return verified_links(sets, hosts, visits, partitioning, width).drop("similarity")
 
+    probes, entries = _probes_and_entries(sets, partitioning, width)
     singly = sets.withColumn("component_id", F.col("doc_id"))
-    stars = connected_components(verify(singly, hubs, visits_to_hubs))
+    hubs = probes.selectExpr("hub AS doc_id")
+    stars = connected_components(links(singly, hubs, partial(_visits_to_hubs, probes)))
+
+    # Components stand by their number of texts, and then by their id.
+    sizes = materialize(stars.groupBy("component_id").count())
     grouped = materialize(
-        sets.join(stars, "doc_id", "left").withColumn(
-            "component_id", F.coalesce("component_id", "doc_id")
-        )
+        sets.join(stars, "doc_id", "left")
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .join(sizes, "component_id", "left")
+        .withColumn("standing", F.struct(F.zeroifnull("count").alias("count"), "component_id"))
     )
-    probes, entries = _still_open(probes, entries, grouped.drop("text"))
-    further = verify(grouped, entries, partial(_visits_to_lists, probes, entries))
+    probes, entries = _still_open(probes, entries, grouped)
+    further = links(grouped, entries, partial(_visits_to_lists, probes, entries))
     return connected_components(stars.union(further))
 
 
@@ -159,7 +188,8 @@ def _probes_and_entries(
 ) -> tuple[DataFrame, DataFrame]:
     """Which `doc_id` probes which `list`, and which are entered in the probed lists.
 
-    Whole segments are listed under their signature, and deletions under its complement.
+    Whole segments are listed under their signature, and deletions under its complement. A list's
+    `hub` is the text that reaches farthest, which shares most with the others.
     """
     with working_tables(sets.sparkSession) as keep:
         postings_of = partial(_postings, partitioning, width)
@@ -169,22 +199,21 @@ def _probes_and_entries(
         signatures = materialize(whole.select("signature").distinct())
         postings = whole.unionByName(materialize(deletions.join(signatures, "signature")))
 
-        is_whole = F.col("is_whole")
-        lengths = postings.groupBy("signature").agg(
-            F.count_if(is_whole).alias("n_whole"), F.count_if(~is_whole).alias("n_deleted")
+        lists = postings.groupBy("signature").agg(
+            F.expr("count_if(is_whole) AS n_whole"),
+            F.expr("count_if(NOT is_whole) AS n_deleted"),
+            F.expr("max(IF(is_whole, struct(reach, doc_id), NULL)).doc_id AS hub"),
         )
-        shared = materialize(lengths.where("n_whole + n_deleted > 1"))
+        shared = materialize(lists.where("n_whole + n_deleted > 1"))
         options = postings.join(shared, "signature").selectExpr(
-            *["doc_id", "band", "depth", "segment", "signature", "is_whole"],
+            *postings.columns,
+            "hub",
             "IF(is_whole, n_whole - 1, 0) AS first_cost",
             "IF(is_whole, n_deleted, n_whole) AS second_cost",
         )
-        probes = keep(
-            options.groupBy("doc_id", "band").applyInArrow(
-                lambda rows: _cheapest_probes(partitioning, rows), "doc_id long, list long"
-            )
-        )
-        entries = postings.selectExpr("doc_id", "IF(is_whole, signature, ~signature) AS list")
+        placed = options.groupBy("doc_id", "band")
+        probes = keep(placed.applyInArrow(lambda own: _cheapest_probes(partitioning, own), _PROBE))
+        entries = postings.selectExpr(*_SET, "IF(is_whole, signature, ~signature) AS list")
         return probes, keep(entries.join(materialize(probes.select("list").distinct()), "list"))
 
 
@@ -201,7 +230,7 @@ def _postings(partitioning: Partitioning, width: int, whole: bool, batch: pa.Rec
     is_useful = (partner >= partitioning.edges[parts.band])[placement]
     slot, placement = slot[is_useful], placement[is_useful]
     return {
-        "doc_id": batch["doc_id"].to_numpy()[parts.owner][placement],
+        **{name: batch[name].take(parts.owner[placement]) for name in _SET},
         "band": parts.band[placement],
         "depth": depth[placement],
         "segment": slot - parts.bounds[placement],
@@ -216,26 +245,21 @@ def _cheapest_probes(partitioning: Partitioning, options: pa.Table) -> pa.Table:
         options[name].to_numpy()
         for name in ("segment", "signature", "is_whole", "first_cost", "second_cost")
     )
-    doc_id, band, total = (options[name][0].as_py() for name in ("doc_id", "band", "depth"))
-    n_segments = partitioning.n_segments(band)
+    n_segments = partitioning.n_segments(options["band"][0].as_py())
     costs = (np.bincount(segment, cost, n_segments) for cost in (first, second))
-    depth = cheapest_depths(*costs, total)[segment]
-    equal = signature[(depth >= 1) & (first > 0)]
-    one_apart = np.where(is_whole, ~signature, signature)[(depth == 2) & (second > 0)]
-    lists = np.concatenate([equal, one_apart])
-    return pa.table({"doc_id": np.full(len(lists), doc_id), "list": lists})
+    depth = cheapest_depths(*costs, options["depth"][0].as_py())[segment]
+    equal = np.flatnonzero((depth >= 1) & (first > 0))
+    one_apart = np.flatnonzero((depth == 2) & (second > 0))
+    lists = np.append(signature[equal], np.where(is_whole, ~signature, signature)[one_apart])
+    chosen = options.select([*_SET, "hub"]).take(np.append(equal, one_apart))
+    return chosen.add_column(len(_SET), "list", pa.array(lists))
 
 
 def _still_open(
     probes: DataFrame, entries: DataFrame, sets: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The probes that can reach a component of higher `standing`, and the entries they can reach.
-
-    Components stand by their number of texts, and then by their id.
-    """
-    standing = F.struct(F.count("*").alias("n_texts"), "component_id").alias("standing")
-    standings = materialize(sets.groupBy("component_id").agg(standing))
-    facts = materialize(sets.join(standings, "component_id").drop("component_id"))
+    """The probes that can meet a set of higher `standing`, and the entries that they can meet."""
+    facts = sets.select("doc_id", "standing")
     entries = materialize(entries.join(facts, "doc_id"))
     highest = materialize(entries.groupBy("list").agg(F.max("standing").alias("highest")))
     probes = probes.join(facts, "doc_id").join(highest, "list").where("standing < highest")
@@ -244,18 +268,23 @@ def _still_open(
     return probes, materialize(entries.join(lowest, "list").where("standing > lowest"))
 
 
-def _visits_to_lists(probes: DataFrame, entries: DataFrame, tile: Column) -> DataFrame:
+def _visits_to_hubs(probes: DataFrame, tile_of: TileOf) -> DataFrame:
+    visits = probes.where("doc_id != hub").groupBy("doc_id", "size", tile_of("hub"))
+    return visits.agg(F.collect_set("hub").alias("candidates"))
+
+
+def _visits_to_lists(probes: DataFrame, entries: DataFrame, tile_of: TileOf) -> DataFrame:
     """For each probing text and tile, the entries of a fitting size and a higher standing."""
 
     def is_candidate(entry: Column) -> Column:
         fits = (entry["size"] <= F.col("reach")) & (entry["reach"] >= F.col("size"))
         return fits & (entry["standing"] > F.col("standing"))
 
-    members = F.collect_list(F.struct("doc_id", "size", "reach", "standing")).alias("members")
+    members = F.collect_list(F.struct(*_SET, "standing")).alias("members")
     return (
-        probes.join(entries.groupBy("list", tile.alias("tile")).agg(members), "list")
-        .select("doc_id", "tile", F.filter("members", is_candidate)["doc_id"].alias("found"))
+        probes.join(entries.groupBy("list", tile_of("doc_id")).agg(members), "list")
+        .withColumn("found", F.filter("members", is_candidate)["doc_id"])
         .where(F.size("found") > 0)
-        .groupBy("doc_id", "tile")
+        .groupBy("doc_id", "size", "tile")
         .agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("candidates"))
     )

@@ -6,7 +6,6 @@ with many visitors is copied for each share of them, so every task's work is bou
 """
 
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +20,32 @@ from txrisk.sources.workspace import materialize
 TILE_SHINGLES = 50_000
 VISITING_SHINGLES = 200_000
 
+_LINK = pa.struct({"one": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
+
 
 def verified_links(
     sets: DataFrame,
     hosts: DataFrame,
-    visits_by: Callable[[Column], DataFrame],
+    visits_by: Callable[[Callable[[str], Column]], DataFrame],
     partitioning: Partitioning,
     width: int,
+    every_link: bool = False,
 ) -> DataFrame:
-    """Pairs of components, `one` and `other`, between which a candidate pair is truly similar.
+    """The components, `one` and `other`, of candidate pairs with a high enough `similarity`.
 
     `sets` has `doc_id`, `size`, `component_id` and `text`, its words joined by one space. `hosts`
-    has the `doc_id`s that can be candidates. `visits_by` is given the tile of a `doc_id`, and
-    returns each visitor's `doc_id`, a `tile`, and its `candidates` in that tile.
+    has the `doc_id`s that can be candidates. `visits_by` is given the function from a column of
+    ids to their `tile`, and returns each visitor's `doc_id` and `size` with a `tile` and its
+    `candidates` there. Unless `every_link` is wanted, pairs that are connected by then are skipped.
     """
     sets = sets.select("doc_id", "size", "component_id", "text")
     hosted = materialize(sets.join(hosts.select("doc_id").distinct(), "doc_id"))
     n_tiles = 1 + (hosted.agg(F.sum("size")).first()[0] or 0) // TILE_SHINGLES
-    tile = F.pmod(F.xxhash64("doc_id"), F.lit(n_tiles))
 
-    visits = materialize(visits_by(tile).join(sets.select("doc_id", "size"), "doc_id"))
+    def tile_of(ids: str) -> Column:
+        return F.pmod(F.xxhash64(ids), F.lit(n_tiles)).alias("tile")
+
+    visits = materialize(visits_by(tile_of))
     n_shares = F.ceil(F.sum("size") / VISITING_SHINGLES).alias("n_shares")
     shares = materialize(visits.groupBy("tile").agg(n_shares))
     visitors = (
@@ -49,17 +54,20 @@ def verified_links(
         .join(sets.drop("size"), "doc_id")
     )
     copies = (
-        hosted.withColumn("tile", tile)
+        hosted.select("*", tile_of("doc_id"))
         .join(shares, "tile")
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
     )
     cells = visitors.unionByName(copies, allowMissingColumns=True).groupBy("tile", "share")
-    check = partial(_links_in_cell, partitioning, width)
-    return cells.applyInArrow(lambda cell: check(cell), "one long, other long")
+    return cells.applyInArrow(
+        lambda cell: _links_in_cell(cell, partitioning, width, every_link),
+        "one long, other long, similarity double",
+    )
 
 
-def _links_in_cell(partitioning: Partitioning, width: int, cell: pa.Table) -> pa.Table:
-    """A spanning forest of the cell's links: a pair that is connected by now is not checked."""
+def _links_in_cell(
+    cell: pa.Table, partitioning: Partitioning, width: int, every_link: bool
+) -> pa.Table:
     sets = _numbered_shingles(cell["text"].combine_chunks(), width)
     sizes, doc_ids = sets.sizes, cell["doc_id"].to_numpy()
     candidates, given = cell["candidates"].combine_chunks(), cell["component_id"].to_numpy()
@@ -78,13 +86,14 @@ def _links_in_cell(partitioning: Partitioning, width: int, cell: pa.Table) -> pa
         is_common = in_visitor[sets.shingles[ranges(sets.bounds[others], sizes[others])]]
         in_visitor[own] = False
         overlaps = sums(is_common, bounds_of(sizes[others]))
-        similar = others[partitioning.are_similar(overlaps, sizes[visitor], sizes[others])]
-        reached, first = np.unique(component[similar], return_index=True)
-        links += [(given[visitor], given[other]) for other in similar[first]]
-        for merged in reached:
-            component[component == merged] = component[visitor]
-    one, other = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"one": one, "other": other})
+        similarities = overlaps / (sizes[visitor] + sizes[others] - overlaps)
+        linked = np.flatnonzero(partitioning.are_similar(overlaps, sizes[visitor], sizes[others]))
+        if len(linked) and not every_link:
+            reached, first = np.unique(component[others[linked]], return_index=True)
+            component[np.isin(component, reached)] = component[visitor]
+            linked = linked[first]
+        links += [(given[visitor], given[others[each]], similarities[each]) for each in linked]
+    return pa.Table.from_struct_array(pa.array(links, _LINK))
 
 
 def _numbered_shingles(texts: pa.Array, width: int) -> Sets:
