@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,36 @@ def test_empty_tables_give_empty_results(spark, folder, tmp_path):
     with ThreadPoolExecutor(4) as pool:
         results = list(pool.map(columns_and_rows, COLUMNS))
     assert results == [(columns, []) for columns in COLUMNS.values()]
+
+
+def test_broken_encoding_is_read_as_the_replacement_character(spark, tmp_path):
+    # The texts are made up, and corrupted on purpose with Latin-1 and a cut-off character.
+    item, other = (b"caf\xe9 " + prose(40, n).encode() + b" \xc3" for n in (1, 2))
+    texts = [item, other, other, b"\xff You stupid idiot."]
+    tables = {
+        "documents": {"doc_id": range(4), "text": pa.array(texts).view("string"), "source": "abcd"},
+        "benchmark": {"item_id": [7], "text": pa.array([item]).view("string")},
+        "labels": {"doc_id": range(4), "quality": [1, 1, 1, 0], "toxic": [0, 0, 0, 1]},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    n_bytes = len(other.decode(errors="replace").encode())
+    expected = {
+        (queries.repeated_word_removal, "n_removed"): [0, 0, 42, 0],
+        (queries.licence_scan, "licence"): ["unknown"] * 4,
+        (queries.source_mix, "size"): [42, 42, 42, 4],
+        (queries.benchmark_contamination, "item_ids"): [[7], [], [], []],
+        (queries.boilerplate_removal, "n_removed"): [0] * 4,
+        (queries.quality_scores, "predicted"): [1] * 4,
+        (queries.repeated_byte_removal, "n_removed"): [0, 0, n_bytes, 0],
+        (queries.near_duplicate_groups, "component_id"): [0, 1, 1, 3],
+        (queries.toxicity_scores, "predicted"): [0, 0, 0, 1],
+    }
+
+    def values_of(query, name):
+        return [value for _, value in sorted(by_id(query(spark, str(tmp_path)), name).items())]
+
+    with ThreadPoolExecutor(4) as pool:
+        mixed = pool.submit(corpus_pipeline.run, spark, str(tmp_path))
+        assert dict(zip(expected, pool.map(values_of, *zip(*expected)))) == expected
+    assert set(mixed.result().select("doc_id").collect()) == {(1,)}

@@ -5,6 +5,7 @@ Operators take a DataFrame of documents, with a `doc_id` and a `text`, and all f
 - A row without a `doc_id` is no document and takes no part.
 - Rows that share a `doc_id` are one document, which has the least of their texts.
 - A null text is an empty one, and a text of any length is read whole.
+- Bytes that are not UTF-8 are read as the replacement character, U+FFFD.
 - Other columns are never read, whatever their names. An operator that returns the documents
   themselves hands those columns on unchanged.
 - An empty table gives an empty result with the usual columns.

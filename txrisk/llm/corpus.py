@@ -46,10 +46,14 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", least: str = "text") ->
     return rows.groupBy(key).agg(first.alias("row")).select("row.*")
 
 
+def readable_text() -> Column:
+    """The column `text` as Arrow's string functions need it: valid UTF-8, and never null."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just the `doc_id` and the `text` of each document, which is never null."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
+    """Just the `doc_id` and the `readable_text` of each document."""
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), readable_text()))
 
 
 def total_bytes(texts: DataFrame) -> int:

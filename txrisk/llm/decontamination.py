@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.arrays import HashLookup, group_bounds, owners_at, ranges, window_hashes
-from txrisk.llm.corpus import map_texts, texts_of, total_bytes, without
+from txrisk.llm.corpus import map_texts, readable_text, texts_of, total_bytes, without
 from txrisk.llm.edit_distance import Pattern
 from txrisk.llm.words import Words
 from txrisk.sources.workspace import materialize
@@ -46,7 +46,7 @@ def find_test_items(
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
     texts = texts_of(docs)
-    items = materialize(items.select("item_id", F.col("text").cast("string")).distinct())
+    items = materialize(items.select("item_id", readable_text()).distinct())
     n_blocks = 1 + total_bytes(items) // block_bytes
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     id_type = items.schema["item_id"].dataType.simpleString()

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from txrisk.llm.abuse_grammar import CLAUSE_END, INSULT, SLIGHT, Lexicon, clause_grammar, tokens_of
 from txrisk.llm.arrays import list_column, sums
 from txrisk.llm.boosting import sigmoid
-from txrisk.llm.corpus import map_texts, one_row_per_id, text_slices, texts_of, working_tables
+from txrisk.llm.corpus import (
+    map_texts,
+    one_row_per_id,
+    readable_text,
+    text_slices,
+    texts_of,
+    working_tables,
+)
 from txrisk.llm.labelled import training_sample
 from txrisk.llm.transducers import Transducer
 from txrisk.sources.workspace import materialize
@@ -116,7 +123,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
         evidence = np.concatenate([[], *(model.evidence(each["text"]) for each in slices)])
         return pa.array(model.scores(evidence) < threshold)
 
-    return one_row_per_id(docs).where(is_harmless(F.col("text").cast("string")))
+    return one_row_per_id(docs).where(is_harmless(readable_text()))
 
 
 def _entries_of(texts: pa.Array) -> list[set[str]]:
