@@ -7,6 +7,7 @@ from tests.llm import brute_force
 from tests.llm.samples import by_id, documents, prose, tangled_texts
 from txrisk.llm import debruijn
 from txrisk.llm.anchors import Units
+from txrisk.llm.arrays import window_hashes
 from txrisk.llm.words import Words
 
 
@@ -38,3 +39,10 @@ def test_colliding_hashes_are_caught_at_the_source(spark, monkeypatch):
     monkeypatch.setattr(debruijn, "_word_units", all_alike_at_first)
     docs = documents(spark, {1: prose(30, 1), 2: prose(30, 2), 3: prose(30, 1)})
     assert by_id(debruijn.remove_repeated_words(docs), "n_removed") == {1: 0, 2: 0, 3: 30}
+
+
+def test_nodes_of_unrelated_passages_may_collide_under_every_seed(spark, monkeypatch):
+    monkeypatch.setattr(debruijn, "window_hashes", lambda *given: window_hashes(*given) >> 61)
+    texts = {n: prose(100, n % 30) for n in range(60)}
+    cut = debruijn.remove_repeated_words(documents(spark, texts))
+    assert_same_rows(cut, brute_force.without_repeated_words(texts, 20))

@@ -40,7 +40,10 @@ from txrisk.sources.workspace import materialize
 
 _SEEDS = range(3)
 _BYTES_PER_WORD = 5
-_SEGMENT = ["tail", "head", "length"]
+
+# Equal windows have equal anchors, so node hashes need only differ among the walks of one anchor.
+# Among all the walks of a large corpus, some would collide under every seed.
+_SEGMENT = ["anchor", "tail", "head", "length"]
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -118,6 +121,7 @@ def _steps(texts: DataFrame, anchoring: Anchoring, seed: int) -> DataFrame:
             .withColumn("length", F.when(F.col("branches"), 1).otherwise(n_edges))
             .withColumn("offset", F.explode(F.sequence(F.lit(0), n_edges - 1, "length")))
             .selectExpr(
+                "anchor",
                 "nodes[offset] AS tail",
                 "nodes[offset + length] AS head",
                 "length",
