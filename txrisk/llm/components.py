@@ -60,6 +60,6 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node, and its lesser neighbours, to the least of these."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")))
     handed = edges.join(least, "high").select("low", "least")
     return least.union(handed).toDF("high", "low")

@@ -92,6 +92,10 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], ddl: s
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `scratch_scope` for steps that are as large as the corpus."""
+    """A `scratch_scope` for steps that are as large as the corpus.
+
+    An aggregate is stored before it is joined back on a key that many rows may share. Spark splits
+    such a key over tasks only if both sides of the join come straight from a shuffle.
+    """
     with session_defaults(spark, _SPARE_DISK), scratch_scope(spark) as keep:
         yield keep

@@ -55,9 +55,10 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     partitioning = Partitioning(threshold)
     with working_tables(docs.sparkSession) as keep:
         screened = _screened(texts_of(docs), partitioning, width)
-        copies, distinct = _copies_and_distinct(screened)
+        firsts, distinct = _first_copies(screened)
         components = _components(_with_reach(distinct, partitioning, width), partitioning, width)
-        labels = copies.join(components.toDF("first_copy", "component_id"), "first_copy", "left")
+        firsts = firsts.join(components.toDF("first_copy", "component_id"), "first_copy", "left")
+        labels = _for_each_copy(screened, firsts)
         return keep(
             screened.join(labels, "doc_id", "left").select(
                 "doc_id",
@@ -75,7 +76,8 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Da
     """
     partitioning = Partitioning(threshold)
     with working_tables(docs.sparkSession) as keep:
-        copies, distinct = _copies_and_distinct(_screened(texts_of(docs), partitioning, width))
+        screened = _screened(texts_of(docs), partitioning, width)
+        firsts, distinct = _first_copies(screened)
         sets = _with_reach(distinct, partitioning, width)
         probes, entries = _probes_and_entries(sets, partitioning, width)
         singly = sets.selectExpr("*", "doc_id AS component_id", "doc_id AS standing")
@@ -83,6 +85,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Da
         visits = partial(_visits_to_lists, probes, entries)
         links = verified_links(singly, entries, visits, partitioning, width, every_link=True)
         between = links.selectExpr("least(one, other)", "greatest(one, other)", "similarity")
+        copies = _for_each_copy(screened, firsts)
         within = copies.where("doc_id != first_copy").select("first_copy", "doc_id", F.lit(1.0))
         return keep(between.union(within).toDF("doc_id", "other_id", "similarity"))
 
@@ -131,12 +134,17 @@ def _screened(texts: DataFrame, partitioning: Partitioning, width: int) -> DataF
         return keep(screened.withColumn("sha", F.unhex(F.sha2("text", 256))))
 
 
-def _copies_and_distinct(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each text that may link with the id of its `first_copy`, and the sets of these first ones."""
+def _first_copies(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The id of the `first_copy` for each `sha`, and the sets of these first ones."""
     suspects = screened.dropna(subset="sha")
     firsts = materialize(suspects.groupBy("sha").agg(F.min("doc_id").alias("first_copy")))
     distinct = suspects.join(firsts.selectExpr("first_copy AS doc_id"), "doc_id").drop("sha")
-    return suspects.join(firsts, "sha").select("doc_id", "first_copy"), distinct
+    return firsts, distinct
+
+
+def _for_each_copy(screened: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The `doc_id` of each text that may link, with what `firsts` says about its `sha`."""
+    return screened.select("doc_id", "sha").join(firsts, "sha").drop("sha")
 
 
 def _with_reach(sets: DataFrame, partitioning: Partitioning, width: int) -> DataFrame:
