@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.functions import clock
+from txrisk.session import session_defaults
 from txrisk.settings import Period
 from txrisk.skew import broadcast_if_small
 from txrisk.sources import filesystem, parquet
@@ -27,6 +28,9 @@ DATE = "tx_date"
 # A journal counts from when it has its list of dates until it is removed or marked as applied.
 _JOURNAL, _DATES, _APPLIED = "_journal-", "_dates.json", "_applied"
 
+# A date of few rows costs its time in opening a file, so even a small table is spread over cores.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The current rows of a Parquet file or folder, or of any table that these jobs write.
@@ -104,7 +108,8 @@ def _time_column(rows: DataFrame) -> str:
 def _write_dates(rows: DataFrame, path: str) -> None:
     # Rebalancing gives each date few, full files, and splits a busy date over many tasks.
     balanced = rows.hint("rebalance", DATE)
-    parquet.write(balanced, path, "overwrite", [DATE], partitionOverwriteMode="static")
+    with session_defaults(rows.sparkSession, _SMALL_TASKS):
+        parquet.write(balanced, path, "overwrite", [DATE], partitionOverwriteMode="static")
     if not filesystem.any_match(rows.sparkSession, f"{path}/{DATE}=*"):
         # No rows make no folders, and a table without a file has no schema to be read by.
         parquet.write(rows.limit(0).drop(DATE), f"{path}/{DATE}=1970-01-01")
