@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.sources.literals import literal_rows
+from txrisk.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +88,40 @@ class BusyKeys:
         return rows.join(F.broadcast(self.salts), self.keys, "left")
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """A bit for the hash of each of some keys. However many they are, it can be broadcast.
+
+    It parts a table, without a shuffle, into the rows that may have such a key and those that
+    cannot. Its `words` are stored, and there are at most `FILTER_WORDS` of them.
+    """
+
+    key: str
+    words: DataFrame
+
+    @classmethod
+    def of(cls, keys: DataFrame, key: str) -> "KeyFilter":
+        word, bit = cls._place(key)
+        words = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        return cls(key, materialize(words))
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_semi")
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        word, bit = self._place(self.key)
+        has_bit = (word == self.words["word"]) & (bit.bitwiseAND(self.words["bits"]) != 0)
+        return rows.join(F.broadcast(self.words), has_bit, how)
+
+    @staticmethod
+    def _place(key: str) -> tuple[Column, Column]:
+        word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS))
+        return word, F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+
+
 def fits_broadcast(narrow: DataFrame) -> bool:
     """Whether a table of a few numbers in each row may be broadcast. It is counted to find out."""
     return narrow.count() <= broadcast_rows(narrow.sparkSession)
@@ -100,16 +135,12 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
 def only_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The wide `rows` whose `key` is in the stored table `wanted`. It is unique on both sides.
 
-    If `wanted` is too large to be broadcast, a bit for the hash of each of its keys still is, and
-    turns most other rows away before they are shuffled.
+    If `wanted` is too large to be broadcast, a `KeyFilter` turns most other rows away before they
+    are shuffled.
     """
     if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), key, "left_semi")
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    has_bit = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(words), has_bit, "left_semi").join(wanted, key, "left_semi")
+    return KeyFilter.of(wanted, key).possible(rows).join(wanted, key, "left_semi")
 
 
 def join_by_key(
