@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from txrisk.llm.arrays import group_bounds
 from txrisk.session import session_defaults
-from txrisk.skew import broadcast_if_small
+from txrisk.skew import KeyFilter, broadcast_if_small
 from txrisk.sources.workspace import scratch_scope
 
 # Texts are worked on in slices of about this size, whose arrays stay in the processor's cache.
@@ -36,14 +36,17 @@ def column(name: str, table: str | None = None) -> Column:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", least: str = "text") -> DataFrame:
     """The rows that have a `key`, and of those that share one, that with the smallest `least`.
 
-    The keys alone are looked at first, so a table without repeats is not shuffled.
+    The keys alone are looked at first. Only rows whose key may repeat are shuffled, so a few
+    repeats do not add a shuffle of all texts to every later pass over the table.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(key).count().where("count > 1")
+    if repeated.isEmpty():
         return rows
-    row = F.struct(*map(column, rows.columns))
+    repeats, row = KeyFilter.of(repeated, key), F.struct(*map(column, rows.columns))
     first = F.min_by(row, F.struct(least, F.xxhash64(row.cast("string"))))
-    return rows.groupBy(key).agg(first.alias("row")).select("row.*")
+    winners = repeats.possible(rows).groupBy(key).agg(first.alias("row")).select("row.*")
+    return repeats.ruled_out(rows).union(winners)
 
 
 def readable_text() -> Column:
