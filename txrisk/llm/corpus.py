@@ -1,5 +1,7 @@
 """What the corpus operators share on the Spark side: input rules, text passes, working tables."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
@@ -82,6 +84,21 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def map_batches(rows: DataFrame, compute: Callable[[Iterable], Iterator], ddl: str) -> DataFrame:
+    """`mapInArrow`, after which each task hands the memory that it has freed back to the system.
+
+    A Python worker outlives its task, and would otherwise stay as large as it has ever been.
+    """
+
+    def then_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return rows.mapInArrow(then_release, ddl)
+
+
 def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], ddl: str) -> DataFrame:
     """Apply `compute` to each slice of `rows`. It returns the columns of `ddl` by name."""
     schema = arrow_schema(ddl)
@@ -90,7 +107,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], ddl: s
         for batch in text_slices(batches):
             yield pa.RecordBatch.from_pydict(compute(batch), schema)
 
-    return rows.mapInArrow(each_slice, ddl)
+    return map_batches(rows, each_slice, ddl)
 
 
 @contextmanager

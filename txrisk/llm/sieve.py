@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txrisk.llm.arrays import changes, group_bounds, list_column, mix
-from txrisk.llm.corpus import text_slices
+from txrisk.llm.corpus import map_batches, text_slices
 
 BLOCK_ENTRIES = 400_000
 
@@ -74,7 +74,7 @@ def shared_marks(
         buckets = packed.repartitionById(partitions, "bucket").groupBy("bucket")
         return buckets.applyInArrow(compute, schema)
 
-    shared = per_bucket(texts.mapInArrow(deal, _PACKED), keep_shared, _PACKED)
+    shared = per_bucket(map_batches(texts, deal, _PACKED), keep_shared, _PACKED)
     return per_bucket(shared, by_document, "doc_id long, marks array<long>")
 
 
