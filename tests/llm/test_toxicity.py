@@ -12,6 +12,8 @@ from txrisk.sources.literals import literal_rows
 
 MODEL = toxicity.ToxicityModel()
 MACHINES = cascade()
+INSULTS = ["grobnik", "zwarple", "drumkot"]
+LONG_TOXIC = " ".join(f"r{n}" for n in range(3000)) + " grobnik"
 
 
 @pytest.mark.parametrize(
@@ -64,6 +66,32 @@ def test_insults_of_another_language_are_learned_by_their_stem(spark):
     assert {n for n, score in scores.items() if score >= 0.5} == set(range(0, 400, 8))
 
 
+def fitted(spark, further_toxic: list[str], **options) -> toxicity.ToxicityModel:
+    """A fit on 100 harmless texts, ten for each of three made-up insults, and `further_toxic`."""
+    toxic = [f"{prose(40, 100 + n)} {word}" for n, word in enumerate(INSULTS * 10)] + further_toxic
+    texts = dict(enumerate([prose(40, n) for n in range(100)] + toxic))
+    labels = literal_rows(spark, [(n, int(n >= 100)) for n in texts], "doc_id long, toxic int")
+    return toxicity.fit_toxicity(documents(spark, texts), labels, **options)
+
+
+def test_a_much_copied_long_toxic_text_counts_once(spark):
+    once, copied = fitted(spark, [LONG_TOXIC]), fitted(spark, [LONG_TOXIC] * 100)
+    assert [copied.lexicon.words.get(word) for word in INSULTS] == [INSULT] * 3
+    assert copied.lexicon == once.lexicon
+    assert (copied.intercept, copied.slope) == (once.intercept, once.slope)
+
+
+def test_the_words_of_near_copies_crowd_out_no_insult(spark):
+    model = fitted(spark, [f"{LONG_TOXIC} {n}" for n in range(20)])
+    assert [model.lexicon.words.get(word) for word in INSULTS] == [INSULT] * 3
+
+
+def test_the_size_of_a_block_does_not_change_the_lexicon(spark):
+    tied = [f"{INSULTS[n % 3]}s snarfle{n % 2} blorting quaggy {n}" for n in range(9)]
+    whole = fitted(spark, tied).lexicon
+    assert [fitted(spark, tied, block_size=size).lexicon for size in (1, 7)] == [whole, whole]
+
+
 def test_the_end_of_a_long_text_counts_and_empty_texts_are_harmless(spark):
     docs = documents(spark, {1: None, 2: "", 3: f"{prose(80_000, 1)}. You moron!", 4: "Good day."})
     clauses = by_id(toxicity.score_toxicity(docs, MODEL), "clauses")

@@ -5,18 +5,20 @@ Labels teach two things: further insults, in whatever languages the corpus has,
 """
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.abuse_grammar import CLAUSE_END, INSULT, SLIGHT, Lexicon, clause_grammar, tokens_of
 from txrisk.llm.arrays import list_column, sums
 from txrisk.llm.boosting import sigmoid
 from txrisk.llm.corpus import (
+    map_batches,
     map_texts,
     one_row_per_id,
     readable_text,
@@ -79,18 +81,19 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_candidates: int = 2_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, block_size: int = 2_000
 ) -> ToxicityModel:
     """Learn `labels.toxic` from a sample of at most `max_rows` labelled documents.
 
-    Insults are chosen among the `max_candidates` words and stems that most toxic texts have and
-    other texts lack. Null and contradictory labels are passed over. Without both labels no
-    insult is learned, and without any the result is the default model.
+    Copies of a text with the same label count once. Insults are chosen among all words and stems
+    that toxic texts have and other texts lack. These are fetched `block_size` at a time, which
+    never changes the result. Null labels and contradictory labels of one document are passed over.
+    Without both labels no insult is learned, and without any the result is the default model.
     """
     with working_tables(docs.sparkSession):
-        sample = materialize(training_sample(texts_of(docs), labels, "toxic", max_rows))
-        candidates = _candidate_entries(sample, max_candidates)
-        entries = _explaining_entries(sample.where("label = 1"), candidates)
+        labelled = training_sample(texts_of(docs), labels, "toxic", max_rows)
+        sample = materialize(_without_copies(materialize(labelled)))
+        entries = _explaining_entries(sample, block_size)
         return _with_fitted_curve(ToxicityModel(Lexicon.with_entries(entries)), sample)
 
 
@@ -126,6 +129,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return one_row_per_id(docs).where(is_harmless(readable_text()))
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The first document of each text and label. Only digests are shuffled."""
+    first = sample.groupBy(F.sha2("text", 256), "label").agg(F.min("doc_id").alias("doc_id"))
+    return sample.join(F.broadcast(first.select("doc_id")), "doc_id", "left_semi")
+
+
 def _entries_of(texts: pa.Array) -> list[set[str]]:
     """For each text, the lexicon entries that would match it: its words and their stems."""
     entries = []
@@ -136,8 +145,10 @@ def _entries_of(texts: pa.Array) -> list[set[str]]:
     return entries
 
 
-def _candidate_entries(sample: DataFrame, limit: int) -> list[Row]:
-    """The entries of most toxic texts and few others. Of equals, the narrowest come first."""
+def _candidate_entries(sample: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Every entry of enough toxic texts and few others, with the numbers of those toxic `texts`."""
+    toxic_texts = sample.where("label = 1")
+    toxic_ids = np.sort(toxic_texts.select("doc_id").toArrow()["doc_id"].to_numpy())
 
     def count_entries(batch: pa.RecordBatch) -> dict:
         everywhere, toxic = Counter(), Counter()
@@ -150,59 +161,111 @@ def _candidate_entries(sample: DataFrame, limit: int) -> list[Row]:
             "n_toxic": [toxic.get(entry, 0) for entry in everywhere],
         }
 
-    sizes = dict(sample.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        return []
-    entry, n_toxic, n_harmless = F.col("entry"), F.col("n_toxic"), F.col("n_harmless")
+    def list_entries(batch: pa.RecordBatch) -> dict:
+        return {
+            "number": np.searchsorted(toxic_ids, batch["doc_id"].to_numpy()),
+            "entries": [list(entries) for entries in _entries_of(batch["text"])],
+        }
+
+    holders = (
+        map_texts(toxic_texts, list_entries, "number int, entries array<string>")
+        .select("number", F.explode("entries").alias("entry"))
+        .groupBy("entry")
+        .agg(F.collect_list("number").alias("texts"))
+    )
+    n_toxic, n_harmless = F.col("n_toxic"), F.col("n_harmless")
     ratio = F.coalesce(F.try_divide(n_toxic / sizes[1], n_harmless / sizes[0]), F.lit(np.inf))
-    best = (
+    return (
         map_texts(sample, count_entries, "entry string, n_texts long, n_toxic long")
         .groupBy("entry")
         .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
         .withColumn("n_harmless", F.col("n_texts") - n_toxic)
         .withColumn("ratio", ratio)
         .where((n_toxic >= MIN_TOXIC_TEXTS) & (F.col("ratio") >= MIN_RATIO[SLIGHT]))
-        .orderBy(-n_toxic, "n_texts", entry.endswith("*"), -F.length(entry), entry)
+        .join(holders, "entry")
     )
-    return best.take(limit)
 
 
-def _explaining_entries(toxic: DataFrame, candidates: list[Row]) -> dict[str, str]:
-    """Two greedy covers of the toxic texts by `candidates`: by slights, and by sure insults.
+def _explaining_entries(sample: DataFrame, block_size: int) -> dict[str, str]:
+    """Two greedy covers of the toxic texts by all candidates: by slights, and by sure insults.
 
-    Rare words of a much-copied toxic text look just like insults by their counts. But they
+    Rare words that a few toxic texts share look just like insults by their counts. But they
     explain no text that the true insults, which are chosen before them, have not.
     """
-    numbers = {row.entry: number for number, row in enumerate(candidates)}
-
-    def find(batch: pa.RecordBatch) -> dict:
-        held = (entries & numbers.keys() for entries in _entries_of(batch["text"]))
-        return {"found": [[numbers[entry] for entry in entries] for entries in held]}
-
-    found = map_texts(toxic, find, "found array<int>").toArrow()["found"].combine_chunks()
-    roots = np.array([row.entry.removesuffix("*") for row in candidates])
-    n_harmless, ratios = np.reshape([(row.n_harmless, row.ratio) for row in candidates], (-1, 2)).T
+    sizes = dict(sample.groupBy("label").count().collect())
+    if len(sizes) < 2:
+        return {}
+    candidates = materialize(_candidate_entries(sample, sizes))
     chosen = {}
     for symbol, min_ratio in MIN_RATIO.items():
-        text, entry = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-        n_known = np.zeros(len(found), int)
-        against = np.where(ratios >= min_ratio, n_harmless, np.inf)
-        while len(entry):
-            in_favour = np.bincount(entry, VOTES_BY_KNOWN_ENTRIES[n_known[text]], len(candidates))
-            votes = in_favour - VOTES_AGAINST[symbol] * against
-            best = votes.argmax()
-            if votes[best] < MIN_VOTES + len(found) / 500:
-                break
-            chosen[candidates[best].entry], explained = symbol, text[entry == best]
-            n_known[explained] += 1
-            # A longer or a shorter stem of the same word does not explain these texts again.
-            akin = np.char.startswith(roots, roots[best]) | np.char.startswith(roots[best], roots)
-            is_open = ~(akin[entry] & np.isin(text, explained))
-            is_open &= VOTES_BY_KNOWN_ENTRIES[n_known[text]] > 0
-            text, entry = text[is_open], entry[is_open]
+        against = VOTES_AGAINST[symbol] * F.col("n_harmless")
+        eligible = candidates.where(F.col("ratio") >= min_ratio).withColumn("against", against)
+        chosen |= dict.fromkeys(_greedy_cover(eligible, sizes[1], block_size), symbol)
     return chosen
 
 
+class _Block:
+    """Some candidates, as the pairs of an `entry` and a toxic `text` that it may still explain."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table, chosen: dict[str, np.ndarray]):
+        self.names = rows["entry"].to_pylist()
+        roots = [name.removesuffix("*") for name in self.names]
+        self.roots = np.array(roots, np.dtypes.StringDType())
+        self.against = rows["against"].to_numpy()
+        self.entry = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["texts"]).to_numpy())
+        self.text = pc.list_flatten(rows["texts"]).to_numpy()
+        for name, explained in chosen.items():
+            self.close(name, explained)
+
+    def votes(self, n_known: np.ndarray) -> np.ndarray:
+        in_favour = VOTES_BY_KNOWN_ENTRIES[n_known][self.text]
+        return np.bincount(self.entry, in_favour, len(self.names)) - self.against
+
+    def close(self, name: str, explained: np.ndarray) -> None:
+        """Neither `name` nor a longer or a shorter stem of that word explains these texts again."""
+        root = np.array(name.removesuffix("*"), self.roots.dtype)
+        akin = np.strings.startswith(self.roots, root) | np.strings.startswith(root, self.roots)
+        is_open = ~(akin[self.entry] & np.isin(self.text, explained))
+        self.entry, self.text = self.entry[is_open], self.text[is_open]
+
+
+def _greedy_cover(candidates: DataFrame, n_texts: int, block_size: int) -> list[str]:
+    """Choose the candidate with the most votes, again and again, until none has enough.
+
+    Of equals, that of most toxic texts wins, and then the narrowest. Votes only ever fall, so the
+    best of a block is the best of all as long as it ranks no lower than the block's last did when
+    it was fetched. After that, all candidates are ranked anew on what is still unexplained.
+    """
+    needed, n_known, chosen = MIN_VOTES + n_texts / 500, np.zeros(n_texts, int), {}
+    entry = F.col("entry")
+    precedence = [-F.col("n_toxic"), "n_texts", entry.endswith("*"), -F.length(entry), entry]
+    unranked = candidates.withColumn("votes", F.lit(0.0))
+
+    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            votes = pa.array(_Block(rows, chosen).votes(n_known))
+            yield rows.drop_columns("votes").append_column("votes", votes)
+
+    while True:
+        ranked = map_batches(unranked, vote, unranked.schema.toDDL())
+        leading = ranked.where(F.col("votes") >= needed).orderBy(F.desc("votes"), *precedence)
+        rows = leading.limit(block_size).orderBy(*precedence).toArrow()
+        if not len(rows):
+            return list(chosen)
+        block, votes = _Block(rows, chosen), rows["votes"].to_numpy()
+        holds_all = len(rows) < block_size
+        last = (needed, -len(rows)) if holds_all else min(zip(votes, -np.arange(len(rows))))
+        while (votes.max(), -(best := votes.argmax())) >= last:
+            texts = block.text[block.entry == best]
+            explained = texts[VOTES_BY_KNOWN_ENTRIES[n_known[texts]] > 0]
+            chosen[block.names[best]] = explained
+            n_known[explained] += 1
+            block.close(block.names[best], explained)
+            votes = block.votes(n_known)
+        if holds_all:
+            return list(chosen)
+
+
 def _with_fitted_curve(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     """Platt scaling, by Newton steps of bounded length."""
 
