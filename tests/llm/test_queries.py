@@ -82,7 +82,18 @@ def test_nearest_embeddings_from_the_command_line(spark, folder, tmp_path):
 def test_boilerplate_removal(spark, sample_data):
     texts, sites = (column_of(sample_data, "documents", name) for name in ("text", "source"))
     cleaned = by_id(queries.boilerplate_removal(spark, str(sample_data)), "text")
-    assert texts != cleaned == brute_force.without_boilerplate(texts, sites, 10)
+    assert texts != cleaned == brute_force.without_boilerplate(texts, sites, 5)
+
+
+def test_a_corpus_of_five_sources_loses_its_common_footer(spark, tmp_path):
+    own = {n: prose(10, n) + "\nOn four sites." * (n < 4) for n in range(5)}
+    texts = [f"{text}\nOn five sites." for text in own.values()]
+    table = pa.table({"doc_id": list(own), "text": texts, "source": list("abcde")})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    data_dir = str(tmp_path)
+    staged = corpus_pipeline.remove_boilerplate(spark, queries.read(spark, data_dir), data_dir)
+    assert by_id(queries.boilerplate_removal(spark, data_dir), "text") == own
+    assert by_id(staged, "text") == own
 
 
 def test_benchmark_contamination(spark, folder, texts):

@@ -18,6 +18,9 @@ from txrisk.llm.words import WORD_PATTERN
 from txrisk.skew import fits_broadcast, join_by_key
 from txrisk.sources.workspace import materialize
 
+# By default, a line is boilerplate when it stands on this many sites.
+MIN_SITES = 5
+
 # An estimate is trusted when it lies this many standard errors from the threshold.
 TRUSTED_ERRORS = 6
 
@@ -30,7 +33,7 @@ def lines_of(text: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 12
+    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = 12
 ) -> DataFrame:
     """`doc_id` and `line_no`, from 0, of each line that stands on at least `min_sites` sites.
 
@@ -44,7 +47,7 @@ def boilerplate_lines(
 def remove_boilerplate(
     docs: DataFrame,
     site: str = "source",
-    min_sites: int = 10,
+    min_sites: int = MIN_SITES,
     sketch_bits: int = 12,
     count_as: str | None = None,
     spare_whole_texts: bool = False,

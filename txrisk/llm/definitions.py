@@ -64,7 +64,7 @@ WITH lines AS (
     SELECT content, true AS cut
     FROM (SELECT DISTINCT content, source FROM lines WHERE content != '')
     GROUP BY content
-    HAVING count(*) >= 10
+    HAVING count(*) >= 5
 )
 SELECT doc_id, count(line)::INTEGER AS n_lines, count(cut)::INTEGER AS n_removed,
     CASE WHEN n_lines > 0

@@ -63,7 +63,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources carry."""
+    """Each document's text without the lines that five or more sources carry."""
     n_lines = F.coalesce(F.array_size(boilerplate.lines_of(F.col("text"))), F.lit(0))
     docs = read(spark, data_dir).select("doc_id", "source", "text", n_lines.alias("n_lines"))
     cleaned = boilerplate.remove_boilerplate(docs, count_as="n_removed")
