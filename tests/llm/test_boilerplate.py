@@ -40,4 +40,15 @@ def test_sites_count_and_repeats_do_not(spark):
     assert cleaned.columns == docs.columns
     assert set(by_id(cleaned, "line_no").values()) == {"extra"}
     spared = remove_boilerplate(docs, min_sites=3, spare_whole_texts=True)
-    assert by_id(spared, "text") == expected | {3: "Share this"}
+    assert by_id(spared, "text") == expected
+
+
+def test_only_a_text_that_stands_whole_on_enough_sites_is_spared(spark, as_if_large):
+    copies = {1: "Home\nShare this", 2: " Home \r\n\n\tShare this\n", 3: "Home\nShare this"}
+    unique = {4: "Share this\nHome", 5: "Home\nHome\nShare this"}
+    on_two_sites = dict.fromkeys([6, 7, 8], "Home")
+    sites = {1: "a", 2: "b", 3: None, 4: "a", 5: "b", 6: "a", 7: "a", 8: "b"}
+    docs = documents(spark, copies | unique | on_two_sites, sites)
+    cleaned = remove_boilerplate(docs, min_sites=3, count_as="n_removed", spare_whole_texts=True)
+    assert by_id(cleaned, "text") == copies | dict.fromkeys(unique | on_two_sites, "")
+    assert by_id(cleaned, "n_removed") == {1: 0, 2: 0, 3: 0, 4: 2, 5: 3, 6: 1, 7: 1, 8: 1}

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.corpus import column, one_row_per_id, working_tables
-from txrisk.llm.words import WORD_PATTERN
-from txrisk.skew import fits_broadcast, join_by_key
+from txrisk.skew import broadcast_if_small, fits_broadcast, join_by_key
 from txrisk.sources.workspace import materialize
 
 # By default, a line is boilerplate when it stands on this many sites.
@@ -55,11 +54,15 @@ def remove_boilerplate(
     """The documents, with their `boilerplate_lines` taken out of `text` wherever they stand.
 
     No document is dropped: one of nothing but boilerplate has an empty text, and a null text
-    stays null. With `spare_whole_texts`, such a document is taken for a much-copied text and is
-    left as it is. If `count_as` is given, a column of that name holds the number of removed lines.
+    stays null. With `spare_whole_texts`, a document is left as it is if its whole text stands on
+    `min_sites` sites, blank lines and the white space around lines aside. If `count_as` is given,
+    a column of that name holds the number of removed lines.
     """
     docs = one_row_per_id(docs)
     places = _boilerplate_lines(docs, site, min_sites, sketch_bits)
+    if spare_whole_texts:
+        copied = _copied_texts(docs, site, min_sites, sketch_bits)
+        places = places.join(broadcast_if_small(copied), "doc_id", "left_anti")
     cuts = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_nos")).alias("cuts")
     cuts = F.broadcast(cuts) if fits_broadcast(places) else cuts
     joined = docs.alias("docs").join(cuts, F.col("docs.doc_id") == F.col("cuts.doc_id"), "left")
@@ -67,8 +70,6 @@ def remove_boilerplate(
     text, line_nos = F.col("docs.text"), F.col("cuts.line_nos")
     columns = {name: column(name, "docs") for name in docs.columns}
     rest, is_untouched = _without_lines(text, line_nos), line_nos.isNull()
-    if spare_whole_texts:
-        is_untouched |= ~rest.rlike(WORD_PATTERN)
     columns["text"] = F.when(is_untouched, text).otherwise(rest)
     if count_as:
         columns[count_as] = F.when(is_untouched, 0).otherwise(F.array_size(line_nos))
@@ -90,6 +91,17 @@ def _boilerplate_lines(docs: DataFrame, site: str, min_sites: int, sketch_bits:
         return keep(found.select(*_PLACE))
 
 
+def _copied_texts(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The `doc_id` of each text that stands whole on at least `min_sites` sites.
+
+    A text is reduced to one line, the digest of its own, whose sites are counted like any other's.
+    """
+    contents = F.transform(lines_of(F.col("text")), lambda line: F.btrim(line, F.lit(_PADDING)))
+    digest = F.md5(F.array_join(F.array_remove(contents, ""), "\n"))
+    digests = docs.select("doc_id", column(site).alias("site"), digest.alias("text"))
+    return _boilerplate_lines(digests, "site", min_sites, sketch_bits).select("doc_id")
+
+
 def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     """The hashes of the lines on at least `min_sites` sites."""
     doubt = 1 + min_sites * TRUSTED_ERRORS * 1.04 / sqrt(1 << sketch_bits)
