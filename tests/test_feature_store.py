@@ -5,11 +5,14 @@ from datetime import date
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_same_rows, files_in, records
+from tests.compare import assert_same_rows, files_in, plan_of, records
 from tests.rows import DAY, NOON, arrival, feature_row, payment, random_payments, store
 from txrisk.jobs import feature_store
+from txrisk.operators import arrivals
 from txrisk.schemas import ARRIVAL, FEATURE_ROW
+from txrisk.session import session_defaults
 from txrisk.settings import Windows
+from txrisk.sources import parquet
 from txrisk.sources.tables import read_table
 
 FIRST, LAST = date(2022, 11, 20), date(2022, 11, 22)
@@ -77,6 +80,36 @@ def test_a_refresh_reaches_the_neighbours_where_a_row_was_and_where_it_is(spark,
     assert files_in(table) == stored
 
 
+def test_a_large_table_is_built_and_refreshed_without_a_shuffle_by_date(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    plans, write = [], parquet.write
+
+    def write_and_note(rows, path, mode="errorifexists", partition_by=(), **options):
+        if partition_by:
+            plans.append(plan_of(rows))
+        write(rows, path, mode, partition_by, **options)
+
+    monkeypatch.setattr(parquet, "write", write_and_note)
+    # With so few slots, keys share their spans.
+    monkeypatch.setattr(arrivals, "FILTER_WORDS", 3, raising=False)
+    history, table = random_payments(70, seed=4, days=10), str(tmp_path / "table")
+    corrections = [
+        history[0] | {"tx_datetime": NOON - 12 * DAY, "customer_id": 3, "terminal_id": 4},
+        history[1] | {"tx_fraud": 1 - history[1]["tx_fraud"]},
+        payment(1000, NOON - 9 * DAY, customer=2, terminal=60),
+    ]
+    source = store(tmp_path / "history", history + history[:9])
+    feed = store(tmp_path / "feed", [arrival(*each) for each in enumerate(corrections)], ARRIVAL)
+    with session_defaults(spark, {"spark.txrisk.fileRows": "0"}):
+        feature_store.build_features(spark, source, table)
+        feature_store.refresh_features(spark, feed, table)
+
+    merged = {row["transaction_id"]: row for row in history + corrections}
+    assert_same_rows(spark.read.parquet(table), rebuilt(list(merged.values())))
+    assert ["REBALANCE" in plan for plan in plans] == [False] * 3
+
+
 def test_the_split_writes_each_period_and_validation_lies_within_test(spark, tmp_path):
     days_back = {"train": 40, "neither": 24, "test": 10, "validation": 0}
     rows = [feature_row(back, NOON - back * DAY) for back in days_back.values()]

@@ -49,6 +49,18 @@ def test_a_small_table_is_joined_without_a_shuffle(spark, rows):
     assert "hashpartitioning" not in plan_of(joined)
 
 
+def test_many_keys_are_left_out_without_shuffling_most_other_rows(spark, as_if_large, monkeypatch):
+    # A filter of 64 bits mistakes many keys for unwanted ones, and a null key for a null key.
+    monkeypatch.setattr(skew, "FILTER_WORDS", 1)
+    rows = spark.range(400).selectExpr("id AS value", "nullif(id, 0) AS key")
+    unwanted = spark.range(20).selectExpr("nullif(id, 0) AS key")
+    in_place, fetched, keyless = skew.not_among(rows, unwanted, "key")
+    assert "hashpartitioning" not in plan_of(in_place)
+    assert 0 < fetched.count() < in_place.count()
+    kept = in_place.unionByName(fetched).unionByName(keyless)
+    assert_same_rows(kept, rows.join(unwanted, "key", "left_anti"))
+
+
 def test_running_sums_carry_over_from_block_to_block(spark, as_if_large):
     dice, expected = random.Random(0), []
     for key, size in ((1, 200), (2, 1), (3, 40)):

@@ -1,5 +1,6 @@
 """Building the stored feature table and keeping it current."""
 
+from contextlib import AbstractContextManager
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from txrisk.operators import cleaning, feature_stats
 from txrisk.operators.arrivals import refreshed_features
 from txrisk.operators.features import customer_snapshot, feature_table, with_ts
 from txrisk.schemas import TRANSACTION_COLUMNS
+from txrisk.session import session_defaults
 from txrisk.settings import TEST, TRAINING, VALIDATION, WINDOWS, Period, Windows, utc
 from txrisk.sources import filesystem, tables
 from txrisk.sources.workspace import materialize, scratch_scope
@@ -18,6 +20,12 @@ from txrisk.sources.workspace import materialize, scratch_scope
 # A table's columns do not tell its label delay, so its windows are noted beside them.
 _WINDOWS = "_windows"
 
+# Feature rows are wide and each change writes them twice. Version 2 stores ids and times as deltas.
+_SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd", "parquet.writer.version": "v2"}
+
+# A task sorts this many feature rows in memory.
+_TASK_ROWS = 1_000_000
+
 
 @replaces("target")
 def build_features(
@@ -28,10 +36,10 @@ def build_features(
     is_clean: bool = False,
 ) -> DataFrame:
     """Build the feature table from all transactions and store it by date, replacing it."""
-    clean = read_clean(spark, transactions, is_clean)
-    with scratch_scope(spark):
-        stored = clean if is_clean else materialize(clean)
-        written = tables.write_by_date(feature_table(stored, windows), target)
+    source = tables.read_table(spark, transactions).select(*TRANSACTION_COLUMNS)
+    with _settings_for(source), scratch_scope(spark):
+        stored = source if is_clean else materialize(cleaning.clean_stored(source))
+        written = tables.write_by_date(feature_table(stored, windows), target, like=stored)
     _note_windows(spark, target, windows)
     return written
 
@@ -51,7 +59,7 @@ def backfill_features(
         raise ValueError(f"the last date ({last}) lies before the first ({first})")
     _check_windows(spark, table, windows)
     source = tables.read_table(spark, transactions)
-    with scratch_scope(spark):
+    with session_defaults(spark, _SMALL_FILES), scratch_scope(spark):
         rebuilt = features_for_dates(source, first, last, windows, is_clean)
         written = tables.replace_dates(rebuilt, table, first, last)
     _note_windows(spark, table, windows)
@@ -65,9 +73,9 @@ def refresh_features(
     """Upsert every feature row that the arrivals change, and return those rows."""
     _check_windows(spark, table, windows)
     stored, arrived = tables.read_table(spark, table), tables.read_table(spark, arrivals)
-    with scratch_scope(spark) as keep:
+    with _settings_for(stored), scratch_scope(spark) as keep:
         changed = keep(refreshed_features(stored, arrived, windows))
-    tables.upsert(changed.drop("change_kind"), table)
+        tables.upsert(changed.drop("change_kind"), table)
     return changed
 
 
@@ -120,6 +128,14 @@ def features_for_dates(
     return feature_table(history, windows).where(F.col("ts") >= utc(first))
 
 
+def _settings_for(stored: DataFrame) -> AbstractContextManager[None]:
+    """Small files, and enough shuffle partitions that no sort of the `stored` rows spills."""
+    spark = stored.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stored.count() // _TASK_ROWS)
+    partitions = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks)}
+    return session_defaults(spark, _SMALL_FILES | partitions)
+
+
 def _note_windows(spark: SparkSession, table: str, windows: Windows) -> None:
     if not filesystem.exists(spark, f"{table}/{_WINDOWS}"):
         filesystem.create_text(spark, f"{table}/{_WINDOWS}", str(windows))

@@ -11,7 +11,7 @@ from txrisk.functions.numbers import differs_beyond, percent
 from txrisk.operators import cleaning, features
 from txrisk.schemas import TRANSACTION_COLUMNS
 from txrisk.settings import WINDOWS, Windows
-from txrisk.skew import broadcast_if_small, join_by_key
+from txrisk.skew import FILTER_WORDS, not_among, only_among
 from txrisk.sources.workspace import materialize
 
 ARRIVAL_ORDER = ("arrived_at", "arrival_id")
@@ -34,8 +34,7 @@ def changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     incoming = materialize(incoming)
     # An outer join cannot broadcast its outer side, and would shuffle the whole stored table.
-    ids = broadcast_if_small(incoming.select("transaction_id"))
-    named = stored.join(ids, "transaction_id", "left_semi")
+    named = only_among(stored, incoming.select("transaction_id"), "transaction_id")
     before = named.select("transaction_id", F.struct(*stored.columns).alias("before"))
     kind = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     joined = incoming.join(before, "transaction_id", "left")
@@ -55,21 +54,27 @@ def refreshed_features(
     'restated' if only a column that the model does not see changed.
     """
     incoming = features.with_ts(last_arrivals(arrivals)).drop("tx_datetime")
-    history = {"customer_id": windows.customer_columns, "terminal_id": windows.terminal_columns}
     derived = [*windows.customer_columns, *windows.terminal_columns]
     stored = stored.select(*incoming.columns, *derived)
     changed = materialize(changes(stored, incoming))
 
-    nearby = materialize(_near(_merged(stored, changed, derived), changed, windows))
-    # A row may be here for its customer only, or for its terminal only. Its other features
-    # are then computed from a part of their history, and the stored ones still hold.
-    current = features.with_history_features(nearby, windows).withColumns(
-        {
-            name: F.expr(f"IF(stale_by_{key}, {name}, before.{name})")
-            for key, names in history.items()
-            for name in names
-        }
-    )
+    history = {
+        "customer_id": (features.with_customer_features, "tx_amount", windows.customer_columns),
+        "terminal_id": (features.with_terminal_features, "tx_fraud", windows.terminal_columns),
+    }
+    flagged = _near(_merged(stored, changed, derived), changed, windows)
+    current = flagged.where(" OR ".join(f"stale_by_{key}" for key in history))
+    # Only what the windows read goes through their shuffles. A whole row moves once, if stale.
+    flags = [f"{flag}_by_{key}" for flag in ("needed", "stale") for key in history]
+    narrow = flagged.select("transaction_id", *history, "ts", "tx_amount", "tx_fraud", *flags)
+    nearby = materialize(narrow.where(" OR ".join(f"needed_by_{key}" for key in history)))
+    for key, (with_features, value, names) in history.items():
+        stale = f"stale_by_{key}"
+        seen = nearby.where(f"needed_by_{key}").select("transaction_id", key, "ts", value, stale)
+        fresh = with_features(seen, windows).where(stale).select("transaction_id", *names)
+        current = current.join(fresh, "transaction_id", "left").withColumns(
+            {name: F.expr(f"IF({stale}, {name}, before.{name})") for name in names}
+        )
     # A filter would be pushed into the features' arithmetic, and grow too large to be compiled.
     if_any = F.explode(_change_if_any(derived)).alias("change_kind")
     return features.with_calendar(current.select(*stored.columns, if_any))
@@ -106,24 +111,32 @@ def _merged(stored: DataFrame, changed: DataFrame, derived: list[str]) -> DataFr
     )
     before = F.struct(*[f"before.{name}" for name in derived])
     new = changed.select(*own, before.alias("before"), own_change.alias("own_change"))
-    ids = broadcast_if_small(changed.select("transaction_id"))
-    others = stored.join(ids, "transaction_id", "left_anti")
+    replaced = changed.where("change_kind = 'updated'").select("transaction_id")
+    others = reduce(DataFrame.unionByName, not_among(stored, replaced, "transaction_id"))
     old = others.select(*own, F.struct(*derived).alias("before"))
     return new.unionByName(old, allowMissingColumns=True)
 
 
 def _near(rows: DataFrame, changed: DataFrame, windows: Windows) -> DataFrame:
-    """The rows that can see a `changed` row, flagged `stale_by_<key>`, and all that they see."""
+    """Flag the rows that can see a `changed` row `stale_by_<key>`, and all they see `needed_by_`.
+
+    Keys are hashed to a bounded number of slots, so that their spans of time can be broadcast.
+    Keys that share a slot share a span, which only means that more rows are computed again.
+    """
     place = [*windows.reach_seconds, "ts"]
     touched = changed.select(*place).union(changed.select(*[f"before.{name}" for name in place]))
-    second, columns, needed, stale = F.unix_seconds("ts"), rows.columns, [], []
+    second, columns, flags = F.unix_seconds("ts"), rows.columns, []
     for key, reach in windows.reach_seconds.items():
-        first, last = f"first_of_{key}", f"last_of_{key}"
-        span = touched.groupBy(key).agg(F.min(second).alias(first), F.max(second).alias(last))
-        rows = join_by_key(rows, materialize(span), [key], "left")
-        needed.append(second.between(F.col(first) - reach, F.col(last) + reach))
-        stale.append(second.between(F.col(first), F.col(last) + reach).alias(f"stale_by_{key}"))
-    return rows.where(reduce(or_, needed)).select(*columns, *stale)
+        first, last, slot = f"first_of_{key}", f"last_of_{key}", f"slot_of_{key}"
+        hashed = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+        ends = F.min(second).alias(first), F.max(second).alias(last)
+        spans = materialize(touched.groupBy(hashed.alias(slot)).agg(*ends))
+        rows = rows.join(F.broadcast(spans), hashed == F.col(slot), "left")
+        flags += [
+            second.between(F.col(first) - reach, F.col(last) + reach).alias(f"needed_by_{key}"),
+            second.between(F.col(first), F.col(last) + reach).alias(f"stale_by_{key}"),
+        ]
+    return rows.select(*columns, *flags)
 
 
 def _change_if_any(derived: list[str]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import utc_date
 from txrisk.functions.numbers import all_that_hold, first_that_holds
 from txrisk.schemas import TRANSACTION_COLUMNS
-from txrisk.skew import fits_broadcast, join_by_key, only_among
+from txrisk.skew import KeyFilter, fits_broadcast, join_by_key, only_among
 from txrisk.sources import raw_files
 from txrisk.sources.workspace import materialize
 
@@ -55,6 +55,13 @@ def clean(rows: DataFrame) -> DataFrame:
     return smallest_per_id(sound(rows), DETAILS)
 
 
+def clean_stored(stored: DataFrame) -> DataFrame:
+    """`clean` for a table that may be read again. Only rows whose id may repeat move whole."""
+    key, rows = "transaction_id", sound(stored.select(*TRANSACTION_COLUMNS))
+    repeated = KeyFilter.of(rows.groupBy(key).count().where("count > 1"), key)
+    return repeated.ruled_out(rows).unionByName(clean(repeated.possible(rows)))
+
+
 def cleaning_report(rows: DataFrame) -> DataFrame:
     """For each date, how many rows each rule removes and how many stay."""
     faults = rows.select(utc_date("tx_datetime").alias("tx_date"), broken_rule().alias("fate"))

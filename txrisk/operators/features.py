@@ -69,10 +69,13 @@ def with_history_features(rows: DataFrame, windows: Windows = WINDOWS) -> DataFr
     """Add customer and terminal features to a stored table of rows that have `ts`."""
     customer, terminal, hours = ["customer_id"], ["terminal_id"], windows.terminal_hours
     outline = Outline.of(rows, customer, "tx_amount", terminal)
-    totals = with_trailing_totals(rows, customer, "tx_amount", windows.days, outline=outline)
-    spending = totals.select(*rows.columns, *customer_features(windows))
-    totals = with_hourly_totals(spending, rows, terminal, "tx_fraud", hours, outline.busy_others)
-    return totals.select(*spending.columns, *terminal_features(windows))
+    # Terminals come first: their features are mostly small numbers, and cheaper to carry along.
+    totals = with_hourly_totals(rows, rows, terminal, "tx_fraud", hours, outline.busy_others)
+    risks = totals.select(*rows.columns, *terminal_features(windows))
+    totals = with_trailing_totals(
+        risks, customer, "tx_amount", windows.days, outline=outline, stored=rows
+    )
+    return totals.select(*rows.columns, *customer_features(windows), *windows.terminal_columns)
 
 
 def feature_table(clean: DataFrame, windows: Windows = WINDOWS) -> DataFrame:

@@ -67,28 +67,33 @@ def with_trailing_totals(
     days: Sequence[int],
     row_id: str = "transaction_id",
     outline: Outline | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """For each W in `days`, add `n_W` and `sum_W`: the count and sum of the key's `value`.
 
     They cover `ts` minus W days through `ts`, in whole seconds and with both ends included. A row
     with a null value gets its totals without adding to them, which is how a point in time is
-    looked up. `rows` is read more than once, so it should be a stored table.
+    looked up. `rows` is read more than once, so it should be a stored table, or else come with a
+    `stored` table of the same transactions.
 
     A span of whole days starts and ends at the same time of day. A busy key is therefore split
     into slices of the day: a slice needs its own rows, and of the rest of each day only totals.
     """
-    outline = outline or Outline.of(rows, keys, value)
+    stored = rows if stored is None else stored
+    outline = outline or Outline.of(stored, keys, value)
     digits = outline.digits
     parts = {f"digit{i}": sql for i, sql in enumerate(digits.split_sql())}
     terms = {"_n": _one_if_present(value)} | {f"_{p}": F.expr(sql) for p, sql in parts.items()}
-    timeline, groups = rows.withColumns({_STEP: F.unix_seconds("ts"), **terms}), list(keys)
+    own = {_STEP: F.unix_seconds("ts"), **terms}
 
     if outline.busy:
-        sliced = outline.busy.split(timeline, _SLICE, _slice_of_day())
-        of_busy = sliced.where(F.col(_SLICE) >= 0)
-        rest_of_days = _outside_slices(of_busy, keys, list(terms))
-        timeline = _spread(sliced, of_busy, outline.busy_slices, list(terms), row_id, rest_of_days)
+        sliced, same = (outline.busy.split(t, _SLICE, _slice_of_day()) for t in (rows, stored))
+        of_busy = same.where(F.col(_SLICE) >= 0)
+        rest_of_days = _outside_slices(of_busy.withColumns(own), keys, list(terms))
+        timeline = _spread(sliced, of_busy, outline.busy_slices, own, row_id, rest_of_days)
         groups = [*keys, _SLICE, SALT]
+    else:
+        timeline, groups = rows.repartition(*keys).withColumns(own), list(keys)
 
     summed = _with_span_sums(timeline, groups, list(terms), {w: (0, w * DAY) for w in days})
     sums = [f"{digits.join_sql([f'{part}_{w}' for part in parts])} AS sum_{w}" for w in days]
@@ -107,10 +112,8 @@ def with_hourly_totals(
 
     `stored` is a stored table of the same transactions as `rows`, which may have gained columns.
     """
-    hourly = _hourly_terms(value)
-    own, same = rows.withColumns(hourly), stored.withColumns(hourly)
     busy = BusyKeys.of(stored, keys) if busy is None else busy
-    timeline = _spread(own, same, busy, _COUNT_AND_SUM, "transaction_id")
+    timeline = _spread(rows, stored, busy, _hourly_terms(value), "transaction_id")
     return _with_span_sums(timeline, [*keys, SALT], _COUNT_AND_SUM, spans)
 
 
@@ -173,7 +176,7 @@ def _spread(
     rows: DataFrame,
     stored: DataFrame,
     busy: BusyKeys,
-    terms: Sequence[str],
+    own: dict[str, Column],
     row_id: str,
     summaries: DataFrame | None = None,
 ) -> DataFrame:
@@ -181,17 +184,21 @@ def _spread(
 
     The rows of a group that is busy in `stored` are spread over many salts and count for nothing
     there. Each salt is given the group's totals by step instead.
+
+    A row's `own` step and terms follow from its columns, so they are added after the shuffle.
     """
-    timeline = busy.salted(rows, [row_id])
+    terms = [name for name in own if name != _STEP]
+    timeline, groups = busy.salted(rows, [row_id]), busy.keys
     if busy:
-        timeline = timeline.withColumns({t: F.when(F.col(SALT) < 0, F.col(t)) for t in terms})
-        by_step = _summed(busy.only(stored), [*busy.keys, _STEP], terms)
+        by_step = _summed(busy.only(stored).withColumns(own), [*busy.keys, _STEP], terms)
         summaries = by_step if summaries is None else summaries.unionByName(by_step)
         # They are few enough to be given to one task, which would then have to make every copy.
         summaries = summaries.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    if summaries is None:
-        return timeline
-    return timeline.unionByName(busy.for_each_salt(summaries), allowMissingColumns=True)
+        own, groups = own | {t: F.when(F.col(SALT) < 0, own[t]) for t in terms}, [*groups, SALT]
+    if summaries is not None:
+        timeline = timeline.unionByName(busy.for_each_salt(summaries), allowMissingColumns=True)
+        own = {c: F.when(F.col("ts").isNull(), F.col(c)).otherwise(own[c]) for c in own}
+    return timeline.repartition(*groups).withColumns(own)
 
 
 def _with_span_sums(

@@ -143,6 +143,21 @@ def only_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return KeyFilter.of(wanted, key).possible(rows).join(wanted, key, "left_semi")
 
 
+def not_among(rows: DataFrame, unwanted: DataFrame, key: str) -> list[DataFrame]:
+    """The wide, stored `rows` whose `key` is not in the stored table `unwanted`, in parts.
+
+    If `unwanted` is too large to be broadcast, a `KeyFilter` clears most of them without a shuffle.
+    Of the other rows only the keys are compared, and the few that are cleared then are fetched.
+    """
+    if fits_broadcast(unwanted):
+        return [rows.join(F.broadcast(unwanted), key, "left_anti")]
+    known = KeyFilter.of(unwanted, key)
+    doubtful = known.possible(rows)
+    cleared = materialize(doubtful.select(key).join(unwanted, key, "left_anti"))
+    keyless = doubtful.where(F.col(key).isNull())
+    return [known.ruled_out(rows), only_among(doubtful, cleared, key), keyless]
+
+
 def join_by_key(
     rows: DataFrame,
     per_key: DataFrame,

@@ -8,8 +8,9 @@ journal, and the next change first finishes the one that was stopped.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from pyspark.sql.types import StructType
 from txrisk.functions import clock
 from txrisk.session import session_defaults
 from txrisk.settings import Period
-from txrisk.skew import broadcast_if_small
+from txrisk.skew import not_among, only_among
 from txrisk.sources import filesystem, parquet
 from txrisk.sources.batch_log import BatchLog
+from txrisk.sources.workspace import scratch_scope
 
 KEY = "transaction_id"
 DATE = "tx_date"
@@ -31,6 +33,13 @@ _JOURNAL, _DATES, _APPLIED = "_journal-", "_dates.json", "_applied"
 # A date of few rows costs its time in opening a file, so even a small table is spread over cores.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
+# A task that writes to many dates at once holds a row group of each in memory.
+_OPEN_FILES = 200
+_MANY_OPEN_FILES = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES),
+    "parquet.block.size": str(2**20),
+}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The current rows of a Parquet file or folder, or of any table that these jobs write.
@@ -72,10 +81,13 @@ def with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DATE, clock.utc_date(_time_column(rows)))
 
 
-def write_by_date(rows: DataFrame, path: str) -> DataFrame:
-    """Like `write_table`, with one folder for each UTC date of `ts`, or else of `tx_datetime`."""
+def write_by_date(rows: DataFrame, path: str, like: DataFrame | None = None) -> DataFrame:
+    """Like `write_table`, with one folder for each UTC date of `ts`, or else of `tx_datetime`.
+
+    `like` is a stored table with the same times. If it is large, `rows` may be spared a shuffle.
+    """
     rows = with_date(rows)
-    _write_dates(rows, path)
+    _write_dates([rows], path, like is not None and _fills_files(with_date(like)))
     return parquet.read(rows.sparkSession, path, rows.schema)
 
 
@@ -87,29 +99,54 @@ def replace_dates(rows: DataFrame, path: str, first: date, last: date) -> DataFr
     rows = with_date(rows).where(in_range)
     stored = _open_for_change(path, rows)
     dates = [first + timedelta(days) for days in range((last - first).days + 1)]
-    _change_dates(rows.select(stored.columns), path, dates)
+    _change_dates([rows.select(stored.columns)], path, dates)
     return parquet.read(spark, path, stored.schema).where(in_range)
 
 
 def upsert(rows: DataFrame, path: str) -> None:
     """Add the stored `rows` to the table at `path`, replacing those with their transaction ids."""
     rows = with_date(rows)
-    stored, ids = _open_for_change(path, rows), broadcast_if_small(rows.select(KEY))
-    touched = stored.join(ids, KEY, "left_semi").select(DATE).union(rows.select(DATE))
-    if dates := [day for (day,) in touched.distinct().collect()]:
-        others = stored.where(F.col(DATE).isin(dates)).join(ids, KEY, "left_anti")
-        _change_dates(others.select(stored.columns).unionByName(rows), path, dates)
+    stored, ids = _open_for_change(path, rows), rows.select(KEY)
+    with scratch_scope(rows.sparkSession):
+        if dates := _dates_in(rows):
+            elsewhere = stored.where(~F.col(DATE).isin(dates).eqNullSafe(True))
+            if not elsewhere.isEmpty():
+                dates += _dates_in(only_among(elsewhere, ids, KEY))
+            affected = stored.where(F.col(DATE).isin(dates))
+            parts = [part.select(stored.columns) for part in (*not_among(affected, ids, KEY), rows)]
+            _change_dates(parts, path, dates, _fills_files(affected.unionByName(rows)))
+
+
+def _dates_in(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select(DATE).distinct().collect()]
 
 
 def _time_column(rows: DataFrame) -> str:
     return "ts" if "ts" in rows.columns else "tx_datetime"
 
 
-def _write_dates(rows: DataFrame, path: str) -> None:
-    # Rebalancing gives each date few, full files, and splits a busy date over many tasks.
-    balanced = rows.hint("rebalance", DATE)
-    with session_defaults(rows.sparkSession, _SMALL_TASKS):
-        parquet.write(balanced, path, "overwrite", [DATE], partitionOverwriteMode="static")
+def _fills_files(stored: DataFrame) -> bool:
+    """Whether every core can keep a file open for every date, and has enough rows to put in it."""
+    spark = stored.sparkSession
+    n_rows, n_dates = stored.agg(F.count("*"), F.count_distinct(DATE)).first()
+    n_files = n_dates * spark.sparkContext.defaultParallelism
+    file_rows = int(spark.conf.get("spark.txrisk.fileRows", "10000"))
+    return 0 < n_dates < _OPEN_FILES and n_rows >= n_files * file_rows
+
+
+def _write_dates(parts: Sequence[DataFrame], path: str, file_per_core: bool = False) -> None:
+    """Write the rows of all `parts`: shuffled by date, or else from the tasks that make them."""
+    rows = reduce(DataFrame.union, parts)
+    order, cores = (DATE, _time_column(rows)), rows.sparkSession.sparkContext.defaultParallelism
+    if file_per_core:
+        # A task works off its partitions one by one, so it never sorts more than one of them.
+        runs = [part.sortWithinPartitions(*order).coalesce(cores) for part in parts]
+        arranged, settings = reduce(DataFrame.union, runs), _MANY_OPEN_FILES
+    else:
+        # Rebalancing gives each date few, full files, and splits a busy date over many tasks.
+        arranged, settings = rows.hint("rebalance", DATE).sortWithinPartitions(*order), _SMALL_TASKS
+    with session_defaults(rows.sparkSession, settings):
+        parquet.write(arranged, path, "overwrite", [DATE], partitionOverwriteMode="static")
     if not filesystem.any_match(rows.sparkSession, f"{path}/{DATE}=*"):
         # No rows make no folders, and a table without a file has no schema to be read by.
         parquet.write(rows.limit(0).drop(DATE), f"{path}/{DATE}=1970-01-01")
@@ -130,9 +167,11 @@ def _open_for_change(path: str, rows: DataFrame) -> DataFrame:
     return stored
 
 
-def _change_dates(rows: DataFrame, path: str, dates: Collection[date]) -> None:
-    spark, journal = rows.sparkSession, f"{path}/{_JOURNAL}{uuid.uuid4().hex}"
-    _write_dates(rows, journal)
+def _change_dates(
+    parts: Sequence[DataFrame], path: str, dates: Collection[date], file_per_core: bool = False
+) -> None:
+    spark, journal = parts[0].sparkSession, f"{path}/{_JOURNAL}{uuid.uuid4().hex}"
+    _write_dates(parts, journal, file_per_core)
     filesystem.create_text(spark, f"{journal}/{_DATES}", json.dumps(list(map(str, dates))))
     _apply(spark, journal, path)
     system, location = filesystem.resolve(spark, journal)
