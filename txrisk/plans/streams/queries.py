@@ -117,14 +117,12 @@ def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's current spending features, as kept by the transaction stream."""
-    feed = Dataset(spark, data_dir).read("card_transactions")
-    return _replayed(feed, "tx_datetime", tracking.track_customers)
+    return _tracked(spark, data_dir, tracking.track_customers)
 
 
 def stream_terminal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every terminal's current delayed risk, as kept by the transaction stream."""
-    feed = Dataset(spark, data_dir).read("card_transactions")
-    return _replayed(feed, "tx_datetime", tracking.track_terminals)
+    return _tracked(spark, data_dir, tracking.track_terminals)
 
 
 def stream_raw_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +167,20 @@ def _replayed(
     return read_table(spark, table)
 
 
+def _tracked(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> DataFrame:
+    """Give a tracker all transactions in `DELIVERIES` parts, restarting it for each.
+
+    A restart loads the state of every row so far, so more rows must not mean more restarts. A
+    tracker takes rows in any order, and cuts a large delivery into bounded batches by itself.
+    """
+    feed, out = Dataset(spark, data_dir).read("card_transactions"), new_folder(spark, job.__name__)
+    inbox, table, run = f"{out}/inbox", f"{out}/table", Run(f"{out}/checkpoint")
+    cuts = replay.even_cuts(feed, DELIVERIES, "tx_datetime")
+    for _ in replay.deliveries(feed, inbox, cuts, "tx_datetime"):
+        job(spark, inbox, target=table, run=run).awaitTermination()
+    return read_table(spark, table)
+
+
 def _served(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> DataFrame:
     data = Dataset(spark, data_dir)
     return _caught_up(
